@@ -28,8 +28,19 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     Beyond the limit it is joined by a shuffle, in which hot keys are split.
     """
     stored = durable(frame)
+    lengths = [
+        f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)"
+        for field in stored.schema
+        if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType))
+    ]
+    row_count, text_bytes = stored.selectExpr("count(*)", " + ".join(lengths) or "0").collect()[0]
+    return stored.hint("broadcast" if fits_broadcast(stored, row_count, text_bytes) else "merge")
+
+
+def fits_broadcast(frame: DataFrame, row_count: int, text_bytes: int = 0) -> bool:
+    """Whether `frame`, with so many rows and bytes of text, is within the session's limit."""
     limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored.hint("broadcast" if _size_in_bytes(stored) <= int(limit) else "merge")
+    return row_count * len(frame.columns) * _BYTES_PER_VALUE + text_bytes <= int(limit)
 
 
 def reshuffled(frame: DataFrame) -> DataFrame:
@@ -45,13 +56,3 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *totals: Column) ->
 def alike(left: str, right: str, columns: Sequence[str]) -> Column:
     """Whether two aliased frames, or two structs, agree in `columns`, null equal to null."""
     return reduce(and_, (F.expr(f"{left}.{name} <=> {right}.{name}") for name in columns))
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    lengths = [
-        f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
-        for field in frame.schema
-        if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType))
-    ]
-    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(frame.schema)}L", *lengths])
-    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").collect()[0][0]

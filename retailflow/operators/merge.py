@@ -45,26 +45,36 @@ def winners(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     return lines.where(has_key(keys)).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> DataFrame:
+def one_per_sale(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
+    """The winning line of each complete key, and every keyless line."""
+    return winners(lines, keys).unionByName(lines.where(~has_key(keys)))
+
+
+def plan_merge(
+    stored: DataFrame, lines: DataFrame, policy: MergePolicy, may_match: Column | None = None
+) -> DataFrame:
     """The changes that upsert `lines` into `stored`. Inserts do not have a row id yet.
 
     Each stored copy of a matched key is updated on its own; a copy that already equals its
     update gives no change. Keyless rows stay out of the joins, where they would be one hot key.
+    So do the keys for which the caller's `may_match` is false.
     """
     keys, keyed = list(policy.keys), has_key(policy.keys)
-    updates, held = winners(lines, keys), stored.where(keyed)
+    inserted = lines.where(~keyed)
+    if policy.skip_known_keyless:
+        inserted = _without_equals(inserted, stored.where(~keyed))
+    if may_match is not None:
+        inserted = inserted.unionByName(winners(lines.where(~may_match), keys))
+        lines = lines.where(may_match)
 
+    updates, held = winners(lines, keys), stored.where(keyed)
+    unmatched = updates.join(reshuffled(held.select(*keys).distinct()), keys, "left_anti")
     formerly = held.select(*keys, *ROW_ID.names, F.struct(*SALE.names).alias("previous"))
     replaces = F.struct(*SALE.names) != F.col("previous")
     if policy.newer_only:
         replaces = F.struct(*PRECEDENCE) > F.struct(*[f"previous.{name}" for name in PRECEDENCE])
     updated = reshuffled(updates).join(formerly, keys).where(replaces)
-
-    keyless = lines.where(~keyed)
-    if policy.skip_known_keyless:
-        keyless = _without_equals(keyless, stored.where(~keyed))
-    inserted = updates.join(held.select(*keys).distinct(), keys, "left_anti").unionByName(keyless)
-    return updated.unionByName(inserted, allowMissingColumns=True)
+    return updated.unionByName(inserted.unionByName(unmatched), allowMissingColumns=True)
 
 
 def _without_equals(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -42,16 +42,10 @@ def run(warehouse: Warehouse, stores: Sequence[Store] = ()) -> None:
 
 
 def store_landed(warehouse: Warehouse, stores: Sequence[Store] = ()) -> Step | None:
-    """Write the records of the landed files, and return the load, if there is one.
-
-    Files that an earlier load refused stay where they are and are not read again until they
-    change, so their lines are quarantined once.
-    """
-    stores = stores or warehouse.settings.stores
-    for store in stores:
+    """Write the records of the fresh files and return their load; None if there are none."""
+    for store in stores or warehouse.settings.stores:
         warehouse.raw(store).create()
-    refused = _files_of(warehouse.load_journal.latest(), "refused")
-    fresh = [file for file in landed_files(warehouse, stores) if file not in refused]
+    fresh = fresh_files(warehouse, stores)
     return store_scanned(warehouse, scan_files(warehouse.spark, fresh), fresh) if fresh else None
 
 
@@ -185,6 +179,16 @@ def landed_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[Sto
     return list_sales_files(warehouse.files, settings.landing_root, stores or settings.stores)
 
 
+def fresh_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
+    """The landed files that no load has refused.
+
+    A refused file stays in landing and is not read again until it changes, so its lines are
+    quarantined once.
+    """
+    refused = _files_of(warehouse.load_journal.latest(), "refused")
+    return [file for file in landed_files(warehouse, stores) if file not in refused]
+
+
 @contextmanager
 def _examined(warehouse: Warehouse, scanned: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Numbered lines and header verdicts. The cache makes all their uses one read of the files."""

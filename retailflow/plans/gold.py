@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators import kpis, merge
-from retailflow.plans.upsert import Months, changed_months, plan_upsert, store_changes
+from retailflow.plans.upsert import Months, by_month, changed_months, plan_upsert, store_changes
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable
 from retailflow.sources.tables import Table
@@ -41,7 +41,8 @@ def run(warehouse: Warehouse) -> None:
         if interrupted:
             months = _copy_changed_months(warehouse, changes)
         else:
-            changes = durable(merge.net_changes(changes)) if through - after > 1 else changes
+            if through - after > 1:
+                changes = durable(by_month(merge.net_changes(changes)))
             months = merge_changes(warehouse, changes)
 
         same_rates = all(past.details["rates"] == goal["rates"] for past in (done, *interrupted))
@@ -91,7 +92,7 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> None:
     `merge_id` must differ from that of every earlier call.
     """
     changes = plan_upsert(warehouse.fact, lines, warehouse.settings.merge)
-    merge_changes(warehouse, durable(merge.with_row_ids(changes, merge_id)))
+    merge_changes(warehouse, durable(merge.with_row_ids(by_month(changes), merge_id)))
 
 
 def rebuild_kpis(warehouse: Warehouse) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.plans import bronze, gold, silver
-from retailflow.plans.upsert import by_month
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, new_scratch_path
 from retailflow.settings import Settings
@@ -53,7 +52,7 @@ class Sandbox:
 
     def booked_by_month(self) -> DataFrame:
         """The booked sales as a scan of the unified table would give them."""
-        return by_month(silver.as_history(self.export.sales()))
+        return silver.history_by_month(self.export.sales())
 
     def put_files(self) -> None:
         """The files of the landing and archive folders."""

@@ -86,11 +86,15 @@ def relabel(warehouse: Warehouse, feeds: Mapping[Store, DataFrame] | None = None
     return sales.commit(keyed.where("previous IS NOT NULL").union(keyless.select(*keyed.columns)))
 
 
-def as_history(sales: DataFrame, merge_id: int = HISTORY) -> DataFrame:
+def as_history(sales: DataFrame) -> DataFrame:
     """Sales that were unified elsewhere, as the inserts that store each of them unchanged."""
     labels = [F.lit(None).cast(TEXT).alias(name) for name in SOURCE_LABELS.names]
-    rows = merge.as_inserts(sales.select(*SALE.names, *labels, year_month()))
-    return merge.with_row_ids(rows, merge_id).select(*STORED_SALE.names, "previous")
+    return merge.as_inserts(sales.select(*SALE.names, *labels, "year_month"))
+
+
+def history_by_month(sales: DataFrame) -> DataFrame:
+    """`as_history`, grouped by month and with row ids: ready to be written."""
+    return merge.with_row_ids(as_history(by_month(sales.select("*", year_month()))), HISTORY)
 
 
 def import_history(warehouse: Warehouse, sales: DataFrame, publish: bool = True) -> None:
@@ -102,11 +106,11 @@ def import_history(warehouse: Warehouse, sales: DataFrame, publish: bool = True)
     target = warehouse.sales
     if target.rows.partitions() or warehouse.gold_journal.latest().number:
         raise ValueError("history can only be imported before the first run")
-    history = as_history(sales)
+    history = history_by_month(sales)
     if publish:
         target.changes.add_partition(HISTORY, history)
         history = target.changes_of(HISTORY)
-    target.rows.append(by_month(history))
+    target.rows.append(history)
 
 
 def screen_feeds(warehouse: Warehouse, feeds: Mapping[Store, DataFrame]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
 from retailflow.operators import merge
+from retailflow.operators.joins import fits_broadcast
+from retailflow.runtime import concurrently
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
 from retailflow.sources.journal import Journal
@@ -38,50 +41,64 @@ def by_month(rows: DataFrame) -> DataFrame:
 def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> DataFrame:
     """The changes that upsert `lines` into `table`, found by reading only months that can match.
 
-    With the date in the key these are the lines' own months. Without it a sale may be stored
-    in any month, and a scan of the key columns finds out in which.
+    With the date in the key these are the lines' own months, and lines of a month that is new
+    to the table need no join at all. Without it a sale may be stored in any month, and a scan
+    of the key columns finds out in which.
     """
-    if not table.partitions():
-        stored = table.read().limit(0)
-    elif "sale_date" in policy.keys:
-        stored = table.read_partitions(months_of(lines))
+    months = table.partitions()
+    if months and "sale_date" not in policy.keys:
+        stored = table.read_partitions(_months_holding(table, lines, policy))
+        changes = merge.plan_merge(stored, lines, policy)
+    elif months and (months := months & months_of(lines)):
+        may_match = F.trunc("sale_date", "month").isin([_first_day(m) for m in months if m])
+        changes = merge.plan_merge(table.read_partitions(months), lines, policy, may_match)
     else:
-        keys = list(policy.keys)
-        held = table.read().select(*keys, "year_month").distinct()
-        matched = held.join(lines.select(*keys).distinct(), keys, "left_semi")
-        months = {month for (month,) in matched.select("year_month").distinct().collect()}
-        if policy.skip_known_keyless:
-            months |= months_of(lines)
-        stored = table.read_partitions(months)
-    return merge.plan_merge(stored, lines, policy).select("*", year_month())
+        changes = merge.as_inserts(merge.one_per_sale(lines, policy.keys))
+    return changes.select("*", year_month())
+
+
+def _first_day(month: str) -> date:
+    return date.fromisoformat(f"{month}-01")
+
+
+def _months_holding(table: Table, lines: DataFrame, policy: MergePolicy) -> Months:
+    keys = list(policy.keys)
+    held = table.read().select(*keys, "year_month").distinct()
+    matched = held.join(lines.select(*keys).distinct(), keys)
+    months = {month for (month,) in matched.select("year_month").distinct().collect()}
+    return months | months_of(lines) if policy.skip_known_keyless else months
 
 
 def store_changes(table: Table, changes: DataFrame, redo: bool = False) -> Months:
-    """Apply changes that have row ids, and return the months whose content changed.
+    """Apply changes that have row ids and are grouped by month; return the months concerned.
 
     A month is rewritten only if a row of it is updated; one that merely gains rows is appended
     to. With `redo` all are rewritten, which is right however far an earlier attempt got.
+    Nothing is shuffled as long as the ids of the updated rows are few enough to broadcast.
     """
-    moves = changes.select(
-        "year_month", F.isnotnull("previous"), year_month("previous.sale_date").alias("former")
-    )
-    entered: Months = set()
-    rewritten: Months = set()
-    for month, is_update, former_month in moves.distinct().collect():
-        entered.add(month)
-        if is_update:
-            rewritten.add(former_month)
-    if redo:
-        rewritten |= entered
-
+    replaces = F.lit(True) if redo else F.isnotnull("previous")
+    former = year_month(F.expr("if(previous IS NULL, sale_date, previous.sale_date)"))
+    moves = changes.groupBy("year_month", former.alias("former")).agg(F.count_if(replaces)).collect()
+    entered = {month for month, _, _ in moves}
+    rewritten = {month for _, month, count in moves if count} | (entered if redo else set())
     rows = changes.select(*table.schema.names)
-    if rewritten:
-        replaced = changes if redo else changes.where("previous IS NOT NULL")
-        kept = table.read_partitions(rewritten).join(replaced, ROW_ID.names, "left_anti")
-        content = kept.unionByName(rows.where(among("year_month", rewritten)))
-        table.replace_partitions(by_month(content), vacated=rewritten - entered)
-    if entered - rewritten:
-        table.append(by_month(rows.where(among("year_month", entered - rewritten))))
+
+    def rewrite() -> None:
+        ids = changes.where(replaces).select(*ROW_ID.names)
+        are_few = fits_broadcast(ids, row_count=sum(count for _, _, count in moves))
+        content = (
+            table.read_partitions(rewritten)
+            .join(ids.hint("broadcast" if are_few else "merge"), ROW_ID.names, "left_anti")
+            .unionByName(rows.where(among("year_month", rewritten)))
+        )
+        table.replace_partitions(content if are_few else by_month(content), rewritten - entered)
+
+    def append() -> None:
+        table.append(rows.where(among("year_month", entered - rewritten)))
+
+    table.create()
+    work = {rewrite: rewritten, append: entered - rewritten}
+    concurrently(table.spark, *[action for action, months in work.items() if months])
     return entered | rewritten
 
 
@@ -116,8 +133,7 @@ class TrackedTable:
     def commit(self, changes: DataFrame, **progress: Any) -> int:
         """Publish and apply `changes` as the next merge, and return its id."""
         step = self.journal.begin({**self.progress(), **progress})
-        self.rows.create()
-        self.changes.add_partition(step.number, merge.with_row_ids(changes, step.number))
+        self.changes.add_partition(step.number, merge.with_row_ids(by_month(changes), step.number))
         store_changes(self.rows, self.changes_of(step.number))
         self.journal.finish(step)
         return step.number

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from retailflow.functions.dates import year_month
+from retailflow.operators.merge import with_row_ids
 from retailflow.plans import bronze, silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
@@ -81,8 +83,8 @@ def _deliver_feeds(sandbox: Sandbox, start: Start) -> Warehouse:
 def _deliver_sales(sandbox: Sandbox, start: Start) -> Warehouse:
     sales = sandbox.export.sales()
     for delivery in range(DELIVERIES):
-        inserts = silver.as_history(_share(sales, delivery), merge_id=delivery)
-        sandbox.warehouse.sales.changes.add_partition(delivery, inserts)
+        inserts = silver.as_history(_share(sales, delivery).select("*", year_month()))
+        sandbox.warehouse.sales.changes.add_partition(delivery, with_row_ids(inserts, delivery))
         start(sandbox.warehouse).awaitTermination()
     return sandbox.warehouse
 

@@ -83,7 +83,7 @@ def scan_files(spark: SparkSession, deliveries: Iterable[StoreFile]) -> DataFram
         scans.append(_located(spark.read.text(group), store_id, name))
     if not scans:
         return empty_frame(spark, SCANNED_LINES)
-    return with_scan_order(reduce(DataFrame.unionByName, scans))
+    return _with_scan_order(reduce(DataFrame.unionByName, scans))
 
 
 def stream_folders(spark: SparkSession, root: str, stores: Sequence[Store]) -> DataFrame:
@@ -96,8 +96,22 @@ def stream_folders(spark: SparkSession, root: str, stores: Sequence[Store]) -> D
     return reduce(DataFrame.unionByName, streams)
 
 
-def with_scan_order(lines: DataFrame) -> DataFrame:
-    """Add `scan_no` to lines that come straight from a file scan or a batch of a file stream."""
+def scan_batch(lines: DataFrame, waiting: Sequence[StoreFile]) -> DataFrame:
+    """A batch of `stream_folders` as `scan_files` would give it; `waiting` is what has landed.
+
+    Odd names mislead a file stream. It never sees a hidden one, and one with a glob character
+    makes it read the batch's other files twice. With such a name about, the files are scanned
+    by name instead.
+    """
+    hidden = {file for file in waiting if file.name.startswith((".", "_"))}
+    if not hidden and not any(_GLOB_CHARACTER.search(file.name) for file in waiting):
+        return _with_scan_order(lines)
+    seen = set(lines.select("store_id", "file_name").distinct().collect())
+    wanted = [file for file in waiting if file in hidden or (file.store_id, file.name) in seen]
+    return scan_files(lines.sparkSession, wanted)
+
+
+def _with_scan_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("scan_no", F.monotonically_increasing_id())
 
 

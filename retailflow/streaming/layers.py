@@ -12,7 +12,7 @@ from retailflow.plans import bronze, silver
 from retailflow.plans.upsert import TrackedTable, plan_upsert
 from retailflow.plans.warehouse import Warehouse
 from retailflow.settings import MergePolicy
-from retailflow.sources.landing import stream_folders, with_scan_order
+from retailflow.sources.landing import scan_batch, stream_folders
 from retailflow.streaming import runner
 
 
@@ -26,8 +26,9 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
     def load(lines: DataFrame, batch_id: int) -> None:
         bronze.finish_interrupted(warehouse)
         if warehouse.load_journal.latest().details.get("batch_id") != batch_id:
-            waiting = bronze.landed_files(warehouse)
-            step = bronze.store_scanned(warehouse, with_scan_order(lines), waiting, batch_id=batch_id)
+            waiting = bronze.fresh_files(warehouse)
+            scanned = scan_batch(lines, waiting)
+            step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
             bronze.archive(warehouse, step)
 
     stream = stream_folders(warehouse.spark, settings.landing_root, settings.stores)
