@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import as_lookup, reshuffled
+from retailflow.schemas import SALE, SOURCE_LABELS, TEXT
 
 ENGLISH_PAIR = ["product_name_en", "category_en"]
 LABELS = ["product_name", "category"]
@@ -42,20 +43,49 @@ def translation_lookup(catalogue: DataFrame) -> DataFrame:
 def translate(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Give French labels to the lines that need them; a label without a translation stays.
 
-    Adds is_matched, and the labels as they came in source_name and source_category.
+    Adds is_matched, and those lines' own labels as source_name and source_category.
     """
     match = "needs_translation AND product_name = product_name_en AND category = category_en"
     others = [name for name in lines.columns if name not in LABELS]
     return lines.join(lookup, F.expr(match), "left").selectExpr(
         *others,
-        "product_name AS source_name",
-        "category AS source_category",
+        "if(needs_translation, product_name, NULL) AS source_name",
+        "if(needs_translation, category, NULL) AS source_category",
         "coalesce(product_name_fr, product_name) AS product_name",
         "coalesce(category_fr, category) AS category",
         "product_name_en IS NOT NULL AS is_matched",
     )
 
 
+def without_source_labels(sales: DataFrame) -> DataFrame:
+    """Give sales that were not translated here the empty source labels of a stored row."""
+    return sales.withColumns(dict.fromkeys(SOURCE_LABELS.names, F.lit(None).cast(TEXT)))
+
+
+def retranslate(stored: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Updates for the stored rows whose source labels now translate differently."""
+    untranslated = (
+        stored.where("source_name IS NOT NULL AND source_category IS NOT NULL")
+        .withColumns({"previous": F.struct(*SALE.names), "needs_translation": F.lit(True)})
+        .drop(*LABELS)
+        .withColumnsRenamed(dict(zip(SOURCE_LABELS.names, LABELS)))
+    )
+    return translate(untranslated, lookup).where(F.struct(*SALE.names) != F.col("previous"))
+
+
+def revised_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The English pairs that one of two lookups lacks or translates in another way."""
+    return (
+        earlier.unionByName(later)
+        .groupBy(*earlier.columns)
+        .count()
+        .where("count = 1")
+        .select(*ENGLISH_PAIR)
+        .toDF(*LABELS)
+        .distinct()
+    )
+
+
 def conflicts(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys entered more than once, with the lines that a plain join would multiply."""
     repeated = (

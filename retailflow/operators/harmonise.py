@@ -13,8 +13,10 @@ from retailflow.functions.money import line_amount
 from retailflow.schemas import RECORD
 from retailflow.settings import Store
 
+Feeds = Mapping[Store, DataFrame]
 
-def stack_feeds(feeds: Mapping[Store, DataFrame]) -> DataFrame:
+
+def stack_feeds(feeds: Feeds) -> DataFrame:
     """All raw rows under one set of names, still as text, each with its store's constants."""
     return reduce(DataFrame.unionByName, (_standardise(*feed) for feed in feeds.items()))
 

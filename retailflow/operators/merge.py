@@ -1,18 +1,15 @@
-"""Upserts as data: choosing a sale's winning line, working out changes, and applying them.
-
-A *change* is a row as it should be stored, with the row's former values in the struct
-`previous`, which is null for an insert.
-"""
+"""Upserts as data: choosing a sale's winning line, and working out what a merge changes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import alike, reshuffled
-from retailflow.schemas import ROW_ID, SALE
+from retailflow.operators.joins import alike, as_lookup
+from retailflow.schemas import REPORTED_SALE, ROW_ID, SALE
 from retailflow.settings import SALE_KEY, MergePolicy
 
 # Among the lines of one sale, the greatest by these columns wins; null is lowest.
@@ -26,7 +23,17 @@ PRECEDENCE = (
     "category",
 )
 VALUES = ("product_name", "category", "unit_price", "quantity")
-REPORTED = [name for name in SALE.names if name not in ("ingested_at", "source_file")]
+
+
+class Changes(NamedTuple):
+    """What a merge does to a sales table. It never deletes.
+
+    updates: stored rows with their new values, and their former ones in the struct `previous`.
+    inserts: rows to add.
+    """
+
+    updates: DataFrame
+    inserts: DataFrame
 
 
 def has_key(keys: Sequence[str] = SALE_KEY) -> Column:
@@ -51,72 +58,80 @@ def one_per_sale(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
 
 
 def plan_merge(
-    stored: DataFrame, lines: DataFrame, policy: MergePolicy, may_match: Column | None = None
-) -> DataFrame:
-    """The changes that upsert `lines` into `stored`. Inserts do not have a row id yet.
+    stored: DataFrame, lines: DataFrame, policy: MergePolicy, may_match: Column | str = "true"
+) -> Changes:
+    """The changes that upsert `lines` into `stored`.
+
+    Only the stored keys are shuffled to find the lines that match. These corrections are usually
+    few enough to broadcast, so the stored rows themselves stay where they are. Keyless rows are
+    kept out of the joins, where they would form one hot key. `may_match` lets a caller rule out
+    keys that it knows to be new.
 
-    Each stored copy of a matched key is updated on its own; a copy that already equals its
-    update gives no change. Keyless rows stay out of the joins, where they would be one hot key.
-    So do the keys for which the caller's `may_match` is false.
+    The inserts do not depend on `stored`, which may therefore be rewritten before they are used.
     """
     keys, keyed = list(policy.keys), has_key(policy.keys)
-    inserted = lines.where(~keyed)
+    # Not semi and anti joins: Spark would move those ahead of the choice of winners, where a
+    # key is not yet unique.
+    held = stored.where(keyed).select(*keys).distinct()
+    matched = as_lookup(winners(lines.where(may_match), keys).join(held, keys))
+    unmatched = (
+        winners(lines, keys)
+        .join(matched.selectExpr(*keys, "true AS _matched"), keys, "left")
+        .where("_matched IS NULL")
+        .drop("_matched")
+    )
+    keyless = lines.where(~keyed)
     if policy.skip_known_keyless:
-        inserted = _without_equals(inserted, stored.where(~keyed))
-    if may_match is not None:
-        inserted = inserted.unionByName(winners(lines.where(~may_match), keys))
-        lines = lines.where(may_match)
-
-    updates, held = winners(lines, keys), stored.where(keyed)
-    unmatched = updates.join(reshuffled(held.select(*keys).distinct()), keys, "left_anti")
-    formerly = held.select(*keys, *ROW_ID.names, F.struct(*SALE.names).alias("previous"))
+        keyless = _without_equals(keyless, stored.where(~keyed))
+    return Changes(_updates(stored, matched, policy), keyless.unionByName(unmatched))
+
+
+def _updates(stored: DataFrame, matched: DataFrame, policy: MergePolicy) -> DataFrame:
+    """One update for each stored copy of a matched key, unless the copy would stay the same."""
     replaces = F.struct(*SALE.names) != F.col("previous")
     if policy.newer_only:
         replaces = F.struct(*PRECEDENCE) > F.struct(*[f"previous.{name}" for name in PRECEDENCE])
-    updated = reshuffled(updates).join(formerly, keys).where(replaces)
-    return updated.unionByName(inserted.unionByName(unmatched), allowMissingColumns=True)
+    row_id = [name for name in ROW_ID.names if name in stored.columns]
+    formerly = stored.select(*policy.keys, *row_id, F.struct(*SALE.names).alias("previous"))
+    return formerly.join(matched, list(policy.keys)).where(replaces)
 
 
 def _without_equals(lines: DataFrame, stored: DataFrame) -> DataFrame:
     identity = [*SALE_KEY, *VALUES]
-    known = reshuffled(stored.select(*identity).distinct()).alias("known")
+    known = as_lookup(stored.select(*identity).distinct()).alias("known")
     return lines.alias("line").join(known, alike("line", "known", identity), "left_anti")
 
 
-def as_inserts(rows: DataFrame) -> DataFrame:
-    """The changes that add `rows` as they are."""
-    blanks = {field.name: F.lit(None).cast(field.dataType) for field in ROW_ID}
-    return rows.withColumns({**blanks, "previous": F.lit(None).cast(SALE)})
-
-
-def with_row_ids(changes: DataFrame, merge_id: int) -> DataFrame:
-    """Give the inserts their identity. The numbers hold only once the result has been written."""
-    return changes.withColumns(
-        {
-            "added_in": F.coalesce("added_in", F.lit(merge_id)),
-            "row_no": F.coalesce("row_no", F.monotonically_increasing_id()),
-        }
-    )
-
-
-def net_changes(changes: DataFrame) -> DataFrame:
-    """One change per row out of those of several merges: from its first state to its last."""
+def net_updates(updates: DataFrame) -> DataFrame:
+    """One update per row out of those of several merges: from its first state to its last."""
     history = Window.partitionBy(*ROW_ID.names).orderBy("merge_id")
-    netted = changes.withColumns(
+    netted = updates.withColumns(
         {"previous": F.first("previous").over(history), "_next": F.lead("merge_id").over(history)}
     )
     return netted.where("_next IS NULL").drop("_next")
 
 
-def change_feed(changes: DataFrame, columns: Sequence[str] = tuple(REPORTED)) -> DataFrame:
+def undo_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ids and sale columns of `rows` as they were before `updates`, which has one per row."""
+    untouched = rows.join(as_lookup(updates.select(*ROW_ID.names)), ROW_ID.names, "left_anti")
+    restored = updates.select(*ROW_ID.names, "previous.*")
+    return untouched.select(*restored.columns).union(restored)
+
+
+def change_feed(changes: Changes) -> DataFrame:
     """Changes as insert, update_preimage and update_postimage rows.
 
     A row that changes only in its load time or source file is not reported.
     """
-    after = F.struct(*columns)
-    before = F.struct(*[f"previous.{name}" for name in columns])
-    kinds = F.when(F.isnull("previous"), F.lit(["insert"])).when(
-        after != before, F.lit(["update_preimage", "update_postimage"])
-    )
-    images = [f"if(change_type = 'update_preimage', previous.{c}, {c}) AS {c}" for c in columns]
-    return changes.withColumn("change_type", F.explode(kinds)).selectExpr("change_type", *images)
+    names = REPORTED_SALE.names
+    after, before = ", ".join(names), ", ".join(f"previous.{name}" for name in names)
+    images = f"""inline(array(
+        struct('update_preimage' AS change_type, {before}),
+        struct('update_postimage' AS change_type, {after})))"""
+    updated = changes.updates.where(f"struct({before}) != struct({after})").selectExpr(images)
+    return as_feed_inserts(changes.inserts).union(updated)
+
+
+def as_feed_inserts(sales: DataFrame) -> DataFrame:
+    """Sales as the rows of a change feed that insert them."""
+    return sales.selectExpr("'insert' AS change_type", *REPORTED_SALE.names)

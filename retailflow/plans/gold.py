@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators import kpis, merge
-from retailflow.plans.upsert import Months, by_month, changed_months, plan_upsert, store_changes
+from retailflow.operators import kpis
+from retailflow.operators.merge import Changes, change_feed
+from retailflow.plans.upsert import Months, apply_updates, as_new_rows, by_month, plan_upsert
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable
 from retailflow.sources.tables import Table
@@ -24,37 +27,47 @@ def run(warehouse: Warehouse) -> None:
     The first run builds everything. Later runs follow the unified table's changes, so their
     work depends on what was merged and not on the length of the history.
     """
-    sales, journal = warehouse.sales, warehouse.gold_journal
-    sales.finish_interrupted()
-    goal = _state(warehouse)
-    done, *interrupted = journal.since_last_finished()
-    has_kpis = warehouse.product_tallies.exists()
-    if done.details == goal and has_kpis and not interrupted:
+    warehouse.sales.recover()
+    journal, goal = warehouse.gold_journal, _goal(warehouse)
+    done = journal.last_finished()
+    interrupted = [step.details for step in journal.after(done.number)]
+    if done.details == goal and not interrupted:
         return
 
-    step = journal.begin(goal)
-    if not done.details:
-        build(warehouse, sales.rows.read())
+    step = journal.begin(**goal)
+    if interrupted:
+        warehouse.fact.recover()
+    if done.details:
+        _catch_up(warehouse, done.details, interrupted, goal)
     else:
-        after, through = done.details["merge_id"], goal["merge_id"]
-        changes = sales.changes_between(after, through)
-        if interrupted:
-            months = _copy_changed_months(warehouse, changes)
-        else:
-            if through - after > 1:
-                changes = durable(by_month(merge.net_changes(changes)))
-            months = merge_changes(warehouse, changes)
-
-        same_rates = all(past.details["rates"] == goal["rates"] for past in (done, *interrupted))
-        if not same_rates:
-            restate(warehouse)
-        if same_rates and has_kpis and not interrupted:
-            refresh_kpis(warehouse, months, changes)
-        else:
-            rebuild_kpis(warehouse)
+        build(warehouse, warehouse.sales.rows.read())
     journal.finish(step)
 
 
+def _catch_up(warehouse: Warehouse, done: dict, interrupted: list[dict], goal: dict) -> None:
+    sales = warehouse.sales
+    months = sales.months_since(done["merge_id"])
+    same_rates = all(past["rates"] == goal["rates"] for past in (done, *interrupted))
+    if interrupted:
+        # There is no telling which changes were applied, so their months are copied whole.
+        rows = _fact_rows(warehouse, sales.rows.read_partitions(months))
+        warehouse.fact.replace_partitions(rows, vacated=months & warehouse.fact.partitions())
+    else:
+        changes = sales.changes(done["merge_id"], goal["merge_id"])
+        merge_changes(warehouse, changes)
+        if same_rates and done["has_kpis"]:
+            refresh_kpis(warehouse, months, changes)
+            return
+    if not same_rates:
+        restate(warehouse)
+    rebuild_kpis(warehouse)
+
+
+def _goal(warehouse: Warehouse) -> dict[str, Any]:
+    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
+    return {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": True}
+
+
 def build(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write the fact table and all KPI tables anew from unified sales."""
     write_fact(warehouse, sales)
@@ -62,17 +75,15 @@ def build(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def backfill_fact(warehouse: Warehouse) -> None:
-    """Write the fact table from the unified table, and leave the KPIs to the next run."""
-    if warehouse.product_tallies.exists():
-        raise ValueError("the fact table can only be backfilled before the first run")
-    warehouse.sales.finish_interrupted()
-    step = warehouse.gold_journal.begin(_state(warehouse))
+    """Write the fact table anew from the unified table, and leave the KPIs to the next run."""
+    warehouse.sales.recover()
+    step = warehouse.gold_journal.begin(**_goal(warehouse) | {"has_kpis": False})
     write_fact(warehouse, warehouse.sales.rows.read())
     warehouse.gold_journal.finish(step)
 
 
 def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Replace the fact table. `sales` should be grouped by month, as a stored table is."""
+    """Replace the fact table. `sales` has row ids and is grouped by month, like a stored table."""
     warehouse.fact.replace(_fact_rows(warehouse, sales))
 
 
@@ -81,47 +92,67 @@ def restate(warehouse: Warehouse) -> None:
     warehouse.fact.replace_partitions(_fact_rows(warehouse, warehouse.fact.read()))
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame) -> Months:
-    """Update and insert the fact rows of changed sales; return the months concerned."""
-    return store_changes(warehouse.fact, _fact_rows(warehouse, changes))
+def merge_changes(warehouse: Warehouse, changes: Changes) -> Months:
+    """Update and insert the fact rows of changed sales; return the months that were rewritten."""
+    rewritten = apply_updates(warehouse.fact, _fact_rows(warehouse, changes.updates))
+    warehouse.fact.append(_fact_rows(warehouse, changes.inserts))
+    return rewritten
 
 
-def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> None:
+def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> Months:
     """Upsert unified lines by their sale key into a fact table that follows no unified table.
 
-    `merge_id` must differ from that of every earlier call.
+    `merge_id` must differ from that of every earlier call. Returns the months touched.
     """
-    changes = plan_upsert(warehouse.fact, lines, warehouse.settings.merge)
-    merge_changes(warehouse, durable(merge.with_row_ids(by_month(changes), merge_id)))
+    (updates, inserts), months = plan_upsert(warehouse.fact, lines, warehouse.settings.merge)
+    changes = Changes(durable(by_month(updates)), as_new_rows(inserts, merge_id))
+    return months | merge_changes(warehouse, changes)
+
+
+def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    fact = kpis.to_fact(sales, warehouse.settings.rates)
+    return fact.withColumn("built_at", F.current_timestamp())
 
 
 def rebuild_kpis(warehouse: Warehouse) -> None:
     """Replace the four KPI tables, by two scans of a few columns of the fact table."""
     fact = warehouse.fact.read()
+    _derive_kpis(
+        warehouse,
+        partial(write_store_revenue, warehouse, fact),
+        partial(write_product_tallies, warehouse, fact),
+    )
 
-    def revenue() -> None:
-        write_store_revenue(warehouse, fact)
-        _add_up_stores(warehouse)
-
-    def products() -> None:
-        write_product_tallies(warehouse, fact)
-        _rank_tallies(warehouse)
 
-    concurrently(warehouse.spark, revenue, products)
+def refresh_kpis(warehouse: Warehouse, months: Months, changes: Changes) -> None:
+    """Give the result of `rebuild_kpis` from the touched months and the changes alone."""
+    _derive_kpis(
+        warehouse,
+        partial(refresh_store_revenue, warehouse, months),
+        partial(update_product_tallies, warehouse, change_feed(changes)),
+    )
 
 
-def refresh_kpis(warehouse: Warehouse, months: Months, changes: DataFrame) -> None:
-    """Give the result of `rebuild_kpis` from the touched months and the changes alone."""
+def _derive_kpis(
+    warehouse: Warehouse, sum_stores: Callable[[], None], sum_products: Callable[[], None]
+) -> None:
+    """Run both aggregations side by side, each followed by the KPIs that come from its result."""
 
     def revenue() -> None:
-        refresh_store_revenue(warehouse, months)
-        _add_up_stores(warehouse)
+        sum_stores()
+        stores = warehouse.revenue_store_monthly.read()
+        write_monthly_revenue(warehouse, stores.withColumnRenamed("revenue_eur", "amount_eur"))
 
-    def products() -> None:
-        update_product_tallies(warehouse, changes)
-        _rank_tallies(warehouse)
+    def rankings() -> None:
+        sum_products()
+        totals = kpis.read_tallies(warehouse.product_tallies.read())
+        concurrently(
+            warehouse.spark,
+            partial(write_ranking, warehouse.products_by_quantity, totals, "total_quantity"),
+            partial(write_ranking, warehouse.products_by_revenue, totals, "revenue_eur"),
+        )
 
-    concurrently(warehouse.spark, revenue, products)
+    concurrently(warehouse.spark, revenue, rankings)
 
 
 def write_monthly_revenue(warehouse: Warehouse, fact: DataFrame) -> None:
@@ -153,10 +184,10 @@ def write_product_tallies(warehouse: Warehouse, fact: DataFrame) -> None:
     warehouse.product_tallies.replace(kpis.tally(fact, "product_name"))
 
 
-def update_product_tallies(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add new values to the stored product totals and take replaced ones away."""
-    feed = kpis.to_fact(merge.change_feed(changes), warehouse.settings.rates)
-    tallies = warehouse.product_tallies.read().unionByName(kpis.tally(feed, "product_name"))
+def update_product_tallies(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Add the new values of a change feed to the stored product totals and take old ones away."""
+    difference = kpis.tally(kpis.to_fact(feed, warehouse.settings.rates), "product_name")
+    tallies = warehouse.product_tallies.read().unionByName(difference)
     warehouse.product_tallies.replace(durable(kpis.add_tallies(tallies, "product_name")))
 
 
@@ -174,38 +205,5 @@ def stacked_kpis(warehouse: Warehouse) -> DataFrame:
         "products_by_quantity": warehouse.products_by_quantity,
     }
     parts = [table.read().withColumn("kpi", F.lit(name)) for name, table in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
-        *KPI_COLUMNS
-    )
-
-
-def _state(warehouse: Warehouse) -> dict:
-    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
-    return {"merge_id": warehouse.sales.last_merge(), "rates": rates}
-
-
-def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    fact = kpis.to_fact(sales, warehouse.settings.rates)
-    return fact.withColumn("built_at", F.current_timestamp())
-
-
-def _copy_changed_months(warehouse: Warehouse, changes: DataFrame) -> Months:
-    """Take the changed months from the unified table, whatever an interrupted run left there."""
-    months = changed_months(changes)
-    rows = _fact_rows(warehouse, warehouse.sales.rows.read_partitions(months))
-    warehouse.fact.replace_partitions(rows, vacated=months & warehouse.fact.partitions())
-    return months
-
-
-def _add_up_stores(warehouse: Warehouse) -> None:
-    stores = warehouse.revenue_store_monthly.read()
-    write_monthly_revenue(warehouse, stores.withColumnRenamed("revenue_eur", "amount_eur"))
-
-
-def _rank_tallies(warehouse: Warehouse) -> None:
-    totals = kpis.read_tallies(warehouse.product_tallies.read())
-    concurrently(
-        warehouse.spark,
-        partial(write_ranking, warehouse.products_by_quantity, totals, "total_quantity"),
-        partial(write_ranking, warehouse.products_by_revenue, totals, "revenue_eur"),
-    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.select(*KPI_COLUMNS)

@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.dates import year_month
-from retailflow.operators import merge
-from retailflow.operators.catalogue import translate, translation_lookup
-from retailflow.operators.harmonise import harmonise, split_faulty, stack_feeds
-from retailflow.plans.upsert import by_month, plan_upsert
+from retailflow.operators import catalogue, merge
+from retailflow.operators.harmonise import Feeds, harmonise, split_faulty, stack_feeds
+from retailflow.operators.joins import as_lookup
+from retailflow.plans.upsert import plan_upsert
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently
-from retailflow.schemas import SALE, SOURCE_LABELS, STORED_SALE, TEXT
-from retailflow.settings import MergePolicy, Store
+from retailflow.schemas import SALE, SOURCE_LABELS
+from retailflow.settings import MergePolicy
 from retailflow.sources.catalogue import read_catalogue
 
-HISTORY = 0
-
 
 def run(warehouse: Warehouse) -> None:
     """Merge the loads that are new since the last run. Earlier loads are not read again."""
     sales = warehouse.sales
-    sales.finish_interrupted()
     sales.rows.create()
     progress = sales.progress()
     if "batch_id" in progress:
@@ -33,91 +28,86 @@ def run(warehouse: Warehouse) -> None:
     merged, loaded = progress.get("load_id", 0), warehouse.load_journal.last_finished().number
     if loaded > merged:
         merge_feeds(warehouse, read_feeds(warehouse, merged, loaded), load_id=loaded)
+    if warehouse.settings.publish_changes:
+        publish_changes(warehouse)
 
 
-def read_feeds(warehouse: Warehouse, after: int, through: int) -> dict[Store, DataFrame]:
+def read_feeds(warehouse: Warehouse, after: int, through: int) -> Feeds:
     """The rows that a run of loads added to each raw table."""
     wanted = F.col("load_id").between(after + 1, through)
     return {store: rows.where(wanted) for store, rows in warehouse.feeds().items()}
 
 
-def load_lookup(warehouse: Warehouse) -> DataFrame:
-    """The configured catalogue, ready for translating."""
-    return translation_lookup(read_catalogue(warehouse.spark, warehouse.settings.catalogue_path))
+def load_lookup(warehouse: Warehouse, path: str | None = None) -> DataFrame:
+    """A catalogue file, by default the configured one, ready for translating."""
+    sheet = read_catalogue(warehouse.spark, path or warehouse.settings.catalogue_path)
+    return catalogue.translation_lookup(sheet)
 
 
 def unified_lines(raw: DataFrame, lookup: DataFrame, policy: MergePolicy) -> DataFrame:
     """Stacked raw rows, typed and translated, in the columns of the unified table."""
-    keyless = ~merge.has_key(policy.keys)
-    labels = [F.when(keyless, F.col(name)).alias(name) for name in SOURCE_LABELS.names]
-    return translate(harmonise(raw), lookup).select(*SALE.names, *labels)
+    return _as_stored(catalogue.translate(harmonise(raw), lookup), policy)
 
 
-def merge_feeds(warehouse: Warehouse, feeds: Mapping[Store, DataFrame], **progress: Any) -> int:
+def merge_feeds(warehouse: Warehouse, feeds: Feeds, **progress: Any) -> int:
     """Upsert raw rows into the unified table, creating it if need be; return the merge's id."""
-    sales, policy = warehouse.sales, warehouse.settings.merge
-    sales.finish_interrupted()
+    policy = warehouse.settings.merge
     lines = unified_lines(stack_feeds(feeds), load_lookup(warehouse), policy)
-    return sales.commit(plan_upsert(sales.rows, lines, policy), **progress)
+    return warehouse.sales.merge(lines, policy, **progress)
 
 
-def relabel(warehouse: Warehouse, feeds: Mapping[Store, DataFrame] | None = None) -> int:
-    """Apply the catalogue, as it is now, to the sales merged before; return the merge's id.
-
-    `feeds` are the raw rows behind these sales, by default all merged loads. Labels take part
-    in choosing a sale's winning line, so keyed sales are derived from them anew. Keyless rows
-    are translated from the source labels they carry.
-    """
-    sales, policy = warehouse.sales, warehouse.settings.merge
-    sales.finish_interrupted()
-    feeds = feeds or read_feeds(warehouse, 0, sales.progress().get("load_id", 0))
-    lookup = load_lookup(warehouse)
-    lines = unified_lines(stack_feeds(feeds).where("needs_translation"), lookup, policy)
-    keyed = plan_upsert(sales.rows, lines.where(merge.has_key(policy.keys)), policy)
-
-    untranslated = (
-        sales.rows.read()
-        .dropna(subset=SOURCE_LABELS.names)
-        .withColumns({"previous": F.struct(*SALE.names), "needs_translation": F.lit(True)})
-        .drop("product_name", "category")
-        .withColumnsRenamed({"source_name": "product_name", "source_category": "category"})
-    )
-    keyless = translate(untranslated, lookup).where(F.struct(*SALE.names) != F.col("previous"))
-    return sales.commit(keyed.where("previous IS NOT NULL").union(keyless.select(*keyed.columns)))
+def import_history(warehouse: Warehouse, sales: DataFrame) -> int:
+    """Start the unified table with sales from before the warehouse; return the merge's id."""
+    if warehouse.sales.months_since(0):
+        raise ValueError("history can only be imported into an empty unified table")
+    return warehouse.sales.fill(catalogue.without_source_labels(sales.select(*SALE.names)))
 
 
-def as_history(sales: DataFrame) -> DataFrame:
-    """Sales that were unified elsewhere, as the inserts that store each of them unchanged."""
-    labels = [F.lit(None).cast(TEXT).alias(name) for name in SOURCE_LABELS.names]
-    return merge.as_inserts(sales.select(*SALE.names, *labels, "year_month"))
+def publish_changes(warehouse: Warehouse) -> None:
+    """Add what has changed since the last call to the change feed that other jobs follow."""
+    feed, last = warehouse.change_feed, warehouse.sales.last_merge()
+    published = max(map(int, feed.partitions()), default=0)
+    if last > published:
+        feed.add_partition(last, merge.change_feed(warehouse.sales.changes(published, last)))
 
 
-def history_by_month(sales: DataFrame) -> DataFrame:
-    """`as_history`, grouped by month and with row ids: ready to be written."""
-    return merge.with_row_ids(as_history(by_month(sales.select("*", year_month()))), HISTORY)
-
-
-def import_history(warehouse: Warehouse, sales: DataFrame, publish: bool = True) -> None:
-    """Start an empty unified table with sales from before the warehouse, repeats included.
+def relabel(
+    warehouse: Warehouse, earlier_catalogue: str | None = None, feeds: Feeds | None = None
+) -> int:
+    """Apply the catalogue, as it is now, to the sales merged before; return the merge's id.
 
-    Without `publish` they are left out of the table's changes. That saves writing them twice,
-    but streams that follow the changes will not count them.
+    Labels take part in choosing a sale's winning line, so keyed sales are derived anew from
+    `feeds`, by default all merged loads. Given the path of the edition that they were translated
+    with, only the sales that the two editions treat differently are. Keyless rows are
+    translated from the source labels that they carry.
     """
-    target = warehouse.sales
-    if target.rows.partitions() or warehouse.gold_journal.latest().number:
-        raise ValueError("history can only be imported before the first run")
-    history = history_by_month(sales)
-    if publish:
-        target.changes.add_partition(HISTORY, history)
-        history = target.changes_of(HISTORY)
-    target.rows.append(history)
-
-
-def screen_feeds(warehouse: Warehouse, feeds: Mapping[Store, DataFrame]) -> None:
-    """Replace the tables of quarantined and of accepted rows with the verdict on `feeds`."""
-    sound, faulty = split_faulty(stack_feeds(feeds))
+    sales, policy = warehouse.sales, warehouse.settings.merge
+    sales.recover()
+    last_load = sales.progress().get("load_id", warehouse.load_journal.last_finished().number)
+    raw = stack_feeds(feeds or read_feeds(warehouse, 0, last_load)).where("needs_translation")
+    lines, lookup = harmonise(raw).where(merge.has_key(policy.keys)), load_lookup(warehouse)
+    if earlier_catalogue:
+        pairs = catalogue.revised_pairs(load_lookup(warehouse, earlier_catalogue), lookup)
+        concerned = lines.join(as_lookup(pairs), catalogue.LABELS).select(*policy.keys).distinct()
+        lines = lines.join(as_lookup(concerned), list(policy.keys))
+
+    relabelled = _as_stored(catalogue.translate(lines, lookup), policy)
+    keyed, _ = plan_upsert(sales.rows, relabelled, MergePolicy(policy.keys))
+    keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.updates.columns)
+    return sales.update(keyed.updates.union(keyless))
+
+
+def screen_feeds(warehouse: Warehouse, feeds: Feeds | None = None) -> None:
+    """Sort raw rows, by default all, into the tables of accepted and of quarantined rows."""
+    sound, faulty = split_faulty(stack_feeds(feeds or warehouse.feeds()))
     concurrently(
         warehouse.spark,
         lambda: warehouse.accepted_rows.replace(sound),
         lambda: warehouse.quarantined_rows.replace(faulty.hint("rebalance")),
     )
+
+
+def _as_stored(translated: DataFrame, policy: MergePolicy) -> DataFrame:
+    keyless = ~merge.has_key(policy.keys)
+    labels = [F.when(keyless, F.col(name)).alias(name) for name in SOURCE_LABELS.names]
+    return translated.select(*SALE.names, *labels)

@@ -1,147 +1,75 @@
-"""Upserts into tables that are partitioned by month. Only the months concerned are touched."""
+"""Upserts into tables that are partitioned by month. Only the months concerned are touched.
 
-from __future__ import annotations
+A month is rewritten only if one of its rows is updated. New rows are appended.
+"""
 
-from dataclasses import dataclass
-from datetime import date
-from typing import Any
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
-from retailflow.operators import merge
 from retailflow.operators.joins import fits_broadcast
-from retailflow.runtime import concurrently
+from retailflow.operators.merge import Changes, plan_merge
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
-from retailflow.sources.journal import Journal
-from retailflow.sources.tables import Table, among
+from retailflow.sources.tables import Table
 
+# None stands for the sales without a date. The calendar bounds such a set, not the data.
 Months = set[str | None]
 
 
-def months_of(sales: DataFrame) -> Months:
-    """The months in which the sales fall; None stands for those without a date."""
-    firsts = sales.select(F.trunc("sale_date", "month").alias("sale_date")).distinct()
-    return {month for (month,) in firsts.select(year_month()).collect()}
-
-
-def changed_months(changes: DataFrame) -> Months:
-    """The months that changes put rows into or take rows from."""
-    before = changes.where("previous IS NOT NULL").select("previous.sale_date")
-    return months_of(changes.select("sale_date").union(before))
-
-
 def by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows for a partitioned write: small months share a task, large ones are split."""
-    return rows.hint("rebalance", "year_month")
-
+    dated = rows if "year_month" in rows.columns else rows.select("*", year_month())
+    return dated.hint("rebalance", "year_month")
 
-def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> DataFrame:
-    """The changes that upsert `lines` into `table`, found by reading only months that can match.
-
-    With the date in the key these are the lines' own months, and lines of a month that is new
-    to the table need no join at all. Without it a sale may be stored in any month, and a scan
-    of the key columns finds out in which.
-    """
-    months = table.partitions()
-    if months and "sale_date" not in policy.keys:
-        stored = table.read_partitions(_months_holding(table, lines, policy))
-        changes = merge.plan_merge(stored, lines, policy)
-    elif months and (months := months & months_of(lines)):
-        may_match = F.trunc("sale_date", "month").isin([_first_day(m) for m in months if m])
-        changes = merge.plan_merge(table.read_partitions(months), lines, policy, may_match)
-    else:
-        changes = merge.as_inserts(merge.one_per_sale(lines, policy.keys))
-    return changes.select("*", year_month())
-
-
-def _first_day(month: str) -> date:
-    return date.fromisoformat(f"{month}-01")
 
+def as_new_rows(sales: DataFrame, merge_id: int) -> DataFrame:
+    """Sales grouped by month and given row ids. The ids hold once the result has been written."""
+    return by_month(sales).withColumns(
+        {"added_in": F.lit(merge_id), "row_no": F.monotonically_increasing_id()}
+    )
 
-def _months_holding(table: Table, lines: DataFrame, policy: MergePolicy) -> Months:
-    keys = list(policy.keys)
-    held = table.read().select(*keys, "year_month").distinct()
-    matched = held.join(lines.select(*keys).distinct(), keys)
-    months = {month for (month,) in matched.select("year_month").distinct().collect()}
-    return months | months_of(lines) if policy.skip_known_keyless else months
 
+def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
+    """The changes that upsert `lines` into `table`, and the months in which the lines fall.
 
-def store_changes(table: Table, changes: DataFrame, redo: bool = False) -> Months:
-    """Apply changes that have row ids and are grouped by month; return the months concerned.
-
-    A month is rewritten only if a row of it is updated; one that merely gains rows is appended
-    to. With `redo` all are rewritten, which is right however far an earlier attempt got.
-    Nothing is shuffled as long as the ids of the updated rows are few enough to broadcast.
+    With the date in the key, only those months are read. Without it a sale may be stored in any
+    month, but the range of the lines' sale numbers still lets the scan skip most old files.
     """
-    replaces = F.lit(True) if redo else F.isnotnull("previous")
-    former = year_month(F.expr("if(previous IS NULL, sale_date, previous.sale_date)"))
-    moves = changes.groupBy("year_month", former.alias("former")).agg(F.count_if(replaces)).collect()
-    entered = {month for month, _, _ in moves}
-    rewritten = {month for _, month, count in moves if count} | (entered if redo else set())
-    rows = changes.select(*table.schema.names)
-
-    def rewrite() -> None:
-        ids = changes.where(replaces).select(*ROW_ID.names)
-        are_few = fits_broadcast(ids, row_count=sum(count for _, _, count in moves))
+    extent = (
+        lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"))
+        .agg(F.min("sale_id").alias("low"), F.max("sale_id").alias("high"))
+        .select(year_month(), "low", "high")
+        .collect()
+    )
+    months = {row.year_month for row in extent}
+    numbers = [number for row in extent for number in row[1:] if number is not None] or [0]
+    in_range = F.col("sale_id").between(min(numbers), max(numbers)) | F.isnull("sale_id")
+    if "sale_date" not in policy.keys:
+        return plan_merge(table.read().where(in_range), lines, policy), months
+    shared = months & table.partitions()
+    stored = table.read_partitions(shared).where(in_range)
+    return plan_merge(stored, lines, policy, year_month().isin(sorted(shared - {None}))), months
+
+
+def apply_updates(table: Table, updates: DataFrame) -> Months:
+    """Put updated rows in the place of those with the same ids; return the rewritten months.
+
+    `updates` is read more than once, so it should be stored. Applying it again does no harm.
+    The table's rows are not shuffled as long as the ids are few enough to broadcast.
+    """
+    former = year_month("previous.sale_date").alias("former")
+    moves = updates.groupBy("year_month", former).count().collect()
+    entered, left = {move.year_month for move in moves}, {move.former for move in moves}
+    if moves:
+        ids = updates.select(*ROW_ID.names)
+        are_few = fits_broadcast(ids, row_count=sum(move["count"] for move in moves))
         content = (
-            table.read_partitions(rewritten)
+            table.read_partitions(entered | left)
             .join(ids.hint("broadcast" if are_few else "merge"), ROW_ID.names, "left_anti")
-            .unionByName(rows.where(among("year_month", rewritten)))
+            .unionByName(updates.select(*table.schema.names))
         )
-        table.replace_partitions(content if are_few else by_month(content), rewritten - entered)
-
-    def append() -> None:
-        table.append(rows.where(among("year_month", entered - rewritten)))
-
-    table.create()
-    work = {rewrite: rewritten, append: entered - rewritten}
-    concurrently(table.spark, *[action for action, months in work.items() if months])
-    return entered | rewritten
-
-
-@dataclass(frozen=True)
-class TrackedTable:
-    """A sales table together with the changes of every merge into it.
-
-    A merge first publishes its changes and then applies them. So the changes serve twice: as
-    the feed for later jobs, and to complete a merge that was interrupted.
-    """
-
-    rows: Table
-    changes: Table
-    journal: Journal
-
-    def last_merge(self) -> int:
-        """The id of the last complete merge; 0 before the first."""
-        return self.journal.last_finished().number
-
-    def progress(self) -> dict[str, Any]:
-        """How far the complete merges have got through their input."""
-        return self.journal.last_finished().details
-
-    def changes_of(self, merge_id: int) -> DataFrame:
-        """The changes of one merge."""
-        return self.changes.read_partitions({merge_id})
-
-    def changes_between(self, after: int, through: int) -> DataFrame:
-        """The changes of a run of merges, each with its merge_id."""
-        return self.changes.read().where(F.col("merge_id").between(after + 1, through))
-
-    def commit(self, changes: DataFrame, **progress: Any) -> int:
-        """Publish and apply `changes` as the next merge, and return its id."""
-        step = self.journal.begin({**self.progress(), **progress})
-        self.changes.add_partition(step.number, merge.with_row_ids(by_month(changes), step.number))
-        store_changes(self.rows, self.changes_of(step.number))
-        self.journal.finish(step)
-        return step.number
-
-    def finish_interrupted(self) -> None:
-        """Complete a merge that stopped after publishing. One that stopped before did nothing."""
-        step = self.journal.latest()
-        if not step.finished and self.changes.has_partition(step.number):
-            self.changes.register_partition(step.number)
-            store_changes(self.rows, self.changes_of(step.number), redo=True)
-            self.journal.finish(step)
+        table.replace_partitions(content if are_few else by_month(content), left - entered)
+    return entered | left

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from retailflow import schemas
-from retailflow.plans.upsert import TrackedTable
+from retailflow.plans.tracked import TrackedTable
 from retailflow.schemas import DATE, EURO_TOTAL, INSTANT, INT, LINEAGE, LONG, RECORD, TEXT, schema
 from retailflow.settings import Settings, Store
 from retailflow.sources.files import Files
@@ -19,6 +19,7 @@ _REJECTED_LINE = schema(_FILE, line_no=LONG, reason=TEXT, line_text=TEXT)
 _QUARANTINED_ROW = schema(
     schema(store_id=TEXT, source_file=TEXT), RECORD, ingested_at=INSTANT, reasons=TEXT
 )
+_CHANGE = schema(schema(change_type=TEXT), schemas.REPORTED_SALE, merge_id=INT)
 _TALLY = schema(
     line_count=LONG,
     quantity_sum=LONG,
@@ -58,11 +59,16 @@ class Warehouse:
         self.root = self.files.qualified(settings.warehouse_root)
 
         self.load_journal = self._journal("loads")
+        self.raw = {
+            store: self._by_load(store.raw_table, schemas.raw_record(store.dialect), LINEAGE)
+            for store in settings.stores
+        }
         self.file_log = self._by_load("file_log", _FILE_LOG)
         self.rejected_lines = self._by_load("rejected_lines", _REJECTED_LINE)
         self.recovered_records = self._table("bronze", "recovered_records", schema(RECORD, LINEAGE))
 
         self.sales = self._tracked("silver", "unified_sales")
+        self.change_feed = self._table("silver", "sales_change_feed", _CHANGE, "merge_id")
         self.quarantined_rows = self._table("silver", "quarantined_rows", _QUARANTINED_ROW)
         self.accepted_rows = self._table("silver", "accepted_rows", schemas.SALE)
 
@@ -90,13 +96,9 @@ class Warehouse:
         self.live_revenue_windows = self._gold("live_revenue_windows", _REVENUE_WINDOW)
         self.live_load_quality = self._gold("live_load_quality", _LOAD_QUALITY)
 
-    def raw(self, store: Store) -> Table:
-        """A store's raw table: its records under its own column names, one partition per load."""
-        return self._by_load(store.raw_table, schema(schemas.raw_record(store.dialect), LINEAGE))
-
     def feeds(self) -> dict[Store, DataFrame]:
         """The rows of every raw table. A missing table counts as empty."""
-        return {store: self.raw(store).read() for store in self.settings.stores}
+        return {store: table.read() for store, table in self.raw.items()}
 
     def stream_folder(self, name: str) -> str:
         """Where a streaming job keeps its offsets and state, beside the tables they describe."""
@@ -109,8 +111,8 @@ class Warehouse:
         location = f"{self.root}/{layer}/{name}"
         return Table(self.spark, self.files, f"{namespace}.{name}", location, columns, partition)
 
-    def _by_load(self, name: str, columns: StructType) -> Table:
-        return self._table("bronze", name, schema(columns, load_id=INT), "load_id")
+    def _by_load(self, name: str, *parts: StructType) -> Table:
+        return self._table("bronze", name, schema(*parts, load_id=INT), "load_id")
 
     def _gold(self, name: str, *parts: StructType, **columns: DataType) -> Table:
         return self._table("gold", name, schema(*parts, **columns))
@@ -121,7 +123,7 @@ class Warehouse:
     def _tracked(self, layer: str, name: str) -> TrackedTable:
         return TrackedTable(
             rows=self._table(layer, name, schemas.STORED_SALE, "year_month"),
-            changes=self._table(layer, f"{name}_changes", schemas.STORED_CHANGE, "merge_id"),
+            updates=self._table(layer, f"{name}_updates", schemas.STORED_UPDATE, "merge_id"),
             journal=self._journal(name),
         )
 

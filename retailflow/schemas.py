@@ -42,6 +42,7 @@ BUSINESS = schema(
     country=TEXT,
 )
 SALE = schema(BUSINESS, LINEAGE)
+REPORTED_SALE = schema(BUSINESS, store_id=TEXT)
 FACT = schema(SALE, rate_eur=RATE, amount_eur=EUROS, year_month=TEXT)
 
 # Sale keys can be null or stored twice, so every stored row also gets an identity of its own:
@@ -53,7 +54,7 @@ ROW_ID = schema(added_in=INT, row_no=LONG)
 SOURCE_LABELS = schema(source_name=TEXT, source_category=TEXT)
 
 STORED_SALE = schema(SALE, SOURCE_LABELS, ROW_ID, year_month=TEXT)
-STORED_CHANGE = schema(STORED_SALE, previous=SALE, merge_id=INT)
+STORED_UPDATE = schema(STORED_SALE, previous=SALE, merge_id=INT)
 STORED_FACT = schema(
     SALE, ROW_ID, rate_eur=RATE, amount_eur=EUROS, built_at=T.TimestampType(), year_month=TEXT
 )

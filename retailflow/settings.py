@@ -96,7 +96,11 @@ class MergePolicy:
 
 @dataclass(frozen=True)
 class Settings:
-    """One deployment. Folders may be any path or URI that Spark's file systems can reach."""
+    """One deployment. Folders may be any path or URI that Spark's file systems can reach.
+
+    max_load_bytes: a backlog of landed files is worked off in loads of about this size.
+    publish_changes: also write each merge's changes to the table that live indicators follow.
+    """
 
     landing_root: str
     archive_root: str
@@ -108,6 +112,8 @@ class Settings:
     stores: tuple[Store, ...] = DEFAULT_STORES
     rates: Rates = field(default_factory=lambda: DEFAULT_RATES)
     merge: MergePolicy = MergePolicy()
+    max_load_bytes: int = 512 * 1024**3
+    publish_changes: bool = False
 
     def __post_init__(self) -> None:
         for namespace in (self.bronze_namespace, self.silver_namespace, self.gold_namespace):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 8
+
 
 class FileEntry(NamedTuple):
     """A file under a folder. `name` is its path inside that folder."""
@@ -54,12 +57,15 @@ class Files:
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a free path on the same file system."""
-        system, target = self._resolve(destination)
-        if system.exists(target):
-            raise FileExistsError(destination)
         self.make_folder(posixpath.dirname(destination))
-        if not system.rename(self._path(source), target):
-            raise OSError(f"cannot move {source} to {destination}")
+        self._rename(source, destination)
+
+    def move_all(self, destinations: Mapping[str, str]) -> None:
+        """`move` for many files, several at a time because each is a round trip to storage."""
+        for folder in {posixpath.dirname(path) for path in destinations.values()}:
+            self.make_folder(folder)
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self._rename, destinations, destinations.values()))
 
     def copy(self, source: str, destination: str) -> None:
         """Copy one file to a free path."""
@@ -105,6 +111,13 @@ class Files:
         system, target = self._resolve(path)
         return system.makeQualified(target).toString()
 
+    def _rename(self, source: str, destination: str) -> None:
+        system, target = self._resolve(destination)
+        if system.exists(target):
+            raise FileExistsError(destination)
+        if not system.rename(self._path(source), target):
+            raise OSError(f"cannot move {source} to {destination}")
+
     def _children(self, folder: str) -> list[Any]:
         system, target = self._resolve(folder)
         return list(system.listStatus(target)) if system.exists(target) else []

@@ -10,7 +10,7 @@ from retailflow.sources.files import Files
 
 
 class Step(NamedTuple):
-    """One run of a job. Steps are numbered from 1."""
+    """One run of a job, with what was noted at its start and its end. The first has number 1."""
 
     number: int
     details: dict[str, Any]
@@ -21,21 +21,21 @@ BEFORE_FIRST_STEP = Step(0, {}, True)
 
 
 class Journal:
-    """Two marker files per step, one written before the work and one after it."""
+    """Two small JSON files per step, one written before the work and one after it."""
 
     def __init__(self, files: Files, folder: str) -> None:
         self._files = files
         self._folder = folder
 
-    def begin(self, details: dict[str, Any]) -> Step:
+    def begin(self, **details: Any) -> Step:
         """Record the start of the next step."""
         step = Step(self._count() + 1, details, False)
-        self._files.write_text(self._marker(step.number, "json"), json.dumps(details))
+        self._files.write_text(self._marker(step.number, "begun"), json.dumps(details))
         return step
 
-    def finish(self, step: Step) -> None:
+    def finish(self, step: Step, **details: Any) -> None:
         """Record that all the work of `step` is done."""
-        self._files.write_text(self._marker(step.number, "done"), "")
+        self._files.write_text(self._marker(step.number, "done"), json.dumps(details))
 
     def latest(self) -> Step:
         """The last step that was begun."""
@@ -43,31 +43,34 @@ class Journal:
 
     def last_finished(self) -> Step:
         """The last step that got to its end."""
-        return self.since_last_finished()[0]
+        step = self.latest()
+        while not step.finished:
+            step = self._step(step.number - 1)
+        return step
 
-    def since_last_finished(self) -> list[Step]:
-        """The last finished step, followed by the interrupted ones after it."""
-        steps = [self.latest()]
-        while not steps[0].finished:
-            steps.insert(0, self._step(steps[0].number - 1))
-        return steps
+    def after(self, number: int) -> list[Step]:
+        """The steps that follow the given one."""
+        return [self._step(later) for later in range(number + 1, self._count() + 1)]
 
     def _step(self, number: int) -> Step:
         if number == 0:
             return BEFORE_FIRST_STEP
-        details = json.loads(self._files.read_text(self._marker(number, "json")))
-        return Step(number, details, self._files.exists(self._marker(number, "done")))
+        details = json.loads(self._files.read_text(self._marker(number, "begun")))
+        finished = self._files.exists(self._marker(number, "done"))
+        if finished:
+            details |= json.loads(self._files.read_text(self._marker(number, "done")))
+        return Step(number, details, finished)
 
     def _count(self) -> int:
         """Found by bisection, because a stream leaves too many markers to list them each batch."""
 
         def is_free(number: int) -> bool:
-            return not self._files.exists(self._marker(number, "json"))
+            return not self._files.exists(self._marker(number, "begun"))
 
         limit = 1
         while not is_free(limit):
             limit *= 2
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
-    def _marker(self, number: int, kind: str) -> str:
-        return f"{self._folder}/{number:09d}.{kind}"
+    def _marker(self, number: int, moment: str) -> str:
+        return f"{self._folder}/{number:09d}-{moment}.json"

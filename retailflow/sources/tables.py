@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +31,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Table:
     """An external table with at most one partition column, the last of its schema.
 
     The files are the truth: a catalog that has forgotten the table learns it again on first
-    use. A table is created by the first write to it, and reads as empty until then.
+    use. A table is created by the first write to it, and reads as empty until then. It must
+    have only one writer at a time.
     """
 
     spark: SparkSession
@@ -45,6 +46,7 @@ class Table:
     location: str
     schema: StructType
     partition: str | None = None
+    _registered: bool = field(default=False, init=False)
 
     def exists(self) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
@@ -52,18 +54,28 @@ class Table:
 
     def create(self) -> None:
         """Create the namespace and the table where they are absent."""
-        if self.spark.catalog.tableExists(self.name):
+        if self._registered:
             return
-        has_partitions = bool(self.partitions())
-        self.files.make_folder(self.location)
-        namespace, folder = self.name.rpartition(".")[0], posixpath.dirname(self.location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"{layout if self.partition else ''} LOCATION {_literal(self.location)}"
-        )
-        if has_partitions:
+        comment = f"Kept by retailflow in {self.location}"
+        if not self.spark.catalog.tableExists(self.name):
+            self._register(comment)
+        elif self.spark.catalog.getTable(self.name).description != comment:
+            raise ValueError(f"{self.name} belongs to something else; configure another namespace")
+        else:
+            self.spark.catalog.refreshTable(self.name)
+        self._registered = True
+
+    def recover(self) -> None:
+        """Put the table in order after its writer was killed.
+
+        Spark would publish that writer's leftover task output with the next append, and the
+        catalog may not have heard of the partitions that it did publish.
+        """
+        leftovers = f"{self.location}/_temporary"
+        if self.files.exists(leftovers):
+            self.files.move(leftovers, self._new_draft())
+        if self.partitions():
+            self.create()
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -78,11 +90,10 @@ class Table:
         return self.read().where(among(self.partition, values))
 
     def read_stream(self) -> DataFrame:
-        """Every row once, as a stream. Right only for tables that grow by `add_partition`."""
+        """Every row once, as a stream. Right only for tables that grow by whole partitions."""
         self.create()
-        columns = StructType([field for field in self.schema if field.name != self.partition])
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        return reader.schema(columns).parquet(self.location)
+        return reader.schema(self.schema[:-1]).parquet(self.location)
 
     def partitions(self) -> set[str | None]:
         """The partition values that have a folder, as text."""
@@ -91,6 +102,11 @@ class Table:
         values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
         return {None if value == NULL_PARTITION else value for value in values}
 
+    def file_sizes(self, value: str | None) -> list[int]:
+        """The bytes of each data file of a partition."""
+        entries = self.files.list_files(self._partition_folder(value))
+        return [entry.size for entry in entries if entry.name.endswith(".parquet")]
+
     def has_partition(self, number: int) -> bool:
         """Whether `add_partition` has published this partition."""
         return self.files.exists(self._partition_folder(number))
@@ -99,17 +115,17 @@ class Table:
         """Publish `rows` as a partition by one rename, unless it has been published before."""
         self.create()
         if not self.has_partition(number):
-            draft = f"{self.location}/_draft_{uuid.uuid4().hex}"
+            draft = self._new_draft()
             rows.select(*self.schema.names[:-1]).write.parquet(draft)
-            self.files.move(draft, self._partition_folder(number))
-        self.register_partition(number)
+            self._publish(draft, number)
 
-    def register_partition(self, number: int) -> None:
-        """Make a published partition known to the catalog."""
+    def add_files(self, number: int, paths: Iterable[str]) -> None:
+        """Publish Parquet files that have the table's columns as a new partition."""
         self.create()
-        self.spark.sql(
-            f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition} = {number})"
-        )
+        draft = self._new_draft()
+        self.files.make_folder(draft)
+        self.files.move_all({path: f"{draft}/{posixpath.basename(path)}" for path in paths})
+        self._publish(draft, number)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files."""
@@ -122,7 +138,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
         """Overwrite the partitions that `rows` fall in, and empty the other `vacated` ones.
 
-        `rows` may be derived from this very table.
+        In a partitioned table, `rows` may be derived from the table itself.
         """
         emptied = set(vacated)
         if emptied:
@@ -136,14 +152,38 @@ class Table:
                 f"SELECT {nulls} WHERE false"
             )
 
+    def _register(self, comment: str) -> None:
+        has_partitions = bool(self.partitions())
+        self.files.make_folder(self.location)
+        namespace, folder = self.name.rpartition(".")[0], posixpath.dirname(self.location)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
+            f"{layout if self.partition else ''} "
+            f"COMMENT {_literal(comment)} LOCATION {_literal(self.location)}"
+        )
+        if has_partitions:
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()
         rows.select(*self.schema.names).write.insertInto(self.name, overwrite)
         # A stream writes from a session of its own, which leaves this one with an old file list.
         self.spark.catalog.refreshTable(self.name)
 
-    def _partition_folder(self, number: int) -> str:
-        return f"{self.location}/{self.partition}={number}"
+    def _publish(self, draft: str, number: int) -> None:
+        self.files.move(draft, self._partition_folder(number))
+        self.spark.sql(
+            f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition} = {number})"
+        )
+
+    def _new_draft(self) -> str:
+        """Readers pass over folders whose names start with an underscore."""
+        return f"{self.location}/_draft_{uuid.uuid4().hex}"
+
+    def _partition_folder(self, value: int | str | None) -> str:
+        return f"{self.location}/{self.partition}={NULL_PARTITION if value is None else value}"
 
 
 def _literal(text: str | None) -> str:
