@@ -14,6 +14,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Some tills put this character before the header.
+BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -22,9 +24,14 @@ def has_content(line: Column) -> Column:
     return line.isNotNull() & (F.ltrim(line) != "")
 
 
+def is_header(line: Column, names: Sequence[str]) -> Column:
+    """Whether a line consists of just these names, in this order."""
+    return line.isin(",".join(names), BYTE_ORDER_MARK + ",".join(names))
+
+
 def header_names(line: Column) -> Column:
-    """The names in a header line, without the byte-order mark that some tills put first."""
-    return F.split(F.regexp_replace(line, r"\A\x{FEFF}", ""), ",")
+    """The names in a header line."""
+    return F.split(F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", ""), ",")
 
 
 def parse_record(line: Column, names: Sequence[str]) -> Column:

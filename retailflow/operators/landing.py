@@ -1,12 +1,13 @@
 """From the lines of landed files to records and rejected lines.
 
-`lines` always has store_id, file_name, line_no and line_text, whether it was scanned from the
-landing folders or read from an export.
+Lines always have store_id, file_name and line_text. Those of an export come with a line_no;
+those that are scanned from the landing folders get theirs here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +16,31 @@ from retailflow.functions import csv_text
 from retailflow.functions.parsing import read_long
 from retailflow.operators.joins import as_lookup
 from retailflow.schemas import RECORD
-from retailflow.settings import Store
+from retailflow.settings import Dialect, Store
 
 FILE = ["store_id", "file_name"]
 WIDTH = len(RECORD)
+_SPLIT = [*FILE, "split_start"]
+
+
+class Examined(NamedTuple):
+    """Files in which the header, their first non-blank line, has been found.
+
+    files: one row per file, with header_ok and record_count.
+    lines: the non-blank lines, each with its line_no and its file's header_no and header_ok.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    def body(self) -> DataFrame:
+        """The lines that follow a header."""
+        return self.lines.where("line_no > header_no")
 
 
 def has_csv_suffix() -> Column:
     """Whether file_name ends in .csv, in any letter case."""
-    return F.right("file_name", F.lit(4)).rlike(r"(?i)\.csv")
+    return F.lower("file_name").endswith(".csv")
 
 
 def is_selected(stores: Sequence[Store]) -> Column:
@@ -32,19 +49,6 @@ def is_selected(stores: Sequence[Store]) -> Column:
     return known & ~F.col("file_name").contains("/") & has_csv_suffix()
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the order of a scan into line numbers, counting on through a file's splits."""
-    split = [*FILE, "split_start"]
-    through = F.sum("size").over(Window.partitionBy(*FILE).orderBy("split_start"))
-    shifts = (
-        scanned.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("scan_no").alias("last"))
-        .select(*split, (through - F.col("last")).alias("shift"))
-    )
-    numbered = scanned.join(as_lookup(shifts), split)
-    return numbered.selectExpr(*FILE, "scan_no + shift AS line_no", "line_text")
-
-
 def count_lines(lines: DataFrame) -> DataFrame:
     """One row per file with the number of its non-blank lines."""
     filled = csv_text.has_content(F.col("line_text"))
@@ -56,36 +60,75 @@ def discover_files(lines: DataFrame, stores: Sequence[Store]) -> DataFrame:
     return count_lines(lines).select(*FILE, is_selected(stores).alias("selected"), "line_count")
 
 
-def check_headers(lines: DataFrame, stores: Sequence[Store]) -> DataFrame:
-    """Judge each selected file by its first non-blank line.
+def examine_lines(lines: DataFrame, stores: Sequence[Store]) -> Examined:
+    """Find the headers of the selected files among lines that have their numbers."""
+    as_one_split = {"split_start": F.lit(0), "scan_no": F.col("line_no")}
+    return _examine(lines.where(is_selected(stores)).withColumns(as_one_split), stores, F.lit(0))
+
+
+def examine_scan(scanned: DataFrame, stores: Sequence[Store]) -> Examined:
+    """Find the headers of scanned files, and count their lines on from split to split."""
+    lines_so_far = F.sum("size").over(Window.partitionBy(*FILE).orderBy("split_start"))
+    return _examine(scanned, stores, lines_so_far - F.col("last"))
 
-    status is ok, reordered, wrong_columns or empty. `positions` holds where each expected
-    column stands in the file, counted from 1, or 0 where it is absent.
+
+def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Examined:
+    """One pass that shuffles a row per split, never a line. line_no is scan_no plus `shift`."""
+    text, place, file = F.col("line_text"), F.col("scan_no"), Window.partitionBy(*FILE)
+    filled = csv_text.has_content(text)
+    expected = _per_dialect(stores, lambda dialect: csv_text.is_header(text, dialect.header))
+    header_no = F.expr("min(first_filled + shift)").over(file)
+    header_ok = F.expr("min(first_expected + shift)").over(file) == header_no
+    splits = as_lookup(
+        scanned.groupBy(*_SPLIT)
+        .agg(
+            F.count("*").alias("size"),
+            F.max(place).alias("last"),
+            F.count_if(filled).alias("filled"),
+            F.min(F.when(filled, place)).alias("first_filled"),
+            F.min(F.when(expected, place)).alias("first_expected"),
+        )
+        .withColumn("shift", shift)
+        .select(
+            *_SPLIT,
+            "shift",
+            header_no.alias("header_no"),
+            header_ok.eqNullSafe(True).alias("header_ok"),
+            F.greatest(F.sum("filled").over(file) - 1, F.lit(0)).alias("record_count"),
+        )
+    )
+    lines = scanned.where(filled).join(splits, _SPLIT)
+    return Examined(
+        splits.select(*FILE, "header_ok", "record_count").distinct(),
+        lines.selectExpr(*FILE, "scan_no + shift AS line_no", "line_text", "header_no", "header_ok"),
+    )
+
+
+def check_headers(examined: Examined, stores: Sequence[Store]) -> DataFrame:
+    """Say of each file what is wrong with its header.
+
+    status is ok, reordered, wrong_columns or empty. For a refused file, `positions` holds where
+    each expected column stands, counted from 1, or 0 where it is absent.
     """
-    place = F.when(csv_text.has_content(F.col("line_text")), F.col("line_no"))
     header, expected = F.col("header"), F.col("expected")
+    refused = examined.lines.where("NOT header_ok AND line_no = header_no").select(
+        *FILE, csv_text.header_names(F.col("line_text")).alias("header")
+    )
     status = (
-        F.when(header.isNull(), "empty")
-        .when(header == expected, "ok")
+        F.when(F.col("header_ok"), "ok")
+        .when(header.isNull(), "empty")
         .when(F.sort_array(header) == F.sort_array(expected), "reordered")
         .otherwise("wrong_columns")
     )
-    missing = F.coalesce(F.array_except(expected, header), expected)
+    missing = F.array_join(F.coalesce(F.array_except(expected, header), expected), ",")
     return (
-        lines.where(is_selected(stores))
-        .groupBy(*FILE)
-        .agg(
-            F.min(place).alias("header_no"),
-            csv_text.header_names(F.min_by("line_text", place)).alias("header"),
-            F.greatest(F.count(place) - 1, F.lit(0)).alias("record_count"),
-        )
-        .withColumn("expected", _expected_header(stores))
+        examined.files.join(refused, FILE, "left")
+        .withColumn("expected", _per_dialect(stores, lambda dialect: F.lit(list(dialect.header))))
         .select(
             *FILE,
             status.alias("status"),
-            F.array_join(missing, ",").alias("missing_columns"),
+            F.when(F.col("header_ok"), "").otherwise(missing).alias("missing_columns"),
             "record_count",
-            "header_no",
             F.array_size(header).alias("width"),
             (F.array_distinct(header) == header).alias("unambiguous"),
             F.expr("transform(expected, name -> array_position(header, name)) AS positions"),
@@ -93,41 +136,42 @@ def check_headers(lines: DataFrame, stores: Sequence[Store]) -> DataFrame:
     )
 
 
-def accepted_records(
-    lines: DataFrame, headers: DataFrame, names: Sequence[str] = tuple(RECORD.names)
-) -> DataFrame:
+def accepted_records(examined: Examined, names: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
     """The six-field lines of files with a good header, as six text columns called `names`."""
-    body = _after_header(lines, headers).where("status = 'ok'")
-    whole = body.where(csv_text.field_count(F.col("line_text")) == WIDTH)
-    record = csv_text.parse_record(F.col("line_text"), names)
+    text = F.col("line_text")
+    whole = examined.body().where(F.col("header_ok") & (csv_text.field_count(text) == WIDTH))
+    record = csv_text.parse_record(text, names)
     return whole.select(*FILE, record.alias("record")).select(*FILE, "record.*")
 
 
-def rejected_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def rejected_lines(examined: Examined) -> DataFrame:
     """Every non-blank line after a header that `accepted_records` leaves out, with the reason."""
-    surplus = F.sign(csv_text.field_count(F.col("line_text")) - WIDTH).cast("int")
-    misfit = F.array(F.lit("too_few_fields"), F.lit(None), F.lit("too_many_fields"))[surplus + 1]
-    reason = F.when(F.col("status") != "ok", "bad_header").otherwise(misfit)
+    refused, width = ~F.col("header_ok"), csv_text.field_count(F.col("line_text"))
+    reason = F.when(refused, "bad_header").when(width < WIDTH, "too_few_fields")
     return (
-        _after_header(lines, headers)
-        .select(*FILE, "line_no", reason.alias("reason"), "line_text")
-        .where("reason IS NOT NULL")
+        examined.body()
+        .where(refused | (width != WIDTH))
+        .select(*FILE, "line_no", reason.otherwise("too_many_fields").alias("reason"), "line_text")
     )
 
 
-def recovered_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def recovered_records(examined: Examined, stores: Sequence[Store]) -> DataFrame:
     """The records of refused files that at least name the sale's number and date.
 
     Fields are taken by the name in the header, not by position; absent ones are null.
     """
-    recoverable = "status != 'ok' AND unambiguous AND positions[0] > 0 AND positions[1] > 0"
+    layouts = (
+        check_headers(examined, stores)
+        .where("unambiguous AND positions[0] > 0 AND positions[1] > 0")
+        .select(*FILE, "width", "positions")
+    )
     fields = [
         csv_text.unquote(F.expr(f"get(fields, int(positions[{index}]) - 1)")).alias(name)
         for index, name in enumerate(RECORD.names)
     ]
     return (
-        _after_header(lines, headers)
-        .where(recoverable)
+        examined.body()
+        .join(as_lookup(layouts), FILE)
         .withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .where("size(fields) = width")
         .select(*FILE, *fields)
@@ -141,14 +185,9 @@ def as_raw_rows(records: DataFrame) -> DataFrame:
     return records.select("store_id", source_file, read_long(F.col(number)).alias(number), *others)
 
 
-def _after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    filled = lines.where(csv_text.has_content(F.col("line_text")))
-    return filled.join(headers, FILE).where("line_no > header_no")
-
-
-def _expected_header(stores: Sequence[Store]) -> Column:
+def _per_dialect(stores: Sequence[Store], value_of: Callable[[Dialect], Column]) -> Column:
     choices = []
     for dialect in dict.fromkeys(store.dialect for store in stores):
         speakers = [store.store_id for store in stores if store.dialect == dialect]
-        choices.append(F.when(F.col("store_id").isin(speakers), F.lit(list(dialect.header))))
+        choices.append(F.when(F.col("store_id").isin(speakers), value_of(dialect)))
     return F.coalesce(*choices)

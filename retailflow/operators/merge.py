@@ -123,13 +123,13 @@ def change_feed(changes: Changes) -> DataFrame:
 
     A row that changes only in its load time or source file is not reported.
     """
-    names = REPORTED_SALE.names
-    after, before = ", ".join(names), ", ".join(f"previous.{name}" for name in names)
-    images = f"""inline(array(
+    after = ", ".join(REPORTED_SALE.names)
+    before = ", ".join(f"previous.{name}" for name in REPORTED_SALE.names)
+    # Not a filter: one over so many columns makes Spark's inference of constraints explode.
+    images = f"""inline(CASE WHEN struct({before}) != struct({after}) THEN array(
         struct('update_preimage' AS change_type, {before}),
-        struct('update_postimage' AS change_type, {after})))"""
-    updated = changes.updates.where(f"struct({before}) != struct({after})").selectExpr(images)
-    return as_feed_inserts(changes.inserts).union(updated)
+        struct('update_postimage' AS change_type, {after})) END)"""
+    return as_feed_inserts(changes.inserts).union(changes.updates.selectExpr(images))
 
 
 def as_feed_inserts(sales: DataFrame) -> DataFrame:

@@ -7,85 +7,74 @@ write just the partitions that are missing and move just the files that are left
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators import landing
-from retailflow.operators.joins import as_lookup
+from retailflow.operators.harmonise import Feeds
+from retailflow.operators.landing import Examined
+from retailflow.plans import archive
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import cached, concurrently
 from retailflow.schemas import INSTANT
 from retailflow.settings import Store
 from retailflow.sources.journal import Step
-from retailflow.sources.landing import StoreFile, is_sales_file, list_sales_files, scan_files
+from retailflow.sources.landing import StoreFile, in_portions, list_sales_files, scan_files
+from retailflow.sources.tables import Table
 
-
-class Restoration(NamedTuple):
-    """What became of an archived file: restored, skipped or ignored."""
-
-    folder: str
-    file_name: str
-    outcome: str
+log = logging.getLogger(__name__)
 
 
 def run(warehouse: Warehouse, stores: Sequence[Store] = ()) -> None:
     """Load and archive what has landed, for the given stores or for all."""
+    settings = warehouse.settings
+    for store in stores or settings.stores:
+        warehouse.raw[store].create()
     finish_interrupted(warehouse)
-    if load := store_landed(warehouse, stores):
-        archive(warehouse, load)
+    backlog = fresh_files(warehouse, stores)
+    for files in in_portions(backlog, settings.max_load_files, settings.max_load_bytes):
+        close_load(warehouse, store_files(warehouse, files))
 
 
-def store_landed(warehouse: Warehouse, stores: Sequence[Store] = ()) -> Step | None:
-    """Write the records of the fresh files and return their load; None if there are none."""
-    for store in stores or warehouse.settings.stores:
-        warehouse.raw(store).create()
-    fresh = fresh_files(warehouse, stores)
-    return store_scanned(warehouse, scan_files(warehouse.spark, fresh), fresh) if fresh else None
+def store_files(warehouse: Warehouse, files: Sequence[StoreFile]) -> Step:
+    """Write the records of `files` as one load, which stays open until they are archived."""
+    return store_scanned(warehouse, scan_files(warehouse.spark, files), files)
 
 
 def store_scanned(
     warehouse: Warehouse, scanned: DataFrame, files: Sequence[StoreFile], **progress: Any
 ) -> Step:
     """Write scanned lines as one load. `files` must include those that the lines come from."""
-    with _examined(warehouse, scanned) as (lines, headers):
-        statuses = headers.select(*landing.FILE, "status").collect()
-        status = {(store_id, name): verdict for store_id, name, verdict in statuses}
-        read = [file for file in files if (file.store_id, file.name) in status or not file.size]
-        loaded = {file for file in read if status.get((file.store_id, file.name)) == "ok"}
-
-        last = warehouse.load_journal.latest()
-        still_refused = _files_of(last, "refused") & set(landed_files(warehouse))
-        load = warehouse.load_journal.begin(
-            {
-                "ingested_at": _next_load_time(last).isoformat(),
-                "read": read,
-                "refused": sorted(still_refused | (set(read) - loaded)),
-                **progress,
-            }
+    journal = warehouse.load_journal
+    with _examined(warehouse, scanned) as examined:
+        verdicts = examined.files.select(*landing.FILE, "header_ok").collect()
+        is_ok = {(store_id, name): verdict for store_id, name, verdict in verdicts}
+        read = [file for file in files if (file.store_id, file.name) in is_ok or not file.size]
+        refused = {file for file in read if not is_ok.get((file.store_id, file.name))}
+
+        last = journal.latest()
+        load = journal.begin(
+            ingested_at=_next_load_time(last).isoformat(),
+            read=read,
+            refused=sorted(refused | _still_landed(warehouse, _files_of(last, "refused"))),
+            **progress,
         )
-        _write_load(warehouse, load, lines, headers)
+        _write_load(warehouse, load, examined)
+    log.info("load %d: read %d files and refused %d", load.number, len(read), len(refused))
     return load
 
 
-def archive(warehouse: Warehouse, load: Step) -> None:
-    """Move a load's files to the archive and close the load.
-
-    An archived file whose name is needed again is kept in a subfolder, not overwritten.
-    """
-    settings, files = warehouse.settings, warehouse.files
-    for file in sorted(_loaded_files(load) & set(landed_files(warehouse))):
-        folder = f"{settings.archive_root}/{settings.store(file.store_id).folder}"
-        if files.exists(f"{folder}/{file.name}"):
-            moment = datetime.fromisoformat(load.details["ingested_at"])
-            aside = f"{folder}/superseded/{moment:%Y%m%dT%H%M%S%f}/{file.name}"
-            files.move(f"{folder}/{file.name}", aside)
-        files.move(file.path, f"{folder}/{file.name}")
+def close_load(warehouse: Warehouse, load: Step) -> None:
+    """Archive the files of a stored load and release it to the silver job."""
+    loaded = _still_landed(warehouse, _loaded_files(load))
+    archive.put_away(warehouse, loaded, datetime.fromisoformat(load.details["ingested_at"]))
     warehouse.load_journal.finish(load)
 
 
@@ -96,125 +85,117 @@ def finish_interrupted(warehouse: Warehouse) -> None:
         return
     if "read" not in load.details:
         raise RuntimeError("an import of raw tables was interrupted; run the import again")
-    if not warehouse.file_log.has_partition(load.number):
-        waiting = sorted(_files_of(load, "read") & set(landed_files(warehouse)))
-        with _examined(warehouse, scan_files(warehouse.spark, waiting)) as (lines, headers):
-            _write_load(warehouse, load, lines, headers)
-    warehouse.file_log.register_partition(load.number)
-    archive(warehouse, load)
-
-
-def import_feeds(warehouse: Warehouse, feeds: Mapping[Store, DataFrame]) -> None:
+    log.warning("load %d was interrupted and is completed now", load.number)
+    tables = _tables_of(warehouse, load)
+    for table in tables:
+        table.recover()
+    if not all(table.has_partition(load.number) for table in tables):
+        waiting = sorted(_still_landed(warehouse, _files_of(load, "read")))
+        with _examined(warehouse, scan_files(warehouse.spark, waiting)) as examined:
+            _write_load(warehouse, load, examined)
+    close_load(warehouse, load)
+
+
+def import_feeds(warehouse: Warehouse, feeds: Feeds) -> None:
     """Add rows that were loaded elsewhere to the raw tables as one load, with their lineage."""
     journal = warehouse.load_journal
     load = journal.latest()
     if load.finished or "read" in load.details:
         finish_interrupted(warehouse)
-        times = reduce(DataFrame.union, (feed.select("ingested_at") for feed in feeds.values()))
-        newest = times.agg(F.max("ingested_at")).collect()[0][0] or datetime.min
         load = journal.begin(
-            {
-                "ingested_at": max(newest, _next_load_time(load)).isoformat(),
-                "refused": load.details.get("refused", []),
-            }
+            ingested_at=_next_load_time(load).isoformat(), refused=load.details.get("refused", [])
         )
 
+    def newest() -> datetime:
+        times = reduce(DataFrame.union, (feed.select("ingested_at") for feed in feeds.values()))
+        latest = F.greatest(F.max("ingested_at"), _instant(load.details["ingested_at"]))
+        return times.select(latest).collect()[0][0]
+
     def write(store: Store) -> None:
         rows = feeds[store].withColumn("store_id", F.lit(store.store_id))
-        warehouse.raw(store).add_partition(load.number, rows)
+        warehouse.raw[store].add_partition(load.number, rows)
 
-    concurrently(warehouse.spark, *[partial(write, store) for store in feeds])
-    journal.finish(load)
+    moment, *_ = concurrently(warehouse.spark, newest, *[partial(write, store) for store in feeds])
+    journal.finish(load, ingested_at=moment.isoformat())
 
 
-def quarantine_lines(
-    warehouse: Warehouse, load_id: int, lines: DataFrame, headers: DataFrame
-) -> None:
+def quarantine_lines(warehouse: Warehouse, load_id: int, examined: Examined) -> None:
     """Store the lines that a load cannot take. They are few, so they are packed into few files."""
-    rejected = landing.rejected_lines(lines, headers)
+    rejected = landing.rejected_lines(examined)
     warehouse.rejected_lines.add_partition(load_id, rejected.hint("rebalance"))
 
 
-def recover_records(warehouse: Warehouse, lines: DataFrame) -> None:
+def recover_records(warehouse: Warehouse, examined: Examined) -> None:
     """Replace the table of records that can be saved from files with a wrong header.
 
     They are kept apart from the raw tables, for someone to look at before they count.
     """
-    headers = as_lookup(landing.check_headers(lines, warehouse.settings.stores))
-    records = landing.as_raw_rows(landing.recovered_records(lines, headers))
+    records = landing.as_raw_rows(landing.recovered_records(examined, warehouse.settings.stores))
     now = _instant(_next_load_time(warehouse.load_journal.latest()).isoformat())
     warehouse.recovered_records.replace(records.withColumn("ingested_at", now))
 
 
-def recover_landed(warehouse: Warehouse) -> None:
-    """`recover_records` for the files that lie in the landing folders."""
-    with cached(scan_files(warehouse.spark, landed_files(warehouse))) as scanned:
-        recover_records(warehouse, landing.number_lines(scanned))
-
-
-def restore_archive(warehouse: Warehouse) -> list[Restoration]:
-    """Move archived CSV files back to landing, except where a file of that name has landed."""
-    settings, files = warehouse.settings, warehouse.files
-    folders = {store.folder for store in settings.stores}
-    for folder in folders:
-        files.make_folder(f"{settings.landing_root}/{folder}")
-    report = []
-    for entry in sorted(files.list_files(settings.archive_root, recursive=True)):
-        folder, _, name = entry.name.partition("/")
-        destination = f"{settings.landing_root}/{entry.name}"
-        if folder not in folders or not is_sales_file(name):
-            outcome = "ignored"
-        elif files.exists(destination):
-            outcome = "skipped"
-        else:
-            files.move(f"{settings.archive_root}/{entry.name}", destination)
-            outcome = "restored"
-        report.append(Restoration(folder, name, outcome))
-    return report
-
-
-def landed_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
-    """The CSV files that lie in the landing folders now."""
-    settings = warehouse.settings
-    return list_sales_files(warehouse.files, settings.landing_root, stores or settings.stores)
+def recover_refused(warehouse: Warehouse) -> None:
+    """`recover_records` for the files that loads have refused and left in the landing folders."""
+    refused = _still_landed(warehouse, _files_of(warehouse.load_journal.latest(), "refused"))
+    with _examined(warehouse, scan_files(warehouse.spark, sorted(refused))) as examined:
+        recover_records(warehouse, examined)
 
 
 def fresh_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
-    """The landed files that no load has refused.
+    """The landed CSV files that no load has refused.
 
     A refused file stays in landing and is not read again until it changes, so its lines are
     quarantined once.
     """
     refused = _files_of(warehouse.load_journal.latest(), "refused")
-    return [file for file in landed_files(warehouse, stores) if file not in refused]
+    return [file for file in _landed_files(warehouse, stores) if file not in refused]
 
 
 @contextmanager
-def _examined(warehouse: Warehouse, scanned: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Numbered lines and header verdicts. The cache makes all their uses one read of the files."""
+def _examined(warehouse: Warehouse, scanned: DataFrame) -> Iterator[Examined]:
+    """The cache makes all uses one read of the files, and fixes where they are cut into splits."""
     with cached(scanned):
-        lines = landing.number_lines(scanned)
-        yield lines, as_lookup(landing.check_headers(lines, warehouse.settings.stores))
+        yield landing.examine_scan(scanned, warehouse.settings.stores)
 
 
-def _write_load(warehouse: Warehouse, load: Step, lines: DataFrame, headers: DataFrame) -> None:
+def _write_load(warehouse: Warehouse, load: Step, examined: Examined) -> None:
     ingested_at = _instant(load.details["ingested_at"])
 
-    def write_records(store_id: str) -> None:
-        store = warehouse.settings.store(store_id)
-        own_lines = lines.where(F.col("store_id") == store_id)
-        records = landing.accepted_records(own_lines, headers, store.dialect.columns)
-        rows = landing.as_raw_rows(records).withColumn("ingested_at", ingested_at)
-        warehouse.raw(store).add_partition(load.number, rows)
+    def write_records(store: Store) -> None:
+        records = landing.accepted_records(examined, store.dialect.columns)
+        rows = landing.as_raw_rows(records.where(F.col("store_id") == store.store_id))
+        warehouse.raw[store].add_partition(load.number, rows.withColumn("ingested_at", ingested_at))
+
+    def write_file_log() -> None:
+        files = landing.check_headers(examined, warehouse.settings.stores)
+        warehouse.file_log.add_partition(load.number, files.withColumn("ingested_at", ingested_at))
 
-    senders = sorted({file.store_id for file in _loaded_files(load)})
     concurrently(
         warehouse.spark,
-        partial(quarantine_lines, warehouse, load.number, lines, headers),
-        *[partial(write_records, store_id) for store_id in senders],
+        *[partial(write_records, store) for store in _senders(warehouse, load)],
+        partial(quarantine_lines, warehouse, load.number, examined),
+        write_file_log,
     )
-    # The file log comes last: its partition shows that all the others are there.
-    warehouse.file_log.add_partition(load.number, headers.withColumn("ingested_at", ingested_at))
+
+
+def _tables_of(warehouse: Warehouse, load: Step) -> list[Table]:
+    raw = [warehouse.raw[store] for store in _senders(warehouse, load)]
+    return [*raw, warehouse.rejected_lines, warehouse.file_log]
+
+
+def _senders(warehouse: Warehouse, load: Step) -> list[Store]:
+    store_ids = {file.store_id for file in _loaded_files(load)}
+    return [store for store in warehouse.settings.stores if store.store_id in store_ids]
+
+
+def _landed_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
+    settings = warehouse.settings
+    return list_sales_files(warehouse.files, settings.landing_root, stores or settings.stores)
+
+
+def _still_landed(warehouse: Warehouse, files: set[StoreFile]) -> set[StoreFile]:
+    return files & set(_landed_files(warehouse)) if files else set()
 
 
 def _files_of(load: Step, role: str) -> set[StoreFile]:

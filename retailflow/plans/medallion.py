@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import euro_sum
 from retailflow.operators.harmonise import stack_feeds
-from retailflow.plans import bronze, gold, silver
+from retailflow.plans import archive, bronze, gold, silver
 from retailflow.plans.warehouse import Warehouse
+from retailflow.sources.tables import small_frame
 
 
 def run(warehouse: Warehouse) -> None:
@@ -29,8 +30,8 @@ def replay(warehouse: Warehouse) -> None:
     stay readable until their users have moved over.
     """
     if warehouse.files.list_names(warehouse.root):
-        raise ValueError(f"a replay needs an empty warehouse folder, but {warehouse.root} is in use")
-    bronze.restore_archive(warehouse)
+        raise ValueError(f"a replay needs an empty warehouse, but {warehouse.root} is in use")
+    archive.restore(warehouse)
     run(warehouse)
 
 
@@ -42,7 +43,7 @@ def status(warehouse: Warehouse) -> DataFrame:
         return len(list(warehouse.files.list_files(f"{settings.landing_root}/{folder}", True)))
 
     waiting = [(store.store_id, files_left(store.folder)) for store in settings.stores]
-    report = warehouse.spark.createDataFrame(waiting, "store_id string, files_left bigint")
+    report = small_frame(warehouse.spark, waiting, "store_id string, files_left bigint")
     layers = {
         "raw_rows": (stack_feeds(warehouse.feeds()), []),
         "unified_rows": (warehouse.sales.rows.read(), []),

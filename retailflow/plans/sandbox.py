@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.plans import bronze, gold, silver
+from retailflow.plans.upsert import as_new_rows
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, new_scratch_path
 from retailflow.settings import Settings
@@ -52,7 +54,7 @@ class Sandbox:
 
     def booked_by_month(self) -> DataFrame:
         """The booked sales as a scan of the unified table would give them."""
-        return silver.history_by_month(self.export.sales())
+        return as_new_rows(self.export.sales(), merge_id=0)
 
     def put_files(self) -> None:
         """The files of the landing and archive folders."""
@@ -68,7 +70,7 @@ class Sandbox:
 
     def put_unified_table(self) -> None:
         """The booked sales, as the unified table."""
-        silver.import_history(self.warehouse, self.export.sales(), publish=False)
+        silver.import_history(self.warehouse, self.export.sales())
 
     def put_fact_table(self) -> None:
         """The booked sales in euros, as a fact table without a unified table beside it."""
@@ -84,3 +86,11 @@ class Sandbox:
         """Write exported lines to area/store_id/file_name under `root`; return these paths."""
         path = F.concat_ws("/", "area", "store_id", "file_name")
         return write_text_files(lines.withColumn("path", path), root)
+
+    def write_parts(self, rows: DataFrame, at_least: int) -> list[str]:
+        """Deal all `rows` out to Parquet files in a new folder; return the files' paths."""
+        folder = f"{self.root}/outbox/{uuid.uuid4().hex}"
+        splits = rows.rdd.getNumPartitions()
+        rows.repartition(max(splits, at_least)).write.parquet(folder)
+        names = sorted(self.warehouse.files.list_names(folder))
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]

@@ -63,10 +63,14 @@ def import_history(warehouse: Warehouse, sales: DataFrame) -> int:
     return warehouse.sales.fill(catalogue.without_source_labels(sales.select(*SALE.names)))
 
 
-def publish_changes(warehouse: Warehouse) -> None:
-    """Add what has changed since the last call to the change feed that other jobs follow."""
+def publish_changes(warehouse: Warehouse, start_after: int = 0) -> None:
+    """Add what has changed since the last call to the change feed that other jobs follow.
+
+    A new feed opens with all rows as inserts, unless its readers already hold the table as the
+    merge `start_after` left it.
+    """
     feed, last = warehouse.change_feed, warehouse.sales.last_merge()
-    published = max(map(int, feed.partitions()), default=0)
+    published = max(map(int, feed.partitions()), default=start_after)
     if last > published:
         feed.add_partition(last, merge.change_feed(warehouse.sales.changes(published, last)))
 

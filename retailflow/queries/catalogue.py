@@ -49,9 +49,10 @@ def catalogue_retranslate(spark: SparkSession, export_folder: str) -> DataFrame:
         sandbox.put_catalogue, lambda: write_catalogue(sandbox.export.revised_catalogue(), revision)
     )
     silver.merge_feeds(sandbox.warehouse, feeds)
-    merge_id = silver.relabel(sandbox.reconfigured(catalogue_path=revision), feeds)
+    earlier = sandbox.warehouse.settings.catalogue_path
+    merge_id = silver.relabel(sandbox.reconfigured(catalogue_path=revision), earlier, feeds)
     return (
-        sandbox.warehouse.sales.changes_of(merge_id)
+        sandbox.warehouse.sales.updates.read_partitions({merge_id})
         .where(has_key())
         .selectExpr(
             "store_name",

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import kpis
 from retailflow.operators.joins import alike
-from retailflow.operators.merge import as_inserts, plan_merge
+from retailflow.operators.merge import change_feed, plan_merge
 from retailflow.plans import gold
 from retailflow.plans.sandbox import Sandbox
-from retailflow.plans.upsert import months_of
 from retailflow.queries import inputs
 from retailflow.runtime import concurrently, durable
 from retailflow.schemas import FACT, SALE
@@ -90,11 +89,10 @@ def kpi_refresh_touched_months(spark: SparkSession, export_folder: str) -> DataF
         gold.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
         return durable(table.read())
 
-    lines = _new_lines(spark, export_folder)
-    _, before, touched = concurrently(
-        spark, sandbox.put_fact_table, store_revenue, lambda: months_of(lines)
+    _, before, lines = concurrently(
+        spark, sandbox.put_fact_table, store_revenue, lambda: _new_lines(spark, export_folder)
     )
-    gold.merge_lines(warehouse, lines, merge_id=1)
+    touched = gold.merge_lines(warehouse, lines, merge_id=1)
     gold.refresh_store_revenue(warehouse, touched)
     return (
         table.read()
@@ -120,8 +118,8 @@ def kpi_products_from_changes(spark: SparkSession, export_folder: str) -> DataFr
         lambda: gold.write_product_tallies(warehouse, inputs.booked_fact(spark, export_folder)),
         lambda: _new_lines(spark, export_folder),
     )
-    stored = as_inserts(sandbox.export.sales())
-    gold.update_product_tallies(warehouse, plan_merge(stored, lines, warehouse.settings.merge))
+    changes = plan_merge(sandbox.export.sales(), lines, warehouse.settings.merge)
+    gold.update_product_tallies(warehouse, change_feed(changes))
     return kpis.read_tallies(warehouse.product_tallies.read())
 
 

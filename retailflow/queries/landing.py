@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import landing, landing_audit
 from retailflow.operators.harmonise import stack_feeds
-from retailflow.operators.joins import as_lookup
-from retailflow.plans import bronze
+from retailflow.plans import archive, bronze
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
 from retailflow.schemas import RECORD
 from retailflow.sources.export import Export
-from retailflow.sources.landing import StoreFile, scan_files
 
 LOADED_RECORD = ("store_id", "source_file", *RECORD.names)
 
@@ -32,32 +30,28 @@ def landing_discovery(spark: SparkSession, export_folder: str) -> DataFrame:
 def landing_header_check(spark: SparkSession, export_folder: str) -> DataFrame:
     """Each selected file's header against its store's, so that none is read with shifted fields."""
     export = Export(spark, export_folder)
-    headers = landing.check_headers(export.landed_lines(), export.stores)
+    headers = landing.check_headers(_examined(export), export.stores)
     return headers.select(*landing.FILE, "status", "missing_columns", "record_count")
 
 
 def landing_rejected_lines(spark: SparkSession, export_folder: str) -> DataFrame:
     """Quarantine the landed lines that cannot be loaded, each with its place and the reason."""
     sandbox = Sandbox(spark, export_folder)
-    lines, quarantine = sandbox.export.landed_lines(), sandbox.warehouse.rejected_lines
-    headers = as_lookup(landing.check_headers(lines, sandbox.export.stores))
-    bronze.quarantine_lines(sandbox.warehouse, 1, lines, headers)
-    return quarantine.read().drop("load_id")
+    bronze.quarantine_lines(sandbox.warehouse, 1, _examined(sandbox.export))
+    return sandbox.warehouse.rejected_lines.read().drop("load_id")
 
 
 def landing_recover_by_header(spark: SparkSession, export_folder: str) -> DataFrame:
     """Save the records of files with reordered, missing or extra columns, going by name."""
     sandbox = Sandbox(spark, export_folder)
-    bronze.recover_records(sandbox.warehouse, sandbox.export.landed_lines())
+    bronze.recover_records(sandbox.warehouse, _examined(sandbox.export))
     return sandbox.warehouse.recovered_records.read().select(*LOADED_RECORD)
 
 
 def landing_type_inference(spark: SparkSession, export_folder: str) -> DataFrame:
     """The type that fits all values of each landed file's fields, beside the commonest type."""
-    export = Export(spark, export_folder)
-    lines = export.landed_lines()
-    headers = as_lookup(landing.check_headers(lines, export.stores))
-    return landing_audit.infer_types(landing.accepted_records(lines, headers))
+    records = landing.accepted_records(_examined(Export(spark, export_folder)))
+    return landing_audit.infer_types(records)
 
 
 def landing_duplicate_files(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -84,7 +78,7 @@ def bronze_append_store(
     sandbox.prepare(sandbox.put_files, lambda: bronze.import_feeds(warehouse, earlier))
     is_new = F.col("load_id") > warehouse.load_journal.latest().number
     bronze.run(warehouse, [store])
-    table = warehouse.raw(store).read()
+    table = warehouse.raw[store].read()
     return table.select(*store.dialect.columns, "source_file", is_new.alias("is_new"))
 
 
@@ -92,22 +86,8 @@ def archive_restore(spark: SparkSession, export_folder: str) -> DataFrame:
     """Move archived files back to landing; returns each one's fate and what now has its name."""
     sandbox = Sandbox(spark, export_folder)
     warehouse = sandbox.prepare(sandbox.put_files)
-    report = bronze.restore_archive(warehouse)
-
-    root = warehouse.settings.landing_root
-    landed = {entry.name: entry for entry in warehouse.files.list_files(root, recursive=True)}
-    namesakes = [
-        StoreFile(folder, f"{root}/{folder}", name, entry.size, entry.modified)
-        for folder, name, _ in report
-        if (entry := landed.get(f"{folder}/{name}"))
-    ]
-    outcomes = spark.createDataFrame(
-        [(*row, f"{row.folder}/{row.file_name}" in landed) for row in report],
-        "store_id string, file_name string, outcome string, has_namesake boolean",
-    )
-    counts = landing.count_lines(scan_files(spark, namesakes))
-    return outcomes.join(counts, landing.FILE, "left").selectExpr(
-        *landing.FILE,
-        "outcome",
-        "if(has_namesake, coalesce(line_count, 0), NULL) AS landing_line_count",
-    )
+    return archive.describe(warehouse, archive.restore(warehouse))
+
+
+def _examined(export: Export) -> landing.Examined:
+    return landing.examine_lines(export.landed_lines(), export.stores)

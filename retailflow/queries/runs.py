@@ -38,7 +38,8 @@ def medallion_restart(spark: SparkSession, export_folder: str) -> DataFrame:
     Every start makes new handles, so it knows only what the files and tables tell it.
     """
     sandbox = Sandbox(spark, export_folder)
-    bronze.store_landed(sandbox.prepare(sandbox.put_files, sandbox.put_catalogue))
+    first_start = sandbox.prepare(sandbox.put_files, sandbox.put_catalogue)
+    bronze.store_files(first_start, bronze.fresh_files(first_start))
 
     second_start = sandbox.reconfigured()
     bronze.run(second_start)

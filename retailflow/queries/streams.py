@@ -1,29 +1,29 @@
 """The streaming jobs, rehearsed on an export.
 
-All of the export's rows arrive, in two deliveries that ignore time, so corrections can come
-before the lines they correct. The stream is stopped after one delivery and started anew for
-the next.
+All of the export's rows arrive, as files in two deliveries that ignore time, so corrections can
+come before the lines they correct. The stream is stopped after one delivery and started anew
+for the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.dates import year_month
-from retailflow.operators.merge import with_row_ids
-from retailflow.plans import bronze, silver
+from retailflow.operators.merge import as_feed_inserts
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
 from retailflow.queries.landing import stored_records
+from retailflow.runtime import concurrently
 from retailflow.schemas import SALE
+from retailflow.sources.tables import Table
 from retailflow.streaming import layers, live
 
 DELIVERIES = 2
-Start = Callable[[Warehouse], StreamingQuery]
 
 
 def stream_bronze_ingest(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -32,8 +32,9 @@ def stream_bronze_ingest(spark: SparkSession, export_folder: str) -> DataFrame:
     warehouse, outbox = sandbox.warehouse, f"{sandbox.root}/outbox"
     paths = sandbox.write_files(sandbox.export.landed_lines(), outbox)
     for delivery in range(DELIVERIES):
-        for path in paths[delivery::DELIVERIES]:
-            warehouse.files.move(f"{outbox}/{path}", f"{sandbox.files_root}/{path}")
+        sent = paths[delivery::DELIVERIES]
+        moves = {f"{outbox}/{path}": f"{sandbox.files_root}/{path}" for path in sent}
+        warehouse.files.move_all(moves)
         layers.start_bronze(warehouse).awaitTermination()
     return stored_records(warehouse)
 
@@ -42,53 +43,58 @@ def stream_silver_merge(spark: SparkSession, export_folder: str) -> DataFrame:
     """Keep the unified table current from the raw streams; returns that table."""
     sandbox = Sandbox(spark, export_folder)
     sandbox.put_catalogue()
-    return _deliver_feeds(sandbox, layers.start_silver).sales.rows.read().select(*SALE.names)
+    warehouse = _deliver(sandbox, _raw_rows(sandbox), layers.start_silver)
+    return warehouse.sales.rows.read().select(*SALE.names)
 
 
 def stream_kpi_store_monthly(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live monthly revenue per store, in which a correction replaces the amount counted before."""
-    warehouse = _deliver_feeds(Sandbox(spark, export_folder), live.start_store_revenue)
-    table = warehouse.live_store_monthly.read()
-    return table.select("year_month", "store_name", "line_count", "revenue_eur")
+    sandbox = Sandbox(spark, export_folder)
+    table = _deliver(sandbox, _raw_rows(sandbox), live.start_store_revenue).live_store_monthly
+    return table.read().select("year_month", "store_name", "line_count", "revenue_eur")
 
 
 def stream_load_monitor(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live quality counts of incoming raw rows per store and day of loading."""
     sandbox = Sandbox(spark, export_folder)
     sandbox.put_catalogue()
-    return _deliver_feeds(sandbox, live.start_load_monitor).live_load_quality.read()
+    return _deliver(sandbox, _raw_rows(sandbox), live.start_load_monitor).live_load_quality.read()
 
 
 def stream_top_products(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live leaderboards of the ten best products by revenue and by units."""
-    warehouse = _deliver_sales(Sandbox(spark, export_folder), live.start_top_products)
+    sandbox = Sandbox(spark, export_folder)
+    warehouse = _deliver(sandbox, _unified_rows(sandbox), live.start_top_products)
     return warehouse.live_top_products.read()
 
 
 def stream_revenue_windows(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live four-week revenue per store and category, in windows that slide weekly."""
-    warehouse = _deliver_sales(Sandbox(spark, export_folder), live.start_revenue_windows)
+    sandbox = Sandbox(spark, export_folder)
+    warehouse = _deliver(sandbox, _unified_rows(sandbox), live.start_revenue_windows)
     return warehouse.live_revenue_windows.read()
 
 
-def _deliver_feeds(sandbox: Sandbox, start: Start) -> Warehouse:
-    feeds = sandbox.export.feeds()
-    for delivery in range(DELIVERIES):
-        shares = {store: _share(feed, delivery) for store, feed in feeds.items()}
-        bronze.import_feeds(sandbox.warehouse, shares)
-        start(sandbox.warehouse).awaitTermination()
-    return sandbox.warehouse
+def _raw_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
+    return {
+        sandbox.warehouse.raw[store]: feed.withColumn("store_id", F.lit(store.store_id))
+        for store, feed in sandbox.export.feeds().items()
+    }
 
 
-def _deliver_sales(sandbox: Sandbox, start: Start) -> Warehouse:
-    sales = sandbox.export.sales()
-    for delivery in range(DELIVERIES):
-        inserts = silver.as_history(_share(sales, delivery).select("*", year_month()))
-        sandbox.warehouse.sales.changes.add_partition(delivery, with_row_ids(inserts, delivery))
-        start(sandbox.warehouse).awaitTermination()
-    return sandbox.warehouse
+def _unified_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
+    return {sandbox.warehouse.change_feed: as_feed_inserts(sandbox.export.sales())}
 
 
-def _share(rows: DataFrame, delivery: int) -> DataFrame:
-    """The rows of one delivery. Every row is in exactly one."""
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES)) == delivery)
+def _deliver(
+    sandbox: Sandbox, rows: Mapping[Table, DataFrame], start: Callable[[Warehouse], StreamingQuery]
+) -> Warehouse:
+    """Hand each table its rows, delivery by delivery, and run the stream after each."""
+    warehouse = sandbox.warehouse
+    writes = [partial(sandbox.write_parts, frame, DELIVERIES) for frame in rows.values()]
+    outboxes = dict(zip(rows, concurrently(warehouse.spark, *writes)))
+    for delivery in range(DELIVERIES):
+        for table, paths in outboxes.items():
+            table.add_files(delivery + 1, paths[delivery::DELIVERIES])
+        start(warehouse).awaitTermination()
+    return warehouse

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.operators.merge import change_feed
 from retailflow.plans import silver
 from retailflow.plans.sandbox import Sandbox
-from retailflow.plans.upsert import TrackedTable
+from retailflow.plans.warehouse import Warehouse
 from retailflow.schemas import SALE
 from retailflow.settings import UNDATED_SALE_KEY, MergePolicy
 
@@ -17,38 +16,42 @@ def silver_unified_sales(spark: SparkSession, export_folder: str) -> DataFrame:
     sandbox = Sandbox(spark, export_folder)
     warehouse = sandbox.prepare(sandbox.put_catalogue)
     silver.merge_feeds(warehouse, sandbox.export.feeds())
-    return warehouse.sales.rows.read().select(*SALE.names)
+    return _unified_table(warehouse)
 
 
 def silver_merge_sales(spark: SparkSession, export_folder: str) -> DataFrame:
     """Later run: upsert the feeds into the booked sales; returns the unified table."""
-    return _merged(spark, export_folder, MergePolicy()).rows.read().select(*SALE.names)
+    return _unified_table(_merged(spark, export_folder, MergePolicy()))
 
 
 def silver_merge_null_safe(spark: SparkSession, export_folder: str) -> DataFrame:
     """Merge the same feeds twice, without multiplying the sales that lack a number or date."""
-    sales = _merged(spark, export_folder, MergePolicy(skip_known_keyless=True), times=2)
-    return sales.rows.read().select(*SALE.names)
+    policy = MergePolicy(skip_known_keyless=True)
+    return _unified_table(_merged(spark, export_folder, policy, times=2))
 
 
 def silver_merge_redated(spark: SparkSession, export_folder: str) -> DataFrame:
     """Upsert on store and number alone, so that a corrected date moves a sale."""
-    sales = _merged(spark, export_folder, MergePolicy(keys=UNDATED_SALE_KEY))
-    return sales.rows.read().select(*SALE.names)
+    return _unified_table(_merged(spark, export_folder, MergePolicy(keys=UNDATED_SALE_KEY)))
 
 
 def silver_change_feed(spark: SparkSession, export_folder: str) -> DataFrame:
-    """The inserts, and the images before and after each update, that a merge has stored."""
-    sales = _merged(spark, export_folder, MergePolicy())
-    return change_feed(sales.changes_of(sales.last_merge()))
+    """Merge, then publish the inserts and the images before and after each update as a table."""
+    warehouse = _merged(spark, export_folder, MergePolicy())
+    silver.publish_changes(warehouse, start_after=warehouse.sales.last_merge() - 1)
+    return warehouse.change_feed.read().drop("merge_id")
 
 
 def _merged(
     spark: SparkSession, export_folder: str, policy: MergePolicy, times: int = 1
-) -> TrackedTable:
+) -> Warehouse:
     sandbox = Sandbox(spark, export_folder, merge=policy)
     warehouse = sandbox.prepare(sandbox.put_unified_table, sandbox.put_catalogue)
     feeds = sandbox.export.feeds()
     for _ in range(times):
         silver.merge_feeds(warehouse, feeds)
-    return warehouse.sales
+    return warehouse
+
+
+def _unified_table(warehouse: Warehouse) -> DataFrame:
+    return warehouse.sales.rows.read().select(*SALE.names)

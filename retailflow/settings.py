@@ -98,7 +98,7 @@ class MergePolicy:
 class Settings:
     """One deployment. Folders may be any path or URI that Spark's file systems can reach.
 
-    max_load_bytes: a backlog of landed files is worked off in loads of about this size.
+    max_load_files, max_load_bytes: a backlog of files is worked off in loads of this size.
     publish_changes: also write each merge's changes to the table that live indicators follow.
     """
 
@@ -112,6 +112,7 @@ class Settings:
     stores: tuple[Store, ...] = DEFAULT_STORES
     rates: Rates = field(default_factory=lambda: DEFAULT_RATES)
     merge: MergePolicy = MergePolicy()
+    max_load_files: int = 20_000
     max_load_bytes: int = 512 * 1024**3
     publish_changes: bool = False
 

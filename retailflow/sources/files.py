@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-PARALLEL_MOVES = 8
+PARALLEL_CALLS = 8
 
 
 class FileEntry(NamedTuple):
@@ -35,6 +36,11 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def existing(self, paths: Collection[str]) -> list[str]:
+        """Those of many paths at which something lies."""
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            return list(compress(paths, pool.map(self.exists, paths)))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there."""
         system, target = self._resolve(path)
@@ -61,10 +67,10 @@ class Files:
         self._rename(source, destination)
 
     def move_all(self, destinations: Mapping[str, str]) -> None:
-        """`move` for many files, several at a time because each is a round trip to storage."""
+        """`move` for many files, several at a time because each has to wait for storage."""
         for folder in {posixpath.dirname(path) for path in destinations.values()}:
             self.make_folder(folder)
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
             list(pool.map(self._rename, destinations, destinations.values()))
 
     def copy(self, source: str, destination: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -66,6 +66,25 @@ def list_sales_files(files: Files, root: str, stores: Iterable[Store]) -> list[S
     )
 
 
+def in_portions(
+    backlog: Iterable[StoreFile], max_files: int, max_bytes: int
+) -> Iterator[list[StoreFile]]:
+    """All files in order, in portions within both limits. A larger file is a portion by itself.
+
+    Among a sale's lines the later load wins, and within a load the greater file name. Since the
+    portions follow the names, where they are cut does not affect any result.
+    """
+    portion, size = [], 0
+    for file in sorted(backlog):
+        if portion and (len(portion) >= max_files or size + file.size > max_bytes):
+            yield portion
+            portion, size = [], 0
+        portion.append(file)
+        size += file.size
+    if portion:
+        yield portion
+
+
 def scan_files(spark: SparkSession, deliveries: Iterable[StoreFile]) -> DataFrame:
     """The lines of the given files, with the columns of SCANNED_LINES."""
     scans = []

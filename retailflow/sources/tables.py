@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from retailflow.sources.files import Files
@@ -31,6 +33,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """Rows about files or stores. Passed as Arrow data, they need no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 @dataclass(eq=False)
 class Table:
     """An external table with at most one partition column, the last of its schema.

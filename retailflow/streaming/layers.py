@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.harmonise import stack_feeds
 from retailflow.plans import bronze, silver
-from retailflow.plans.upsert import TrackedTable, plan_upsert
+from retailflow.plans.tracked import TrackedTable
 from retailflow.plans.warehouse import Warehouse
 from retailflow.settings import MergePolicy
 from retailflow.sources.landing import scan_batch, stream_folders
@@ -21,7 +21,7 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
     settings = warehouse.settings
     for store in settings.stores:
         warehouse.files.make_folder(f"{settings.landing_root}/{store.folder}")
-        warehouse.raw(store).create()
+        warehouse.raw[store].create()
 
     def load(lines: DataFrame, batch_id: int) -> None:
         bronze.finish_interrupted(warehouse)
@@ -29,7 +29,7 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
             waiting = bronze.fresh_files(warehouse)
             scanned = scan_batch(lines, waiting)
             step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
-            bronze.archive(warehouse, step)
+            bronze.close_load(warehouse, step)
 
     stream = stream_folders(warehouse.spark, settings.landing_root, settings.stores)
     return runner.start(warehouse, "bronze", stream, load, every)
@@ -43,6 +43,8 @@ def start_silver(warehouse: Warehouse, every: str | None = None) -> StreamingQue
 
     def merge(raw: DataFrame, batch_id: int) -> None:
         merge_batch(warehouse.sales, silver.unified_lines(raw, lookup, policy), policy, batch_id)
+        if warehouse.settings.publish_changes:
+            silver.publish_changes(warehouse)
 
     return runner.start(warehouse, "silver", raw_stream(warehouse), merge, every)
 
@@ -50,12 +52,10 @@ def start_silver(warehouse: Warehouse, every: str | None = None) -> StreamingQue
 def raw_stream(warehouse: Warehouse) -> DataFrame:
     """The rows of all raw tables as one stream."""
     stores = warehouse.settings.stores
-    return stack_feeds({store: warehouse.raw(store).read_stream() for store in stores})
+    return stack_feeds({store: warehouse.raw[store].read_stream() for store in stores})
 
 
 def merge_batch(table: TrackedTable, lines: DataFrame, policy: MergePolicy, batch_id: int) -> None:
     """Merge a batch so that neither the order of batches nor a repeated one matters."""
-    table.finish_interrupted()
     if table.progress().get("batch_id") != batch_id:
-        changes = plan_upsert(table.rows, lines, replace(policy, newer_only=True))
-        table.commit(changes, batch_id=batch_id)
+        table.merge(lines, replace(policy, newer_only=True), batch_id=batch_id)

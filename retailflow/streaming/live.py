@@ -14,9 +14,7 @@ from retailflow.operators import kpis
 from retailflow.operators.catalogue import LABELS, translate
 from retailflow.operators.feed_audit import load_quality
 from retailflow.operators.harmonise import harmonise
-from retailflow.operators.merge import change_feed
 from retailflow.plans import gold, silver
-from retailflow.plans.upsert import changed_months
 from retailflow.plans.warehouse import Warehouse
 from retailflow.schemas import SALE, SOURCE_LABELS, TEXT
 from retailflow.streaming import runner
@@ -35,7 +33,7 @@ def start_store_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
         blanks = dict.fromkeys([*LABELS, *SOURCE_LABELS.names], F.lit(None).cast(TEXT))
         unlabelled = lines.withColumns(blanks).select(*SALE.names, *SOURCE_LABELS.names)
         merge_batch(ledger, unlabelled, settings.merge, batch_id)
-        months = changed_months(ledger.changes_of(ledger.last_merge()))
+        months = ledger.months_since(ledger.last_merge() - 1)
         fact = kpis.to_fact(ledger.rows.read_partitions(months), settings.rates)
         totals = kpis.totals_by(fact, *gold.STORE_MONTH)
         gold.replace_months(warehouse.live_store_monthly, totals, months)
@@ -96,5 +94,4 @@ def _fact_stream(warehouse: Warehouse) -> DataFrame:
 
     The table's own files will not do: a merge rewrites them, and old rows would count again.
     """
-    feed = change_feed(warehouse.sales.changes.read_stream())
-    return kpis.to_fact(feed, warehouse.settings.rates)
+    return kpis.to_fact(warehouse.change_feed.read_stream(), warehouse.settings.rates)
