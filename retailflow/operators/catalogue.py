@@ -70,22 +70,39 @@ def retranslate(stored: DataFrame, lookup: DataFrame) -> DataFrame:
         .drop(*LABELS)
         .withColumnsRenamed(dict(zip(SOURCE_LABELS.names, LABELS)))
     )
-    return translate(untranslated, lookup).where(F.struct(*SALE.names) != F.col("previous"))
+    unchanged = "product_name <=> previous.product_name AND category <=> previous.category"
+    return translate(untranslated, lookup).where(f"NOT ({unchanged})")
 
 
 def revised_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The English pairs that one of two lookups lacks or translates in another way."""
+    """The English pairs that a later edition has added, dropped or retranslated."""
+
+    def edition(catalogue: DataFrame, age: str) -> DataFrame:
+        lookup = one_translation_per_pair(catalogue)
+        french = [f"product_name_fr AS {age}_name", f"category_fr AS {age}_category"]
+        return lookup.selectExpr(*ENGLISH_PAIR, *french, f"true AS in_{age}")
+
+    change = """
+        CASE
+            WHEN in_old IS NULL THEN 'added'
+            WHEN in_new IS NULL THEN 'dropped'
+            WHEN NOT (old_name <=> new_name AND old_category <=> new_category) THEN 'retranslated'
+        END AS change"""
     return (
-        earlier.unionByName(later)
-        .groupBy(*earlier.columns)
-        .count()
-        .where("count = 1")
-        .select(*ENGLISH_PAIR)
-        .toDF(*LABELS)
-        .distinct()
+        edition(earlier, "old")
+        .join(edition(later, "new"), ENGLISH_PAIR, "full")
+        .selectExpr(*ENGLISH_PAIR, change, "old_name", "old_category", "new_name", "new_category")
+        .where("change IS NOT NULL")
     )
 
 
+def with_usage(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add feed_lines, the number of lines that carry each English pair."""
+    usage = lines.where("needs_translation").groupBy(*LABELS).count()
+    counted = pairs.join(usage.toDF(*ENGLISH_PAIR, "feed_lines"), ENGLISH_PAIR, "left")
+    return counted.fillna(0, ["feed_lines"])
+
+
 def conflicts(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys entered more than once, with the lines that a plain join would multiply."""
     repeated = (
@@ -97,12 +114,8 @@ def conflicts(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    usage = lines.where("needs_translation").groupBy(*LABELS).count().toDF(*ENGLISH_PAIR, "lines")
-    return repeated.join(usage, ENGLISH_PAIR, "left").selectExpr(
-        *repeated.columns,
-        "coalesce(lines, 0) AS feed_lines",
-        "coalesce(lines, 0) * (row_count - 1) AS extra_lines",
-    )
+    extra_lines = F.col("feed_lines") * (F.col("row_count") - 1)
+    return with_usage(repeated, lines).withColumn("extra_lines", extra_lines)
 
 
 def unmatched_labels(catalogue: DataFrame, lines: DataFrame) -> DataFrame:

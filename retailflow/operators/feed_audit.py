@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailflow.functions.dates import month_number, year_month
-from retailflow.functions.money import or_zero
+from retailflow.functions.money import euro_sum, or_zero
 from retailflow.operators.joins import as_lookup
-from retailflow.operators.merge import VALUES, has_key
+from retailflow.operators.merge import VALUES, has_key, winners
 from retailflow.schemas import RECORD
-from retailflow.settings import SALE_KEY
+from retailflow.settings import SALE_KEY, UNDATED_SALE_KEY
 
 
 def load_log(raw: DataFrame) -> DataFrame:
@@ -81,6 +81,23 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def fault_counts(faulty: DataFrame) -> DataFrame:
+    """Per store, field and kind of fault: the rows and files concerned, and when it last came."""
+    return (
+        faulty.withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy(
+            "store_id",
+            F.substring_index("reason", ":", 1).alias("column_name"),
+            F.substring_index("reason", ":", -1).alias("fault"),
+        )
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+    )
+
+
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """Sale keys with more than one line, telling mere repeats from lines that disagree.
 
@@ -101,6 +118,24 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def redated_numbers(priced_lines: DataFrame) -> DataFrame:
+    """Sale numbers that a store reported under several dates, each of which counts as a sale.
+
+    surplus_eur is the amount counted for all but the date that was reported last. A number is
+    first reduced to one line per date, so the calendar bounds the window over it.
+    """
+    number = Window.partitionBy(*UNDATED_SALE_KEY)
+    newest_first = number.orderBy(F.desc("ingested_at"), F.desc("source_file"), F.desc("sale_date"))
+    return (
+        winners(priced_lines.drop("product_name", "category"))
+        .withColumn("place", F.row_number().over(newest_first))
+        .withColumn("reported_date", F.first("sale_date").over(newest_first))
+        .where("place > 1")
+        .groupBy("store_name", "sale_id", "reported_date")
+        .agg((F.count("*") + 1).alias("date_count"), euro_sum("amount_eur").alias("surplus_eur"))
+    )
+
+
 def arrival_lags(lines: DataFrame) -> DataFrame:
     """Per store and month of sale: how many sales first arrived after how many months."""
     lag = month_number(F.col("arrived_at").cast("date")) - month_number("sale_date")

@@ -94,6 +94,18 @@ def read_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
+def change_effect(priced_feed: DataFrame, *keys: str) -> DataFrame:
+    """Per group of a change feed: the rows inserted and updated, and the euros that each add."""
+    inserted = F.col("change_type") == "insert"
+    sign = F.when(F.col("change_type") == "update_preimage", -1).otherwise(1)
+    return priced_feed.groupBy(*keys).agg(
+        F.count_if(inserted).alias("inserted_rows"),
+        F.count_if(F.col("change_type") == "update_postimage").alias("updated_rows"),
+        or_zero(F.sum(F.when(inserted, F.col("amount_eur")))).alias("inserted_eur"),
+        or_zero(F.sum(F.when(~inserted, sign * F.col("amount_eur")))).alias("corrected_eur"),
+    )
+
+
 def unconverted_sales(fact: DataFrame, rates: Rates) -> DataFrame:
     """Lines and local amounts that are missing from euro revenue for want of a rate."""
     return (

@@ -88,12 +88,21 @@ def plan_merge(
 
 def _updates(stored: DataFrame, matched: DataFrame, policy: MergePolicy) -> DataFrame:
     """One update for each stored copy of a matched key, unless the copy would stay the same."""
-    replaces = F.struct(*SALE.names) != F.col("previous")
+    sale = f"struct({', '.join(SALE.names)})"
+    replaces = "incoming != previous"
     if policy.newer_only:
-        replaces = F.struct(*PRECEDENCE) > F.struct(*[f"previous.{name}" for name in PRECEDENCE])
+        replaces = f"{_fields('incoming', PRECEDENCE)} > {_fields('previous', PRECEDENCE)}"
     row_id = [name for name in ROW_ID.names if name in stored.columns]
-    formerly = stored.select(*policy.keys, *row_id, F.struct(*SALE.names).alias("previous"))
-    return formerly.join(matched, list(policy.keys)).where(replaces)
+    extras = [name for name in matched.columns if name not in SALE.names]
+    formerly = stored.selectExpr(*policy.keys, *row_id, f"{sale} AS previous")
+    incoming = matched.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
+    paired = formerly.join(incoming, list(policy.keys)).where(replaces)
+    return paired.select("incoming.*", *extras, *row_id, "previous")
+
+
+def _fields(struct: str, names: Sequence[str]) -> str:
+    listed = ", ".join(f"{struct}.{name}" for name in names)
+    return f"struct({listed})"
 
 
 def _without_equals(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -111,13 +120,6 @@ def net_updates(updates: DataFrame) -> DataFrame:
     return netted.where("_next IS NULL").drop("_next")
 
 
-def undo_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ids and sale columns of `rows` as they were before `updates`, which has one per row."""
-    untouched = rows.join(as_lookup(updates.select(*ROW_ID.names)), ROW_ID.names, "left_anti")
-    restored = updates.select(*ROW_ID.names, "previous.*")
-    return untouched.select(*restored.columns).union(restored)
-
-
 def change_feed(changes: Changes) -> DataFrame:
     """Changes as insert, update_preimage and update_postimage rows.
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.schemas import EUROS
+
 # 2^14 registers give a standard error of 0.8%.
 HLL_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
@@ -13,6 +17,7 @@ QUANTILES = {"p50_eur": 0.5, "p90_eur": 0.9, "p99_eur": 0.99}
 # With this many counters, a count is off by at most 0.035% of the store's lines.
 TRACKED_PRODUCTS = 10_000
 COUNT_ERROR = 3.5 / TRACKED_PRODUCTS
+_MANTISSA = 2**52
 
 
 def distinct_counts(sales: DataFrame) -> DataFrame:
@@ -44,16 +49,32 @@ def distinct_counts(sales: DataFrame) -> DataFrame:
 
 def amount_quantiles(fact: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of a sale's euro amount per store and month."""
-    quantiles = F.percentile_approx("amount_eur", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    picks = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
+    amount = _packed(F.col("amount_eur"))
+    quantiles = F.percentile_approx(amount, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    picks = [_unpacked(F.col("quantiles")[at]).alias(name) for at, name in enumerate(QUANTILES)]
     return (
         fact.groupBy("store_name", "year_month")
         .agg(F.count("amount_eur").alias("line_count"), quantiles.alias("quantiles"))
         .where("line_count > 0")
-        .selectExpr("store_name", "year_month", "line_count", *picks)
+        .select("store_name", "year_month", "line_count", *picks)
     )
 
 
+def _packed(amount: Column) -> Column:
+    """A double that sorts like the amount and, unlike a plain cast, keeps all its 18 digits.
+
+    The quantile sketch holds only doubles. Cents beyond the mantissa go into the exponent.
+    """
+    cents = (amount * 100).cast("bigint")
+    return (_MANTISSA + F.pmod(cents, F.lit(_MANTISSA))) * F.pow(4, F.shiftright(cents, 52))
+
+
+def _unpacked(packed: Column) -> Column:
+    high = F.floor(F.log(4.0, packed / _MANTISSA) + 0.25)
+    cents = (high - 1) * _MANTISSA + (packed / F.pow(4, high)).cast("bigint")
+    return (cents * Decimal("0.01")).cast(EUROS)
+
+
 def frequent_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Every product with at least `share` of a store's lines, and perhaps some just below."""
     threshold = share - COUNT_ERROR

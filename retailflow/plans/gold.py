@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import Any
@@ -16,6 +17,11 @@ from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable
 from retailflow.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+# What the gold tables reflect: a merge_id, the rates, and whether the KPIs have been written.
+State = dict[str, Any]
+
 STORE_MONTH = ("year_month", "store_name")
 MONTH_WRITERS = 8
 KPI_COLUMNS = ("kpi", *STORE_MONTH, "product_name", "revenue_eur", "total_quantity")
@@ -36,34 +42,43 @@ def run(warehouse: Warehouse) -> None:
 
     step = journal.begin(**goal)
     if interrupted:
-        warehouse.fact.recover()
-    if done.details:
-        _catch_up(warehouse, done.details, interrupted, goal)
+        _repair(warehouse, done.details, [*interrupted, goal])
+    elif done.details:
+        _catch_up(warehouse, done.details, goal)
     else:
         build(warehouse, warehouse.sales.rows.read())
     journal.finish(step)
+    log.info("the gold tables are up to date with merge %d", goal["merge_id"])
 
 
-def _catch_up(warehouse: Warehouse, done: dict, interrupted: list[dict], goal: dict) -> None:
-    sales = warehouse.sales
-    months = sales.months_since(done["merge_id"])
-    same_rates = all(past["rates"] == goal["rates"] for past in (done, *interrupted))
-    if interrupted:
-        # There is no telling which changes were applied, so their months are copied whole.
+def _catch_up(warehouse: Warehouse, done: State, goal: State) -> None:
+    changes = warehouse.sales.changes_since(done["merge_id"])
+    merge_changes(warehouse, changes)
+    if done["rates"] != goal["rates"]:
+        restate(warehouse)
+        rebuild_kpis(warehouse)
+    elif done["has_kpis"]:
+        refresh_kpis(warehouse, warehouse.sales.months_since(done["merge_id"]), changes)
+    else:
+        rebuild_kpis(warehouse)
+
+
+def _repair(warehouse: Warehouse, done: State, attempts: list[State]) -> None:
+    """There is no telling how far a run got, so all that it may have written is written anew."""
+    log.warning("the last gold run was interrupted and is done again")
+    fact, sales = warehouse.fact, warehouse.sales
+    fact.recover()
+    warehouse.revenue_store_monthly.recover()
+    if all(attempt["rates"] == done.get("rates") for attempt in attempts):
+        months = sales.months_since(done["merge_id"])
         rows = _fact_rows(warehouse, sales.rows.read_partitions(months))
-        warehouse.fact.replace_partitions(rows, vacated=months & warehouse.fact.partitions())
+        fact.replace_partitions(rows, vacated=months & fact.partitions())
     else:
-        changes = sales.changes(done["merge_id"], goal["merge_id"])
-        merge_changes(warehouse, changes)
-        if same_rates and done["has_kpis"]:
-            refresh_kpis(warehouse, months, changes)
-            return
-    if not same_rates:
-        restate(warehouse)
+        write_fact(warehouse, sales.rows.read())
     rebuild_kpis(warehouse)
 
 
-def _goal(warehouse: Warehouse) -> dict[str, Any]:
+def _goal(warehouse: Warehouse) -> State:
     rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
     return {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": True}
 
@@ -82,6 +97,15 @@ def backfill_fact(warehouse: Warehouse) -> None:
     warehouse.gold_journal.finish(step)
 
 
+def compact(warehouse: Warehouse) -> Months:
+    """Bring the fact table up to date and pack its small files; return the months packed."""
+    run(warehouse)
+    step = warehouse.gold_journal.begin(**_goal(warehouse))
+    packed = warehouse.fact.compact()
+    warehouse.gold_journal.finish(step)
+    return packed
+
+
 def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the fact table. `sales` has row ids and is grouped by month, like a stored table."""
     warehouse.fact.replace(_fact_rows(warehouse, sales))

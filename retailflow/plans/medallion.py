@@ -35,6 +35,12 @@ def replay(warehouse: Warehouse) -> None:
     run(warehouse)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Pack the small files that frequent merges leave in the unified and the fact table."""
+    warehouse.sales.compact()
+    gold.compact(warehouse)
+
+
 def status(warehouse: Warehouse) -> DataFrame:
     """Per configured store: its rows in each layer, its revenue, and the files left in landing."""
     settings = warehouse.settings

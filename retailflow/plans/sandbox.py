@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retailflow.plans import bronze, gold, silver
 from retailflow.plans.upsert import as_new_rows
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, new_scratch_path
+from retailflow.runtime import concurrently, new_scratch_path, task_count
 from retailflow.settings import Settings
 from retailflow.sources.catalogue import write_catalogue
 from retailflow.sources.export import Export
@@ -90,7 +90,6 @@ class Sandbox:
     def write_parts(self, rows: DataFrame, at_least: int) -> list[str]:
         """Deal all `rows` out to Parquet files in a new folder; return the files' paths."""
         folder = f"{self.root}/outbox/{uuid.uuid4().hex}"
-        splits = rows.rdd.getNumPartitions()
-        rows.repartition(max(splits, at_least)).write.parquet(folder)
+        rows.repartition(max(task_count(rows.sparkSession), at_least)).write.parquet(folder)
         names = sorted(self.warehouse.files.list_names(folder))
         return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]

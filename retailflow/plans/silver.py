@@ -38,9 +38,9 @@ def read_feeds(warehouse: Warehouse, after: int, through: int) -> Feeds:
     return {store: rows.where(wanted) for store, rows in warehouse.feeds().items()}
 
 
-def load_lookup(warehouse: Warehouse, path: str | None = None) -> DataFrame:
-    """A catalogue file, by default the configured one, ready for translating."""
-    sheet = read_catalogue(warehouse.spark, path or warehouse.settings.catalogue_path)
+def load_lookup(warehouse: Warehouse) -> DataFrame:
+    """The configured catalogue file, ready for translating."""
+    sheet = read_catalogue(warehouse.spark, warehouse.settings.catalogue_path)
     return catalogue.translation_lookup(sheet)
 
 
@@ -69,10 +69,11 @@ def publish_changes(warehouse: Warehouse, start_after: int = 0) -> None:
     A new feed opens with all rows as inserts, unless its readers already hold the table as the
     merge `start_after` left it.
     """
+    warehouse.sales.recover()
     feed, last = warehouse.change_feed, warehouse.sales.last_merge()
     published = max(map(int, feed.partitions()), default=start_after)
     if last > published:
-        feed.add_partition(last, merge.change_feed(warehouse.sales.changes(published, last)))
+        feed.add_partition(last, merge.change_feed(warehouse.sales.changes_since(published)))
 
 
 def relabel(
@@ -89,12 +90,15 @@ def relabel(
     sales.recover()
     last_load = sales.progress().get("load_id", warehouse.load_journal.last_finished().number)
     raw = stack_feeds(feeds or read_feeds(warehouse, 0, last_load)).where("needs_translation")
-    lines, lookup = harmonise(raw).where(merge.has_key(policy.keys)), load_lookup(warehouse)
+    lines = harmonise(raw).where(merge.has_key(policy.keys))
+    sheet = read_catalogue(warehouse.spark, warehouse.settings.catalogue_path)
     if earlier_catalogue:
-        pairs = catalogue.revised_pairs(load_lookup(warehouse, earlier_catalogue), lookup)
+        revised = catalogue.revised_pairs(read_catalogue(warehouse.spark, earlier_catalogue), sheet)
+        pairs = revised.select(*catalogue.ENGLISH_PAIR).toDF(*catalogue.LABELS)
         concerned = lines.join(as_lookup(pairs), catalogue.LABELS).select(*policy.keys).distinct()
         lines = lines.join(as_lookup(concerned), list(policy.keys))
 
+    lookup = catalogue.translation_lookup(sheet)
     relabelled = _as_stored(catalogue.translate(lines, lookup), policy)
     keyed, _ = plan_upsert(sales.rows, relabelled, MergePolicy(policy.keys))
     keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.updates.columns)

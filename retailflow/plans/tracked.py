@@ -1,7 +1,8 @@
-"""A sales table that can say what each merge changed in it."""
+"""A sales table that can say what its merges changed in it."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +17,8 @@ from retailflow.settings import MergePolicy
 from retailflow.sources.journal import Journal, Step
 from retailflow.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrackedTable:
@@ -33,7 +36,7 @@ class TrackedTable:
     journal: Journal
 
     def last_merge(self) -> int:
-        """The id of the last complete merge; 0 before the first."""
+        """The id of the last closed merge; 0 before the first."""
         return self.journal.last_finished().number
 
     def progress(self) -> dict[str, Any]:
@@ -45,23 +48,31 @@ class TrackedTable:
         self.recover()
         step = self.journal.begin()
         self.rows.append(as_new_rows(sales, step.number))
-        return self._finish(step, self.rows.partitions(), progress)
+        return self._close(step, self.rows.partitions(), progress)
 
     def merge(self, lines: DataFrame, policy: MergePolicy, **progress: Any) -> int:
         """Upsert `lines`, creating the table if need be; return the merge's id."""
+        self.recover()
         if not self.rows.partitions():
             return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
-        self.recover()
         changes, months = plan_upsert(self.rows, lines, policy)
         step = self.journal.begin()
         rewritten = self._apply(step, changes.updates)
         self.rows.append(as_new_rows(changes.inserts, step.number))
-        return self._finish(step, months | rewritten, progress)
+        return self._close(step, months | rewritten, progress)
 
     def update(self, updates: DataFrame) -> int:
         """Apply ready-made updates as a merge of their own; return its id."""
         step = self.journal.begin()
-        return self._finish(step, self._apply(step, updates), {})
+        return self._close(step, self._apply(step, updates), {})
+
+    def compact(self) -> Months:
+        """Pack small files together, as a merge that changes no row; return the months packed."""
+        self.recover()
+        step = self.journal.begin()
+        packed = self.rows.compact()
+        self._close(step, set(), {})
+        return packed
 
     def recover(self) -> None:
         """Close a merge that was interrupted, so that its input can safely be merged again.
@@ -72,6 +83,7 @@ class TrackedTable:
         step = self.journal.latest()
         if step.finished:
             return
+        log.warning("merge %d into %s was interrupted", step.number, self.rows.name)
         self.rows.recover()
         self.updates.recover()
         rewritten = apply_updates(self.rows, self.updates.read_partitions({step.number}))
@@ -80,43 +92,37 @@ class TrackedTable:
         if months := {month for (month,) in found.collect()}:
             kept = self.rows.read_partitions(months).where(~premature)
             self.rows.replace_partitions(kept, vacated=months)
-        self._finish(step, rewritten, {})
+        self._close(step, rewritten, {}, complete=False)
 
     def months_since(self, merge_id: int) -> Months:
         """The months that the merges after `merge_id` may have changed."""
         later = self.journal.after(merge_id)
         return {month for step in later for month in step.details.get("months", ())}
 
-    def changes(self, after: int, through: int) -> Changes:
-        """The net effect of a run of merges. Only the months that they touched are read."""
-        recent = self.rows.read_partitions(self.months_since(after))
-        inserts = self._rewound(recent.where(F.col("added_in") > after), through)
-        return Changes(self._net_updates(after, through), inserts)
-
-    def as_of(self, merge_id: int) -> DataFrame:
-        """The table as a merge left it."""
-        if not 0 <= merge_id <= self.last_merge():
-            raise ValueError(f"there is no merge {merge_id}; the last is {self.last_merge()}")
-        return self._rewound(self.rows.read(), merge_id)
-
-    def _rewound(self, rows: DataFrame, merge_id: int) -> DataFrame:
-        last = self.journal.latest().number
-        if merge_id == last:
-            return rows
-        present = rows.where(F.col("added_in") <= merge_id)
-        return merge.undo_updates(present, self._net_updates(merge_id, last))
-
-    def _net_updates(self, after: int, through: int) -> DataFrame:
-        """The updates that a run of merges made to rows that were there before it."""
-        wanted = F.col("merge_id").between(after + 1, through) & (F.col("added_in") <= after)
-        updates = self.updates.read().where(wanted)
-        return durable(by_month(merge.net_updates(updates))) if through - after > 1 else updates
+    def changes_since(self, merge_id: int) -> Changes:
+        """The net effect of the merges after `merge_id`. Only the months they touched are read."""
+        is_new = F.col("added_in") > merge_id
+        inserts = self.rows.read_partitions(self.months_since(merge_id)).where(is_new)
+        updates = self.updates.read().where((F.col("merge_id") > merge_id) & ~is_new)
+        if self.last_merge() - merge_id > 1:
+            updates = durable(by_month(merge.net_updates(updates)))
+        return Changes(updates, inserts)
 
     def _apply(self, step: Step, updates: DataFrame) -> Months:
         self.updates.add_partition(step.number, by_month(updates))
         return apply_updates(self.rows, self.updates.read_partitions({step.number}))
 
-    def _finish(self, step: Step, months: Months, progress: dict[str, Any]) -> int:
-        bookmark = {**self.progress(), **progress}
-        self.journal.finish(step, months=sorted(months, key=str), progress=bookmark)
+    def _close(
+        self, step: Step, months: Months, progress: dict[str, Any], complete: bool = True
+    ) -> int:
+        """A merge also answers for the months of the attempts that failed before it."""
+        before = self.journal.last_finished().details
+        inherited = () if before.get("complete", True) else before["months"]
+        self.journal.finish(
+            step,
+            months=sorted({*months, *inherited}, key=str),
+            progress={**before.get("progress", {}), **progress},
+            complete=complete,
+        )
+        log.info("merge %d into %s touched %d months", step.number, self.rows.name, len(months))
         return step.number

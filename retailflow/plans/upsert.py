@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
+from retailflow.functions.money import line_amount
 from retailflow.operators.joins import fits_broadcast
 from retailflow.operators.merge import Changes, plan_merge
 from retailflow.schemas import ROW_ID
@@ -26,10 +27,13 @@ def by_month(rows: DataFrame) -> DataFrame:
 
 
 def as_new_rows(sales: DataFrame, merge_id: int) -> DataFrame:
-    """Sales grouped by month and given row ids. The ids hold once the result has been written."""
-    return by_month(sales).withColumns(
-        {"added_in": F.lit(merge_id), "row_no": F.monotonically_increasing_id()}
-    )
+    """Sales grouped by month and given row ids. The ids hold once the result has been written.
+
+    The line amount, a wide decimal, is cheaper to work out again than to shuffle and sort.
+    """
+    row_id = {"added_in": F.lit(merge_id), "row_no": F.monotonically_increasing_id()}
+    grouped = by_month(sales).sortWithinPartitions("year_month")
+    return grouped.withColumns({"line_amount": line_amount(), **row_id})
 
 
 def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:

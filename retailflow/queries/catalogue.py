@@ -41,6 +41,13 @@ def unmatched_catalogue(spark: SparkSession, export_folder: str) -> DataFrame:
     return catalogue.unmatched_labels(sheet, inputs.raw_rows(spark, export_folder))
 
 
+def catalogue_edition_changes(spark: SparkSession, export_folder: str) -> DataFrame:
+    """What the catalogue's next edition adds, drops and retranslates, with the lines affected."""
+    export = Export(spark, export_folder)
+    revised = catalogue.revised_pairs(export.catalogue(), export.revised_catalogue())
+    return catalogue.with_usage(revised, inputs.raw_rows(spark, export_folder))
+
+
 def catalogue_retranslate(spark: SparkSession, export_folder: str) -> DataFrame:
     """Apply the catalogue's next edition to the unified table; returns the relabelled sales."""
     sandbox = Sandbox(spark, export_folder)

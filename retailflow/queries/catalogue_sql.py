@@ -3,7 +3,7 @@
 The edit-distance queries have none, because DuckDB measures distance in bytes.
 """
 
-from retailflow.queries.inputs_sql import LAYERS, one_per_sale, sheet, translated
+from retailflow.queries.inputs_sql import LAYERS, lookup, one_per_sale, sheet, translated
 
 CATALOGUE_LOOKUP = f"{LAYERS} SELECT * FROM lookup"
 
@@ -33,6 +33,22 @@ SELECT product_name, category,
 FROM english ANTI JOIN lookup ON product_name = product_name_en AND category = category_en
 GROUP BY product_name, category"""
 
+EDITION_CHANGES = f"""{LAYERS},
+compared AS (
+    SELECT product_name_en, category_en,
+        CASE WHEN lookup.row_count IS NULL THEN 'added'
+            WHEN revised.row_count IS NULL THEN 'dropped'
+            ELSE 'retranslated' END AS change,
+        lookup.product_name_fr AS old_name, lookup.category_fr AS old_category,
+        revised.product_name_fr AS new_name, revised.category_fr AS new_category
+    FROM lookup FULL JOIN {lookup("catalogue_revision")} AS revised
+        USING (product_name_en, category_en))
+SELECT compared.*, count(store_id) AS feed_lines
+FROM compared LEFT JOIN english ON product_name = product_name_en AND category = category_en
+WHERE change != 'retranslated'
+    OR old_name IS DISTINCT FROM new_name OR old_category IS DISTINCT FROM new_category
+GROUP BY ALL"""
+
 RELABELLED_SALES = f"""{LAYERS},
 revised AS {one_per_sale(translated("typed", "catalogue_revision"))}
 SELECT store_name, sale_id, sale_date,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import feed_audit, history
+from retailflow.operators.harmonise import split_faulty
 from retailflow.plans import silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.queries import inputs
@@ -23,6 +24,12 @@ def feed_quarantine(spark: SparkSession, export_folder: str) -> DataFrame:
     return sandbox.warehouse.quarantined_rows.read()
 
 
+def feed_fault_counts(spark: SparkSession, export_folder: str) -> DataFrame:
+    """How often each store's fields are missing or unreadable, to see which export to mend."""
+    _, faulty = split_faulty(inputs.raw_rows(spark, export_folder))
+    return feed_audit.fault_counts(faulty)
+
+
 def feed_profile(spark: SparkSession, export_folder: str) -> DataFrame:
     """Nulls, distinct values, longest and commonest value of every column of every feed."""
     return feed_audit.profile_columns(inputs.raw_rows(spark, export_folder))
@@ -38,6 +45,11 @@ def merge_key_conflicts(spark: SparkSession, export_folder: str) -> DataFrame:
     return feed_audit.key_conflicts(inputs.typed_lines(spark, export_folder))
 
 
+def redated_sales(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Sale numbers sent under several dates, and the euros that are counted twice for them."""
+    return feed_audit.redated_numbers(inputs.priced_lines(spark, export_folder))
+
+
 def late_arrivals(spark: SparkSession, export_folder: str) -> DataFrame:
     """How many months each store's sales take to arrive, to judge when a month can be closed."""
     return feed_audit.arrival_lags(inputs.typed_lines(spark, export_folder))

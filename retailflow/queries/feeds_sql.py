@@ -29,6 +29,12 @@ SELECT *, concat_ws(',',
 ) AS reasons
 FROM raw WHERE reasons != ''"""
 
+FAULT_COUNTS = f"""
+SELECT store_id, split_part(reason, ':', 1) AS column_name, split_part(reason, ':', 2) AS fault,
+    count(*) AS line_count, count(DISTINCT source_file) AS file_count, max(ingested_at) AS last_seen
+FROM (SELECT *, unnest(string_split(reasons, ',')) AS reason FROM ({QUARANTINED_ROWS}))
+GROUP BY ALL"""
+
 COLUMN_PROFILES = f"""{LAYERS},
 cells AS (
     SELECT store_id,
@@ -62,6 +68,14 @@ SELECT store_name, sale_id, sale_date, count(*) AS line_count,
 FROM typed WHERE sale_id IS NOT NULL AND sale_date IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1"""
 
+REDATED_NUMBERS = f"""{LAYERS},
+dated AS (SELECT * FROM {priced("unified")} WHERE sale_id IS NOT NULL AND sale_date IS NOT NULL),
+latest AS {one_per_sale("dated", "store_name, sale_id")}
+SELECT store_name, sale_id, latest.sale_date AS reported_date, count(*) + 1 AS date_count,
+    sum(dated.amount_eur)::DECIMAL(28, 2) AS surplus_eur
+FROM latest JOIN dated USING (store_name, sale_id)
+WHERE dated.sale_date != latest.sale_date GROUP BY ALL"""
+
 ARRIVAL_LAGS = f"""{LAYERS},
 arrivals AS (
     SELECT store_id, strftime(sale_date, '%Y-%m') AS year_month,

@@ -15,7 +15,8 @@ from retailflow.plans.sandbox import Sandbox
 from retailflow.queries import inputs
 from retailflow.runtime import concurrently, durable
 from retailflow.schemas import FACT, SALE
-from retailflow.settings import DEFAULT_RATES, Rates
+from retailflow.settings import DEFAULT_RATES, MergePolicy, Rates
+from retailflow.sources.export import Export
 from retailflow.sources.tables import among
 
 # The euros that one unit of each currency is worth after the treasury's revision.
@@ -123,6 +124,13 @@ def kpi_products_from_changes(spark: SparkSession, export_folder: str) -> DataFr
     return kpis.read_tallies(warehouse.product_tallies.read())
 
 
+def merge_preview(spark: SparkSession, export_folder: str) -> DataFrame:
+    """What merging the feeds would do to each store's monthly revenue. No table is changed."""
+    booked, lines = Export(spark, export_folder).sales(), _new_lines(spark, export_folder)
+    feed = change_feed(plan_merge(booked, lines, MergePolicy()))
+    return kpis.change_effect(kpis.to_fact(feed, DEFAULT_RATES), *gold.STORE_MONTH)
+
+
 def fx_restatement(
     spark: SparkSession, export_folder: str, new_rates: Rates = REVISED_RATES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of `kpis`, stated in SQL for DuckDB."""
 
 from retailflow.queries.inputs_sql import LAYERS, priced, stacked_kpis
+from retailflow.queries.unified_sql import MERGE_CHANGES
 
 REVENUE = "sum(amount_eur)::DECIMAL(28, 2)"
 REVISED_RATES = "WHEN 'EUR' THEN 1 WHEN 'USD' THEN 0.91 WHEN 'JPY' THEN 0.0062 WHEN 'CHF' THEN 1.04"
@@ -45,6 +46,16 @@ SELECT product_name, count(*) AS line_count, sum(quantity)::BIGINT AS total_quan
     {REVENUE} AS revenue_eur
 FROM {priced("merged")} GROUP BY ALL"""
 
+MERGE_EFFECT = f"""
+SELECT year_month, store_name,
+    count(*) FILTER (change_type = 'insert') AS inserted_rows,
+    count(*) FILTER (change_type = 'update_postimage') AS updated_rows,
+    coalesce(sum(amount_eur) FILTER (change_type = 'insert'), 0)::DECIMAL(28, 2) AS inserted_eur,
+    (coalesce(sum(amount_eur) FILTER (change_type = 'update_postimage'), 0)
+        - coalesce(sum(amount_eur) FILTER (change_type = 'update_preimage'), 0)
+    )::DECIMAL(28, 2) AS corrected_eur
+FROM {priced(f"({MERGE_CHANGES})")} GROUP BY year_month, store_name"""
+
 RESTATEMENT_EFFECT = f"""{LAYERS},
 stored AS (SELECT * EXCLUDE (rate_eur, amount_eur, year_month), amount_eur AS was FROM fact)
 SELECT year_month, currency, count(*) AS line_count, sum(was)::DECIMAL(28, 2) AS old_eur,

@@ -27,6 +27,12 @@ def price_outliers(spark: SparkSession, export_folder: str) -> DataFrame:
     return sales_audit.price_outliers(Export(spark, export_folder).sales())
 
 
+def top_products(spark: SparkSession, export_folder: str, size: int = 10) -> DataFrame:
+    """The best products of all time, by revenue and by units, without ranking all the others."""
+    totals = kpis.totals_by(booked_fact(spark, export_folder), "product_name")
+    return kpis.leaderboards(totals, size)
+
+
 def top_products_store_month(spark: SparkSession, export_folder: str, size: int = 10) -> DataFrame:
     """The best products of every store and month, by revenue and by units."""
     within = ("store_name", "year_month")

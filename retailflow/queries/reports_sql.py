@@ -29,6 +29,19 @@ SELECT store_name, sale_id, sale_date, product_name, currency, unit_price, usual
 FROM booked_sales JOIN usual USING (product_name, currency)
 WHERE unit_price > 0 AND (unit_price >= 10 * usual_price OR 10 * unit_price <= usual_price)"""
 
+LEADERBOARDS = f"""{LAYERS},
+totals AS (
+    SELECT product_name, {REVENUE} AS revenue_eur, sum(quantity)::BIGINT AS total_quantity
+    FROM fact WHERE product_name IS NOT NULL GROUP BY ALL),
+entrants AS (
+    SELECT *, 'revenue' AS ranked_by, revenue_eur AS score FROM totals
+    UNION ALL SELECT *, 'quantity', total_quantity FROM totals)
+SELECT ranked_by,
+    (row_number() OVER (PARTITION BY ranked_by ORDER BY score DESC, product_name))::INTEGER
+        AS rank_no,
+    product_name, revenue_eur, total_quantity
+FROM entrants WHERE score IS NOT NULL QUALIFY rank_no <= 10"""
+
 BEST_OF_STORE_AND_MONTH = f"""{LAYERS},
 totals AS (
     SELECT store_name, year_month, product_name, {REVENUE} AS revenue_eur,

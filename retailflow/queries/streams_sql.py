@@ -1,6 +1,6 @@
 """The final results of the live indicators in `streams`, stated in SQL for DuckDB.
 
-The bronze and silver streams must end where the batch jobs do, and share their statements.
+A stream that must end where a batch job or a report does shares the statement of that one.
 """
 
 from retailflow.queries.inputs_sql import LAYERS, priced
@@ -19,19 +19,6 @@ SELECT store_id, ingested_at::DATE AS load_date, count(*) AS line_count,
 FROM typed LEFT JOIN lookup ON product_name = product_name_en AND category = category_en
 GROUP BY ALL"""
 
-LEADERBOARDS = f"""{LAYERS},
-totals AS (
-    SELECT product_name, {REVENUE} AS revenue_eur, sum(quantity)::BIGINT AS total_quantity
-    FROM fact WHERE product_name IS NOT NULL GROUP BY ALL),
-entrants AS (
-    SELECT *, 'revenue' AS ranked_by, revenue_eur AS score FROM totals
-    UNION ALL SELECT *, 'quantity', total_quantity FROM totals)
-SELECT ranked_by,
-    (row_number() OVER (PARTITION BY ranked_by ORDER BY score DESC, product_name))::INTEGER
-        AS rank_no,
-    product_name, revenue_eur, total_quantity
-FROM entrants WHERE score IS NOT NULL QUALIFY rank_no <= 10"""
-
 FOUR_WEEK_REVENUE = f"""{LAYERS},
 spread AS (
     SELECT *, sale_date - (isodow(sale_date)::INTEGER - 1) - unnest([0, 7, 14, 21]) AS window_start

@@ -34,6 +34,11 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives the loss of executors."""
     shared_folder(frame.sparkSession)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from retailflow.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -57,6 +58,11 @@ class Table:
     partition: str | None = None
     _registered: bool = field(default=False, init=False)
 
+    @property
+    def namespace(self) -> str:
+        """The first part of the table's name."""
+        return self.name.rpartition(".")[0]
+
     def exists(self) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
         return self.files.exists(self.location)
@@ -77,12 +83,17 @@ class Table:
     def recover(self) -> None:
         """Put the table in order after its writer was killed.
 
-        Spark would publish that writer's leftover task output with the next append, and the
-        catalog may not have heard of the partitions that it did publish.
+        Spark would publish that writer's leftover task output with the next append. An overwrite
+        may have removed a partition and not yet moved its successor in. And the catalog may not
+        have heard of the partitions that were published.
         """
-        leftovers = f"{self.location}/_temporary"
-        if self.files.exists(leftovers):
-            self.files.move(leftovers, self._new_draft())
+        for name in self.files.list_names(self.location):
+            if name == "_temporary" or name.startswith(".spark-staging-"):
+                leftovers = f"{self.location}/{name}"
+                for value in self._partitions_in(leftovers) - self.partitions():
+                    folder = self._partition_folder(value)
+                    self.files.move(f"{leftovers}/{posixpath.basename(folder)}", folder)
+                self.files.move(leftovers, self._new_draft())
         if self.partitions():
             self.create()
             self.spark.catalog.recoverPartitions(self.name)
@@ -106,15 +117,7 @@ class Table:
 
     def partitions(self) -> set[str | None]:
         """The partition values that have a folder, as text."""
-        prefix = f"{self.partition}="
-        names = self.files.list_names(self.location) if self.partition else []
-        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return {None if value == NULL_PARTITION else value for value in values}
-
-    def file_sizes(self, value: str | None) -> list[int]:
-        """The bytes of each data file of a partition."""
-        entries = self.files.list_files(self._partition_folder(value))
-        return [entry.size for entry in entries if entry.name.endswith(".parquet")]
+        return self._partitions_in(self.location) if self.partition else set()
 
     def has_partition(self, number: int) -> bool:
         """Whether `add_partition` has published this partition."""
@@ -161,11 +164,28 @@ class Table:
                 f"SELECT {nulls} WHERE false"
             )
 
+    def compact(self) -> set[str | None]:
+        """Rewrite the partitions that appends have left in many small files; return them."""
+        crowded = set(filter(self._is_crowded, self.partitions()))
+        if crowded:
+            self.replace_partitions(self.read_partitions(crowded).hint("rebalance", self.partition))
+        return crowded
+
+    def _is_crowded(self, value: str | None) -> bool:
+        entries = self.files.list_files(self._partition_folder(value))
+        sizes = [entry.size for entry in entries if entry.name.endswith(".parquet")]
+        return len(sizes) > 1 and sum(sizes) / len(sizes) < SMALL_FILE_BYTES
+
+    def _partitions_in(self, folder: str) -> set[str | None]:
+        prefix, names = f"{self.partition}=", self.files.list_names(folder)
+        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return {None if value == NULL_PARTITION else value for value in values}
+
     def _register(self, comment: str) -> None:
         has_partitions = bool(self.partitions())
         self.files.make_folder(self.location)
-        namespace, folder = self.name.rpartition(".")[0], posixpath.dirname(self.location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
+        folder = _literal(posixpath.dirname(self.location))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {folder}")
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "

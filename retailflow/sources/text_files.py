@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.runtime import concurrently, new_scratch_path
+from retailflow.runtime import concurrently, new_scratch_path, task_count
 from retailflow.sources.files import Files
 
 LINES_PER_PIECE = 1 << 16
@@ -31,7 +31,7 @@ def write_text_files(
             "line_no",
             F.coalesce("line_text", F.lit("")).alias("line_text"),
         )
-        .repartition(_write_tasks(lines), "piece")
+        .repartition(task_count(spark), "piece")
         .sortWithinPartitions("piece", "line_no")
         .drop("line_no")
         .write.partitionBy("piece")
@@ -44,24 +44,20 @@ def write_text_files(
         if entry.name.startswith("piece="):
             digest, number = entry.name.removeprefix("piece=").partition("/")[0].split("_")
             pieces[digest].append((int(number), f"{drafts}/{entry.name}"))
+    moves = {}
     for path, digest in named:
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside {root}")
         parts = [part for _, part in sorted(pieces[digest])]
-        files.move(_joined(files, parts, f"{drafts}/{digest}"), f"{root}/{path}")
+        moves[_joined(files, parts, f"{drafts}/{digest}")] = f"{root}/{path}"
+    files.move_all(moves)
     return sorted(path for path, _ in named)
 
 
-def _write_tasks(lines: DataFrame) -> int:
-    """A fixed count, because the cost lies in the number of files and not in their bytes."""
-    return int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _joined(files: Files, parts: list[str], folder: str) -> str:
     if len(parts) == 1:
         return parts[0]
     gathered = [f"{folder}/{index}" for index in range(len(parts))]
-    for part, place in zip(parts, gathered):
-        files.move(part, place)
+    files.move_all(dict(zip(parts, gathered)))
     files.concatenate(gathered, f"{folder}/whole")
     return f"{folder}/whole"

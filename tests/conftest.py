@@ -1,28 +1,15 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import exports
-
-pytest.register_assert_rewrite("tests.support")
+from tests.deployment import Deployment
+from tests.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(folder / "catalog"))
-        .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +24,8 @@ def small_export():
 
 @pytest.fixture(scope="session")
 def awkward_export(tmp_path_factory):
-    return exports.write_export(tmp_path_factory.mktemp("awkward"), **exports.awkward_tables(seed=1))
+    tables = exports.awkward_tables(seed=1)
+    return exports.write_export(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +33,11 @@ def empty_export(tmp_path_factory):
     return exports.write_export(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def deployment(spark, tmp_path):
+    return Deployment(spark, tmp_path)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

@@ -141,3 +141,23 @@ def _awkward_files(chance, record):
                 rows += [(name, area, store_id, *pair) for pair in zip(numbers, previous)]
     chance.shuffle(rows)
     return rows
+
+
+def booked_sale(**values):
+    """A row of booked_sales: a plain sale in Paris, except for the given values."""
+    plain = {
+        "sale_id": 1,
+        "sale_date": date(2023, 1, 1),
+        "product_name": "Sac",
+        "category": "Sacs",
+        "unit_price": Decimal("10.00"),
+        "quantity": 1,
+        "currency": "EUR",
+        "store_name": "Boutique Paris",
+        "city": "Paris",
+        "country": "France",
+        "ingested_at": datetime(2024, 1, 1),
+        "source_file": "a.csv",
+        "store_id": "paris",
+    }
+    return tuple((plain | values)[name] for name in export.BOOKED_SALES.names)

@@ -1,7 +1,9 @@
 """Helpers for comparing results."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,3 +63,15 @@ def _close(value, other):
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-7)
     return value == other
+
+
+def texts(frame, *columns):
+    """The rows of a DataFrame as sorted lines of text, which makes expectations easy to read."""
+    return sorted(" ".join(map(str, row)) for row in bag(frame, *columns).elements())
+
+
+def plan_of(frame):
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

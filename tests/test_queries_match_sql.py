@@ -1,5 +1,7 @@
 """Every query with an exact result gives the rows, names and types of its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from retailflow.queries import (
@@ -34,9 +36,11 @@ STATEMENTS = {
     landing.archive_restore: landing_sql.RESTORE_OUTCOMES,
     feeds.feed_harmonise: feeds_sql.HARMONISED_LINES,
     feeds.feed_quarantine: feeds_sql.QUARANTINED_ROWS,
+    feeds.feed_fault_counts: feeds_sql.FAULT_COUNTS,
     feeds.feed_profile: feeds_sql.COLUMN_PROFILES,
     feeds.bronze_load_log: feeds_sql.LOAD_LOG,
     feeds.merge_key_conflicts: feeds_sql.KEY_CONFLICTS,
+    feeds.redated_sales: feeds_sql.REDATED_NUMBERS,
     feeds.late_arrivals: feeds_sql.ARRIVAL_LAGS,
     feeds.layer_reconciliation: feeds_sql.RECONCILIATION,
     feeds.sale_version_history: feeds_sql.SALE_VERSIONS,
@@ -45,6 +49,7 @@ STATEMENTS = {
     catalogue.catalogue_translate: catalogue_sql.TRANSLATED_LABELS,
     catalogue.catalogue_conflicts: catalogue_sql.REPEATED_KEYS,
     catalogue.unmatched_catalogue: catalogue_sql.UNMATCHED_LABELS,
+    catalogue.catalogue_edition_changes: catalogue_sql.EDITION_CHANGES,
     catalogue.catalogue_retranslate: catalogue_sql.RELABELLED_SALES,
     catalogue.product_alias_groups: catalogue_sql.ALIAS_FAMILIES,
     unified.silver_unified_sales: unified_sql.UNIFIED_SALES,
@@ -61,6 +66,7 @@ STATEMENTS = {
     kpis.kpi_products_by_revenue: kpis_sql.PRODUCTS_BY_REVENUE,
     kpis.kpi_refresh_touched_months: kpis_sql.REFRESHED_STORE_REVENUE,
     kpis.kpi_products_from_changes: kpis_sql.MERGED_PRODUCT_TOTALS,
+    kpis.merge_preview: kpis_sql.MERGE_EFFECT,
     kpis.fx_restatement: kpis_sql.RESTATEMENT_EFFECT,
     kpis.unmatched_rates: kpis_sql.SALES_WITHOUT_RATE,
     runs.medallion_first_run: runs_sql.FIRST_RUN_KPIS,
@@ -71,6 +77,7 @@ STATEMENTS = {
     reports.missing_sale_days: reports_sql.SILENT_DAYS,
     reports.sale_id_gaps: reports_sql.MISSING_NUMBERS,
     reports.price_outliers: reports_sql.OUTLYING_PRICES,
+    reports.top_products: reports_sql.LEADERBOARDS,
     reports.top_products_store_month: reports_sql.BEST_OF_STORE_AND_MONTH,
     reports.revenue_cube: reports_sql.CUBE_TOTALS,
     reports.revenue_growth: reports_sql.MONTHLY_GROWTH,
@@ -83,22 +90,31 @@ STATEMENTS = {
     streams.stream_silver_merge: unified_sql.UNIFIED_SALES,
     streams.stream_kpi_store_monthly: streams_sql.LIVE_STORE_REVENUE,
     streams.stream_load_monitor: streams_sql.LOAD_QUALITY,
-    streams.stream_top_products: streams_sql.LEADERBOARDS,
+    streams.stream_top_products: reports_sql.LEADERBOARDS,
     streams.stream_revenue_windows: streams_sql.FOUR_WEEK_REVENUE,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+EXPORTS = ("sample_export", "awkward_export", "empty_export")
+SIDE_BY_SIDE = 4
 
 
-@each_query
-def test_on_the_sample_export(spark, sample_export, query):
-    assert_matches_sql(query(spark, sample_export), STATEMENTS[query], sample_export)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time: one alone leaves most cores waiting for plans."""
 
+    def compare(query, folder):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-@each_query
-def test_on_awkward_rows(spark, awkward_export, query):
-    assert_matches_sql(query(spark, awkward_export), STATEMENTS[query], awkward_export)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["export"]) for item in selected]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {
+        (query, export): pool.submit(compare, query, request.getfixturevalue(export))
+        for query, export in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_export, query):
-    assert_matches_sql(query(spark, empty_export), STATEMENTS[query], empty_export)
+@pytest.mark.parametrize("export", EXPORTS)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query, export):
+    comparisons[query, export].result()
