@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import as_lookup, reshuffled
-from retailflow.runtime import durable
+from retailflow.runtime import durable, spread
 
 SMOOTHING = 0.5
 AFFIX_LENGTH = 4
@@ -30,7 +30,8 @@ def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
     model = counts.join(reshuffled(categories), "category").select(
         "clue", "category", "prior", "unseen", F.log1p(F.col("count") / SMOOTHING).alias("gain")
     )
-    evidence = _clues(products.select("product_name")).join(as_lookup(model), "clue")
+    names = spread(products.select("product_name"), "product_name")
+    evidence = _clues(names).join(as_lookup(model), "clue")
     known = evidence.groupBy("product_name").agg(F.count_distinct("clue").alias("known"))
     best = "min(struct(-(prior + known * unseen + gain), category)).category AS predicted_category"
     predictions = (
@@ -47,8 +48,9 @@ def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _clues(names: DataFrame) -> DataFrame:
-    """A row for the start and for the end of each word; a typo seldom spoils both."""
+    """A row for each word, and for its start and its end; a typo seldom spoils both."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    starts = F.transform(words, lambda word: F.concat(F.left(word, F.lit(AFFIX_LENGTH)), F.lit("-")))
-    ends = F.transform(words, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(AFFIX_LENGTH))))
+    length, dash = F.lit(AFFIX_LENGTH), F.lit("-")
+    starts = F.transform(words, lambda word: F.concat(F.left(word, length), dash))
+    ends = F.transform(words, lambda word: F.concat(dash, F.right(word, length)))
     return names.withColumn("clue", F.explode(F.array_distinct(F.concat(words, starts, ends))))

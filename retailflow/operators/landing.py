@@ -171,6 +171,7 @@ def recovered_records(examined: Examined, stores: Sequence[Store]) -> DataFrame:
     ]
     return (
         examined.body()
+        .where("NOT header_ok")
         .join(as_lookup(layouts), FILE)
         .withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .where("size(fields) = width")

@@ -58,7 +58,7 @@ def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     band is put in order, so no task sees more than 100,000 rows of a group.
     """
     band = [*keys, "band"]
-    prices = (
+    prices = durable(
         sales.groupBy(*keys, "unit_price")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
         .withColumn("band", F.expr(f"unit_price div {PRICE_BAND}"))
@@ -89,15 +89,14 @@ def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 def numbering_gaps(frame: DataFrame, key: str, number: str) -> DataFrame:
     """Per key, each range (gap_start, gap_end) of whole numbers between two that occur.
 
-    Numbers are compared within blocks of 65,536. Each block then stands as one span, from its
-    lowest to its highest number, in a block that is 65,536 times wider, and so on up to 64 bits.
+    The ends of runs are compared within blocks of 65,536 numbers. Each block then stands as one
+    span, from its lowest to its highest number, in a block that is 65,536 times wider, and so
+    on up to 64 bits.
     """
-    spans = frame.where(F.isnotnull(number)).selectExpr(key, f"{number} AS low").distinct()
-    spans = spans.withColumn("high", F.col("low"))
-    gaps = []
+    spans, gaps = _run_ends(frame, key, number), []
     for bits in range(_BLOCK_BITS, 65, _BLOCK_BITS):
-        blocks = spans.withColumn("block", F.shiftright("low", bits) if bits < 64 else F.lit(0))
-        before = F.lag("high").over(Window.partitionBy(key, "block").orderBy("low"))
+        blocks = spans.withColumn("block", F.shiftright("high", bits) if bits < 64 else F.lit(0))
+        before = F.lag("high").over(Window.partitionBy(key, "block").orderBy("high"))
         gaps.append(blocks.select(key, before.alias("before"), "low"))
         spans = blocks.groupBy(key, "block").agg(
             F.min("low").alias("low"), F.max("high").alias("high")
@@ -107,3 +106,23 @@ def numbering_gaps(frame: DataFrame, key: str, number: str) -> DataFrame:
         .where("before + 1 < low")
         .selectExpr(key, "before + 1 AS gap_start", "low - 1 AS gap_end")
     )
+
+
+def _run_ends(frame: DataFrame, key: str, number: str) -> DataFrame:
+    """The numbers that begin or end an unbroken run, as `high`; a beginning also as `low`.
+
+    Numbers are shuffled as bits, 64 to a word, so an unbroken series costs next to nothing.
+    """
+    words = (
+        frame.where(F.isnotnull(number))
+        .groupBy(key, F.shiftright(number, 6).alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS taken"))
+    )
+    return (
+        words.withColumn("firsts", F.expr("taken & ~shiftleft(taken, 1)"))
+        .withColumn("ends", F.expr("firsts | taken & ~shiftrightunsigned(taken, 1)"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(ends, bit) = 1")
+        .withColumn("high", F.expr("shiftleft(word, 6) + bit"))
+        .selectExpr(key, "if(getbit(firsts, bit) = 1, high, NULL) AS low", "high")
+    )

@@ -97,21 +97,21 @@ def _draw(
     """Draw `size` items from each urn without replacement; a lot stands for `count` items.
 
     Every item gets an exponential waiting time and the earliest win. The k-th shortest of n
-    such times exceeds the one before by a fresh time divided by n - k + 1, so no more than
-    `size` times are ever made for a lot, however large it is.
+    such times exceeds the one before by a fresh time divided by n - k + 1. So one time per lot
+    finds the lots that can win, and no more than `size` are made for each of these.
     """
 
     def wait(taken: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "ticket", taken), 12)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "ticket", taken.cast("bigint")), 12)
         return -F.log((bits + 0.5) / 2.0**52) / (F.col("count") - taken)
 
-    waits = F.transform(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1), wait)
-    arrival = F.expr("aggregate(slice(waits, 1, item), 0D, (total, wait) -> total + wait)")
-    return (
-        lots.withColumn("ticket", F.xxhash64(*identity, *map(F.isnull, identity)))
-        .withColumn("waits", waits)
-        .withColumn("item", F.expr("explode(sequence(1, size(waits)))"))
-        .withColumn("arrival", arrival)
-        .withColumn("draw_no", F.row_number().over(Window.partitionBy(*urn).orderBy("arrival")))
-        .where(F.col("draw_no") <= size)
-    )
+    def earliest(frame: DataFrame, arrival: Column) -> DataFrame:
+        draw_no = F.row_number().over(Window.partitionBy(*urn).orderBy("arrival"))
+        timed = frame.withColumn("arrival", arrival).withColumn("draw_no", draw_no)
+        return timed.where(F.col("draw_no") <= size)
+
+    tickets = lots.withColumn("ticket", F.xxhash64(*identity, *map(F.isnull, identity)))
+    taken = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
+    items = earliest(tickets, wait(F.lit(0))).withColumn("taken", taken)
+    lot = Window.partitionBy(*urn, "draw_no").orderBy("taken")
+    return earliest(items, F.sum(wait(F.col("taken"))).over(lot))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import as_lookup
+from retailflow.runtime import spread
 
 MAX_SUGGESTION_DISTANCE = 2
 _SLICES = 5
@@ -29,7 +30,8 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     outside a stretch is hashed once for all its blanks and long notes stay cheap.
     """
     stretches = (
-        spellings.selectExpr("id", "text", "explode(array(0, 1)) AS inserted")
+        spread(spellings, "id")
+        .selectExpr("id", "text", "explode(array(0, 1)) AS inserted")
         .selectExpr("*", "length(text) + inserted AS width")
         .where("width > 0")
         .selectExpr("*", "int(sqrt(width)) * 2 AS span")
@@ -71,7 +73,7 @@ def nearest_names(labels: DataFrame, names: DataFrame) -> DataFrame:
     probes = [(*gap, *growth) for gap in gaps for growth in _growths(*gap)]
     distance = F.levenshtein("text", "meant", MAX_SUGGESTION_DISTANCE).alias("edit_distance")
     return (
-        _with_remainders(labels, probes)
+        _with_remainders(spread(labels, "product_name"), probes)
         .join(as_lookup(index), "remainder")
         .select("product_name", "suggested_name", distance)
         .where("edit_distance >= 0")
@@ -103,5 +105,6 @@ def _with_remainders(names: DataFrame, cuts: list[tuple[int, int, int, int]]) ->
         names.select("product_name", plain_spelling("product_name").alias("text"))
         .selectExpr("*", f"inline(array({listed})) AS (first, second, first_growth, second_growth)")
         .selectExpr("*", "length(text) - first_growth - second_growth AS size")
-        .selectExpr("product_name", "text", f"xxhash64(size, {head}, {middle}, {tail}) AS remainder")
+        .withColumn("remainder", F.expr(f"xxhash64(size, {head}, {middle}, {tail})"))
+        .select("product_name", "text", "remainder")
     )

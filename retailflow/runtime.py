@@ -39,6 +39,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all tasks before work that is far heavier than their bytes suggest."""
+    return frame.repartition(task_count(frame.sparkSession), key)
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives the loss of executors."""
     shared_folder(frame.sparkSession)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.runtime import concurrently, new_scratch_path, task_count
+from retailflow.runtime import concurrently, new_scratch_path, spread
 from retailflow.sources.files import Files
 
 LINES_PER_PIECE = 1 << 16
@@ -22,42 +23,34 @@ def write_text_files(
     which that file system then joins; where it cannot, each file is streamed out as one piece.
     """
     spark = lines.sparkSession
-    files = Files(spark)
-    drafts = new_scratch_path(spark, "pieces")
+    files, drafts = Files(spark), new_scratch_path(spark, "pieces")
     piece_no = F.expr(f"line_no div {lines_per_piece}" if files.can_concatenate(drafts) else "0")
+    labelled = lines.withColumns({"piece_no": piece_no, "piece": F.xxhash64("path", piece_no)})
     writer = (
-        lines.select(
-            F.concat_ws("_", F.md5("path"), piece_no).alias("piece"),
-            "line_no",
-            F.coalesce("line_text", F.lit("")).alias("line_text"),
-        )
-        .repartition(task_count(spark), "piece")
+        spread(labelled, "piece")
         .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
+        .select("piece", F.coalesce("line_text", F.lit("")).alias("line_text"))
         .write.partitionBy("piece")
     )
-    names = lines.select("path").distinct().withColumn("digest", F.md5("path"))
-    _, named = concurrently(spark, lambda: writer.text(drafts), names.collect)
+    labels = labelled.select("path", "piece_no", "piece").distinct()
+    _, written = concurrently(spark, partial(writer.text, drafts), labels.collect)
 
     pieces = defaultdict(list)
-    for entry in files.list_files(drafts, recursive=True):
-        if entry.name.startswith("piece="):
-            digest, number = entry.name.removeprefix("piece=").partition("/")[0].split("_")
-            pieces[digest].append((int(number), f"{drafts}/{entry.name}"))
-    moves = {}
-    for path, digest in named:
+    for path, _, piece in sorted(written):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside {root}")
-        parts = [part for _, part in sorted(pieces[digest])]
-        moves[_joined(files, parts, f"{drafts}/{digest}")] = f"{root}/{path}"
-    files.move_all(moves)
-    return sorted(path for path, _ in named)
+        pieces[path].append(f"{drafts}/piece={piece}")
+    wholes = concurrently(spark, *[partial(_joined, files, folders) for folders in pieces.values()])
+    files.move_all({whole: f"{root}/{path}" for whole, path in zip(wholes, pieces)})
+    return list(pieces)
 
 
-def _joined(files: Files, parts: list[str], folder: str) -> str:
+def _joined(files: Files, folders: list[str]) -> str:
+    """The path of one file with the content of the folders' files, in order."""
+    parts = [f"{folder}/{name}" for folder in folders for name in sorted(files.list_names(folder))]
     if len(parts) == 1:
         return parts[0]
-    gathered = [f"{folder}/{index}" for index in range(len(parts))]
+    gathered = [f"{folders[0]}/{index}" for index in range(len(parts))]
     files.move_all(dict(zip(parts, gathered)))
-    files.concatenate(gathered, f"{folder}/whole")
-    return f"{folder}/whole"
+    files.concatenate(gathered, f"{folders[0]}/whole")
+    return f"{folders[0]}/whole"

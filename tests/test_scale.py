@@ -7,10 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow import MergePolicy
 from retailflow.operators import joins, kpis, merge, ordering
+from retailflow.operators.catalogue import without_source_labels
+from retailflow.plans.upsert import plan_upsert
 from retailflow.queries import catalogue, estimates, feeds, inputs, landing, reports
 from retailflow.queries.index import all_queries
-from tests.support import plan_of
+from retailflow.schemas import SALE
+from tests.support import bag, plan_of
 
 MODULES = {module.__name__ for module in (feeds, reports, estimates)}
 REPORTS = [query for query in all_queries().values() if query.__module__ in MODULES]
@@ -63,3 +67,40 @@ def test_ranks_and_running_sums_carry_on_from_task_to_task(spark, configure):
     summed = ordering.with_running_sum(rows, "amount", order).select("id", "running_sum")
     sums = accumulate(Decimal(row.amount) for row in ranked)
     assert dict(summed.collect()) == dict(zip(ids, sums))
+
+
+@pytest.fixture
+def crowded_sales(spark, configure):
+    """A third of the rows are copies of one sale, and Spark's idea of large is scaled down."""
+    configure(
+        {
+            joins.BROADCAST_LIMIT_SETTING: -1,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        }
+    )
+    values = {
+        "sale_id": "if(id % 3 = 0, 0, id)",
+        "sale_date": "date '2024-01-01'",
+        "store_name": "'A'",
+        "quantity": "1",
+    }
+    columns = [F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in SALE]
+    return without_source_labels(spark.range(0, 60_000, 1, 6).select(*columns))
+
+
+def test_a_hot_key_and_a_hot_month_are_split_between_tasks(deployment, crowded_sales):
+    table = deployment.start().sales
+    table.fill(crowded_sales)
+    correction = crowded_sales.where("sale_id = 0").withColumn("quantity", F.lit(2))
+    changes, _ = plan_upsert(table.rows, correction, MergePolicy())
+    per_task = changes.updates.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert len(per_task) == 20_000 and len(per_task.unique()) > 2
+
+    table.merge(correction, MergePolicy())
+    corrected = table.rows.read().where("quantity = 2")
+    per_file = bag(corrected, F.input_file_name())
+    assert per_file.total() == 20_000 and max(per_file.values()) <= 10_000
