@@ -194,4 +194,5 @@ def check_columns(table: DataFrame, required: StructType) -> DataFrame:
         f"count(*) AS row_count, count(*) - count({name}) AS null_count)"
         for name in required.names
     ]
-    return table.selectExpr(f"array({', '.join(findings)}) AS findings").select(F.inline("findings"))
+    counted = table.selectExpr(f"array({', '.join(findings)}) AS findings")
+    return counted.select(F.inline("findings"))

@@ -97,10 +97,10 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
             F.greatest(F.sum("filled").over(file) - 1, F.lit(0)).alias("record_count"),
         )
     )
-    lines = scanned.where(filled).join(splits, _SPLIT)
+    lines = scanned.where(filled).join(splits, _SPLIT).withColumn("line_no", place + F.col("shift"))
     return Examined(
         splits.select(*FILE, "header_ok", "record_count").distinct(),
-        lines.selectExpr(*FILE, "scan_no + shift AS line_no", "line_text", "header_no", "header_ok"),
+        lines.select(*FILE, "line_no", "line_text", "header_no", "header_ok"),
     )
 
 

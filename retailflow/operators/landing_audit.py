@@ -37,13 +37,13 @@ def infer_types(records: DataFrame) -> DataFrame:
             ELSE 'string'
         END"""
     most = F.greatest(*[f"{name}s" for name in TYPES], F.lit(1))
-    usual = F.coalesce(*[F.when(F.col(f"{name}s") == most, name) for name in TYPES], F.lit("string"))
+    commonest = [F.when(F.col(f"{name}s") == most, name) for name in TYPES]
     return counts.select(
         *FILE,
         F.expr("index + 1 AS field_no"),
         "value_count",
         F.expr(inferred).alias("inferred_type"),
-        usual.alias("usual_type"),
+        F.coalesce(*commonest, F.lit("string")).alias("usual_type"),
     )
 
 
@@ -94,7 +94,8 @@ def _content_digests(lines: DataFrame) -> DataFrame:
     """Per file, 240 bits folded from the SHA-256 of every line with its position."""
     numbered = with_row_number(lines, [*PLACE, "line_no"], "number")
     starts = numbered.groupBy(*PLACE).agg(F.min("number").alias("start"))
-    words = [F.expr(f"bit_xor(bigint(conv(substr(hash, {at}, 15), 16, 10)))") for at in (1, 16, 31, 46)]
+    digits = [F.substring("hash", at, 15) for at in (1, 16, 31, 46)]
+    words = [F.bit_xor(F.conv(part, 16, 10).cast("bigint")) for part in digits]
     return (
         numbered.join(as_lookup(starts), PLACE)
         .withColumn("hash", F.expr("sha2(concat_ws(':', number - start, line_text), 256)"))

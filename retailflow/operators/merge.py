@@ -67,7 +67,8 @@ def plan_merge(
     kept out of the joins, where they would form one hot key. `may_match` lets a caller rule out
     keys that it knows to be new.
 
-    The inserts do not depend on `stored`, which may therefore be rewritten before they are used.
+    The two halves can be written in either order: the inserts no longer depend on `stored`, and
+    adding them to it does not alter the updates.
     """
     keys, keyed = list(policy.keys), has_key(policy.keys)
     # Not semi and anti joins: Spark would move those ahead of the choice of winners, where a

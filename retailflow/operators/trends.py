@@ -77,10 +77,11 @@ def daily_trend(fact: DataFrame) -> DataFrame:
     days = totals_by(fact.where("sale_date IS NOT NULL"), "store_name", "sale_date")
     calendar = Window.partitionBy("store_name").orderBy("sale_date")
     trailing = {
-        f"revenue_{span}d_eur": or_zero(F.sum("revenue_eur").over(calendar.rowsBetween(1 - span, 0)))
+        f"revenue_{span}d_eur": F.sum("revenue_eur").over(calendar.rowsBetween(1 - span, 0))
         for span in (7, 28)
     }
-    return fill_calendar(days.drop("total_quantity"), ["store_name"]).withColumns(trailing)
+    gapless = fill_calendar(days.drop("total_quantity"), ["store_name"])
+    return gapless.withColumns({name: or_zero(total) for name, total in trailing.items()})
 
 
 def price_volume_bridge(fact: DataFrame) -> DataFrame:

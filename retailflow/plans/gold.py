@@ -129,8 +129,12 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> Months
     `merge_id` must differ from that of every earlier call. Returns the months touched.
     """
     (updates, inserts), months = plan_upsert(warehouse.fact, lines, warehouse.settings.merge)
-    changes = Changes(durable(by_month(updates)), as_new_rows(inserts, merge_id))
-    return months | merge_changes(warehouse, changes)
+    stored_updates, _ = concurrently(
+        warehouse.spark,
+        lambda: durable(by_month(updates)),
+        lambda: warehouse.fact.append(_fact_rows(warehouse, as_new_rows(inserts, merge_id))),
+    )
+    return months | apply_updates(warehouse.fact, _fact_rows(warehouse, stored_updates))
 
 
 def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

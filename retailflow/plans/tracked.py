@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.operators import merge
 from retailflow.operators.merge import Changes
 from retailflow.plans.upsert import Months, apply_updates, as_new_rows, by_month, plan_upsert
-from retailflow.runtime import durable
+from retailflow.runtime import concurrently, durable
 from retailflow.settings import MergePolicy
 from retailflow.sources.journal import Journal, Step
 from retailflow.sources.tables import Table
@@ -57,14 +57,18 @@ class TrackedTable:
             return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
         changes, months = plan_upsert(self.rows, lines, policy)
         step = self.journal.begin()
-        rewritten = self._apply(step, changes.updates)
-        self.rows.append(as_new_rows(changes.inserts, step.number))
-        return self._close(step, months | rewritten, progress)
+        concurrently(
+            self.rows.spark,
+            lambda: self.updates.add_partition(step.number, by_month(changes.updates)),
+            lambda: self.rows.append(as_new_rows(changes.inserts, step.number)),
+        )
+        return self._close(step, months | self._apply_stored_updates(step), progress)
 
     def update(self, updates: DataFrame) -> int:
         """Apply ready-made updates as a merge of their own; return its id."""
         step = self.journal.begin()
-        return self._close(step, self._apply(step, updates), {})
+        self.updates.add_partition(step.number, by_month(updates))
+        return self._close(step, self._apply_stored_updates(step), {})
 
     def compact(self) -> Months:
         """Pack small files together, as a merge that changes no row; return the months packed."""
@@ -86,7 +90,7 @@ class TrackedTable:
         log.warning("merge %d into %s was interrupted", step.number, self.rows.name)
         self.rows.recover()
         self.updates.recover()
-        rewritten = apply_updates(self.rows, self.updates.read_partitions({step.number}))
+        rewritten = self._apply_stored_updates(step)
         premature = F.col("added_in") == step.number
         found = self.rows.read().where(premature).select("year_month").distinct()
         if months := {month for (month,) in found.collect()}:
@@ -108,8 +112,7 @@ class TrackedTable:
             updates = durable(by_month(merge.net_updates(updates)))
         return Changes(updates, inserts)
 
-    def _apply(self, step: Step, updates: DataFrame) -> Months:
-        self.updates.add_partition(step.number, by_month(updates))
+    def _apply_stored_updates(self, step: Step) -> Months:
         return apply_updates(self.rows, self.updates.read_partitions({step.number}))
 
     def _close(

@@ -5,7 +5,7 @@ A month is rewritten only if one of its rows is updated. New rows are appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
@@ -19,11 +19,19 @@ from retailflow.sources.tables import Table
 # None stands for the sales without a date. The calendar bounds such a set, not the data.
 Months = set[str | None]
 
+SALTS_PER_MONTH = 4
+
 
 def by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a partitioned write: small months share a task, large ones are split."""
+    """Arrange rows for a partitioned write, in a few files per month.
+
+    Most of a load falls in one month, so months are salted. The salt is the task that a row
+    comes from, which also parts identical rows and is the same if that task is run again.
+    Adaptive execution splits what is still too large.
+    """
     dated = rows if "year_month" in rows.columns else rows.select("*", year_month())
-    return dated.hint("rebalance", "year_month")
+    salted = dated.withColumn("_salt", F.spark_partition_id() % SALTS_PER_MONTH)
+    return salted.hint("rebalance", "year_month", "_salt").drop("_salt")
 
 
 def as_new_rows(sales: DataFrame, merge_id: int) -> DataFrame:
@@ -49,15 +57,22 @@ def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Ch
         .collect()
     )
     months = {row.year_month for row in extent}
-    numbers = [number for row in extent for number in row[1:] if number is not None] or [0]
-    in_range = F.col("sale_id").between(min(numbers), max(numbers)) | F.isnull("sale_id")
     if "sale_date" not in policy.keys:
-        return plan_merge(table.read().where(in_range), lines, policy), months
+        return plan_merge(table.read().where(_numbered_within(extent)), lines, policy), months
     shared = months & table.partitions()
+    in_range = _numbered_within([row for row in extent if row.year_month in shared])
     stored = table.read_partitions(shared).where(in_range)
     return plan_merge(stored, lines, policy, year_month().isin(sorted(shared - {None}))), months
 
 
+def _numbered_within(extent: list[Row]) -> Column:
+    """Whether a sale has no number, or one between the lowest and highest of `extent`."""
+    numbered = [row for row in extent if row.low is not None]
+    low = min((row.low for row in numbered), default=0)
+    high = max((row.high for row in numbered), default=0)
+    return F.col("sale_id").between(low, high) | F.isnull("sale_id")
+
+
 def apply_updates(table: Table, updates: DataFrame) -> Months:
     """Put updated rows in the place of those with the same ids; return the rewritten months.
 

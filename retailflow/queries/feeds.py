@@ -51,7 +51,7 @@ def redated_sales(spark: SparkSession, export_folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, export_folder: str) -> DataFrame:
-    """How many months each store's sales take to arrive, to judge when a month can be closed."""
+    """How many months each store's sales take to arrive, and so when a month can be closed."""
     return feed_audit.arrival_lags(inputs.typed_lines(spark, export_folder))
 
 

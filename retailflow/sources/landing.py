@@ -105,9 +105,15 @@ def scan_files(spark: SparkSession, deliveries: Iterable[StoreFile]) -> DataFram
     return _with_scan_order(reduce(DataFrame.unionByName, scans))
 
 
-def stream_folders(spark: SparkSession, root: str, stores: Sequence[Store]) -> DataFrame:
+def stream_folders(
+    spark: SparkSession, root: str, stores: Sequence[Store], files_per_batch: int
+) -> DataFrame:
     """The lines of CSV files as they appear in the stores' folders, each path once."""
-    reader = spark.readStream.options(pathGlobFilter=CSV_GLOB, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(
+        pathGlobFilter=CSV_GLOB,
+        maxFileAge=ANY_FILE_AGE,
+        maxFilesPerTrigger=max(files_per_batch // len(stores), 1),
+    )
     streams = [
         _located(reader.text(f"{root}/{store.folder}"), store.store_id, _file_name())
         for store in stores

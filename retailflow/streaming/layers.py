@@ -31,7 +31,9 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
             step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
             bronze.close_load(warehouse, step)
 
-    stream = stream_folders(warehouse.spark, settings.landing_root, settings.stores)
+    stream = stream_folders(
+        warehouse.spark, settings.landing_root, settings.stores, settings.max_load_files
+    )
     return runner.start(warehouse, "bronze", stream, load, every)
 
 

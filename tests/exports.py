@@ -32,7 +32,7 @@ DAY_TEXTS = [
 PRICE_TEXTS = [
     *["0.50", "19.995", "2"] * 4,
     *["+3.1", "-0.005", " 7 ", "007.50", "99999999.99", "0"],
-    *[None, "", "99999999.995", "1e2", ".5", "5.", "12,50", "$1", "N/A", "２", "1 "],
+    *[None, "", "99999999.995", "1e2", ".5", "5.", "12,50", "$1", "N/A", "２", "1\u00a0"],
 ]
 QUANTITY_TEXTS = [
     *["1", "2"] * 5,
@@ -41,7 +41,7 @@ QUANTITY_TEXTS = [
 ]
 NAMES = [
     *["Bag", "Lamp", "Sac"] * 3,
-    *[None, "", " ", "bag", "Bag ", 'Frame 8", Large', "Café", "Café", "#1", "a\\b"],
+    *[None, "", " ", "bag", "Bag ", 'Frame 8", Large', "Café", "Cafe\u0301", "#1", "a\\b"],
     *["\U0001f381", "Ａ", "null"],
 ]
 CATEGORIES = ["Bags", "Bags", "Home, Decor", "Sacs", None, ""]
@@ -97,7 +97,8 @@ def awkward_tables(seed):
         return (*values, *place, pick(LOAD_TIMES), pick(SOURCE_FILES), store_id)
 
     def entry():
-        return pick(NAMES), pick(CATEGORIES), pick([*NAMES, "Lampe", "Deux\nlignes"]), pick(CATEGORIES)
+        french_names = [*NAMES, "Lampe", "Deux\nlignes"]
+        return pick(NAMES), pick(CATEGORIES), pick(french_names), pick(CATEGORIES)
 
     return {
         "landing_lines": _awkward_files(chance, record),
@@ -125,7 +126,7 @@ def _awkward_files(chance, record):
         if not header:
             return chance.choice([[None], ["  ", ""], [";".join(names)]])
         start = chance.choice([[], [], [None, " "]])
-        mark = chance.choice(["", "", "﻿"])
+        mark = chance.choice(["", "", "\ufeff"])
         body = [line(len(header)) for _ in range(chance.choice([0, 1, 12, 30]))]
         return [*start, mark + ",".join(header), *body, *body[:2]]
 
@@ -135,8 +136,8 @@ def _awkward_files(chance, record):
         previous = content(names)
         for area in ("archive", "landing"):
             for name in chance.sample(FILE_NAMES, 15):
-                swapped = [previous[0], *previous[:0:-1]]
-                previous = chance.choice([content(names)] * 6 + [previous, ["", *previous], swapped])
+                lookalikes = [previous, ["", *previous], [previous[0], *previous[:0:-1]]]
+                previous = chance.choice([content(names)] * 6 + lookalikes)
                 numbers = sorted(chance.sample(range(-5, 200_000), len(previous)))
                 rows += [(name, area, store_id, *pair) for pair in zip(numbers, previous)]
     chance.shuffle(rows)

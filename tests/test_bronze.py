@@ -16,7 +16,7 @@ SALE = "1,2024-01-05,Bag,Bags,10,1"
 def test_only_csv_files_with_a_good_header_are_loaded_and_archived(deployment):
     for name in ("a.csv", "B.CSV", "c.txt", "d.csv.tmp", "old/e.csv"):
         deployment.land("tokyo", name, SALE)
-    deployment.write("landing/tokyo/windows.csv", f"﻿{HEADER}\r\n{SALE}\r\n")
+    deployment.write("landing/tokyo/windows.csv", f"\ufeff{HEADER}\r\n{SALE}\r\n")
     deployment.write("landing/tokyo/swapped.csv", "Sale_Date,ID_Sale\n2024-01-05,7\n")
     deployment.write("landing/tokyo/nothing.csv", "")
     warehouse = deployment.start()

@@ -34,7 +34,7 @@ READINGS = {
         "+2": 2,
         "\x0b-3\x0c": -3,
         "-2147483648": -(2**31),
-        **dict.fromkeys([None, "", "2147483648", "1.0", "x2", "３", "1 1", " 1"]),
+        **dict.fromkeys([None, "", "2147483648", "1.0", "x2", "３", "1 1", "\u00a01"]),
     },
     parsing.read_long: {"9223372036854775807": 2**63 - 1, "9223372036854775808": None},
 }

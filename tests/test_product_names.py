@@ -98,8 +98,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1000, leaf) for leaf in range(1001, 1400)]
     links = [*chain, *star, *star, (2000, 2000)]
+    labels = connected_components(small_frame(spark, links, "a int, b int"))
     found = {}
-    for node, component in connected_components(small_frame(spark, links, "a int, b int")).collect():
+    for node, component in labels.collect():
         found.setdefault(component, []).append(node)
 
     expected = [list(range(401)), list(range(1000, 1400)), [2000]]
