@@ -1,4 +1,4 @@
-"""What stores should sell: a seasonal forecast, and the days that strayed from the normal."""
+"""A seasonal forecast of the units that each store will sell in each category."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.dates import month_number, year_month
 from retailflow.operators.joins import with_group_totals
-from retailflow.operators.trends import fill_calendar
 from retailflow.runtime import durable
 
 # A seasonal index counts as much as the broader one above it once it rests on this many units
@@ -17,10 +16,6 @@ from retailflow.runtime import durable
 CATEGORY_TRUST = 20.0
 SERIES_TRUST = 500.0
 
-# The median absolute deviation of normal noise is its standard deviation divided by this.
-MAD_TO_SIGMA = 1.4826
-MIN_DAILY_SPREAD = 0.02
-
 
 def forecast_demand(sales: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
     """Forecast monthly units per store and category from the sales before `first_month`.
@@ -79,75 +74,3 @@ def _seasonal_evidence(months: DataFrame, horizon: int) -> DataFrame:
 
 def _lean_on(broader: Column, seen: str, usual: str, trust: float) -> Column:
     return (F.col(seen) + trust * broader) / (F.col(usual) + trust)
-
-
-def anomalous_days(sales: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The days on which a store's takings are `threshold` robust deviations from its normal.
-
-    Takings are in the store's own currency, so a store without a euro rate is watched too.
-    The number of lines is modelled in the same way and tells the causes apart: `no_sales` and
-    `few_sales` point to a closure or a lost file, `many_sales` to a crowd or a doubled file,
-    and `odd_amounts` to wrong prices or returns on a day of normal traffic.
-    """
-    store = ["store_name", "currency"]
-    days = (
-        sales.where("sale_date IS NOT NULL")
-        .groupBy(*store, "sale_date")
-        .agg(F.count("*").alias("line_count"), F.sum("line_amount").alias("revenue"))
-    )
-    scored = fill_calendar(days, store)
-    for measure in ("line_count", "revenue"):
-        scored = _with_normal(scored, store, measure)
-    traffic, takings = F.col("line_count_score"), F.col("revenue_score")
-    # A day without a line is judged as a Poisson count, so that a quiet shop is not flagged.
-    too_quiet = F.col("expected_line_count") >= threshold**2 / 2
-    finding = (
-        F.when(F.col("line_count") == 0, F.when(too_quiet, "no_sales"))
-        .when(traffic <= -threshold, "few_sales")
-        .when(traffic >= threshold, "many_sales")
-        .when(F.abs(takings) >= threshold, "odd_amounts")
-    )
-    return scored.select(
-        "store_name",
-        "sale_date",
-        finding.alias("finding"),
-        "currency",
-        "revenue",
-        F.round("expected_revenue", 2).alias("expected_revenue"),
-        F.round(takings, 2).alias("revenue_score"),
-        "line_count",
-        F.round("expected_line_count", 1).alias("expected_line_count"),
-        F.round(traffic, 2).alias("line_count_score"),
-    ).where("finding IS NOT NULL")
-
-
-def _with_normal(days: DataFrame, store: list[str], measure: str) -> DataFrame:
-    """Add the expected value of a daily measure and the day's distance from it.
-
-    The normal is the median of the open days within two weeks, times the weekday's usual
-    factor. Distances are taken between square roots, on which the noise of counts is even.
-    """
-    whole = Window.partitionBy(*store)
-    nearby = whole.orderBy("sale_date").rowsBetween(-14, 14)
-    weekday = Window.partitionBy(*store, F.dayofweek("sale_date"))
-    value = F.col(measure).cast("double")
-    is_open = F.col("line_count") > 0
-    expected = F.col(f"expected_{measure}")
-    factor = F.median(F.when(is_open, F.try_divide(value, "level"))).over(weekday)
-    spread = MAD_TO_SIGMA * F.median(F.when(is_open, F.abs("miss"))).over(whole)
-    floor = MIN_DAILY_SPREAD / 2 * F.sqrt(F.abs(expected))
-    return (
-        days.withColumn("near", F.sort_array(F.collect_list(F.when(is_open, value)).over(nearby)))
-        .withColumn("level", F.expr("get(near, int(size(near) / 2))"))
-        .withColumn("level", F.last("level", ignorenulls=True).over(whole.orderBy("sale_date")))
-        .withColumn("usually_open", F.avg(is_open.cast("int")).over(weekday) >= 0.5)
-        .withColumn("factor", F.when(F.col("usually_open"), factor).otherwise(0.0))
-        .withColumn(f"expected_{measure}", F.col("level") * F.col("factor"))
-        .withColumn("miss", _signed_root(value) - _signed_root(expected))
-        .withColumn(f"{measure}_score", F.try_divide("miss", F.greatest(spread, floor)))
-        .drop("near", "level", "usually_open", "factor", "miss")
-    )
-
-
-def _signed_root(value: Column) -> Column:
-    return F.signum(value) * F.sqrt(F.abs(value))

@@ -73,7 +73,7 @@ def plan_merge(
     keys, keyed = list(policy.keys), has_key(policy.keys)
     # Not semi and anti joins: Spark would move those ahead of the choice of winners, where a
     # key is not yet unique.
-    held = stored.where(keyed).select(*keys).distinct()
+    held = stored.where(keyed).select(*keys).distinct().hint("merge")
     matched = as_lookup(winners(lines.where(may_match), keys).join(held, keys))
     unmatched = (
         winners(lines, keys)

@@ -79,7 +79,7 @@ def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     reached = F.sum("lines").over(Window.partitionBy(*band).orderBy("unit_price"))
     return (
-        prices.join(bands, band)
+        prices.join(bands.hint("merge"), band)
         .withColumn("reached", reached)
         .where("place BETWEEN reached - lines + 1 AND reached")
         .select(*keys, "line_count", "total_quantity", F.col("unit_price").alias("median_price"))

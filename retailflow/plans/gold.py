@@ -1,31 +1,25 @@
-"""Gold: the euro fact table and the four KPI tables."""
+"""Gold: keep the euro fact table, and with it the KPI tables, in step with the unified table."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators import kpis
-from retailflow.operators.merge import Changes, change_feed
+from retailflow.operators.kpis import to_fact
+from retailflow.operators.merge import change_feed
+from retailflow.plans import kpi_tables
 from retailflow.plans.upsert import Months, apply_updates, as_new_rows, by_month, plan_upsert
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable
-from retailflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # What the gold tables reflect: a merge_id, the rates, and whether the KPIs have been written.
 State = dict[str, Any]
 
-STORE_MONTH = ("year_month", "store_name")
-MONTH_WRITERS = 8
-KPI_COLUMNS = ("kpi", *STORE_MONTH, "product_name", "revenue_eur", "total_quantity")
-
 
 def run(warehouse: Warehouse) -> None:
     """Bring the gold tables up to date with the unified table and the configured rates.
@@ -51,78 +45,30 @@ def run(warehouse: Warehouse) -> None:
     log.info("the gold tables are up to date with merge %d", goal["merge_id"])
 
 
-def _catch_up(warehouse: Warehouse, done: State, goal: State) -> None:
-    changes = warehouse.sales.changes_since(done["merge_id"])
-    merge_changes(warehouse, changes)
-    if done["rates"] != goal["rates"]:
-        restate(warehouse)
-        rebuild_kpis(warehouse)
-    elif done["has_kpis"]:
-        refresh_kpis(warehouse, warehouse.sales.months_since(done["merge_id"]), changes)
-    else:
-        rebuild_kpis(warehouse)
-
-
-def _repair(warehouse: Warehouse, done: State, attempts: list[State]) -> None:
-    """There is no telling how far a run got, so all that it may have written is written anew."""
-    log.warning("the last gold run was interrupted and is done again")
-    fact, sales = warehouse.fact, warehouse.sales
-    fact.recover()
-    warehouse.revenue_store_monthly.recover()
-    if all(attempt["rates"] == done.get("rates") for attempt in attempts):
-        months = sales.months_since(done["merge_id"])
-        rows = _fact_rows(warehouse, sales.rows.read_partitions(months))
-        fact.replace_partitions(rows, vacated=months & fact.partitions())
-    else:
-        write_fact(warehouse, sales.rows.read())
-    rebuild_kpis(warehouse)
-
-
-def _goal(warehouse: Warehouse) -> State:
-    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
-    return {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": True}
-
-
 def build(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write the fact table and all KPI tables anew from unified sales."""
     write_fact(warehouse, sales)
-    rebuild_kpis(warehouse)
+    kpi_tables.rebuild(warehouse)
+
+
+def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Replace the fact table. `sales` has row ids and is grouped by month, like a stored table."""
+    warehouse.fact.replace(_fact_rows(warehouse, sales))
 
 
 def backfill_fact(warehouse: Warehouse) -> None:
     """Write the fact table anew from the unified table, and leave the KPIs to the next run."""
     warehouse.sales.recover()
-    step = warehouse.gold_journal.begin(**_goal(warehouse) | {"has_kpis": False})
+    step = warehouse.gold_journal.begin(**_goal(warehouse, has_kpis=False))
     write_fact(warehouse, warehouse.sales.rows.read())
     warehouse.gold_journal.finish(step)
 
 
-def compact(warehouse: Warehouse) -> Months:
-    """Bring the fact table up to date and pack its small files; return the months packed."""
-    run(warehouse)
-    step = warehouse.gold_journal.begin(**_goal(warehouse))
-    packed = warehouse.fact.compact()
-    warehouse.gold_journal.finish(step)
-    return packed
-
-
-def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Replace the fact table. `sales` has row ids and is grouped by month, like a stored table."""
-    warehouse.fact.replace(_fact_rows(warehouse, sales))
-
-
 def restate(warehouse: Warehouse) -> None:
     """Convert every stored fact row anew at the configured rates. Nothing is shuffled."""
     warehouse.fact.replace_partitions(_fact_rows(warehouse, warehouse.fact.read()))
 
 
-def merge_changes(warehouse: Warehouse, changes: Changes) -> Months:
-    """Update and insert the fact rows of changed sales; return the months that were rewritten."""
-    rewritten = apply_updates(warehouse.fact, _fact_rows(warehouse, changes.updates))
-    warehouse.fact.append(_fact_rows(warehouse, changes.inserts))
-    return rewritten
-
-
 def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> Months:
     """Upsert unified lines by their sale key into a fact table that follows no unified table.
 
@@ -137,101 +83,49 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> Months
     return months | apply_updates(warehouse.fact, _fact_rows(warehouse, stored_updates))
 
 
-def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    fact = kpis.to_fact(sales, warehouse.settings.rates)
-    return fact.withColumn("built_at", F.current_timestamp())
-
-
-def rebuild_kpis(warehouse: Warehouse) -> None:
-    """Replace the four KPI tables, by two scans of a few columns of the fact table."""
-    fact = warehouse.fact.read()
-    _derive_kpis(
-        warehouse,
-        partial(write_store_revenue, warehouse, fact),
-        partial(write_product_tallies, warehouse, fact),
-    )
-
-
-def refresh_kpis(warehouse: Warehouse, months: Months, changes: Changes) -> None:
-    """Give the result of `rebuild_kpis` from the touched months and the changes alone."""
-    _derive_kpis(
-        warehouse,
-        partial(refresh_store_revenue, warehouse, months),
-        partial(update_product_tallies, warehouse, change_feed(changes)),
-    )
-
-
-def _derive_kpis(
-    warehouse: Warehouse, sum_stores: Callable[[], None], sum_products: Callable[[], None]
-) -> None:
-    """Run both aggregations side by side, each followed by the KPIs that come from its result."""
-
-    def revenue() -> None:
-        sum_stores()
-        stores = warehouse.revenue_store_monthly.read()
-        write_monthly_revenue(warehouse, stores.withColumnRenamed("revenue_eur", "amount_eur"))
-
-    def rankings() -> None:
-        sum_products()
-        totals = kpis.read_tallies(warehouse.product_tallies.read())
-        concurrently(
-            warehouse.spark,
-            partial(write_ranking, warehouse.products_by_quantity, totals, "total_quantity"),
-            partial(write_ranking, warehouse.products_by_revenue, totals, "revenue_eur"),
-        )
-
-    concurrently(warehouse.spark, revenue, rankings)
-
-
-def write_monthly_revenue(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the table of revenue per month."""
-    warehouse.revenue_monthly.replace(kpis.revenue_by(fact, "year_month"))
-
-
-def write_store_revenue(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the table of revenue per month and store."""
-    table = warehouse.revenue_store_monthly
-    replace_months(table, kpis.revenue_by(fact, *STORE_MONTH), table.partitions())
-
-
-def refresh_store_revenue(warehouse: Warehouse, months: Months) -> None:
-    """Recompute some months of revenue per store, leaving the files of the others as they are."""
-    revenue = kpis.revenue_by(warehouse.fact.read_partitions(months), *STORE_MONTH)
-    replace_months(warehouse.revenue_store_monthly, revenue, months)
-
-
-def replace_months(table: Table, totals: DataFrame, months: Months) -> None:
-    """Make a few rows per month the content of `months`, writing their many files in parallel."""
-    vacated = months & table.partitions()
-    totals = durable(totals) if vacated else totals
-    table.replace_partitions(totals.repartition(MONTH_WRITERS, "year_month"), vacated)
+def compact(warehouse: Warehouse) -> Months:
+    """Bring the fact table up to date and pack its small files; return the months packed."""
+    run(warehouse)
+    step = warehouse.gold_journal.begin(**_goal(warehouse))
+    packed = warehouse.fact.compact()
+    warehouse.gold_journal.finish(step)
+    return packed
 
 
-def write_product_tallies(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the running totals per product, from which both rankings are made."""
-    warehouse.product_tallies.replace(kpis.tally(fact, "product_name"))
+def _catch_up(warehouse: Warehouse, done: State, goal: State) -> None:
+    """Merge the changed sales into the fact table by their row ids, so no key is matched twice."""
+    changes = warehouse.sales.changes_since(done["merge_id"])
+    apply_updates(warehouse.fact, _fact_rows(warehouse, changes.updates))
+    warehouse.fact.append(_fact_rows(warehouse, changes.inserts))
+    if done["rates"] != goal["rates"]:
+        restate(warehouse)
+        kpi_tables.rebuild(warehouse)
+    elif done["has_kpis"]:
+        months = warehouse.sales.months_since(done["merge_id"])
+        kpi_tables.refresh(warehouse, months, change_feed(changes))
+    else:
+        kpi_tables.rebuild(warehouse)
 
 
-def update_product_tallies(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Add the new values of a change feed to the stored product totals and take old ones away."""
-    difference = kpis.tally(kpis.to_fact(feed, warehouse.settings.rates), "product_name")
-    tallies = warehouse.product_tallies.read().unionByName(difference)
-    warehouse.product_tallies.replace(durable(kpis.add_tallies(tallies, "product_name")))
+def _repair(warehouse: Warehouse, done: State, attempts: list[State]) -> None:
+    """There is no telling how far a run got, so all that it may have written is written anew."""
+    log.warning("the last gold run was interrupted and is done again")
+    fact, sales = warehouse.fact, warehouse.sales
+    fact.recover()
+    warehouse.revenue_store_monthly.recover()
+    if all(attempt["rates"] == done.get("rates") for attempt in attempts):
+        months = sales.months_since(done["merge_id"])
+        rows = _fact_rows(warehouse, sales.rows.read_partitions(months))
+        fact.replace_partitions(rows, vacated=months & fact.partitions())
+    else:
+        write_fact(warehouse, sales.rows.read())
+    kpi_tables.rebuild(warehouse)
 
 
-def write_ranking(table: Table, totals: DataFrame, measure: str) -> None:
-    """Replace a ranking of all products."""
-    table.replace(kpis.rank_products(totals, measure))
+def _goal(warehouse: Warehouse, has_kpis: bool = True) -> State:
+    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
+    return {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": has_kpis}
 
 
-def stacked_kpis(warehouse: Warehouse) -> DataFrame:
-    """The four KPI tables as one, told apart by `kpi`; columns that a KPI lacks are null."""
-    tables = {
-        "revenue_monthly": warehouse.revenue_monthly,
-        "revenue_store_monthly": warehouse.revenue_store_monthly,
-        "products_by_revenue": warehouse.products_by_revenue,
-        "products_by_quantity": warehouse.products_by_quantity,
-    }
-    parts = [table.read().withColumn("kpi", F.lit(name)) for name, table in tables.items()]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.select(*KPI_COLUMNS)
+def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    return to_fact(sales, warehouse.settings.rates).withColumn("built_at", F.current_timestamp())

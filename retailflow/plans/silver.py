@@ -100,9 +100,11 @@ def relabel(
 
     lookup = catalogue.translation_lookup(sheet)
     relabelled = _as_stored(catalogue.translate(lines, lookup), policy)
-    keyed, _ = plan_upsert(sales.rows, relabelled, MergePolicy(policy.keys))
-    keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.updates.columns)
-    return sales.update(keyed.updates.union(keyless))
+    changes, _ = plan_upsert(sales.rows, relabelled, MergePolicy(policy.keys))
+    same_delivery = "ingested_at = previous.ingested_at AND source_file = previous.source_file"
+    keyed = changes.updates.where(same_delivery)
+    keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.columns)
+    return sales.update(keyed.union(keyless))
 
 
 def screen_feeds(warehouse: Warehouse, feeds: Feeds | None = None) -> None:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.functions.dates import year_month
-from retailflow.operators import forecast, sales_audit, seasons, sketches
+from retailflow.operators import anomalies, forecast, sales_audit, seasons, sketches
 from retailflow.queries.inputs import booked_fact
 from retailflow.sources.export import Export
 
@@ -52,4 +52,4 @@ def product_season_clusters(spark: SparkSession, export_folder: str) -> DataFram
 
 def revenue_anomaly_days(spark: SparkSession, export_folder: str) -> DataFrame:
     """Days far from a store's normal revenue or traffic, with the likely kind of cause."""
-    return forecast.anomalous_days(Export(spark, export_folder).sales())
+    return anomalies.anomalous_days(Export(spark, export_folder).sales())

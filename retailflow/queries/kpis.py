@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from retailflow.operators import kpis
 from retailflow.operators.joins import alike
 from retailflow.operators.merge import change_feed, plan_merge
-from retailflow.plans import gold
+from retailflow.plans import gold, kpi_tables
+from retailflow.plans.kpi_tables import STORE_MONTH
 from retailflow.plans.sandbox import Sandbox
 from retailflow.queries import inputs
 from retailflow.runtime import concurrently, durable
@@ -39,7 +40,7 @@ def gold_build_tables(spark: SparkSession, export_folder: str) -> DataFrame:
     """Build the fact table and the four KPI tables; returns the KPI tables stacked."""
     sandbox = Sandbox(spark, export_folder)
     gold.build(sandbox.warehouse, sandbox.booked_by_month())
-    return gold.stacked_kpis(sandbox.warehouse)
+    return kpi_tables.stacked(sandbox.warehouse)
 
 
 def gold_fact_merge(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -53,23 +54,23 @@ def gold_fact_merge(spark: SparkSession, export_folder: str) -> DataFrame:
 def kpi_revenue_monthly(spark: SparkSession, export_folder: str) -> DataFrame:
     """Revenue in euros per month over all stores."""
     warehouse = Sandbox(spark, export_folder).warehouse
-    gold.write_monthly_revenue(warehouse, inputs.booked_fact(spark, export_folder))
+    kpi_tables.write_monthly_revenue(warehouse, inputs.booked_fact(spark, export_folder))
     return warehouse.revenue_monthly.read().orderBy("year_month")
 
 
 def kpi_revenue_store_monthly(spark: SparkSession, export_folder: str) -> DataFrame:
     """Revenue in euros per month and store."""
     warehouse = Sandbox(spark, export_folder).warehouse
-    gold.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
+    kpi_tables.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
     stored = warehouse.revenue_store_monthly.read()
-    return stored.select(*gold.STORE_MONTH, "revenue_eur").orderBy(*gold.STORE_MONTH)
+    return stored.select(*STORE_MONTH, "revenue_eur").orderBy(*STORE_MONTH)
 
 
 def kpi_products_by_quantity(spark: SparkSession, export_folder: str) -> DataFrame:
     """All products ranked by units sold."""
     table = Sandbox(spark, export_folder).warehouse.products_by_quantity
     totals = kpis.totals_by(inputs.booked_fact(spark, export_folder), "product_name")
-    gold.write_ranking(table, totals, "total_quantity")
+    kpi_tables.write_ranking(table, totals, "total_quantity")
     return table.read().orderBy("rank_no")
 
 
@@ -77,7 +78,7 @@ def kpi_products_by_revenue(spark: SparkSession, export_folder: str) -> DataFram
     """All products ranked by revenue in euros."""
     table = Sandbox(spark, export_folder).warehouse.products_by_revenue
     totals = kpis.totals_by(inputs.booked_fact(spark, export_folder), "product_name")
-    gold.write_ranking(table, totals, "revenue_eur")
+    kpi_tables.write_ranking(table, totals, "revenue_eur")
     return table.read().orderBy("rank_no")
 
 
@@ -87,19 +88,19 @@ def kpi_refresh_touched_months(spark: SparkSession, export_folder: str) -> DataF
     warehouse, table = sandbox.warehouse, sandbox.warehouse.revenue_store_monthly
 
     def store_revenue() -> DataFrame:
-        gold.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
+        kpi_tables.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
         return durable(table.read())
 
     _, before, lines = concurrently(
         spark, sandbox.put_fact_table, store_revenue, lambda: _new_lines(spark, export_folder)
     )
     touched = gold.merge_lines(warehouse, lines, merge_id=1)
-    gold.refresh_store_revenue(warehouse, touched)
+    kpi_tables.refresh_store_revenue(warehouse, touched)
     return (
         table.read()
         .withColumn("refreshed", among("year_month", touched))
         .alias("now")
-        .join(before.alias("before"), alike("now", "before", gold.STORE_MONTH), "left")
+        .join(before.alias("before"), alike("now", "before", STORE_MONTH), "left")
         .select(
             "now.year_month",
             "now.store_name",
@@ -113,14 +114,14 @@ def kpi_refresh_touched_months(spark: SparkSession, export_folder: str) -> DataF
 def kpi_products_from_changes(spark: SparkSession, export_folder: str) -> DataFrame:
     """Store totals per product, then bring them up to date from a merge's changes alone."""
     sandbox = Sandbox(spark, export_folder)
-    warehouse = sandbox.warehouse
+    warehouse, booked = sandbox.warehouse, inputs.booked_fact(spark, export_folder)
     _, lines = concurrently(
         spark,
-        lambda: gold.write_product_tallies(warehouse, inputs.booked_fact(spark, export_folder)),
+        lambda: kpi_tables.write_product_tallies(warehouse, booked),
         lambda: _new_lines(spark, export_folder),
     )
     changes = plan_merge(sandbox.export.sales(), lines, warehouse.settings.merge)
-    gold.update_product_tallies(warehouse, change_feed(changes))
+    kpi_tables.update_product_tallies(warehouse, change_feed(changes))
     return kpis.read_tallies(warehouse.product_tallies.read())
 
 
@@ -128,7 +129,7 @@ def merge_preview(spark: SparkSession, export_folder: str) -> DataFrame:
     """What merging the feeds would do to each store's monthly revenue. No table is changed."""
     booked, lines = Export(spark, export_folder).sales(), _new_lines(spark, export_folder)
     feed = change_feed(plan_merge(booked, lines, MergePolicy()))
-    return kpis.change_effect(kpis.to_fact(feed, DEFAULT_RATES), *gold.STORE_MONTH)
+    return kpis.change_effect(kpis.to_fact(feed, DEFAULT_RATES), *STORE_MONTH)
 
 
 def fx_restatement(

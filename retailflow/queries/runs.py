@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators.feed_audit import check_columns
-from retailflow.plans import bronze, gold, medallion, silver
+from retailflow.plans import bronze, kpi_tables, medallion, silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.schemas import BUSINESS
 
@@ -15,7 +15,7 @@ def medallion_first_run(spark: SparkSession, export_folder: str) -> DataFrame:
     sandbox = Sandbox(spark, export_folder)
     warehouse = sandbox.prepare(sandbox.put_files, sandbox.put_catalogue)
     medallion.run(warehouse)
-    return gold.stacked_kpis(warehouse)
+    return kpi_tables.stacked(warehouse)
 
 
 def medallion_scheduled_run(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def medallion_scheduled_run(spark: SparkSession, export_folder: str) -> DataFram
     )
     medallion.run(warehouse)
     medallion.run(warehouse)
-    return gold.stacked_kpis(warehouse)
+    return kpi_tables.stacked(warehouse)
 
 
 def medallion_restart(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def archive_replay(spark: SparkSession, export_folder: str) -> DataFrame:
     sandbox = Sandbox(spark, export_folder)
     warehouse = sandbox.prepare(sandbox.put_files, sandbox.put_catalogue)
     medallion.replay(warehouse)
-    return gold.stacked_kpis(warehouse)
+    return kpi_tables.stacked(warehouse)
 
 
 def silver_schema_check(spark: SparkSession, export_folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from retailflow.operators import kpis
 from retailflow.operators.catalogue import LABELS, translate
 from retailflow.operators.feed_audit import load_quality
 from retailflow.operators.harmonise import harmonise
-from retailflow.plans import gold, silver
+from retailflow.plans import kpi_tables, silver
 from retailflow.plans.warehouse import Warehouse
 from retailflow.schemas import SALE, SOURCE_LABELS, TEXT
 from retailflow.streaming import runner
@@ -35,8 +35,8 @@ def start_store_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
         merge_batch(ledger, unlabelled, settings.merge, batch_id)
         months = ledger.months_since(ledger.last_merge() - 1)
         fact = kpis.to_fact(ledger.rows.read_partitions(months), settings.rates)
-        totals = kpis.totals_by(fact, *gold.STORE_MONTH)
-        gold.replace_months(warehouse.live_store_monthly, totals, months)
+        totals = kpis.totals_by(fact, *kpi_tables.STORE_MONTH)
+        kpi_tables.replace_months(warehouse.live_store_monthly, totals, months)
 
     stream = harmonise(raw_stream(warehouse)).drop(*LABELS)
     return runner.start(warehouse, "store_revenue", stream, update, every)

@@ -7,7 +7,7 @@ import pytest
 
 from retailflow import Warehouse
 from retailflow.operators.feed_audit import check_columns
-from retailflow.plans import bronze, gold, medallion, silver
+from retailflow.plans import bronze, gold, kpi_tables, medallion, silver
 from retailflow.plans.french_views import create_views
 from retailflow.schemas import BUSINESS, SALE
 from retailflow.sources.files import Files
@@ -142,7 +142,7 @@ def test_a_replay_loads_everything_again_and_leaves_the_old_tables(spark, runnin
     medallion.replay(replayed)
 
     assert texts(replayed.revenue_monthly.read()) == FIRST_REVENUE
-    assert bag(gold.stacked_kpis(replayed)) == bag(gold.stacked_kpis(running.start()))
+    assert bag(kpi_tables.stacked(replayed)) == bag(kpi_tables.stacked(running.start()))
     assert running.files("archive") == {"new_york/jan.csv", "paris/jan.csv"}
 
 
