@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
 straight out of a shuffle. A side that was just aggregated by the join key does not, so the hot
-key would stay in one task. Both helpers give that side a shuffle of its own.
+key would stay in one task. These helpers give that side a shuffle of its own.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ _BYTES_PER_VALUE = 16
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute and measure the smaller side of a join, and broadcast it only if it is small.
+    """Compute the smaller side of a join once, and hint it by its size."""
+    return hinted_by_size(durable(frame))
+
+
+def hinted_by_size(stored: DataFrame) -> DataFrame:
+    """Measure a stored side of a join, and have it broadcast only if it is small.
 
     Beyond the limit it is joined by a shuffle, in which hot keys are split.
     """
-    stored = durable(frame)
     lengths = [
         f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)"
         for field in stored.schema

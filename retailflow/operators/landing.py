@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import csv_text
 from retailflow.functions.parsing import read_long
-from retailflow.operators.joins import as_lookup
+from retailflow.operators.joins import as_lookup, hinted_by_size
+from retailflow.runtime import durable
 from retailflow.schemas import RECORD
 from retailflow.settings import Dialect, Store
 
@@ -79,7 +80,7 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
     expected = _per_dialect(stores, lambda dialect: csv_text.is_header(text, dialect.header))
     header_no = F.expr("min(first_filled + shift)").over(file)
     header_ok = F.expr("min(first_expected + shift)").over(file) == header_no
-    splits = as_lookup(
+    splits = durable(
         scanned.groupBy(*_SPLIT)
         .agg(
             F.count("*").alias("size"),
@@ -97,10 +98,11 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
             F.greatest(F.sum("filled").over(file) - 1, F.lit(0)).alias("record_count"),
         )
     )
-    lines = scanned.where(filled).join(splits, _SPLIT).withColumn("line_no", place + F.col("shift"))
+    lines = scanned.where(filled).join(hinted_by_size(splits), _SPLIT)
+    line_no = (place + F.col("shift")).alias("line_no")
     return Examined(
         splits.select(*FILE, "header_ok", "record_count").distinct(),
-        lines.select(*FILE, "line_no", "line_text", "header_no", "header_ok"),
+        lines.select(*FILE, line_no, "line_text", "header_no", "header_ok"),
     )
 
 

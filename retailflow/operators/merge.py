@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import alike, as_lookup
+from retailflow.operators.joins import alike, as_lookup, hinted_by_size
+from retailflow.runtime import durable
 from retailflow.schemas import REPORTED_SALE, ROW_ID, SALE
 from retailflow.settings import SALE_KEY, MergePolicy
 
@@ -58,45 +59,43 @@ def one_per_sale(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
 
 
 def plan_merge(
-    stored: DataFrame, lines: DataFrame, policy: MergePolicy, may_match: Column | str = "true"
+    stored: DataFrame, lines: DataFrame, policy: MergePolicy, surely_new: Column | None = None
 ) -> Changes:
     """The changes that upsert `lines` into `stored`.
 
     Only the stored keys are shuffled to find the lines that match. These corrections are usually
     few enough to broadcast, so the stored rows themselves stay where they are. Keyless rows are
-    kept out of the joins, where they would form one hot key. `may_match` lets a caller rule out
-    keys that it knows to be new.
+    kept out of the joins, where they would form one hot key, and so are the keys that the caller
+    knows to be `surely_new`.
 
     The two halves can be written in either order: the inserts no longer depend on `stored`, and
     adding them to it does not alter the updates.
     """
     keys, keyed = list(policy.keys), has_key(policy.keys)
-    # Not semi and anti joins: Spark would move those ahead of the choice of winners, where a
-    # key is not yet unique.
-    held = stored.where(keyed).select(*keys).distinct().hint("merge")
-    matched = as_lookup(winners(lines.where(may_match), keys).join(held, keys))
-    unmatched = (
-        winners(lines, keys)
-        .join(matched.selectExpr(*keys, "true AS _matched"), keys, "left")
-        .where("_matched IS NULL")
-        .drop("_matched")
-    )
-    keyless = lines.where(~keyed)
+    inserts = lines.where(~keyed)
     if policy.skip_known_keyless:
-        keyless = _without_equals(keyless, stored.where(~keyed))
-    return Changes(_updates(stored, matched, policy), keyless.unionByName(unmatched))
+        inserts = _without_equals(inserts, stored.where(~keyed))
+    if surely_new is not None:
+        inserts = inserts.unionByName(winners(lines.where(surely_new), keys))
+        lines = lines.where(~surely_new)
+
+    held = stored.where(keyed).select(*keys).distinct().withColumn("_held", F.lit(True))
+    looked_up = durable(winners(lines, keys).join(held.hint("merge"), keys, "left"))
+    matched = hinted_by_size(looked_up.where("_held").drop("_held"))
+    unmatched = looked_up.where("_held IS NULL").drop("_held")
+    return Changes(updates_from(matched, stored, policy), inserts.unionByName(unmatched))
 
 
-def _updates(stored: DataFrame, matched: DataFrame, policy: MergePolicy) -> DataFrame:
-    """One update for each stored copy of a matched key, unless the copy would stay the same."""
+def updates_from(sales: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
+    """One update for each stored copy of a key of `sales`, unless the copy would stay the same."""
     sale = f"struct({', '.join(SALE.names)})"
     replaces = "incoming != previous"
     if policy.newer_only:
         replaces = f"{_fields('incoming', PRECEDENCE)} > {_fields('previous', PRECEDENCE)}"
     row_id = [name for name in ROW_ID.names if name in stored.columns]
-    extras = [name for name in matched.columns if name not in SALE.names]
+    extras = [name for name in sales.columns if name not in SALE.names]
     formerly = stored.selectExpr(*policy.keys, *row_id, f"{sale} AS previous")
-    incoming = matched.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
+    incoming = sales.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
     paired = formerly.join(incoming, list(policy.keys)).where(replaces)
     return paired.select("incoming.*", *extras, *row_id, "previous")
 

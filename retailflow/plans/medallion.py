@@ -18,6 +18,7 @@ def run(warehouse: Warehouse) -> None:
     The same call serves as first run, scheduled run and restart: each layer finishes what was
     interrupted, then does what is new. With nothing new, no table is written.
     """
+    warehouse.register()
     bronze.run(warehouse)
     silver.run(warehouse)
     gold.run(warehouse)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from retailflow.plans import bronze, gold, silver
 from retailflow.plans.upsert import as_new_rows
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, new_scratch_path, task_count
+from retailflow.runtime import concurrently, new_scratch_path
 from retailflow.settings import Settings
 from retailflow.sources.catalogue import write_catalogue
 from retailflow.sources.export import Export
@@ -87,9 +88,12 @@ class Sandbox:
         path = F.concat_ws("/", "area", "store_id", "file_name")
         return write_text_files(lines.withColumn("path", path), root)
 
-    def write_parts(self, rows: DataFrame, at_least: int) -> list[str]:
-        """Deal all `rows` out to Parquet files in a new folder; return the files' paths."""
+    def write_parts(self, rows: DataFrame, parts: int) -> list[str]:
+        """Write all `rows` as Parquet files, none with more than one of so many equal parts.
+
+        Returns the paths of the files, in the order of the rows.
+        """
         folder = f"{self.root}/outbox/{uuid.uuid4().hex}"
-        rows.repartition(max(task_count(rows.sparkSession), at_least)).write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
         names = sorted(self.warehouse.files.list_names(folder))
         return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]

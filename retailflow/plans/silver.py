@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retailflow.operators import catalogue, merge
 from retailflow.operators.harmonise import Feeds, harmonise, split_faulty, stack_feeds
 from retailflow.operators.joins import as_lookup
-from retailflow.plans.upsert import plan_upsert
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently
 from retailflow.schemas import SALE, SOURCE_LABELS
@@ -99,10 +98,10 @@ def relabel(
         lines = lines.join(as_lookup(concerned), list(policy.keys))
 
     lookup = catalogue.translation_lookup(sheet)
-    relabelled = _as_stored(catalogue.translate(lines, lookup), policy)
-    changes, _ = plan_upsert(sales.rows, relabelled, MergePolicy(policy.keys))
+    relabelled = merge.winners(_as_stored(catalogue.translate(lines, lookup), policy), policy.keys)
+    updates = merge.updates_from(as_lookup(relabelled), sales.rows.read(), MergePolicy(policy.keys))
     same_delivery = "ingested_at = previous.ingested_at AND source_file = previous.source_file"
-    keyed = changes.updates.where(same_delivery)
+    keyed = updates.where(same_delivery)
     keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.columns)
     return sales.update(keyed.union(keyless))
 

@@ -47,8 +47,9 @@ def as_new_rows(sales: DataFrame, merge_id: int) -> DataFrame:
 def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
     """The changes that upsert `lines` into `table`, and the months in which the lines fall.
 
-    With the date in the key, only those months are read. Without it a sale may be stored in any
-    month, but the range of the lines' sale numbers still lets the scan skip most old files.
+    With the date in the key, only those months are read, and the lines of a month that is new to
+    the table need no join. Without it a sale may be stored in any month, but the range of the
+    lines' sale numbers still lets the scan skip old files.
     """
     extent = (
         lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"))
@@ -62,7 +63,8 @@ def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Ch
     shared = months & table.partitions()
     in_range = _numbered_within([row for row in extent if row.year_month in shared])
     stored = table.read_partitions(shared).where(in_range)
-    return plan_merge(stored, lines, policy, year_month().isin(sorted(shared - {None}))), months
+    unseen = sorted(months - shared - {None})
+    return plan_merge(stored, lines, policy, year_month().isin(unseen) if unseen else None), months
 
 
 def _numbered_within(extent: list[Row]) -> Column:

@@ -57,6 +57,7 @@ class Warehouse:
         self.settings = settings
         self.files = Files(spark)
         self.root = self.files.qualified(settings.warehouse_root)
+        self._tables: list[Table] = []
 
         self.load_journal = self._journal("loads")
         self.raw = {
@@ -96,6 +97,12 @@ class Warehouse:
         self.live_revenue_windows = self._gold("live_revenue_windows", _REVENUE_WINDOW)
         self.live_load_quality = self._gold("live_load_quality", _LOAD_QUALITY)
 
+    def register(self) -> None:
+        """Make every stored table known to SQL, also in a session without a lasting catalog."""
+        for table in self._tables:
+            if table.exists():
+                table.create()
+
     def feeds(self) -> dict[Store, DataFrame]:
         """The rows of every raw table. A missing table counts as empty."""
         return {store: table.read() for store, table in self.raw.items()}
@@ -109,7 +116,9 @@ class Warehouse:
     ) -> Table:
         namespace = getattr(self.settings, f"{layer}_namespace")
         location = f"{self.root}/{layer}/{name}"
-        return Table(self.spark, self.files, f"{namespace}.{name}", location, columns, partition)
+        table = Table(self.spark, self.files, f"{namespace}.{name}", location, columns, partition)
+        self._tables.append(table)
+        return table
 
     def _by_load(self, name: str, *parts: StructType) -> Table:
         return self._table("bronze", name, schema(*parts, load_id=INT), "load_id")

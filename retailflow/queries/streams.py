@@ -91,7 +91,7 @@ def _deliver(
 ) -> Warehouse:
     """Hand each table its rows, delivery by delivery, and run the stream after each."""
     warehouse = sandbox.warehouse
-    writes = [partial(sandbox.write_parts, frame, DELIVERIES) for frame in rows.values()]
+    writes = [partial(sandbox.write_parts, frame, 2 * DELIVERIES) for frame in rows.values()]
     outboxes = dict(zip(rows, concurrently(warehouse.spark, *writes)))
     for delivery in range(DELIVERIES):
         for table, paths in outboxes.items():

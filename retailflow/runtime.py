@@ -34,14 +34,10 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all tasks before work that is far heavier than their bytes suggest."""
-    return frame.repartition(task_count(frame.sparkSession), key)
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, key)
 
 
 def durable(frame: DataFrame) -> DataFrame:

@@ -112,6 +112,8 @@ def test_a_catalog_that_has_forgotten_the_tables_learns_them_from_the_files(spar
         for table in spark.catalog.listTables(name):
             spark.sql(f"DROP TABLE {name}.{table.name}")
 
+    medallion.run(running.start())
+    assert texts(spark.table(f"{settings.gold_namespace}.kpi_revenue_monthly")) == FIRST_REVENUE
     second_delivery(running)
     medallion.run(running.start())
     assert_holds_both_deliveries(running.start())
