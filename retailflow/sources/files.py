@@ -102,12 +102,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_draft_{uuid.uuid4().hex}"
         system, target = self._resolve(draft)
         stream = system.create(target, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
