@@ -8,8 +8,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailflow.plans import archive, bronze, french_views, gold, medallion, silver
+from retailflow.plans import archive, bronze, corrections, french_views, gold, medallion, silver
 from retailflow.plans.warehouse import Warehouse
 from retailflow.queries.index import all_queries
 from retailflow.settings import load_settings
@@ -22,9 +23,12 @@ JOBS = {
     "gold": gold.run,
     "status": medallion.status,
     "replay": medallion.replay,
+    "rebuild": medallion.rebuild,
     "restore-archive": archive.restore,
     "recover-refused": bronze.recover_refused,
+    "admit-recovered": bronze.admit_recovered,
     "screen-feeds": silver.screen_feeds,
+    "repair-quarantine": corrections.repair_quarantined,
     "relabel": silver.relabel,
     "compact": medallion.compact,
     "french-views": french_views.create_views,
@@ -58,6 +62,17 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[deployment], help=_summary(job))
         command.set_defaults(command=_run_job, job=job)
 
+    withdraw = commands.add_parser(
+        "withdraw", parents=[deployment], help=_summary(corrections.withdraw_files)
+    )
+    withdraw.add_argument("store_id")
+    withdraw.add_argument("file_names", nargs="+", metavar="file_name")
+    withdraw.set_defaults(command=_withdraw)
+
+    serve = commands.add_parser("serve", parents=[deployment], help=_summary(medallion.serve))
+    serve.add_argument("label", help="the generation that a replay has built")
+    serve.set_defaults(command=lambda options: medallion.serve(_warehouse(options), options.label))
+
     stream = commands.add_parser("stream", parents=[deployment], help="Run a streaming job.")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every so often: "5 minutes"')
@@ -79,6 +94,12 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    own = F.col("store_id") == warehouse.settings.store(options.store_id).store_id
+    corrections.withdraw_files(warehouse, own & F.col("source_file").isin(options.file_names))
+
+
 def _run_stream(options: argparse.Namespace) -> None:
     STREAMS[options.name](_warehouse(options), options.every).awaitTermination()
 
@@ -104,7 +125,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("retailflow").getOrCreate()
+    builder = SparkSession.builder.appName("retailflow")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def _summary(function: Callable) -> str:

@@ -47,7 +47,8 @@ def split_fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields, counting an empty last one."""
-    return F.size(split_fields(line))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(split_fields(line))).otherwise(commas + 1)
 
 
 def unquote(field: Column) -> Column:

@@ -71,7 +71,8 @@ def retranslate(stored: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumnsRenamed(dict(zip(SOURCE_LABELS.names, LABELS)))
     )
     unchanged = "product_name <=> previous.product_name AND category <=> previous.category"
-    return translate(untranslated, lookup).where(f"NOT ({unchanged})")
+    changed = translate(untranslated, lookup).where(f"NOT ({unchanged})")
+    return changed.withColumn("removed", F.lit(False))
 
 
 def revised_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions import parsing
+from retailflow.functions import notation, parsing
 from retailflow.functions.money import line_amount
 from retailflow.schemas import RECORD
 from retailflow.settings import Store
@@ -43,6 +43,39 @@ def _typed_fields() -> dict[str, Column]:
     }
 
 
+def with_notation_repaired(store: Store, feed: DataFrame, eligible: Column) -> DataFrame:
+    """A store's raw rows, with values in standard notation where only the local one reads them.
+
+    Only `eligible` rows are touched, and each of their fields by itself.
+    """
+    return feed.withColumns(
+        {
+            name: F.coalesce(F.when(eligible, repaired), name)
+            for name, repaired in _repairs(store).items()
+        }
+    )
+
+
+def is_repairable(store: Store) -> Column:
+    """Whether `with_notation_repaired` can do anything for one of the store's raw rows."""
+    return F.coalesce(*_repairs(store).values()).isNotNull()
+
+
+def _repairs(store: Store) -> dict[str, Column]:
+    """For the date, price and quantity: the repaired text, or null if there is no repair."""
+    _, day, _, _, price, quantity = store.dialect.columns
+    ways = {
+        day: (parsing.read_date, notation.standard_date),
+        price: (parsing.read_price, notation.standard_price),
+        quantity: (parsing.read_int, notation.standard_quantity),
+    }
+    repairs = {}
+    for name, (read, standardise) in ways.items():
+        text = standardise(F.col(name), store.notation)
+        repairs[name] = F.when(read(F.col(name)).isNull() & read(text).isNotNull(), text)
+    return repairs
+
+
 def harmonise(raw: DataFrame) -> DataFrame:
     """Type the rows of `stack_feeds` and add line_amount. Unreadable values become null."""
     return raw.withColumns(_typed_fields()).withColumn("line_amount", line_amount())

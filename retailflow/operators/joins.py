@@ -35,7 +35,7 @@ def hinted_by_size(stored: DataFrame) -> DataFrame:
     lengths = [
         f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)"
         for field in stored.schema
-        if isinstance(field.dataType, (T.StringType, T.ArrayType, T.StructType))
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType))
     ]
     row_count, text_bytes = stored.selectExpr("count(*)", " + ".join(lengths) or "0").collect()[0]
     return stored.hint("broadcast" if fits_broadcast(stored, row_count, text_bytes) else "merge")

@@ -63,10 +63,11 @@ def leaderboards(totals: DataFrame, size: int, within: Sequence[str] = ()) -> Da
 def tally(fact: DataFrame, *keys: str) -> DataFrame:
     """Sums per group in a form that can be added to and taken from.
 
-    If `fact` is a change feed, its preimages count negatively. The number of values behind
-    each sum is kept, to tell a sum of nothing (null) from one that cancels out (zero).
+    If `fact` is a change feed, its preimages and deletes count negatively. The number of values
+    behind each sum is kept, to tell a sum of nothing (null) from one that cancels out (zero).
     """
-    removed = "change_type = 'update_preimage'" if "change_type" in fact.columns else "false"
+    is_feed = "change_type" in fact.columns
+    removed = "change_type IN ('update_preimage', 'delete')" if is_feed else "false"
     terms = (
         "1",
         "bigint(quantity)",

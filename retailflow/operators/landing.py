@@ -27,8 +27,10 @@ _SPLIT = [*FILE, "split_start"]
 class Examined(NamedTuple):
     """Files in which the header, their first non-blank line, has been found.
 
-    files: one row per file, with header_ok and record_count.
-    lines: the non-blank lines, each with its line_no and its file's header_no and header_ok.
+    files: one row per file, with header_ok, record_count and doubtful_start. That is the scan_no
+        of its first line if a byte-order mark before that line would change the verdict.
+    lines: the non-blank lines, each with its line_no and field_count, and with its file's
+        header_no and header_ok.
     """
 
     files: DataFrame
@@ -64,11 +66,24 @@ def discover_files(lines: DataFrame, stores: Sequence[Store]) -> DataFrame:
 def examine_lines(lines: DataFrame, stores: Sequence[Store]) -> Examined:
     """Find the headers of the selected files among lines that have their numbers."""
     as_one_split = {"split_start": F.lit(0), "scan_no": F.col("line_no")}
-    return _examine(lines.where(is_selected(stores)).withColumns(as_one_split), stores, F.lit(0))
+    selected = with_field_count(lines.where(is_selected(stores)))
+    return _examine(selected.withColumns(as_one_split), stores, F.lit(0))
+
+
+def with_field_count(lines: DataFrame) -> DataFrame:
+    """Add field_count, by which a line is accepted or rejected."""
+    return lines.withColumn("field_count", csv_text.field_count(F.col("line_text")))
+
+
+def with_marks_restored(scanned: DataFrame, scan_numbers: Sequence[int]) -> DataFrame:
+    """Put the byte-order mark, which the text reader drops, back in front of some first lines."""
+    marked = F.concat(F.lit(csv_text.BYTE_ORDER_MARK), "line_text")
+    text = F.when(F.col("scan_no").isin(scan_numbers), marked).otherwise(F.col("line_text"))
+    return scanned.withColumn("line_text", text)
 
 
 def examine_scan(scanned: DataFrame, stores: Sequence[Store]) -> Examined:
-    """Find the headers of scanned files, and count their lines on from split to split."""
+    """Find the headers among scanned lines `with_field_count`, and number the lines."""
     lines_so_far = F.sum("size").over(Window.partitionBy(*FILE).orderBy("split_start"))
     return _examine(scanned, stores, lines_so_far - F.col("last"))
 
@@ -80,6 +95,8 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
     expected = _per_dialect(stores, lambda dialect: csv_text.is_header(text, dialect.header))
     header_no = F.expr("min(first_filled + shift)").over(file)
     header_ok = F.expr("min(first_expected + shift)").over(file) == header_no
+    doubtful = ~filled | text.startswith(csv_text.BYTE_ORDER_MARK)
+    doubtful_start = F.expr("min(if(first_doubtful + shift = 1, first_doubtful, NULL))").over(file)
     splits = durable(
         scanned.groupBy(*_SPLIT)
         .agg(
@@ -88,6 +105,7 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
             F.count_if(filled).alias("filled"),
             F.min(F.when(filled, place)).alias("first_filled"),
             F.min(F.when(expected, place)).alias("first_expected"),
+            F.min(F.when(doubtful, place)).alias("first_doubtful"),
         )
         .withColumn("shift", shift)
         .select(
@@ -96,13 +114,14 @@ def _examine(scanned: DataFrame, stores: Sequence[Store], shift: Column) -> Exam
             header_no.alias("header_no"),
             header_ok.eqNullSafe(True).alias("header_ok"),
             F.greatest(F.sum("filled").over(file) - 1, F.lit(0)).alias("record_count"),
+            doubtful_start.alias("doubtful_start"),
         )
     )
     lines = scanned.where(filled).join(hinted_by_size(splits), _SPLIT)
     line_no = (place + F.col("shift")).alias("line_no")
     return Examined(
-        splits.select(*FILE, "header_ok", "record_count").distinct(),
-        lines.select(*FILE, line_no, "line_text", "header_no", "header_ok"),
+        splits.select(*FILE, "header_ok", "record_count", "doubtful_start").distinct(),
+        lines.select(*FILE, line_no, "line_text", "field_count", "header_no", "header_ok"),
     )
 
 
@@ -138,17 +157,16 @@ def check_headers(examined: Examined, stores: Sequence[Store]) -> DataFrame:
     )
 
 
-def accepted_records(examined: Examined, names: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
-    """The six-field lines of files with a good header, as six text columns called `names`."""
-    text = F.col("line_text")
-    whole = examined.body().where(F.col("header_ok") & (csv_text.field_count(text) == WIDTH))
-    record = csv_text.parse_record(text, names)
+def accepted_records(examined: Examined) -> DataFrame:
+    """The six-field lines of files with a good header, as six text columns."""
+    whole = examined.body().where(F.col("header_ok") & (F.col("field_count") == WIDTH))
+    record = csv_text.parse_record(F.col("line_text"), RECORD.names)
     return whole.select(*FILE, record.alias("record")).select(*FILE, "record.*")
 
 
 def rejected_lines(examined: Examined) -> DataFrame:
     """Every non-blank line after a header that `accepted_records` leaves out, with the reason."""
-    refused, width = ~F.col("header_ok"), csv_text.field_count(F.col("line_text"))
+    refused, width = ~F.col("header_ok"), F.col("field_count")
     reason = F.when(refused, "bad_header").when(width < WIDTH, "too_few_fields")
     return (
         examined.body()
@@ -157,16 +175,21 @@ def rejected_lines(examined: Examined) -> DataFrame:
     )
 
 
-def recovered_records(examined: Examined, stores: Sequence[Store]) -> DataFrame:
-    """The records of refused files that at least name the sale's number and date.
-
-    Fields are taken by the name in the header, not by position; absent ones are null.
-    """
-    layouts = (
+def recoverable_files(examined: Examined, stores: Sequence[Store]) -> DataFrame:
+    """The refused files whose header names the sale's number and date, and no column twice."""
+    return (
         check_headers(examined, stores)
         .where("unambiguous AND positions[0] > 0 AND positions[1] > 0")
         .select(*FILE, "width", "positions")
     )
+
+
+def recovered_records(examined: Examined, stores: Sequence[Store]) -> DataFrame:
+    """The records of the `recoverable_files`.
+
+    Fields are taken by the name in the header, not by position; absent ones are null.
+    """
+    layouts = recoverable_files(examined, stores)
     fields = [
         csv_text.unquote(F.expr(f"get(fields, int(positions[{index}]) - 1)")).alias(name)
         for index, name in enumerate(RECORD.names)

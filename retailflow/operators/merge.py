@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.dates import year_month
 from retailflow.operators.joins import alike, as_lookup, hinted_by_size
-from retailflow.runtime import durable
+from retailflow.runtime import concurrently, durable, spread
 from retailflow.schemas import REPORTED_SALE, ROW_ID, SALE
 from retailflow.settings import SALE_KEY, MergePolicy
 
@@ -24,12 +25,15 @@ PRECEDENCE = (
     "category",
 )
 VALUES = ("product_name", "category", "unit_price", "quantity")
+# A key that is stored more often than this is joined apart from the others.
+CROWDED_COPIES = 10_000
 
 
 class Changes(NamedTuple):
-    """What a merge does to a sales table. It never deletes.
+    """What a merge does to a sales table.
 
     updates: stored rows with their new values, and their former ones in the struct `previous`.
+        A row for which `removed` holds leaves the table. An upsert never removes any.
     inserts: rows to add.
     """
 
@@ -66,7 +70,8 @@ def plan_merge(
     Only the stored keys are shuffled to find the lines that match. These corrections are usually
     few enough to broadcast, so the stored rows themselves stay where they are. Keyless rows are
     kept out of the joins, where they would form one hot key, and so are the keys that the caller
-    knows to be `surely_new`.
+    knows to be `surely_new`. The copies of each stored key are counted, and the updates of crowded
+    keys are dealt out to all tasks, however few bytes their equal rows compress to.
 
     The two halves can be written in either order: the inserts no longer depend on `stored`, and
     adding them to it does not alter the updates.
@@ -79,11 +84,20 @@ def plan_merge(
         inserts = inserts.unionByName(winners(lines.where(surely_new), keys))
         lines = lines.where(~surely_new)
 
-    held = stored.where(keyed).select(*keys).distinct().withColumn("_held", F.lit(True))
+    held = stored.where(keyed).groupBy(*keys).agg(F.count("*").alias("_copies"))
     looked_up = durable(winners(lines, keys).join(held.hint("merge"), keys, "left"))
-    matched = hinted_by_size(looked_up.where("_held").drop("_held"))
-    unmatched = looked_up.where("_held IS NULL").drop("_held")
-    return Changes(updates_from(matched, stored, policy), inserts.unionByName(unmatched))
+
+    def updates_where(copies: Column) -> DataFrame:
+        return updates_from(hinted_by_size(looked_up.where(copies).drop("_copies")), stored, policy)
+
+    crowded = F.col("_copies") > CROWDED_COPIES
+    updates, crowds = concurrently(
+        lines.sparkSession, lambda: updates_where(~crowded), looked_up.where(crowded).count
+    )
+    if crowds:
+        apart = updates_where(crowded)
+        updates = updates.unionByName(spread(apart, *_present(["row_no"], apart)))
+    return Changes(updates, inserts.unionByName(looked_up.where("_copies IS NULL").drop("_copies")))
 
 
 def updates_from(sales: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
@@ -92,12 +106,22 @@ def updates_from(sales: DataFrame, stored: DataFrame, policy: MergePolicy) -> Da
     replaces = "incoming != previous"
     if policy.newer_only:
         replaces = f"{_fields('incoming', PRECEDENCE)} > {_fields('previous', PRECEDENCE)}"
-    row_id = [name for name in ROW_ID.names if name in stored.columns]
+    address = _present([*ROW_ID.names, "cell"], stored)
     extras = [name for name in sales.columns if name not in SALE.names]
-    formerly = stored.selectExpr(*policy.keys, *row_id, f"{sale} AS previous")
+    formerly = stored.selectExpr(*policy.keys, *address, f"{sale} AS previous")
     incoming = sales.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
     paired = formerly.join(incoming, list(policy.keys)).where(replaces)
-    return paired.select("incoming.*", *extras, *row_id, "previous")
+    month, stays = year_month("incoming.sale_date"), F.lit(False).alias("removed")
+    return paired.select("incoming.*", *extras, *address, month, "previous", stays)
+
+
+def removals(stored: DataFrame) -> DataFrame:
+    """The updates that take these stored rows out of their table."""
+    return stored.withColumns({"previous": F.struct(*SALE.names), "removed": F.lit(True)})
+
+
+def _present(names: Sequence[str], frame: DataFrame) -> list[str]:
+    return [name for name in names if name in frame.columns]
 
 
 def _fields(struct: str, names: Sequence[str]) -> str:
@@ -121,19 +145,17 @@ def net_updates(updates: DataFrame) -> DataFrame:
 
 
 def change_feed(changes: Changes) -> DataFrame:
-    """Changes as insert, update_preimage and update_postimage rows.
+    """Changes as insert, update_preimage, update_postimage and delete rows.
 
     A row that changes only in its load time or source file is not reported.
     """
     after = ", ".join(REPORTED_SALE.names)
     before = ", ".join(f"previous.{name}" for name in REPORTED_SALE.names)
     # Not a filter: one over so many columns makes Spark's inference of constraints explode.
-    images = f"""inline(CASE WHEN struct({before}) != struct({after}) THEN array(
-        struct('update_preimage' AS change_type, {before}),
-        struct('update_postimage' AS change_type, {after})) END)"""
-    return as_feed_inserts(changes.inserts).union(changes.updates.selectExpr(images))
-
-
-def as_feed_inserts(sales: DataFrame) -> DataFrame:
-    """Sales as the rows of a change feed that insert them."""
-    return sales.selectExpr("'insert' AS change_type", *REPORTED_SALE.names)
+    images = f"""inline(CASE
+        WHEN removed THEN array(struct('delete' AS change_type, {before}))
+        WHEN struct({before}) != struct({after}) THEN array(
+            struct('update_preimage' AS change_type, {before}),
+            struct('update_postimage' AS change_type, {after})) END)"""
+    inserts = changes.inserts.selectExpr("'insert' AS change_type", *REPORTED_SALE.names)
+    return inserts.union(changes.updates.selectExpr(images))

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
+import codecs
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from retailflow.operators.landing import FILE, count_lines
+from retailflow.functions.csv_text import has_content
+from retailflow.operators.landing import FILE
+from retailflow.plans.file_log import WAS_LOADED
 from retailflow.plans.warehouse import Warehouse
-from retailflow.sources.landing import StoreFile, is_sales_file, scan_files
+from retailflow.settings import Store
+from retailflow.sources.landing import StoreFile, is_sales_file, put_back, scanning, starts_with
 from retailflow.sources.tables import small_frame
 
+SUPERSEDED = "superseded"
+_BEFORE_ALL_LOADS = datetime(1970, 1, 2)
+
+
+class Delivery(NamedTuple):
+    """An archived file, when it was loaded, and whether by the names in its header."""
+
+    ingested_at: datetime
+    by_header: bool
+    file: StoreFile
+    superseded: bool
+
 
 class Restoration(NamedTuple):
     """What became of an archived file: restored, skipped or ignored."""
@@ -29,11 +47,41 @@ def put_away(warehouse: Warehouse, loaded: Collection[StoreFile], loaded_at: dat
     for file in loaded:
         folder = f"{settings.archive_root}/{settings.store(file.store_id).folder}"
         place = archived[file.path] = f"{folder}/{file.name}"
-        displaced[place] = f"{folder}/superseded/{loaded_at:%Y%m%dT%H%M%S%f}/{file.name}"
+        displaced[place] = f"{folder}/{SUPERSEDED}/{loaded_at:%Y%m%dT%H%M%S%f}/{file.name}"
     files.move_all({place: displaced[place] for place in files.existing(displaced)})
     files.move_all(archived)
 
 
+def deliveries(warehouse: Warehouse) -> list[Delivery]:
+    """Every archived CSV file, superseded ones included, in the order of loading.
+
+    The copies of a name are matched to its loads from the newest back. Copies that are older than
+    the warehouse come before all of its loads.
+    """
+    loads, found = defaultdict(list), []
+    logged = warehouse.file_log.read().where(WAS_LOADED)
+    for row in logged.select(*FILE, "ingested_at", "status").toLocalIterator():
+        loads[row.store_id, row.file_name].append((row.ingested_at, row.status == "admitted"))
+    for store in warehouse.settings.stores:
+        newer = defaultdict(int)
+        for file, superseded in _newest_first(warehouse, store):
+            age, known = newer[file.name], sorted(loads[store.store_id, file.name], reverse=True)
+            unknown = _BEFORE_ALL_LOADS - timedelta(microseconds=age), False
+            found.append(Delivery(*(known[age] if age < len(known) else unknown), file, superseded))
+            newer[file.name] += 1
+    return sorted(found)
+
+
+def _newest_first(warehouse: Warehouse, store: Store) -> Iterator[tuple[StoreFile, bool]]:
+    files, top = warehouse.files, f"{warehouse.settings.archive_root}/{store.folder}"
+    moments = sorted(files.list_names(f"{top}/{SUPERSEDED}"), reverse=True)
+    for folder in [top, *(f"{top}/{SUPERSEDED}/{moment}" for moment in moments)]:
+        put_back(files, folder)
+        for entry in files.list_files(folder):
+            if is_sales_file(entry.name):
+                yield StoreFile(store.store_id, folder, *entry), folder != top
+
+
 def restore(warehouse: Warehouse) -> list[Restoration]:
     """Move archived CSV files back to landing, except where a file of that name has landed."""
     settings, files = warehouse.settings, warehouse.files
@@ -65,12 +113,23 @@ def describe(warehouse: Warehouse, report: Collection[Restoration]) -> DataFrame
         for folder, name, _ in report
         if (entry := landed.get(f"{folder}/{name}"))
     ]
-    outcomes = small_frame(
+    counts = _line_counts(warehouse, namesakes)
+    return small_frame(
         warehouse.spark,
-        [(*row, f"{row.folder}/{row.file_name}" in landed) for row in report],
-        "store_id string, file_name string, outcome string, has_namesake boolean",
-    )
-    counts = count_lines(scan_files(warehouse.spark, namesakes))
-    return outcomes.join(counts, FILE, "left").selectExpr(
-        *FILE, "outcome", "if(has_namesake, coalesce(line_count, 0), NULL) AS landing_line_count"
+        [(*row, counts.get((row.folder, row.file_name))) for row in report],
+        "store_id string, file_name string, outcome string, landing_line_count bigint",
     )
+
+
+def _line_counts(warehouse: Warehouse, files: Collection[StoreFile]) -> dict[tuple[str, str], int]:
+    """A first line that is only a byte-order mark counts, though the reader shows it as blank."""
+    filled, counts = has_content(F.col("line_text")), {}
+    starts_filled = F.min(F.struct("split_start", "scan_no", filled.alias("filled")))["filled"]
+    with scanning(warehouse.spark, files) as lines:
+        rows = lines.groupBy(*FILE).agg(F.count_if(filled), starts_filled).collect()
+        scanned = {row[:2]: row[2:] for row in rows}
+        for file in files:
+            count, is_exact = scanned.get((file.store_id, file.name), (0, False))
+            is_marked = not is_exact and starts_with(warehouse.files, file, codecs.BOM_UTF8)
+            counts[file.store_id, file.name] = count + is_marked
+    return counts

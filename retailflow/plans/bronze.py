@@ -7,11 +7,13 @@ write just the partitions that are missing and move just the files that are left
 
 from __future__ import annotations
 
+import codecs
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
+from itertools import groupby, islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -19,53 +21,98 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import landing
 from retailflow.operators.harmonise import Feeds
-from retailflow.operators.landing import Examined
+from retailflow.operators.landing import FILE, Examined
 from retailflow.plans import archive
+from retailflow.plans.file_log import landed_files
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import cached, concurrently
-from retailflow.schemas import INSTANT
+from retailflow.runtime import cached, concurrently, releasing_scratch
+from retailflow.schemas import INSTANT, RECORD
 from retailflow.settings import Store
 from retailflow.sources.journal import Step
-from retailflow.sources.landing import StoreFile, in_portions, list_sales_files, scan_files
+from retailflow.sources.landing import (
+    StoreFile,
+    in_portions,
+    listing,
+    put_back,
+    scanning,
+    starts_with,
+    unchanged,
+)
 from retailflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Whether the header is right, for the store_id and name of each file that has a line.
+Verdicts = dict[tuple[str, str], bool]
 
-def run(warehouse: Warehouse, stores: Sequence[Store] = ()) -> None:
-    """Load and archive what has landed, for the given stores or for all."""
-    settings = warehouse.settings
-    for store in stores or settings.stores:
+
+def run(warehouse: Warehouse, stores: Sequence[Store] = (), max_loads: int | None = None) -> None:
+    """Load and archive what has landed, for the given stores or for all.
+
+    A backlog takes several loads, which share one load time so that their size changes no result.
+    A run that fails, or ends after `max_loads`, hands that time on to the run that continues it.
+    """
+    for store in stores or warehouse.settings.stores:
         warehouse.raw[store].create()
     finish_interrupted(warehouse)
-    backlog = fresh_files(warehouse, stores)
-    for files in in_portions(backlog, settings.max_load_files, settings.max_load_bytes):
-        close_load(warehouse, store_files(warehouse, files))
+    backlog = landed_files(warehouse, stores).unread()
+    for files, details in islice(_planned_loads(warehouse, backlog, by_header=False), max_loads):
+        close_load(warehouse, store_files(warehouse, files, **details))
+
+
+def admit_recovered(warehouse: Warehouse) -> None:
+    """Load refused files by the names in their headers, once, and archive them.
+
+    A file that does not name the sale's number and date stays in landing.
+    """
+    finish_interrupted(warehouse)
+    admissible = []
+    for files in _portions(warehouse, landed_files(warehouse).refused):
+        with _examined_files(warehouse, files) as examined:
+            layouts = landing.recoverable_files(examined, warehouse.settings.stores)
+            names = set(layouts.select(*FILE).collect())
+        admissible += [file for file in files if (file.store_id, file.name) in names]
+    for files, details in _planned_loads(warehouse, admissible, by_header=True):
+        close_load(warehouse, store_files(warehouse, files, **details))
+
+
+def load_archived(warehouse: Warehouse, deliveries: Sequence[archive.Delivery]) -> None:
+    """Load archived files where they lie, with their old load times, unless that has been done."""
+    for table in warehouse.raw.values():
+        table.create()
+    finish_interrupted(warehouse)
+    done = {file for load in warehouse.load_journal.after(0) for file in _files_of(load, "read")}
+    waiting = sorted(delivery for delivery in deliveries if delivery.file not in done)
+    for (moment, by_header), together in groupby(waiting, lambda delivery: delivery[:2]):
+        details = {"ingested_at": moment.isoformat(), "by_header": by_header, "archived": True}
+        for files in _portions(warehouse, [delivery.file for delivery in together]):
+            close_load(warehouse, store_files(warehouse, files, **details))
 
 
-def store_files(warehouse: Warehouse, files: Sequence[StoreFile]) -> Step:
+def store_files(warehouse: Warehouse, files: Sequence[StoreFile], **details: Any) -> Step:
     """Write the records of `files` as one load, which stays open until they are archived."""
-    return store_scanned(warehouse, scan_files(warehouse.spark, files), files)
+    with scanning(warehouse.spark, files) as scanned:
+        return store_scanned(warehouse, scanned, files, **details)
 
 
 def store_scanned(
-    warehouse: Warehouse, scanned: DataFrame, files: Sequence[StoreFile], **progress: Any
+    warehouse: Warehouse, scanned: DataFrame, files: Sequence[StoreFile], **details: Any
 ) -> Step:
     """Write scanned lines as one load. `files` must include those that the lines come from."""
     journal = warehouse.load_journal
-    with _examined(warehouse, scanned) as examined:
-        verdicts = examined.files.select(*landing.FILE, "header_ok").collect()
-        is_ok = {(store_id, name): verdict for store_id, name, verdict in verdicts}
-        read = [file for file in files if (file.store_id, file.name) in is_ok or not file.size]
-        refused = {file for file in read if not is_ok.get((file.store_id, file.name))}
-
-        last = journal.latest()
-        load = journal.begin(
-            ingested_at=_next_load_time(last).isoformat(),
-            read=read,
-            refused=sorted(refused | _still_landed(warehouse, _files_of(last, "refused"))),
-            **progress,
-        )
+    details = {"ingested_at": _next_load_time(journal.latest())} | details
+    with _examined(warehouse, scanned, files) as (examined, is_ok):
+        read = [
+            file
+            for file in files
+            if (file.store_id, file.name) in is_ok or file.size <= len(codecs.BOM_UTF8)
+        ]
+        refused = [
+            file
+            for file in read
+            if not (is_ok.get((file.store_id, file.name)) or details.get("by_header"))
+        ]
+        load = journal.begin(read=read, refused=refused, **details)
         _write_load(warehouse, load, examined)
     log.info("load %d: read %d files and refused %d", load.number, len(read), len(refused))
     return load
@@ -73,8 +120,9 @@ def store_scanned(
 
 def close_load(warehouse: Warehouse, load: Step) -> None:
     """Archive the files of a stored load and release it to the silver job."""
-    loaded = _still_landed(warehouse, _loaded_files(load))
-    archive.put_away(warehouse, loaded, datetime.fromisoformat(load.details["ingested_at"]))
+    if not load.details.get("archived"):
+        loaded = unchanged(warehouse.files, _loaded_files(load))
+        archive.put_away(warehouse, loaded, datetime.fromisoformat(load.details["ingested_at"]))
     warehouse.load_journal.finish(load)
 
 
@@ -86,12 +134,13 @@ def finish_interrupted(warehouse: Warehouse) -> None:
     if "read" not in load.details:
         raise RuntimeError("an import of raw tables was interrupted; run the import again")
     log.warning("load %d was interrupted and is completed now", load.number)
-    tables = _tables_of(warehouse, load)
+    tables, files = _tables_of(warehouse, load), _files_of(load, "read")
     for table in tables:
         table.recover()
+    for folder in {file.folder for file in files}:
+        put_back(warehouse.files, folder)
     if not all(table.has_partition(load.number) for table in tables):
-        waiting = sorted(_still_landed(warehouse, _files_of(load, "read")))
-        with _examined(warehouse, scan_files(warehouse.spark, waiting)) as examined:
+        with _examined_files(warehouse, unchanged(warehouse.files, files)) as examined:
             _write_load(warehouse, load, examined)
     close_load(warehouse, load)
 
@@ -102,9 +151,7 @@ def import_feeds(warehouse: Warehouse, feeds: Feeds) -> None:
     load = journal.latest()
     if load.finished or "read" in load.details:
         finish_interrupted(warehouse)
-        load = journal.begin(
-            ingested_at=_next_load_time(load).isoformat(), refused=load.details.get("refused", [])
-        )
+        load = journal.begin(ingested_at=_next_load_time(load))
 
     def newest() -> datetime:
         times = reduce(DataFrame.union, (feed.select("ingested_at") for feed in feeds.values()))
@@ -119,6 +166,11 @@ def import_feeds(warehouse: Warehouse, feeds: Feeds) -> None:
     journal.finish(load, ingested_at=moment.isoformat())
 
 
+def has_imports(warehouse: Warehouse) -> bool:
+    """Whether any raw rows came from `import_feeds`, and so have no file in the archive."""
+    return any("read" not in load.details for load in warehouse.load_journal.after(0))
+
+
 def quarantine_lines(warehouse: Warehouse, load_id: int, examined: Examined) -> None:
     """Store the lines that a load cannot take. They are few, so they are packed into few files."""
     rejected = landing.rejected_lines(examined)
@@ -128,60 +180,107 @@ def quarantine_lines(warehouse: Warehouse, load_id: int, examined: Examined) ->
 def recover_records(warehouse: Warehouse, examined: Examined) -> None:
     """Replace the table of records that can be saved from files with a wrong header.
 
-    They are kept apart from the raw tables, for someone to look at before they count.
+    They are kept apart from the raw tables, for someone to look at before `admit_recovered`.
     """
     records = landing.as_raw_rows(landing.recovered_records(examined, warehouse.settings.stores))
-    now = _instant(_next_load_time(warehouse.load_journal.latest()).isoformat())
+    now = _instant(_next_load_time(warehouse.load_journal.latest()))
     warehouse.recovered_records.replace(records.withColumn("ingested_at", now))
 
 
 def recover_refused(warehouse: Warehouse) -> None:
     """`recover_records` for the files that loads have refused and left in the landing folders."""
-    refused = _still_landed(warehouse, _files_of(warehouse.load_journal.latest(), "refused"))
-    with _examined(warehouse, scan_files(warehouse.spark, sorted(refused))) as examined:
+    with _examined_files(warehouse, landed_files(warehouse).refused) as examined:
         recover_records(warehouse, examined)
 
 
-def fresh_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
-    """The landed CSV files that no load has refused.
+def _planned_loads(
+    warehouse: Warehouse, backlog: Sequence[StoreFile], by_header: bool
+) -> Iterator[tuple[list[StoreFile], dict[str, Any]]]:
+    """The files of each load, and what the journal is to note about it.
 
-    A refused file stays in landing and is not read again until it changes, so its lines are
-    quarantined once.
+    A load that is not the last of its run notes when the run's newest file was modified. The files
+    that follow it by name and are no newer are the rest of that run; any others start a new one.
     """
-    refused = _files_of(warehouse.load_journal.latest(), "refused")
-    return [file for file in _landed_files(warehouse, stores) if file not in refused]
+    last, rest = warehouse.load_journal.latest(), set()
+    if "run_until" in last.details and last.details["by_header"] == by_header:
+        reached = max((file.store_id, file.name) for file in _files_of(last, "read"))
+        rest = {
+            file
+            for file in backlog
+            if (file.store_id, file.name) > reached and file.modified <= last.details["run_until"]
+        }
+    runs = {last.details.get("ingested_at"): rest, _next_load_time(last): set(backlog) - rest}
+    for moment, files in runs.items():
+        portions = _portions(warehouse, sorted(files))
+        unfinished = {"run_until": max((file.modified for file in files), default=0)}
+        for portion in portions:
+            details = {"ingested_at": moment, "by_header": by_header}
+            yield portion, details if portion is portions[-1] else details | unfinished
+
+
+def _portions(warehouse: Warehouse, files: Sequence[StoreFile]) -> list[list[StoreFile]]:
+    settings = warehouse.settings
+    return list(in_portions(files, settings.max_load_files, settings.max_load_bytes))
+
+
+@contextmanager
+def _examined_files(warehouse: Warehouse, files: Sequence[StoreFile]) -> Iterator[Examined]:
+    with scanning(warehouse.spark, files) as scanned, _examined(warehouse, scanned, files) as found:
+        yield found[0]
 
 
 @contextmanager
-def _examined(warehouse: Warehouse, scanned: DataFrame) -> Iterator[Examined]:
+def _examined(
+    warehouse: Warehouse, scanned: DataFrame, files: Sequence[StoreFile]
+) -> Iterator[tuple[Examined, Verdicts]]:
     """The cache makes all uses one read of the files, and fixes where they are cut into splits."""
-    with cached(scanned):
-        yield landing.examine_scan(scanned, warehouse.settings.stores)
+    stores, by_name = warehouse.settings.stores, {(file.store_id, file.name): file for file in files}
+    with releasing_scratch(), cached(landing.with_field_count(scanned)) as lines:
+        examined = landing.examine_scan(lines, stores)
+        verdicts = examined.files.collect()
+        if marked := [
+            row.doubtful_start
+            for row in verdicts
+            if row.doubtful_start is not None
+            and starts_with(warehouse.files, by_name[row.store_id, row.file_name], codecs.BOM_UTF8)
+        ]:
+            examined = landing.examine_scan(landing.with_marks_restored(lines, marked), stores)
+            verdicts = examined.files.collect()
+        yield examined, {(row.store_id, row.file_name): row.header_ok for row in verdicts}
 
 
 def _write_load(warehouse: Warehouse, load: Step, examined: Examined) -> None:
+    stores, by_header = warehouse.settings.stores, load.details.get("by_header")
     ingested_at = _instant(load.details["ingested_at"])
+    records = (
+        landing.recovered_records(examined, stores)
+        if by_header
+        else landing.accepted_records(examined)
+    )
+    rows = landing.as_raw_rows(records).withColumn("ingested_at", ingested_at)
 
     def write_records(store: Store) -> None:
-        records = landing.accepted_records(examined, store.dialect.columns)
-        rows = landing.as_raw_rows(records.where(F.col("store_id") == store.store_id))
-        warehouse.raw[store].add_partition(load.number, rows.withColumn("ingested_at", ingested_at))
+        own = rows.where(F.col("store_id") == store.store_id)
+        in_dialect = own.withColumnsRenamed(dict(zip(RECORD.names, store.dialect.columns)))
+        warehouse.raw[store].add_partition(load.number, in_dialect)
 
     def write_file_log() -> None:
-        files = landing.check_headers(examined, warehouse.settings.stores)
-        warehouse.file_log.add_partition(load.number, files.withColumn("ingested_at", ingested_at))
-
-    concurrently(
-        warehouse.spark,
-        *[partial(write_records, store) for store in _senders(warehouse, load)],
-        partial(quarantine_lines, warehouse, load.number, examined),
-        write_file_log,
-    )
+        status = F.lit("admitted") if by_header else F.coalesce("status", F.lit("empty"))
+        files = listing(warehouse.spark, _files_of(load, "read"))
+        entries = files.join(landing.check_headers(examined, stores), FILE, "left")
+        warehouse.file_log.add_partition(
+            load.number, entries.withColumns({"status": status, "ingested_at": ingested_at})
+        )
+
+    writes = [partial(write_records, store) for store in _senders(warehouse, load)]
+    if not by_header:
+        writes.append(partial(quarantine_lines, warehouse, load.number, examined))
+    concurrently(warehouse.spark, *writes, write_file_log)
 
 
 def _tables_of(warehouse: Warehouse, load: Step) -> list[Table]:
-    raw = [warehouse.raw[store] for store in _senders(warehouse, load)]
-    return [*raw, warehouse.rejected_lines, warehouse.file_log]
+    tables = [*(warehouse.raw[store] for store in _senders(warehouse, load)), warehouse.file_log]
+    return tables if load.details.get("by_header") else [*tables, warehouse.rejected_lines]
 
 
 def _senders(warehouse: Warehouse, load: Step) -> list[Store]:
@@ -189,15 +288,6 @@ def _senders(warehouse: Warehouse, load: Step) -> list[Store]:
     return [store for store in warehouse.settings.stores if store.store_id in store_ids]
 
 
-def _landed_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> list[StoreFile]:
-    settings = warehouse.settings
-    return list_sales_files(warehouse.files, settings.landing_root, stores or settings.stores)
-
-
-def _still_landed(warehouse: Warehouse, files: set[StoreFile]) -> set[StoreFile]:
-    return files & set(_landed_files(warehouse)) if files else set()
-
-
 def _files_of(load: Step, role: str) -> set[StoreFile]:
     return {StoreFile(*fields) for fields in load.details.get(role, ())}
 
@@ -206,12 +296,12 @@ def _loaded_files(load: Step) -> set[StoreFile]:
     return _files_of(load, "read") - _files_of(load, "refused")
 
 
-def _next_load_time(last: Step) -> datetime:
+def _next_load_time(last: Step) -> str:
     """Now in UTC, but after the last load even if the clock went back: later loads must win."""
     now = datetime.now(UTC).replace(tzinfo=None)
-    if "ingested_at" not in last.details:
-        return now
-    return max(now, datetime.fromisoformat(last.details["ingested_at"]) + timedelta(microseconds=1))
+    if before := last.details.get("ingested_at"):
+        now = max(now, datetime.fromisoformat(before) + timedelta(microseconds=1))
+    return now.isoformat()
 
 
 def _instant(moment: str) -> Column:

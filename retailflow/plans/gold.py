@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from retailflow.operators.kpis import to_fact
 from retailflow.operators.merge import change_feed
 from retailflow.plans import kpi_tables
-from retailflow.plans.upsert import Months, apply_updates, as_new_rows, by_month, plan_upsert
+from retailflow.plans.upsert import Patch
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, durable
+from retailflow.runtime import releasing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -21,26 +21,37 @@ log = logging.getLogger(__name__)
 State = dict[str, Any]
 
 
-def run(warehouse: Warehouse) -> None:
+@releasing_scratch()
+def run(warehouse: Warehouse, with_kpis: bool = True) -> None:
     """Bring the gold tables up to date with the unified table and the configured rates.
 
     The first run builds everything. Later runs follow the unified table's changes, so their
-    work depends on what was merged and not on the length of the history.
+    work depends on what was merged and not on the length of the history. KPIs that a run is told
+    to leave out are rebuilt by the next one that includes them.
     """
     warehouse.sales.recover()
-    journal, goal = warehouse.gold_journal, _goal(warehouse)
-    done = journal.last_finished()
-    interrupted = [step.details for step in journal.after(done.number)]
-    if done.details == goal and not interrupted:
+    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
+    goal = {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": with_kpis}
+    journal = warehouse.gold_journal
+    number, done, _ = journal.last_finished()
+    interrupted = [step.details for step in journal.after(number)]
+    if done in (goal, goal | {"has_kpis": True}) and not interrupted:
         return
 
-    step = journal.begin(**goal)
+    step, feed = journal.begin(**goal), None
     if interrupted:
-        _repair(warehouse, done.details, [*interrupted, goal])
-    elif done.details:
-        _catch_up(warehouse, done.details, goal)
+        _repair(warehouse, done, [*interrupted, goal])
+    elif not done:
+        write_fact(warehouse, warehouse.sales.rows.read())
     else:
-        build(warehouse, warehouse.sales.rows.read())
+        feed = _merge_changes(warehouse, done["merge_id"])
+        if done["rates"] != rates:
+            restate(warehouse)
+
+    if with_kpis and feed is not None and done["has_kpis"] and done["rates"] == rates:
+        kpi_tables.refresh(warehouse, warehouse.sales.months_since(done["merge_id"]), feed)
+    elif with_kpis:
+        kpi_tables.rebuild(warehouse)
     journal.finish(step)
     log.info("the gold tables are up to date with merge %d", goal["merge_id"])
 
@@ -52,79 +63,48 @@ def build(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Replace the fact table. `sales` has row ids and is grouped by month, like a stored table."""
+    """Replace the fact table. `sales` has row ids and lies in cells, like a stored table."""
     warehouse.fact.replace(_fact_rows(warehouse, sales))
 
 
-def backfill_fact(warehouse: Warehouse) -> None:
-    """Write the fact table anew from the unified table, and leave the KPIs to the next run."""
-    warehouse.sales.recover()
-    step = warehouse.gold_journal.begin(**_goal(warehouse, has_kpis=False))
-    write_fact(warehouse, warehouse.sales.rows.read())
-    warehouse.gold_journal.finish(step)
-
-
 def restate(warehouse: Warehouse) -> None:
     """Convert every stored fact row anew at the configured rates. Nothing is shuffled."""
     warehouse.fact.replace_partitions(_fact_rows(warehouse, warehouse.fact.read()))
 
 
-def merge_lines(warehouse: Warehouse, lines: DataFrame, merge_id: int) -> Months:
-    """Upsert unified lines by their sale key into a fact table that follows no unified table.
+def _merge_changes(warehouse: Warehouse, merge_id: int) -> DataFrame:
+    """Merge the sales changed since `merge_id` into the fact table; return them as a change feed.
 
-    `merge_id` must differ from that of every earlier call. Returns the months touched.
+    Rows are found by their ids and cells, so no key is matched twice. There is no draft, because
+    what a failed overwrite loses can be had from the unified table.
     """
-    (updates, inserts), months = plan_upsert(warehouse.fact, lines, warehouse.settings.merge)
-    stored_updates, _ = concurrently(
-        warehouse.spark,
-        lambda: durable(by_month(updates)),
-        lambda: warehouse.fact.append(_fact_rows(warehouse, as_new_rows(inserts, merge_id))),
-    )
-    return months | apply_updates(warehouse.fact, _fact_rows(warehouse, stored_updates))
-
-
-def compact(warehouse: Warehouse) -> Months:
-    """Bring the fact table up to date and pack its small files; return the months packed."""
-    run(warehouse)
-    step = warehouse.gold_journal.begin(**_goal(warehouse))
-    packed = warehouse.fact.compact()
-    warehouse.gold_journal.finish(step)
-    return packed
-
-
-def _catch_up(warehouse: Warehouse, done: State, goal: State) -> None:
-    """Merge the changed sales into the fact table by their row ids, so no key is matched twice."""
-    changes = warehouse.sales.changes_since(done["merge_id"])
-    apply_updates(warehouse.fact, _fact_rows(warehouse, changes.updates))
-    warehouse.fact.append(_fact_rows(warehouse, changes.inserts))
-    if done["rates"] != goal["rates"]:
-        restate(warehouse)
-        kpi_tables.rebuild(warehouse)
-    elif done["has_kpis"]:
-        months = warehouse.sales.months_since(done["merge_id"])
-        kpi_tables.refresh(warehouse, months, change_feed(changes))
+    fact, changes = warehouse.fact, warehouse.sales.changes_since(merge_id)
+    if warehouse.sales.months_since(merge_id, "repacked"):
+        _copy_months(warehouse, merge_id)
     else:
-        kpi_tables.rebuild(warehouse)
+        patch = Patch(_fact_rows(warehouse, changes.updates))
+        if patch.cells:
+            patch.write(fact, patch.applied_to(fact))
+        fact.append(_fact_rows(warehouse, changes.inserts))
+    return change_feed(changes)
 
 
 def _repair(warehouse: Warehouse, done: State, attempts: list[State]) -> None:
     """There is no telling how far a run got, so all that it may have written is written anew."""
     log.warning("the last gold run was interrupted and is done again")
-    fact, sales = warehouse.fact, warehouse.sales
-    fact.recover()
+    warehouse.fact.recover()
     warehouse.revenue_store_monthly.recover()
     if all(attempt["rates"] == done.get("rates") for attempt in attempts):
-        months = sales.months_since(done["merge_id"])
-        rows = _fact_rows(warehouse, sales.rows.read_partitions(months))
-        fact.replace_partitions(rows, vacated=months & fact.partitions())
+        _copy_months(warehouse, done["merge_id"])
     else:
-        write_fact(warehouse, sales.rows.read())
-    kpi_tables.rebuild(warehouse)
+        write_fact(warehouse, warehouse.sales.rows.read())
 
 
-def _goal(warehouse: Warehouse, has_kpis: bool = True) -> State:
-    rates = {currency: str(rate) for currency, rate in warehouse.settings.rates.items()}
-    return {"merge_id": warehouse.sales.last_merge(), "rates": rates, "has_kpis": has_kpis}
+def _copy_months(warehouse: Warehouse, merge_id: int) -> None:
+    """Derive anew the months whose rows or cells have changed since `merge_id`."""
+    sales = warehouse.sales
+    months = sales.months_since(merge_id) | sales.months_since(merge_id, "repacked")
+    warehouse.fact.replace_months(_fact_rows(warehouse, sales.rows.read()), months)
 
 
 def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators import kpis
-from retailflow.plans.upsert import Months
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable
+from retailflow.sources.cells import Months
 from retailflow.sources.tables import Table
 
 STORE_MONTH = ("year_month", "store_name")
@@ -70,7 +70,7 @@ def refresh_store_revenue(warehouse: Warehouse, months: Months) -> None:
 
 def replace_months(table: Table, totals: DataFrame, months: Months) -> None:
     """Make a few rows per month the content of `months`, writing their many files in parallel."""
-    vacated = months & table.partitions()
+    vacated = {(month,) for month in months & table.partitions()}
     totals = durable(totals) if vacated else totals
     table.replace_partitions(totals.repartition(MONTH_WRITERS, "year_month"), vacated)
 

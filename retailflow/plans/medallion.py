@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import euro_sum
 from retailflow.operators.harmonise import stack_feeds
-from retailflow.plans import archive, bronze, gold, silver
+from retailflow.plans import archive, bronze, corrections, gold, silver
 from retailflow.plans.warehouse import Warehouse
 from retailflow.sources.tables import small_frame
 
+log = logging.getLogger(__name__)
+
 
 def run(warehouse: Warehouse) -> None:
     """Take the landed files through to the KPI tables.
@@ -19,27 +23,78 @@ def run(warehouse: Warehouse) -> None:
     interrupted, then does what is new. With nothing new, no table is written.
     """
     warehouse.register()
+    corrections.finish_withdrawal(warehouse)
     bronze.run(warehouse)
     silver.run(warehouse)
     gold.run(warehouse)
 
 
-def replay(warehouse: Warehouse) -> None:
+def replay(warehouse: Warehouse) -> list[archive.Restoration]:
     """Bring the archived files back and build an empty warehouse from them and the landed ones.
 
-    Nothing is dropped to make room. Take fresh names with `Settings.generation`; the old tables
-    stay readable until their users have moved over.
+    Only the newest file of each name counts, and all get one load time. Returns the earlier
+    deliveries that are thus left out; `rebuild` includes them. Nothing is dropped to make room:
+    take fresh names with `Settings.generation`, and use `serve` once the result is approved.
     """
     if warehouse.files.list_names(warehouse.root):
         raise ValueError(f"a replay needs an empty warehouse, but {warehouse.root} is in use")
-    archive.restore(warehouse)
+    left_out = [
+        entry
+        for entry in archive.restore(warehouse)
+        if entry.outcome == "skipped" or entry.file_name.startswith(f"{archive.SUPERSEDED}/")
+    ]
+    for folder, name, _ in left_out:
+        log.warning("the replay leaves out the earlier delivery %s/%s", folder, name)
     run(warehouse)
+    return left_out
+
+
+def rebuild(warehouse: Warehouse) -> list[archive.Delivery]:
+    """Build all layers anew from every archived delivery, and serve them under the usual names.
+
+    Deliveries keep their load times, so the same lines win as before. Returns the superseded ones
+    among them. The old tables serve until the new ones are complete, and a rebuild that failed
+    goes on where it stopped.
+    """
+    bronze.finish_interrupted(warehouse)
+    progress = warehouse.sales.progress()
+    if progress.get("has_imports") or bronze.has_imports(warehouse):
+        raise ValueError("the warehouse holds imported rows, which the archive cannot restore")
+    lineage = warehouse.withdrawn_rows.read().select("store_id", "source_file", "ingested_at")
+    withdrawn = set(lineage.distinct().collect())
+    deliveries = [
+        delivery
+        for delivery in archive.deliveries(warehouse)
+        if (delivery.file.store_id, delivery.file.name, delivery.ingested_at) not in withdrawn
+    ]
+    superseded = [delivery for delivery in deliveries if delivery.superseded]
+    for delivery in superseded:
+        log.info("the rebuild includes the superseded delivery %s", delivery.file.path)
+
+    label = f"rebuild{warehouse.handovers.latest().number + 1}"
+    successor = Warehouse(warehouse.spark, warehouse.settings.generation(label))
+    bronze.load_archived(successor, deliveries)
+    silver.run(successor)
+    if progress.get("repaired_through"):
+        corrections.repair_quarantined(successor)
+    gold.run(successor)
+    serve(warehouse, label)
+    return superseded
+
+
+def serve(warehouse: Warehouse, label: str) -> None:
+    """Put the tables of a generation under the usual names, for readers and all later runs."""
+    successor = Warehouse(warehouse.spark, warehouse.settings.generation(label))
+    built = successor.gold_journal.latest()
+    if not (built.number and built.finished):
+        raise ValueError(f"the generation {label} has not been built to its end")
+    warehouse.hand_over(successor)
 
 
 def compact(warehouse: Warehouse) -> None:
     """Pack the small files that frequent merges leave in the unified and the fact table."""
     warehouse.sales.compact()
-    gold.compact(warehouse)
+    gold.run(warehouse)
 
 
 def status(warehouse: Warehouse) -> DataFrame:

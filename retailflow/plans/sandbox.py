@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -55,7 +55,7 @@ class Sandbox:
 
     def booked_by_month(self) -> DataFrame:
         """The booked sales as a scan of the unified table would give them."""
-        return as_new_rows(self.export.sales(), merge_id=0)
+        return as_new_rows(self.export.sales(), 0, self.warehouse.settings.rows_per_cell)
 
     def put_files(self) -> None:
         """The files of the landing and archive folders."""
@@ -80,7 +80,14 @@ class Sandbox:
     def put_unified_and_fact_tables(self) -> None:
         """The booked sales in both layers."""
         self.put_unified_table()
-        gold.backfill_fact(self.warehouse)
+        gold.run(self.warehouse, with_kpis=False)
+
+    def land(self, outbox: str, paths: Sequence[str]) -> None:
+        """Deliver files from `outbox`. Leftovers that have their names are set aside."""
+        files, landing = self.warehouse.files, self.warehouse.settings.landing_root
+        aside = {f"{landing}/{path}": f"{self.root}/replaced/{path}" for path in paths}
+        files.move_all({path: aside[path] for path in files.existing(aside)})
+        files.move_all({f"{outbox}/{path}": f"{landing}/{path}" for path in paths})
 
     @staticmethod
     def write_files(lines: DataFrame, root: str) -> list[str]:

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators import catalogue, merge
-from retailflow.operators.harmonise import Feeds, harmonise, split_faulty, stack_feeds
+from retailflow.operators.harmonise import (
+    Feeds,
+    harmonise,
+    split_faulty,
+    stack_feeds,
+    with_notation_repaired,
+)
 from retailflow.operators.joins import as_lookup
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently
+from retailflow.runtime import concurrently, releasing_scratch
 from retailflow.schemas import SALE, SOURCE_LABELS
 from retailflow.settings import MergePolicy
 from retailflow.sources.catalogue import read_catalogue
@@ -32,9 +38,14 @@ def run(warehouse: Warehouse) -> None:
 
 
 def read_feeds(warehouse: Warehouse, after: int, through: int) -> Feeds:
-    """The rows that a run of loads added to each raw table."""
+    """The rows that a run of loads added to each raw table, as far as repairs have mended them."""
     wanted = F.col("load_id").between(after + 1, through)
-    return {store: rows.where(wanted) for store, rows in warehouse.feeds().items()}
+    feeds = {store: rows.where(wanted) for store, rows in warehouse.feeds().items()}
+    repaired = warehouse.sales.progress().get("repaired_through", 0)
+    if repaired <= after:
+        return feeds
+    eligible = F.col("load_id") <= repaired
+    return {store: with_notation_repaired(store, rows, eligible) for store, rows in feeds.items()}
 
 
 def load_lookup(warehouse: Warehouse) -> DataFrame:
@@ -48,6 +59,7 @@ def unified_lines(raw: DataFrame, lookup: DataFrame, policy: MergePolicy) -> Dat
     return _as_stored(catalogue.translate(harmonise(raw), lookup), policy)
 
 
+@releasing_scratch()
 def merge_feeds(warehouse: Warehouse, feeds: Feeds, **progress: Any) -> int:
     """Upsert raw rows into the unified table, creating it if need be; return the merge's id."""
     policy = warehouse.settings.merge
@@ -56,12 +68,14 @@ def merge_feeds(warehouse: Warehouse, feeds: Feeds, **progress: Any) -> int:
 
 
 def import_history(warehouse: Warehouse, sales: DataFrame) -> int:
-    """Start the unified table with sales from before the warehouse; return the merge's id."""
-    if warehouse.sales.months_since(0):
-        raise ValueError("history can only be imported into an empty unified table")
-    return warehouse.sales.fill(catalogue.without_source_labels(sales.select(*SALE.names)))
+    """Add sales from before the warehouse, at once or in parts; return the merge's id."""
+    if warehouse.sales.progress().keys() - {"has_imports"}:
+        raise ValueError("history can only be imported before raw rows have been merged")
+    rows = catalogue.without_source_labels(sales.select(*SALE.names))
+    return warehouse.sales.fill(rows, has_imports=True)
 
 
+@releasing_scratch()
 def publish_changes(warehouse: Warehouse, start_after: int = 0) -> None:
     """Add what has changed since the last call to the change feed that other jobs follow.
 
@@ -75,6 +89,7 @@ def publish_changes(warehouse: Warehouse, start_after: int = 0) -> None:
         feed.add_partition(last, merge.change_feed(warehouse.sales.changes_since(published)))
 
 
+@releasing_scratch()
 def relabel(
     warehouse: Warehouse, earlier_catalogue: str | None = None, feeds: Feeds | None = None
 ) -> int:
@@ -103,12 +118,13 @@ def relabel(
     same_delivery = "ingested_at = previous.ingested_at AND source_file = previous.source_file"
     keyed = updates.where(same_delivery)
     keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.columns)
-    return sales.update(keyed.union(keyless))
+    return sales.apply(merge.Changes(keyed.union(keyless), inserts=relabelled.limit(0)))
 
 
 def screen_feeds(warehouse: Warehouse, feeds: Feeds | None = None) -> None:
     """Sort raw rows, by default all, into the tables of accepted and of quarantined rows."""
-    sound, faulty = split_faulty(stack_feeds(feeds or warehouse.feeds()))
+    feeds = feeds or read_feeds(warehouse, 0, warehouse.load_journal.last_finished().number)
+    sound, faulty = split_faulty(stack_feeds(feeds))
     concurrently(
         warehouse.spark,
         lambda: warehouse.accepted_rows.replace(sound),

@@ -9,13 +9,15 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.functions.dates import year_month
 from retailflow.operators import merge
 from retailflow.operators.merge import Changes
-from retailflow.plans.upsert import Months, apply_updates, as_new_rows, by_month, plan_upsert
-from retailflow.runtime import concurrently, durable
+from retailflow.plans.upsert import Patch, as_new_rows, in_new_cells, plan_upsert
+from retailflow.runtime import concurrently, durable, releasing_scratch
 from retailflow.settings import MergePolicy
+from retailflow.sources.cells import CellTable, Months
 from retailflow.sources.journal import Journal, Step
-from retailflow.sources.tables import Table
+from retailflow.sources.tables import Draft, Table, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -25,15 +27,16 @@ class TrackedTable:
     """The current rows, the updates of every merge, and a journal that numbers the merges.
 
     Inserts, which are most of a merge, are written only once: a row names the merge that added
-    it. Updates are stored before they are applied, with the values that they replace.
+    it. Updates and removals are stored before they are applied, with the values that they replace.
 
     The writing methods take a bookmark as keywords, such as the last load that was merged. It
     is stored when the merge is complete and comes back from `progress`.
     """
 
-    rows: Table
+    rows: CellTable
     updates: Table
     journal: Journal
+    rows_per_cell: int
 
     def last_merge(self) -> int:
         """The id of the last closed merge; 0 before the first."""
@@ -44,39 +47,42 @@ class TrackedTable:
         return self.journal.last_finished().details.get("progress", {})
 
     def fill(self, sales: DataFrame, **progress: Any) -> int:
-        """Create the table from `sales` as they are, repeats included; return the merge's id."""
+        """Add `sales` as they are, repeats included; return the merge's id."""
         self.recover()
         step = self.journal.begin()
-        self.rows.append(as_new_rows(sales, step.number))
+        self._insert(step, sales)
         return self._close(step, self.rows.partitions(), progress)
 
+    @releasing_scratch()
     def merge(self, lines: DataFrame, policy: MergePolicy, **progress: Any) -> int:
-        """Upsert `lines`, creating the table if need be; return the merge's id."""
+        """Upsert `lines`, creating the table if need be; return the merge's id.
+
+        The lines are stored first, so that their source is read and parsed only once.
+        """
         self.recover()
+        lines = durable(lines)
         if not self.rows.partitions():
             return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
-        changes, months = plan_upsert(self.rows, lines, policy)
-        step = self.journal.begin()
-        concurrently(
-            self.rows.spark,
-            lambda: self.updates.add_partition(step.number, by_month(changes.updates)),
-            lambda: self.rows.append(as_new_rows(changes.inserts, step.number)),
-        )
-        return self._close(step, months | self._apply_stored_updates(step), progress)
+        return self._change(*plan_upsert(self.rows, lines, policy), progress)
 
-    def update(self, updates: DataFrame) -> int:
-        """Apply ready-made updates as a merge of their own; return its id."""
-        step = self.journal.begin()
-        self.updates.add_partition(step.number, by_month(updates))
-        return self._close(step, self._apply_stored_updates(step), {})
+    @releasing_scratch()
+    def apply(self, changes: Changes, **progress: Any) -> int:
+        """Make ready-made changes a merge of their own; return its id.
+
+        They may be derived from the table, provided that `recover` was called before.
+        """
+        updates, inserts = concurrently(
+            self.rows.spark, lambda: durable(changes.updates), lambda: durable(changes.inserts)
+        )
+        months = {month for (month,) in inserts.select(year_month()).distinct().collect()}
+        return self._change(Changes(updates, inserts), months, progress)
 
     def compact(self) -> Months:
-        """Pack small files together, as a merge that changes no row; return the months packed."""
+        """Pack small cells together, as a merge that changes no row; return the months packed."""
         self.recover()
-        step = self.journal.begin()
-        packed = self.rows.compact()
-        self._close(step, set(), {})
-        return packed
+        if months := self.rows.fragmented_months():
+            self._repack(self.journal.begin(repacked=sorted(months, key=str)))
+        return months
 
     def recover(self) -> None:
         """Close a merge that was interrupted, so that its input can safely be merged again.
@@ -90,18 +96,17 @@ class TrackedTable:
         log.warning("merge %d into %s was interrupted", step.number, self.rows.name)
         self.rows.recover()
         self.updates.recover()
-        rewritten = self._apply_stored_updates(step)
-        premature = F.col("added_in") == step.number
-        found = self.rows.read().where(premature).select("year_month").distinct()
-        if months := {month for (month,) in found.collect()}:
-            kept = self.rows.read_partitions(months).where(~premature)
-            self.rows.replace_partitions(kept, vacated=months)
-        self._close(step, rewritten, {}, complete=False)
-
-    def months_since(self, merge_id: int) -> Months:
-        """The months that the merges after `merge_id` may have changed."""
+        if "repacked" in step.details:
+            self._repack(step)
+            return
+        if premature := self.rows.cells_of_merge(step.number):
+            self.rows.replace_partitions(empty_frame(self.rows.spark, self.rows.schema), premature)
+        self._apply_stored_updates(step, set(), {}, complete=False)
+
+    def months_since(self, merge_id: int, role: str = "months") -> Months:
+        """The months that the merges after `merge_id` may have changed, or have "repacked"."""
         later = self.journal.after(merge_id)
-        return {month for step in later for month in step.details.get("months", ())}
+        return {month for step in later for month in step.details.get(role, ())}
 
     def changes_since(self, merge_id: int) -> Changes:
         """The net effect of the merges after `merge_id`. Only the months they touched are read."""
@@ -109,11 +114,43 @@ class TrackedTable:
         inserts = self.rows.read_partitions(self.months_since(merge_id)).where(is_new)
         updates = self.updates.read().where((F.col("merge_id") > merge_id) & ~is_new)
         if self.last_merge() - merge_id > 1:
-            updates = durable(by_month(merge.net_updates(updates)))
+            updates = durable(merge.net_updates(updates))
         return Changes(updates, inserts)
 
-    def _apply_stored_updates(self, step: Step) -> Months:
-        return apply_updates(self.rows, self.updates.read_partitions({step.number}))
+    def _insert(self, step: Step, sales: DataFrame) -> None:
+        self.rows.append(as_new_rows(sales, step.number, self.rows_per_cell))
+
+    def _change(self, changes: Changes, months: Months, progress: dict[str, Any]) -> int:
+        step, updates = self.journal.begin(), changes.updates.hint("rebalance", "row_no")
+        concurrently(
+            self.rows.spark,
+            lambda: self.updates.add_partition(step.number, updates),
+            lambda: self._insert(step, changes.inserts),
+        )
+        return self._apply_stored_updates(step, months, progress)
+
+    def _apply_stored_updates(
+        self, step: Step, months: Months, progress: dict[str, Any], complete: bool = True
+    ) -> int:
+        patch, draft = Patch(self.updates.read_partitions({step.number})), self._draft(step)
+        if patch.cells:
+            patch.write(self.rows, draft.of(lambda: patch.applied_to(self.rows)))
+        self._close(step, months | {month for month, _ in patch.cells}, progress, complete)
+        draft.discard()
+        return step.number
+
+    def _repack(self, step: Step) -> None:
+        months, draft = set(step.details["repacked"]), self._draft(step)
+
+        def packed() -> DataFrame:
+            return in_new_cells(self.rows.read_partitions(months), step.number, self.rows_per_cell)
+
+        self.rows.replace_months(draft.of(packed), months)
+        self._close(step, set(), {})
+        draft.discard()
+
+    def _draft(self, step: Step) -> Draft:
+        return Draft(self.rows, f"merge_{step.number}")
 
     def _close(
         self, step: Step, months: Months, progress: dict[str, Any], complete: bool = True

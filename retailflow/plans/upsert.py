@@ -1,10 +1,11 @@
-"""Upserts into tables that are partitioned by month. Only the months concerned are touched.
-
-A month is rewritten only if one of its rows is updated. New rows are appended.
-"""
+"""Upserts into tables of cells. New rows are appended, and only cells that change are rewritten."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,83 +15,98 @@ from retailflow.operators.joins import fits_broadcast
 from retailflow.operators.merge import Changes, plan_merge
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
-from retailflow.sources.tables import Table
-
-# None stands for the sales without a date. The calendar bounds such a set, not the data.
-Months = set[str | None]
+from retailflow.sources.cells import CELL, CellTable, Months
 
-SALTS_PER_MONTH = 4
+_NUMBERS_PER_BLOCK = 1 << 18
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a partitioned write, in a few files per month.
+def in_new_cells(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFrame:
+    """Arrange sales for writing: add their month, their new `cell` and a unique `place`.
 
-    Most of a load falls in one month, so months are salted. The salt is the task that a row
-    comes from, which also parts identical rows and is the same if that task is run again.
-    Adaptive execution splits what is still too large.
+    Most of a load falls in one month, so a month is dealt out by blocks of sale numbers, and
+    adaptive execution splits what is still too large. Sorted numbers let later merges skip files.
+    Cells and places hold once the result has been written.
     """
-    dated = rows if "year_month" in rows.columns else rows.select("*", year_month())
-    salted = dated.withColumn("_salt", F.spark_partition_id() % SALTS_PER_MONTH)
-    return salted.hint("rebalance", "year_month", "_salt").drop("_salt")
+    dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
+    task, rank = "shiftright(place, 33)", f"place % {1 << 33}"
+    return (
+        dated.withColumn("block", F.expr(f"sale_id div {_NUMBERS_PER_BLOCK}"))
+        .hint("rebalance", "year_month", "block")
+        .drop("block")
+        .sortWithinPartitions("year_month", "sale_id")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("cell", F.expr(f"concat_ws('-', {merge_id}, {task}, {rank} div {rows_per_cell})"))
+    )
 
 
-def as_new_rows(sales: DataFrame, merge_id: int) -> DataFrame:
-    """Sales grouped by month and given row ids. The ids hold once the result has been written.
+def as_new_rows(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFrame:
+    """Sales in new cells and with row ids.
 
     The line amount, a wide decimal, is cheaper to work out again than to shuffle and sort.
     """
-    row_id = {"added_in": F.lit(merge_id), "row_no": F.monotonically_increasing_id()}
-    grouped = by_month(sales).sortWithinPartitions("year_month")
-    return grouped.withColumns({"line_amount": line_amount(), **row_id})
+    placed = in_new_cells(sales, merge_id, rows_per_cell).withColumnRenamed("place", "row_no")
+    return placed.withColumns({"line_amount": line_amount(), "added_in": F.lit(merge_id)})
 
 
-def plan_upsert(table: Table, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
-    """The changes that upsert `lines` into `table`, and the months in which the lines fall.
+def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
+    """The changes that upsert stored `lines` into `table`, and the months in which they fall.
 
     With the date in the key, only those months are read, and the lines of a month that is new to
-    the table need no join. Without it a sale may be stored in any month, but the range of the
-    lines' sale numbers still lets the scan skip old files.
+    the table need no join. Without it a sale may be stored in any month. Either way, the range
+    of each store's sale numbers lets the scan skip files.
     """
     extent = (
-        lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"))
+        lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"), "store_name")
         .agg(F.min("sale_id").alias("low"), F.max("sale_id").alias("high"))
-        .select(year_month(), "low", "high")
+        .select(year_month(), "store_name", "low", "high")
         .collect()
     )
     months = {row.year_month for row in extent}
     if "sale_date" not in policy.keys:
-        return plan_merge(table.read().where(_numbered_within(extent)), lines, policy), months
+        return plan_merge(table.read().where(_may_match(extent, policy)), lines, policy), months
     shared = months & table.partitions()
-    in_range = _numbered_within([row for row in extent if row.year_month in shared])
+    in_range = _may_match([row for row in extent if row.year_month in shared], policy)
     stored = table.read_partitions(shared).where(in_range)
     unseen = sorted(months - shared - {None})
     return plan_merge(stored, lines, policy, year_month().isin(unseen) if unseen else None), months
 
 
-def _numbered_within(extent: list[Row]) -> Column:
-    """Whether a sale has no number, or one between the lowest and highest of `extent`."""
-    numbered = [row for row in extent if row.low is not None]
-    low = min((row.low for row in numbered), default=0)
-    high = max((row.high for row in numbered), default=0)
-    return F.col("sale_id").between(low, high) | F.isnull("sale_id")
+def _may_match(extent: list[Row], policy: MergePolicy) -> Column:
+    """Whether a stored sale's number lies within those that `extent` has for its store."""
+    numbers = defaultdict(list)
+    for row in extent:
+        if row.low is not None and (row.year_month or policy.matches_undated):
+            numbers[row.store_name] += [row.low, row.high]
+    within = [
+        (F.col("store_name") == store) & F.col("sale_id").between(min(ends), max(ends))
+        for store, ends in numbers.items()
+    ]
+    return reduce(or_, within, F.isnull("sale_id") & F.lit(policy.skip_known_keyless))
 
 
-def apply_updates(table: Table, updates: DataFrame) -> Months:
-    """Put updated rows in the place of those with the same ids; return the rewritten months.
+class Patch:
+    """Stored updates, and the cells that they concern. Applying a patch again does no harm.
 
-    `updates` is read more than once, so it should be stored. Applying it again does no harm.
-    The table's rows are not shuffled as long as the ids are few enough to broadcast.
+    cells: those in which an updated row lies before or after.
+    vacated: those that may be left without rows.
     """
-    former = year_month("previous.sale_date").alias("former")
-    moves = updates.groupBy("year_month", former).count().collect()
-    entered, left = {move.year_month for move in moves}, {move.former for move in moves}
-    if moves:
-        ids = updates.select(*ROW_ID.names)
-        are_few = fits_broadcast(ids, row_count=sum(move["count"] for move in moves))
-        content = (
-            table.read_partitions(entered | left)
-            .join(ids.hint("broadcast" if are_few else "merge"), ROW_ID.names, "left_anti")
-            .unionByName(updates.select(*table.schema.names))
-        )
-        table.replace_partitions(content if are_few else by_month(content), left - entered)
-    return entered | left
+
+    def __init__(self, updates: DataFrame) -> None:
+        former = year_month("previous.sale_date").alias("former")
+        moves = updates.groupBy(*CELL, former, "removed").count().collect()
+        entered = {(move.year_month, move.cell) for move in moves if not move.removed}
+        self.cells = entered | {(move.former, move.cell) for move in moves}
+        self.vacated = self.cells - entered
+        self._updates, self._count = updates, sum(move["count"] for move in moves)
+
+    def applied_to(self, table: CellTable) -> DataFrame:
+        """The rows of the cells, with updated ones in the place of those with the same ids."""
+        ids = self._updates.select(*ROW_ID.names)
+        ids = ids.hint("broadcast" if fits_broadcast(ids, self._count) else "merge")
+        kept = table.read_cells(self.cells).join(ids, ROW_ID.names, "left_anti")
+        return kept.unionByName(self._updates.where("NOT removed").select(*table.schema.names))
+
+    def write(self, table: CellTable, content: DataFrame) -> None:
+        """Overwrite the cells with the result of `applied_to`, each as one sorted file."""
+        arranged = content.repartition(*CELL).sortWithinPartitions(*CELL, "sale_id")
+        table.replace_partitions(arranged, self.vacated)

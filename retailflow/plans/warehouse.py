@@ -9,12 +9,20 @@ from retailflow import schemas
 from retailflow.plans.tracked import TrackedTable
 from retailflow.schemas import DATE, EURO_TOTAL, INSTANT, INT, LINEAGE, LONG, RECORD, TEXT, schema
 from retailflow.settings import Settings, Store
+from retailflow.sources.cells import CELL, CellTable
 from retailflow.sources.files import Files
 from retailflow.sources.journal import Journal
 from retailflow.sources.tables import Table
 
 _FILE = schema(store_id=TEXT, file_name=TEXT)
-_FILE_LOG = schema(_FILE, status=TEXT, missing_columns=TEXT, record_count=LONG, ingested_at=INSTANT)
+_FILE_LOG = schema(
+    schema(_FILE, size=LONG, modified=LONG),
+    status=TEXT,
+    missing_columns=TEXT,
+    record_count=LONG,
+    ingested_at=INSTANT,
+)
+_WITHDRAWN_ROW = schema(RECORD, LINEAGE, load_id=INT, withdrawal_id=INT)
 _REJECTED_LINE = schema(_FILE, line_no=LONG, reason=TEXT, line_text=TEXT)
 _QUARANTINED_ROW = schema(
     schema(store_id=TEXT, source_file=TEXT), RECORD, ingested_at=INSTANT, reasons=TEXT
@@ -50,13 +58,19 @@ _LOAD_QUALITY = schema(
 
 
 class Warehouse:
-    """Handles to every table. Making them touches no storage."""
+    """Handles to every table.
+
+    The tables lie in the configured root, unless a set that was rebuilt elsewhere has taken over.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
         self.files = Files(spark)
-        self.root = self.files.qualified(settings.warehouse_root)
+        home = self.files.qualified(settings.warehouse_root)
+        self.handovers = Journal(self.files, f"{home}/journals/handovers")
+        roots = [home, *(step.details["root"] for step in self.handovers.after(0))]
+        *self._former_roots, self.root = roots
         self._tables: list[Table] = []
 
         self.load_journal = self._journal("loads")
@@ -67,6 +81,8 @@ class Warehouse:
         self.file_log = self._by_load("file_log", _FILE_LOG)
         self.rejected_lines = self._by_load("rejected_lines", _REJECTED_LINE)
         self.recovered_records = self._table("bronze", "recovered_records", schema(RECORD, LINEAGE))
+        self.withdrawal_journal = self._journal("withdrawals")
+        self.withdrawn_rows = self._table("bronze", "withdrawn_rows", _WITHDRAWN_ROW, "withdrawal_id")
 
         self.sales = self._tracked("silver", "unified_sales")
         self.change_feed = self._table("silver", "sales_change_feed", _CHANGE, "merge_id")
@@ -74,7 +90,7 @@ class Warehouse:
         self.accepted_rows = self._table("silver", "accepted_rows", schemas.SALE)
 
         self.gold_journal = self._journal("gold")
-        self.fact = self._table("gold", "sales_fact", schemas.STORED_FACT, "year_month")
+        self.fact = self._table("gold", "sales_fact", schemas.STORED_FACT, *CELL, kind=CellTable)
         self.product_tallies = self._gold("product_tallies", _TALLY, product_name=TEXT)
         self.revenue_monthly = self._gold(
             "kpi_revenue_monthly", year_month=TEXT, revenue_eur=EURO_TOTAL
@@ -93,6 +109,12 @@ class Warehouse:
         self.live_store_monthly = self._gold_by_month(
             "live_store_monthly", store_name=TEXT, line_count=LONG, revenue_eur=EURO_TOTAL
         )
+        self.live_store_tallies = self._gold(
+            "live_store_tallies", _TALLY, year_month=TEXT, store_name=TEXT, merge_id=INT
+        )
+        self.live_product_tallies = self._table(
+            "gold", "live_product_tallies", schema(_TALLY, product_name=TEXT, batch_id=INT), "batch_id"
+        )
         self.live_top_products = self._gold("live_top_products", _LEADER)
         self.live_revenue_windows = self._gold("live_revenue_windows", _REVENUE_WINDOW)
         self.live_load_quality = self._gold("live_load_quality", _LOAD_QUALITY)
@@ -103,6 +125,19 @@ class Warehouse:
             if table.exists():
                 table.create()
 
+    def hand_over(self, successor: Warehouse) -> None:
+        """Give this warehouse's table names to the tables of `successor`, for readers and jobs.
+
+        The old files stay where they are. Handles made before must not be used any more.
+        """
+        self.handovers.finish(self.handovers.begin(root=successor.root))
+        renamed = Warehouse(self.spark, self.settings)
+        for old, built, new in zip(self._tables, successor._tables, renamed._tables, strict=True):
+            if built.exists():
+                built.unregister()
+            if old.exists() or built.exists():
+                new.create()
+
     def feeds(self) -> dict[Store, DataFrame]:
         """The rows of every raw table. A missing table counts as empty."""
         return {store: table.read() for store, table in self.raw.items()}
@@ -111,12 +146,14 @@ class Warehouse:
         """Where a streaming job keeps its offsets and state, beside the tables they describe."""
         return f"{self.root}/streams/{name}"
 
-    def _table(
-        self, layer: str, name: str, columns: StructType, partition: str | None = None
-    ) -> Table:
+    def _table[T: Table](
+        self, layer: str, name: str, columns: StructType, *levels: str, kind: type[T] = Table
+    ) -> T:
         namespace = getattr(self.settings, f"{layer}_namespace")
-        location = f"{self.root}/{layer}/{name}"
-        table = Table(self.spark, self.files, f"{namespace}.{name}", location, columns, partition)
+        location, *former = (f"{root}/{layer}/{name}" for root in [self.root, *self._former_roots])
+        table = kind(
+            self.spark, self.files, f"{namespace}.{name}", location, columns, levels, tuple(former)
+        )
         self._tables.append(table)
         return table
 
@@ -131,9 +168,10 @@ class Warehouse:
 
     def _tracked(self, layer: str, name: str) -> TrackedTable:
         return TrackedTable(
-            rows=self._table(layer, name, schemas.STORED_SALE, "year_month"),
+            rows=self._table(layer, name, schemas.STORED_SALE, *CELL, kind=CellTable),
             updates=self._table(layer, f"{name}_updates", schemas.STORED_UPDATE, "merge_id"),
             journal=self._journal(name),
+            rows_per_cell=self.settings.rows_per_cell,
         )
 
     def _journal(self, name: str) -> Journal:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from retailflow.operators import kpis
 from retailflow.operators.joins import alike
 from retailflow.operators.merge import change_feed, plan_merge
-from retailflow.plans import gold, kpi_tables
+from retailflow.plans import gold, kpi_tables, silver
 from retailflow.plans.kpi_tables import STORE_MONTH
 from retailflow.plans.sandbox import Sandbox
 from retailflow.queries import inputs
 from retailflow.runtime import concurrently, durable
 from retailflow.schemas import FACT, SALE
 from retailflow.settings import DEFAULT_RATES, MergePolicy, Rates
+from retailflow.sources.cells import Months
 from retailflow.sources.export import Export
 from retailflow.sources.tables import among
 
@@ -46,9 +47,9 @@ def gold_build_tables(spark: SparkSession, export_folder: str) -> DataFrame:
 def gold_fact_merge(spark: SparkSession, export_folder: str) -> DataFrame:
     """Upsert new and corrected sales, in euros, into the fact table; returns that table."""
     sandbox = Sandbox(spark, export_folder)
-    _, lines = concurrently(spark, sandbox.put_fact_table, lambda: _new_lines(spark, export_folder))
-    gold.merge_lines(sandbox.warehouse, lines, merge_id=1)
-    return sandbox.warehouse.fact.read().select(*FACT.names)
+    warehouse = sandbox.prepare(sandbox.put_unified_and_fact_tables, sandbox.put_catalogue)
+    _merge_feeds_into_fact(sandbox)
+    return warehouse.fact.read().select(*FACT.names)
 
 
 def kpi_revenue_monthly(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -91,10 +92,10 @@ def kpi_refresh_touched_months(spark: SparkSession, export_folder: str) -> DataF
         kpi_tables.write_store_revenue(warehouse, inputs.booked_fact(spark, export_folder))
         return durable(table.read())
 
-    _, before, lines = concurrently(
-        spark, sandbox.put_fact_table, store_revenue, lambda: _new_lines(spark, export_folder)
+    before, *_ = concurrently(
+        spark, store_revenue, sandbox.put_unified_and_fact_tables, sandbox.put_catalogue
     )
-    touched = gold.merge_lines(warehouse, lines, merge_id=1)
+    touched = _merge_feeds_into_fact(sandbox)
     kpi_tables.refresh_store_revenue(warehouse, touched)
     return (
         table.read()
@@ -149,5 +150,12 @@ def unmatched_rates(spark: SparkSession, export_folder: str) -> DataFrame:
     return kpis.unconverted_sales(inputs.booked_fact(spark, export_folder), DEFAULT_RATES)
 
 
+def _merge_feeds_into_fact(sandbox: Sandbox) -> Months:
+    """Take the feeds through the silver and gold jobs' merges; return the months touched."""
+    merge_id = silver.merge_feeds(sandbox.warehouse, sandbox.export.feeds())
+    gold.run(sandbox.warehouse, with_kpis=False)
+    return sandbox.warehouse.sales.months_since(merge_id - 1)
+
+
 def _new_lines(spark: SparkSession, export_folder: str) -> DataFrame:
-    return inputs.translated_lines(spark, export_folder).select(*SALE.names)
+    return durable(inputs.translated_lines(spark, export_folder).select(*SALE.names))

@@ -72,14 +72,16 @@ SELECT store_id, file_name, line_no,
     line_text
 FROM body WHERE status != 'ok' OR len(fields) != 6"""
 
-RECOVERED_RECORDS = f"""{LANDED},
+RECOVERED = f"""{LANDED},
 rearranged AS (
     SELECT store_id, file_name,
         [fields[list_position(header, name)] FOR name IN expected] AS fields
     FROM body
     WHERE status != 'ok' AND list_unique(header) = len(header)
-        AND list_has_all(header, expected[1:2]) AND len(body.fields) = len(header))
-{_records("rearranged")}"""
+        AND list_has_all(header, expected[1:2]) AND len(body.fields) = len(header)),
+recovered AS ({_records("rearranged")})"""
+
+RECOVERED_RECORDS = f"{RECOVERED} SELECT * FROM recovered"
 
 INFERRED_TYPES = f"""{LANDED},
 cells AS (

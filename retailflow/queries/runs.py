@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.operators.feed_audit import check_columns
-from retailflow.plans import bronze, kpi_tables, medallion, silver
+from retailflow.operators.landing import examine_lines
+from retailflow.plans import bronze, corrections, kpi_tables, medallion, silver
+from retailflow.plans.file_log import landed_files
 from retailflow.plans.sandbox import Sandbox
-from retailflow.schemas import BUSINESS
+from retailflow.runtime import concurrently, durable
+from retailflow.schemas import BUSINESS, FACT
+from retailflow.sources.catalogue import write_catalogue
 
 
 def medallion_first_run(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -39,7 +44,7 @@ def medallion_restart(spark: SparkSession, export_folder: str) -> DataFrame:
     """
     sandbox = Sandbox(spark, export_folder)
     first_start = sandbox.prepare(sandbox.put_files, sandbox.put_catalogue)
-    bronze.store_files(first_start, bronze.fresh_files(first_start))
+    bronze.store_files(first_start, landed_files(first_start).unread())
 
     second_start = sandbox.reconfigured()
     bronze.run(second_start)
@@ -50,6 +55,66 @@ def medallion_restart(spark: SparkSession, export_folder: str) -> DataFrame:
     return medallion.status(third_start)
 
 
+def medallion_backlog(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Work off the landed files in several loads, with a restart; returns the KPI tables.
+
+    The limit is set just low enough that the store with the most good files cannot take one load.
+    """
+    sandbox = Sandbox(spark, export_folder)
+    examined = examine_lines(sandbox.export.landed_lines(), sandbox.export.stores)
+    good_files = examined.files.where("header_ok").groupBy("store_id").count()
+    counts, *_ = concurrently(spark, good_files.collect, sandbox.put_files, sandbox.put_catalogue)
+    limit = max([1, *(count - 1 for _, count in counts)])
+    bronze.run(sandbox.reconfigured(max_load_files=limit), max_loads=1)
+
+    restarted = sandbox.reconfigured(max_load_files=limit)
+    medallion.run(restarted)
+    return kpi_tables.stacked(restarted)
+
+
+def medallion_admit_recovered(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Let the sales of files with a wrong header count, exactly once; returns the KPI tables."""
+    sandbox = Sandbox(spark, export_folder)
+    warehouse = sandbox.prepare(sandbox.put_files, sandbox.put_catalogue)
+    medallion.run(warehouse)
+    for _ in range(2):
+        bronze.admit_recovered(warehouse)
+        medallion.run(warehouse)
+    return kpi_tables.stacked(warehouse)
+
+
+def medallion_withdraw_files(
+    spark: SparkSession, export_folder: str, suffix: str = "_fix.csv"
+) -> DataFrame:
+    """Take the files whose names end in `suffix` out of all layers; returns the fact table."""
+    sandbox = Sandbox(spark, export_folder)
+    warehouse = sandbox.prepare(sandbox.put_raw_tables, sandbox.put_catalogue)
+    medallion.run(warehouse)
+    corrections.withdraw_files(warehouse, F.col("source_file").endswith(suffix))
+    return warehouse.fact.read().select(*FACT.names)
+
+
+def archive_rebuild_history(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Run twice, then rebuild from the archive with the next catalogue; returns both KPI sets."""
+    sandbox = Sandbox(spark, export_folder)
+    outbox, revision = f"{sandbox.root}/outbox", f"{sandbox.root}/revised_catalogue.csv"
+    paths, *_ = concurrently(
+        spark,
+        lambda: sandbox.write_files(sandbox.export.file_lines(), outbox),
+        lambda: write_catalogue(sandbox.export.revised_catalogue(), revision),
+        sandbox.put_catalogue,
+    )
+    for area in ("archive/", "landing/"):
+        names = [path.removeprefix(area) for path in paths if path.startswith(area)]
+        sandbox.land(f"{outbox}/{area}", names)
+        medallion.run(sandbox.warehouse)
+    before = durable(kpi_tables.stacked(sandbox.warehouse))
+
+    medallion.rebuild(sandbox.reconfigured(catalogue_path=revision))
+    after = kpi_tables.stacked(sandbox.reconfigured())
+    return before.selectExpr("'before' AS stage", "*").union(after.selectExpr("'after'", "*"))
+
+
 def archive_replay(spark: SparkSession, export_folder: str) -> DataFrame:
     """Restore the archive and build all layers afresh; returns the KPI tables stacked."""
     sandbox = Sandbox(spark, export_folder)

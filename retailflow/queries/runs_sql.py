@@ -1,6 +1,7 @@
 """The results of `runs`, stated in SQL for DuckDB."""
 
 from retailflow.queries.inputs_sql import (
+    LAYERS,
     merged,
     one_per_sale,
     priced,
@@ -8,7 +9,7 @@ from retailflow.queries.inputs_sql import (
     translated,
     typed,
 )
-from retailflow.queries.landing_sql import LANDED, loading
+from retailflow.queries.landing_sql import LANDED, RECOVERED, loading
 
 _NEW_RAW = "SELECT *, TIMESTAMP '9999-12-31' AS ingested_at FROM records"
 _FIRST_LAYERS = f"""
@@ -22,6 +23,30 @@ FIRST_RUN_KPIS = f"{LANDED}, {_FIRST_LAYERS} {stacked_kpis('first_fact')}"
 
 REPLAY_KPIS = f"{loading(_LANDED_OR_RESTORED)}, {_FIRST_LAYERS} {stacked_kpis('first_fact')}"
 
+ADMITTED_KPIS = f"""{RECOVERED},
+all_raw AS (
+    SELECT *, TIMESTAMP '2000-01-01' AS ingested_at FROM records
+    UNION ALL SELECT *, TIMESTAMP '2000-01-02' FROM recovered),
+whole_fact AS {priced(one_per_sale(translated(typed("all_raw"))))}
+{stacked_kpis("whole_fact")}"""
+
+_WITHOUT_FIXES = "(SELECT * FROM translated WHERE NOT ends_with(source_file, '_fix.csv'))"
+FACT_WITHOUT_FIX_FILES = f"{LAYERS} SELECT * FROM {priced(one_per_sale(_WITHOUT_FIXES))}"
+
+# A digit before each name keeps the files of the two runs apart.
+_TWO_RUNS = """(
+    SELECT * REPLACE (if(area = 'archive', '1', '2') || file_name AS file_name)
+    FROM landing_lines WHERE area IN ('archive', 'landing'))"""
+KPIS_BEFORE_AND_AFTER_REBUILD = f"""{loading(_TWO_RUNS)},
+all_raw AS (
+    SELECT * REPLACE (substr(source_file, 2) AS source_file),
+        ('2000-01-0' || left(source_file, 1))::TIMESTAMP AS ingested_at
+    FROM records),
+fact_before AS {priced(one_per_sale(translated(typed("all_raw"))))},
+fact_after AS {priced(one_per_sale(translated(typed("all_raw"), "catalogue_revision")))}
+SELECT 'before' AS stage, * FROM ({stacked_kpis("fact_before")})
+UNION ALL SELECT 'after', * FROM ({stacked_kpis("fact_after")})"""
+
 SCHEDULED_RUN_KPIS = f"""{LANDED},
 all_raw AS (SELECT * FROM raw UNION ALL {_NEW_RAW}),
 updates AS {one_per_sale(translated(typed("all_raw")))},

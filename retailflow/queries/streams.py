@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.operators.merge import as_feed_inserts
+from retailflow.plans import silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
 from retailflow.queries.landing import stored_records
@@ -63,15 +63,12 @@ def stream_load_monitor(spark: SparkSession, export_folder: str) -> DataFrame:
 
 def stream_top_products(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live leaderboards of the ten best products by revenue and by units."""
-    sandbox = Sandbox(spark, export_folder)
-    warehouse = _deliver(sandbox, _unified_rows(sandbox), live.start_top_products)
-    return warehouse.live_top_products.read()
+    return _follow_unified(spark, export_folder, live.start_top_products).live_top_products.read()
 
 
 def stream_revenue_windows(spark: SparkSession, export_folder: str) -> DataFrame:
     """Live four-week revenue per store and category, in windows that slide weekly."""
-    sandbox = Sandbox(spark, export_folder)
-    warehouse = _deliver(sandbox, _unified_rows(sandbox), live.start_revenue_windows)
+    warehouse = _follow_unified(spark, export_folder, live.start_revenue_windows)
     return warehouse.live_revenue_windows.read()
 
 
@@ -82,8 +79,18 @@ def _raw_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
     }
 
 
-def _unified_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
-    return {sandbox.warehouse.change_feed: as_feed_inserts(sandbox.export.sales())}
+def _follow_unified(
+    spark: SparkSession, export_folder: str, start: Callable[[Warehouse], StreamingQuery]
+) -> Warehouse:
+    """Store the booked sales in the unified table by deliveries, which the silver job publishes."""
+    sandbox = Sandbox(spark, export_folder, publish_changes=True)
+    warehouse, sales = sandbox.warehouse, sandbox.export.sales()
+    turn = F.pmod(F.hash("sale_id", "sale_date"), F.lit(DELIVERIES))
+    for delivery in range(DELIVERIES):
+        silver.import_history(warehouse, sales.where(turn == delivery))
+        silver.run(warehouse)
+        start(warehouse).awaitTermination()
+    return warehouse
 
 
 def _deliver(

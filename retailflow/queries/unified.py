@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import silver
+from retailflow.plans import corrections, silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
 from retailflow.schemas import SALE
@@ -42,6 +42,15 @@ def silver_change_feed(spark: SparkSession, export_folder: str) -> DataFrame:
     return warehouse.change_feed.read().drop("merge_id")
 
 
+def quarantine_repair(spark: SparkSession, export_folder: str) -> DataFrame:
+    """Release rows written in a store's local notation from quarantine; returns the unified table."""
+    sandbox = Sandbox(spark, export_folder)
+    warehouse = sandbox.prepare(sandbox.put_raw_tables, sandbox.put_catalogue)
+    sandbox.prepare(lambda: silver.run(warehouse), lambda: silver.screen_feeds(warehouse))
+    corrections.repair_quarantined(warehouse)
+    return _unified_table(warehouse)
+
+
 def _merged(
     spark: SparkSession, export_folder: str, policy: MergePolicy, times: int = 1
 ) -> Warehouse:

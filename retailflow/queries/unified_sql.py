@@ -1,6 +1,6 @@
 """The results of `unified`, stated in SQL for DuckDB."""
 
-from retailflow.queries.inputs_sql import LAYERS, merged, one_per_sale
+from retailflow.queries.inputs_sql import LAYERS, merged, one_per_sale, translated, typed
 
 UNIFIED_SALES = f"{LAYERS} SELECT * FROM unified"
 
@@ -23,6 +23,27 @@ MERGED_BY_NUMBER = f"""{LAYERS},
 latest AS {one_per_sale("unified", "store_name, sale_id")}
 SELECT * FROM {merged("latest", "store_name, sale_id")}"""
 
+_BLANK = r"[ \t\n\r\f\x0B]*"
+REPAIRED_SALES = rf"""{LAYERS},
+repaired AS (
+    SELECT * REPLACE (
+        CASE store_id
+            WHEN 'new_york'
+                THEN regexp_replace(sale_date, '^{_BLANK}(\d\d)/(\d\d)/(\d\d\d\d)', '\3-\1-\2')
+            WHEN 'paris'
+                THEN regexp_replace(sale_date, '^{_BLANK}(\d\d)/(\d\d)/(\d\d\d\d)', '\3-\2-\1')
+            ELSE regexp_replace(sale_date, '^{_BLANK}(\d\d\d\d)年(\d\d)月(\d\d)日', '\1-\2-\3')
+        END AS sale_date,
+        CASE store_id
+            WHEN 'new_york' THEN regexp_replace(unit_price, '^{_BLANK}\$([-+0-9])', '\1')
+            WHEN 'paris' THEN replace(unit_price, ',', '.')
+            ELSE regexp_replace(unit_price, '([0-9])円{_BLANK}$', '\1')
+        END AS unit_price,
+        if(store_id = 'tokyo', translate(quantity, '０１２３４５６７８９', '0123456789'), quantity)
+            AS quantity)
+    FROM raw)
+SELECT * FROM {one_per_sale(translated(typed("repaired")))}"""
+
 MERGE_CHANGES = f"""{LAYERS},
 incoming AS (SELECT * EXCLUDE (ingested_at, source_file) FROM unified),
 held AS (SELECT * EXCLUDE (ingested_at, source_file) FROM booked),

@@ -7,14 +7,19 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_THREADS = 8
 
+_to_release: ContextVar[list[DataFrame] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -34,16 +39,33 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks before work that is far heavier than their bytes suggest."""
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(tasks, key)
+    return frame.repartition(tasks, *keys)
 
 
 def durable(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives the loss of executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _to_release.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """When the block or decorated function ends, remove what `durable` stored during it."""
+    made: list[DataFrame] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        files = Files(made[0].sparkSession) if made else None
+        for frame in made:
+            files.remove_scratch(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 @contextmanager
@@ -59,5 +81,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, wait for all, and return their results in order."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -53,10 +53,13 @@ ROW_ID = schema(added_in=INT, row_no=LONG)
 # could be found again, so that a new catalogue edition can be applied to these rows too.
 SOURCE_LABELS = schema(source_name=TEXT, source_category=TEXT)
 
-STORED_SALE = schema(SALE, SOURCE_LABELS, ROW_ID, year_month=TEXT)
-STORED_UPDATE = schema(STORED_SALE, previous=SALE, merge_id=INT)
+# The partition that a row lies in. It, too, is the same in silver and gold.
+PLACE = schema(year_month=TEXT, cell=TEXT)
+
+STORED_SALE = schema(SALE, SOURCE_LABELS, ROW_ID, PLACE)
+STORED_UPDATE = schema(STORED_SALE, previous=SALE, removed=T.BooleanType(), merge_id=INT)
 STORED_FACT = schema(
-    SALE, ROW_ID, rate_eur=RATE, amount_eur=EUROS, built_at=T.TimestampType(), year_month=TEXT
+    SALE, ROW_ID, schema(rate_eur=RATE, amount_eur=EUROS, built_at=T.TimestampType()), PLACE
 )
 
 

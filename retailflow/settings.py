@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -42,6 +43,27 @@ FRENCH = Dialect(
 DIALECTS = {"english": ENGLISH, "french": FRENCH}
 
 
+@dataclass(frozen=True)
+class Notation:
+    """How a store writes values when it strays from the standard. Only repairs go by this.
+
+    date_format: yyyy, MM and dd with any text between them.
+    quantity_digits: the ten digits from zero to nine.
+    """
+
+    date_format: str = "yyyy-MM-dd"
+    price_prefix: str = ""
+    price_suffix: str = ""
+    decimal_mark: str = "."
+    quantity_digits: str = string.digits
+
+    def __post_init__(self) -> None:
+        if any(self.date_format.count(part) != 1 for part in ("yyyy", "MM", "dd")):
+            raise ValueError(f"a date format needs yyyy, MM and dd once each: {self.date_format!r}")
+        if len(set(self.quantity_digits)) != 10:
+            raise ValueError(f"ten different digits are needed: {self.quantity_digits!r}")
+
+
 @dataclass(frozen=True)
 class Store:
     """A shop that sends sales files. Its folder and raw table are named after it by default."""
@@ -54,6 +76,7 @@ class Store:
     dialect: Dialect
     folder: str = ""
     raw_table: str = ""
+    notation: Notation = Notation()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "folder", self.folder or self.store_id)
@@ -62,11 +85,16 @@ class Store:
         _require_identifier(self.raw_table)
 
 
+# The local notations of the retailer's shops.
+US = Notation("MM/dd/yyyy", price_prefix="$")
+FRANCE = Notation("dd/MM/yyyy", decimal_mark=",")
+JAPAN = Notation("yyyy年MM月dd日", price_suffix="円", quantity_digits="０１２３４５６７８９")
+
 # The retailer's shops, and the euros that one unit of each currency is worth.
 DEFAULT_STORES = (
-    Store("new_york", "Boutique New York", "New York", "USA", "USD", ENGLISH),
-    Store("paris", "Boutique Paris", "Paris", "France", "EUR", FRENCH),
-    Store("tokyo", "Boutique Tokyo", "Tokyo", "Japon", "JPY", ENGLISH),
+    Store("new_york", "Boutique New York", "New York", "USA", "USD", ENGLISH, notation=US),
+    Store("paris", "Boutique Paris", "Paris", "France", "EUR", FRENCH, notation=FRANCE),
+    Store("tokyo", "Boutique Tokyo", "Tokyo", "Japon", "JPY", ENGLISH, notation=JAPAN),
 )
 DEFAULT_RATES: Rates = {"EUR": Decimal("1"), "USD": Decimal("0.93"), "JPY": Decimal("0.006")}
 
@@ -93,12 +121,18 @@ class MergePolicy:
             raise ValueError(f"merge keys must be {SALE_KEY} or {UNDATED_SALE_KEY}: {self.keys}")
         object.__setattr__(self, "keys", tuple(key for key in SALE_KEY if key in self.keys))
 
+    @property
+    def matches_undated(self) -> bool:
+        """Whether a line without a date is compared with stored rows at all."""
+        return self.skip_known_keyless or "sale_date" not in self.keys
+
 
 @dataclass(frozen=True)
 class Settings:
     """One deployment. Folders may be any path or URI that Spark's file systems can reach.
 
     max_load_files, max_load_bytes: a backlog of files is worked off in loads of this size.
+    rows_per_cell: the most rows that one partition holds, and so one correction rewrites.
     publish_changes: also write each merge's changes to the table that live indicators follow.
     """
 
@@ -114,11 +148,14 @@ class Settings:
     merge: MergePolicy = MergePolicy()
     max_load_files: int = 20_000
     max_load_bytes: int = 512 * 1024**3
+    rows_per_cell: int = 1_000_000
     publish_changes: bool = False
 
     def __post_init__(self) -> None:
         for namespace in (self.bronze_namespace, self.silver_namespace, self.gold_namespace):
             _require_identifier(namespace)
+        if min(self.max_load_files, self.max_load_bytes, self.rows_per_cell) < 1:
+            raise ValueError("the sizes of loads and cells must be positive")
         if not self.stores:
             raise ValueError("at least one store must be configured")
         for attribute in ("store_id", "name", "folder", "raw_table"):
@@ -163,10 +200,10 @@ def load_settings(path: str | Path) -> Settings:
     return Settings(**values)
 
 
-def _store(dialect: str, **attributes: str) -> Store:
+def _store(dialect: str, notation: Mapping[str, str] | None = None, **attributes: str) -> Store:
     if dialect not in DIALECTS:
         raise ValueError(f"dialect must be one of {sorted(DIALECTS)}: {dialect!r}")
-    return Store(dialect=DIALECTS[dialect], **attributes)
+    return Store(dialect=DIALECTS[dialect], notation=Notation(**notation or {}), **attributes)
 
 
 def _parse(text: str, suffix: str) -> dict[str, Any]:

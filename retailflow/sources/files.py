@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 from typing import Any, NamedTuple
@@ -23,13 +23,11 @@ class FileEntry(NamedTuple):
 
 
 class Files:
-    """The few file operations that the jobs need. None of them deletes or overwrites."""
+    """The few file operations that the jobs need. None of them overwrites anything."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at `path`."""
@@ -41,6 +39,19 @@ class Files:
         with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
             return list(compress(paths, pool.map(self.exists, paths)))
 
+    def describe_all(self, paths: Collection[str]) -> list[FileEntry | None]:
+        """Name, size and time of the file at each path; None where there is none."""
+
+        def describe(path: str) -> FileEntry | None:
+            system, target = self._resolve(path)
+            if not system.exists(target):
+                return None
+            status = system.getFileStatus(target)
+            return FileEntry(posixpath.basename(path), status.getLen(), status.getModificationTime())
+
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            return list(pool.map(describe, paths))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there."""
         system, target = self._resolve(path)
@@ -73,31 +84,21 @@ class Files:
         with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
             list(pool.map(self._rename, destinations, destinations.values()))
 
-    def copy(self, source: str, destination: str) -> None:
-        """Copy one file to a free path."""
-        ends = (*self._resolve(source), *self._resolve(destination))
-        self._hadoop.FileUtil.copy(*ends, False, False, self._conf)
-
-    def can_concatenate(self, path: str) -> bool:
-        """Whether the file system of `path` joins files by itself. Object stores do not."""
-        system, target = self._resolve(path, checksums=False)
-        return system.hasPathCapability(target, "fs.capability.paths.concat")
-
-    def concatenate(self, parts: Sequence[str], destination: str) -> None:
-        """Join files, in order, into a new file in their own folder."""
-        system, target = self._resolve(destination, checksums=False)
-        sources = self._gateway.new_array(self._path, len(parts))
-        for index, part in enumerate(parts):
-            sources[index] = self._path(part)
-        system.create(target, False).close()
-        system.concat(target, sources)
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder of intermediate data. It must be one that the running job made."""
+        system, target = self._resolve(folder)
+        system.delete(target, True)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str, limit: int | None = None) -> bytes:
+        """The content of a small file, or the first `limit` bytes of any."""
         system, target = self._resolve(path)
         stream = system.open(target)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -122,7 +123,7 @@ class Files:
         return system.makeQualified(target).toString()
 
     def _rename(self, source: str, destination: str) -> None:
-        system, target = self._resolve(destination)
+        system, target = self._resolve(destination, source)
         if system.exists(target):
             raise FileExistsError(destination)
         if not system.rename(self._path(source), target):
@@ -132,10 +133,11 @@ class Files:
         system, target = self._resolve(folder)
         return list(system.listStatus(target)) if system.exists(target) else []
 
-    def _resolve(self, path: str, checksums: bool = True) -> tuple[Any, Any]:
+    def _resolve(self, path: str, other_path: str = "") -> tuple[Any, Any]:
         target = self._path(path)
         system = target.getFileSystem(self._conf)
-        # The checksum layer over local disks can neither join files nor handle a colon in a name.
-        if (not checksums or ":" in posixpath.basename(path)) and system.getScheme() == "file":
+        # The checksum layer over local disks cannot handle a colon in a name.
+        names = posixpath.basename(path) + posixpath.basename(other_path)
+        if ":" in names and system.getScheme() == "file":
             system = system.getRawFileSystem()
         return system, target

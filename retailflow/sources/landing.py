@@ -10,18 +10,20 @@ from __future__ import annotations
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.runtime import new_scratch_path
+from retailflow.operators.joins import fits_broadcast
 from retailflow.schemas import LONG, TEXT, schema
 from retailflow.settings import Store
 from retailflow.sources.files import Files
-from retailflow.sources.tables import ANY_FILE_AGE, empty_frame
+from retailflow.sources.tables import ANY_FILE_AGE, empty_frame, small_frame
 
 # `split_start` is the byte at which the task's share of the file begins; `scan_no` rises by
 # one from each line of that share to the next.
@@ -31,8 +33,9 @@ SCANNED_LINES = schema(
 CSV_GLOB = "*.[cC][sS][vV]"
 
 # Spark passes over files whose names start with a dot or an underscore, and trips on colons.
-_UNREADABLE_NAME = re.compile(r"(?:^|/)[._]|:")
+_UNREADABLE_NAME = re.compile(r"^[._]|:")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_STAND_INS, _STAND_IN_PREFIX = "being_read_by_retailflow", "file-"
 
 
 class StoreFile(NamedTuple):
@@ -58,6 +61,8 @@ def is_sales_file(name: str) -> bool:
 def list_sales_files(files: Files, root: str, stores: Iterable[Store]) -> list[StoreFile]:
     """The CSV files that lie directly in the stores' folders under `root`."""
     folders = {store.store_id: f"{root}/{store.folder}" for store in stores}
+    for folder in folders.values():
+        put_back(files, folder)
     return sorted(
         StoreFile(store_id, folder, *entry)
         for store_id, folder in folders.items()
@@ -71,8 +76,8 @@ def in_portions(
 ) -> Iterator[list[StoreFile]]:
     """All files in order, in portions within both limits. A larger file is a portion by itself.
 
-    Among a sale's lines the later load wins, and within a load the greater file name. Since the
-    portions follow the names, where they are cut does not affect any result.
+    Among a sale's lines with one load time the greater file name wins. The portions follow the
+    names, so merging them one by one gives the same winners as merging them together.
     """
     portion, size = [], 0
     for file in sorted(backlog):
@@ -85,59 +90,112 @@ def in_portions(
         yield portion
 
 
-def scan_files(spark: SparkSession, deliveries: Iterable[StoreFile]) -> DataFrame:
-    """The lines of the given files, with the columns of SCANNED_LINES."""
-    scans = []
-    paths = defaultdict(list)
+def unchanged(files: Files, listed: Collection[StoreFile]) -> list[StoreFile]:
+    """Those of the listed files that still lie where they did, with the same size and time."""
+    found = files.describe_all([file.path for file in listed])
+    return [file for file, now in zip(listed, found) if now == (file.name, file.size, file.modified)]
+
+
+@contextmanager
+def scanning(
+    spark: SparkSession, deliveries: Iterable[StoreFile], *streamed: DataFrame
+) -> Iterator[DataFrame]:
+    """The lines of the given files and of `streamed` batches, with the columns of SCANNED_LINES.
+
+    A file whose name Spark would hide or misread is renamed into a subfolder for the length of
+    the block. No content is copied. After a crash, `put_back` undoes the renaming.
+    """
+    files, paths, stand_ins = Files(spark), defaultdict(list), {}
     for file in deliveries:
-        if _UNREADABLE_NAME.search(file.name):
-            stand_in = new_scratch_path(spark, "landed")
-            Files(spark).copy(file.path, stand_in)
-            scans.append(_located(spark.read.text(stand_in), file.store_id, F.lit(file.name)))
-        else:
-            subfolder = file.name.removesuffix(posixpath.basename(file.name))
-            paths[file.store_id, subfolder].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
-    for (store_id, subfolder), group in paths.items():
-        name = F.concat(F.lit(subfolder), _file_name())
-        scans.append(_located(spark.read.text(group), store_id, name))
-    if not scans:
-        return empty_frame(spark, SCANNED_LINES)
-    return _with_scan_order(reduce(DataFrame.unionByName, scans))
-
-
-def stream_folders(
-    spark: SparkSession, root: str, stores: Sequence[Store], files_per_batch: int
-) -> DataFrame:
-    """The lines of CSV files as they appear in the stores' folders, each path once."""
-    reader = spark.readStream.options(
-        pathGlobFilter=CSV_GLOB,
-        maxFileAge=ANY_FILE_AGE,
-        maxFilesPerTrigger=max(files_per_batch // len(stores), 1),
-    )
+        path, subfolder = _readable_path(file), file.name.removesuffix(posixpath.basename(file.name))
+        if renamed := path != file.path:
+            stand_ins[file.path] = path
+        paths[file.store_id, subfolder, renamed].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+    try:
+        files.move_all(stand_ins)
+        scans = list(streamed)
+        for (store_id, subfolder, renamed), group in paths.items():
+            name = _file_name()
+            if renamed:
+                name = _unescaped(F.substr(name, F.lit(len(_STAND_IN_PREFIX) + 1)))
+            scans.append(_located(spark.read.text(group), store_id, F.concat(F.lit(subfolder), name)))
+        lines = reduce(DataFrame.unionByName, scans or [empty_frame(spark, SCANNED_LINES)])
+        yield lines.withColumn("scan_no", F.monotonically_increasing_id())
+    finally:
+        for folder in set(map(posixpath.dirname, stand_ins)):
+            put_back(files, folder)
+
+
+def put_back(files: Files, folder: str) -> None:
+    """Give the files that `scanning` renamed in a folder their names back, where these are free."""
+    for stand_in in files.list_names(f"{folder}/{_STAND_INS}"):
+        path = f"{folder}/{unquote(stand_in.removeprefix(_STAND_IN_PREFIX))}"
+        if stand_in.startswith(_STAND_IN_PREFIX) and not files.exists(path):
+            files.move(f"{folder}/{_STAND_INS}/{stand_in}", path)
+
+
+def stream_folders(spark: SparkSession, root: str, stores: Sequence[Store]) -> DataFrame:
+    """The lines of CSV files as they appear in the stores' folders, each path once.
+
+    Every trigger makes a batch, even without a line, because some files arrive unseen by Spark.
+    """
+    reader = spark.readStream.options(pathGlobFilter=CSV_GLOB, maxFileAge=ANY_FILE_AGE)
     streams = [
         _located(reader.text(f"{root}/{store.folder}"), store.store_id, _file_name())
         for store in stores
     ]
-    return reduce(DataFrame.unionByName, streams)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return reduce(DataFrame.unionByName, streams).unionByName(
+        ticks.load().select(), allowMissingColumns=True
+    )
 
 
-def scan_batch(lines: DataFrame, waiting: Sequence[StoreFile]) -> DataFrame:
-    """A batch of `stream_folders` as `scan_files` would give it; `waiting` is what has landed.
+def scanning_batch(
+    lines: DataFrame, new: Sequence[StoreFile], mended: Sequence[StoreFile], by_name: bool
+) -> AbstractContextManager[DataFrame]:
+    """`scanning` for a batch of `stream_folders`, in which only the `new` files count.
 
-    Odd names mislead a file stream. It never sees a hidden one, and one with a glob character
-    makes it read the batch's other files twice. With such a name about, the files are scanned
-    by name instead.
+    A file stream does not notice that a file was `mended`, so these are scanned by their names.
+    With `by_name` all are, for when the batch cannot be trusted.
     """
-    hidden = {file for file in waiting if file.name.startswith((".", "_"))}
-    if not hidden and not any(_GLOB_CHARACTER.search(file.name) for file in waiting):
-        return _with_scan_order(lines)
-    seen = set(lines.select("store_id", "file_name").distinct().collect())
-    wanted = [file for file in waiting if file in hidden or (file.store_id, file.name) in seen]
-    return scan_files(lines.sparkSession, wanted)
+    spark = lines.sparkSession
+    if by_name:
+        return scanning(spark, [*new, *mended])
+    names = listing_to_join(spark, new).select("store_id", "file_name")
+    return scanning(spark, mended, lines.join(names, names.columns, "left_semi"))
+
 
+def is_odd_name(name: str) -> bool:
+    """Whether a name would mislead a file stream.
+
+    A stream never sees a hidden name, fails on a colon, and reads the batch's other files twice
+    because of a glob character.
+    """
+    return bool(_UNREADABLE_NAME.search(name) or _GLOB_CHARACTER.search(name))
 
-def _with_scan_order(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("scan_no", F.monotonically_increasing_id())
+
+def starts_with(files: Files, file: StoreFile, opening: bytes) -> bool:
+    """Whether a file that is being scanned begins with these few bytes."""
+    return files.read_bytes(_readable_path(file), len(opening)) == opening
+
+
+def listing(spark: SparkSession, deliveries: Collection[StoreFile]) -> DataFrame:
+    """store_id, file_name, size and modified of some files."""
+    rows = [(file.store_id, file.name, file.size, file.modified) for file in deliveries]
+    return small_frame(spark, rows, "store_id string, file_name string, size long, modified long")
+
+
+def listing_to_join(spark: SparkSession, deliveries: Collection[StoreFile]) -> DataFrame:
+    """A `listing` that is broadcast if it is small."""
+    frame, name_bytes = listing(spark, deliveries), sum(len(file.name) for file in deliveries)
+    return frame.hint("broadcast" if fits_broadcast(frame, len(deliveries), name_bytes) else "merge")
+
+
+def _readable_path(file: StoreFile) -> str:
+    folder, name = posixpath.split(file.path)
+    if not _UNREADABLE_NAME.search(name):
+        return file.path
+    return f"{folder}/{_STAND_INS}/{_STAND_IN_PREFIX}{name.replace('%', '%25').replace(':', '%3A')}"
 
 
 def _located(text: DataFrame, store_id: str, file_name: Column) -> DataFrame:
@@ -150,5 +208,10 @@ def _located(text: DataFrame, store_id: str, file_name: Column) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """Spark reports the name as part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """Spark reports the name as part of a URI."""
+    return _unescaped(F.col("_metadata.file_name"))
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent escapes. A plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 from retailflow.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A value for each of a table's partition columns.
+Partition = tuple[str | int | None, ...]
+
 
 def among(column: str, values: Collection[Any]) -> Column:
     """Like `isin`, but None among the values selects nulls. It still prunes partitions."""
@@ -43,11 +45,11 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
 
 @dataclass(eq=False)
 class Table:
-    """An external table with at most one partition column, the last of its schema.
+    """An external table. Its partition columns, if any, are the last of its schema.
 
     The files are the truth: a catalog that has forgotten the table learns it again on first
-    use. A table is created by the first write to it, and reads as empty until then. It must
-    have only one writer at a time.
+    use, and one that still has it at a former location is corrected. A table is created by the
+    first write to it, and reads as empty until then. It must have only one writer at a time.
     """
 
     spark: SparkSession
@@ -55,7 +57,8 @@ class Table:
     name: str
     location: str
     schema: StructType
-    partition: str | None = None
+    partitioned_by: tuple[str, ...] = ()
+    former_locations: tuple[str, ...] = ()
     _registered: bool = field(default=False, init=False)
 
     @property
@@ -63,6 +66,11 @@ class Table:
         """The first part of the table's name."""
         return self.name.rpartition(".")[0]
 
+    @property
+    def partition(self) -> str:
+        """The outer partition column."""
+        return self.partitioned_by[0]
+
     def exists(self) -> bool:
         """Whether the table has been created, in this session or an earlier one."""
         return self.files.exists(self.location)
@@ -71,32 +79,33 @@ class Table:
         """Create the namespace and the table where they are absent."""
         if self._registered:
             return
-        comment = f"Kept by retailflow in {self.location}"
         if not self.spark.catalog.tableExists(self.name):
-            self._register(comment)
-        elif self.spark.catalog.getTable(self.name).description != comment:
-            raise ValueError(f"{self.name} belongs to something else; configure another namespace")
-        else:
+            self._register()
+        elif (comment := self.spark.catalog.getTable(self.name).description) == _mark(self.location):
             self.spark.catalog.refreshTable(self.name)
+        elif comment in map(_mark, self.former_locations):
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._register()
+        else:
+            raise ValueError(f"{self.name} belongs to something else; configure another namespace")
         self._registered = True
 
+    def unregister(self) -> None:
+        """Take the table's name out of the catalog. Its files stay."""
+        self.create()
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._registered = False
+
     def recover(self) -> None:
         """Put the table in order after its writer was killed.
 
-        Spark would publish that writer's leftover task output with the next append. An overwrite
-        may have removed a partition and not yet moved its successor in. And the catalog may not
-        have heard of the partitions that were published.
+        That writer's unpublished output is set aside, or the next append would publish it. And
+        the catalog may not have heard of the partitions that came and went.
         """
-        for name in self.files.list_names(self.location):
-            if name == "_temporary" or name.startswith(".spark-staging-"):
-                leftovers = f"{self.location}/{name}"
-                for value in self._partitions_in(leftovers) - self.partitions():
-                    folder = self._partition_folder(value)
-                    self.files.move(f"{leftovers}/{posixpath.basename(folder)}", folder)
-                self.files.move(leftovers, self._new_draft())
-        if self.partitions():
-            self.create()
-            self.spark.catalog.recoverPartitions(self.name)
+        if self.files.exists(f"{self.location}/_temporary"):
+            self.files.move(f"{self.location}/_temporary", self._new_draft())
+        if self.partitioned_by and self.exists():
+            self._sync_partitions()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -116,8 +125,12 @@ class Table:
         return reader.schema(self.schema[:-1]).parquet(self.location)
 
     def partitions(self) -> set[str | None]:
-        """The partition values that have a folder, as text."""
-        return self._partitions_in(self.location) if self.partition else set()
+        """The values of the outer partition column that have a folder, as text."""
+        if not self.partitioned_by:
+            return set()
+        prefix, names = f"{self.partition}=", self.files.list_names(self.location)
+        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return {None if value == NULL_PARTITION else value for value in values}
 
     def has_partition(self, number: int) -> bool:
         """Whether `add_partition` has published this partition."""
@@ -129,7 +142,8 @@ class Table:
         if not self.has_partition(number):
             draft = self._new_draft()
             rows.select(*self.schema.names[:-1]).write.parquet(draft)
-            self._publish(draft, number)
+            self.files.move(draft, self._partition_folder(number))
+        self._announce(number)
 
     def add_files(self, number: int, paths: Iterable[str]) -> None:
         """Publish Parquet files that have the table's columns as a new partition."""
@@ -137,60 +151,49 @@ class Table:
         draft = self._new_draft()
         self.files.make_folder(draft)
         self.files.move_all({path: f"{draft}/{posixpath.basename(path)}" for path in paths})
-        self._publish(draft, number)
+        self.files.move(draft, self._partition_folder(number))
+        self._announce(number)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files."""
         self._insert(rows, overwrite=False)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content."""
-        self.replace_partitions(rows, vacated=self.partitions())
+        """Make `rows`, which must not be read from the table itself, its whole content."""
+        if self.partitions():
+            self._overwrite_folder(rows, self.location, self.partitioned_by)
+            self._sync_partitions()
+        else:
+            self._insert(rows, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, vacated: Collection[str | None] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, vacated: Collection[Partition] = ()) -> None:
         """Overwrite the partitions that `rows` fall in, and empty the other `vacated` ones.
 
-        In a partitioned table, `rows` may be derived from the table itself.
+        `rows` may be derived from the table itself. But a failure can then lose those partitions,
+        so rows that exist nowhere else must go through a `Draft`.
         """
         emptied = set(vacated)
         if emptied:
-            refilled = rows.where(among(self.partition, emptied)).select(self.partition).distinct()
-            emptied -= {value for (value,) in refilled.collect()}
+            emptied -= set(map(tuple, rows.select(*self.partitioned_by).distinct().collect()))
         self._insert(rows, overwrite=True)
-        nulls = ", ".join("NULL" for _ in self.schema.names[:-1])
-        for value in emptied:
+        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partitioned_by)))
+        for values in emptied:
+            place = ", ".join(map("{} = {}".format, self.partitioned_by, map(_literal, values)))
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = {_literal(value)}) "
-                f"SELECT {nulls} WHERE false"
+                f"INSERT OVERWRITE {self.name} PARTITION ({place}) SELECT {nulls} WHERE false"
             )
 
-    def compact(self) -> set[str | None]:
-        """Rewrite the partitions that appends have left in many small files; return them."""
-        crowded = set(filter(self._is_crowded, self.partitions()))
-        if crowded:
-            self.replace_partitions(self.read_partitions(crowded).hint("rebalance", self.partition))
-        return crowded
-
-    def _is_crowded(self, value: str | None) -> bool:
-        entries = self.files.list_files(self._partition_folder(value))
-        sizes = [entry.size for entry in entries if entry.name.endswith(".parquet")]
-        return len(sizes) > 1 and sum(sizes) / len(sizes) < SMALL_FILE_BYTES
-
-    def _partitions_in(self, folder: str) -> set[str | None]:
-        prefix, names = f"{self.partition}=", self.files.list_names(folder)
-        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return {None if value == NULL_PARTITION else value for value in values}
-
-    def _register(self, comment: str) -> None:
+    def _register(self) -> None:
         has_partitions = bool(self.partitions())
         self.files.make_folder(self.location)
         folder = _literal(posixpath.dirname(self.location))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {folder}")
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition})"
+        columns = ", ".join(self.partitioned_by)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"{layout if self.partition else ''} "
-            f"COMMENT {_literal(comment)} LOCATION {_literal(self.location)}"
+            f"{layout if columns else ''} "
+            f"COMMENT {_literal(_mark(self.location))} LOCATION {_literal(self.location)}"
         )
         if has_partitions:
             self.spark.catalog.recoverPartitions(self.name)
@@ -201,8 +204,17 @@ class Table:
         # A stream writes from a session of its own, which leaves this one with an old file list.
         self.spark.catalog.refreshTable(self.name)
 
-    def _publish(self, draft: str, number: int) -> None:
-        self.files.move(draft, self._partition_folder(number))
+    def _overwrite_folder(self, rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
+        """Make `rows` the content of a folder that has the partition columns `levels` below it."""
+        columns = [name for name in self.schema.names if name not in self.partitioned_by]
+        writer = rows.select(*columns, *levels).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=list(levels))
+
+    def _sync_partitions(self) -> None:
+        self.create()
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+    def _announce(self, number: int) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition} = {number})"
         )
@@ -215,7 +227,39 @@ class Table:
         return f"{self.location}/{self.partition}={NULL_PARTITION if value is None else value}"
 
 
-def _literal(text: str | None) -> str:
-    if text is None:
+class Draft:
+    """A copy of the rows with which one step of a job overwrites part of a table.
+
+    The copy appears whole or not at all. If the overwrite fails, the step is run again under the
+    same name, finds the copy, and so needs nothing from the partitions that it may have damaged.
+    """
+
+    def __init__(self, table: Table, step_name: str) -> None:
+        self._table = table
+        self._folder = f"{table.location}/_draft_{step_name}"
+        self._written_here = False
+
+    def of(self, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of the copy. `rows` is called only if there is none yet."""
+        table = self._table
+        if not table.files.exists(self._folder):
+            unfinished = f"{self._folder}_{uuid.uuid4().hex}"
+            rows().select(*table.schema.names).write.parquet(f"{unfinished}/rows")
+            table.files.move(unfinished, self._folder)
+            self._written_here = True
+        return table.spark.read.schema(table.schema).parquet(f"{self._folder}/rows")
+
+    def discard(self) -> None:
+        """Remove the copy once its step is on record as done. One from a failed run is left."""
+        if self._written_here:
+            self._table.files.remove_scratch(self._folder)
+
+
+def _mark(location: str) -> str:
+    return f"Kept by retailflow in {location}"
+
+
+def _literal(value: str | int | None) -> str:
+    if value is None:
         return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,55 +2,77 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+import shutil
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.runtime import concurrently, new_scratch_path, spread
+from retailflow.runtime import concurrently, new_scratch_path
 from retailflow.sources.files import Files
+from retailflow.sources.tables import small_frame
 
-LINES_PER_PIECE = 1 << 16
 
-
-def write_text_files(
-    lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE
-) -> list[str]:
+def write_text_files(lines: DataFrame, root: str) -> list[str]:
     """Write (path, line_no, line_text) rows as files under `root` and return their paths.
 
-    `root` must be on the file system of the shared folder. Tasks write a long file in pieces,
-    which that file system then joins; where it cannot, each file is streamed out as one piece.
+    `root` must be on the file system of the shared folder. The lines are sorted into equal ranges,
+    one for each task, so there are at most as many pieces as files and tasks together, however
+    the lines are numbered. Executors then join the pieces of the files that span several ranges.
     """
     spark = lines.sparkSession
-    files, drafts = Files(spark), new_scratch_path(spark, "pieces")
-    piece_no = F.expr(f"line_no div {lines_per_piece}" if files.can_concatenate(drafts) else "0")
-    labelled = lines.withColumns({"piece_no": piece_no, "piece": F.xxhash64("path", piece_no)})
+    files = Files(spark)
+    drafts = files.qualified(new_scratch_path(spark, "pieces"))
+    labelled = lines.withColumn("file", F.xxhash64("path"))
     writer = (
-        spread(labelled, "piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", F.coalesce("line_text", F.lit("")).alias("line_text"))
-        .write.partitionBy("piece")
+        labelled.repartitionByRange("file", "line_no")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", F.coalesce("line_text", F.lit("")).alias("line_text"))
+        .write.partitionBy("file")
     )
-    labels = labelled.select("path", "piece_no", "piece").distinct()
+    labels = labelled.select("path", "file").distinct()
     _, written = concurrently(spark, partial(writer.text, drafts), labels.collect)
 
-    pieces = defaultdict(list)
-    for path, _, piece in sorted(written):
+    wholes, to_join = {}, []
+    for path, label in sorted(written):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside {root}")
-        pieces[path].append(f"{drafts}/piece={piece}")
-    wholes = concurrently(spark, *[partial(_joined, files, folders) for folders in pieces.values()])
-    files.move_all({whole: f"{root}/{path}" for whole, path in zip(wholes, pieces)})
-    return list(pieces)
-
-
-def _joined(files: Files, folders: list[str]) -> str:
-    """The path of one file with the content of the folders' files, in order."""
-    parts = [f"{folder}/{name}" for folder in folders for name in sorted(files.list_names(folder))]
-    if len(parts) == 1:
-        return parts[0]
-    gathered = [f"{folders[0]}/{index}" for index in range(len(parts))]
-    files.move_all(dict(zip(parts, gathered)))
-    files.concatenate(gathered, f"{folders[0]}/whole")
-    return f"{folders[0]}/whole"
+        folder = f"{drafts}/file={label}"
+        pieces = [f"{folder}/{name}" for name in sorted(files.list_names(folder), key=_task_order)]
+        wholes[path] = pieces[0] if len(pieces) == 1 else f"{folder}/whole"
+        if len(pieces) > 1:
+            to_join.append((wholes[path], pieces))
+    if to_join:
+        _join_pieces(spark, to_join)
+    files.move_all({whole: f"{root}/{path}" for path, whole in wholes.items()})
+    files.remove_scratch(drafts)
+    return list(wholes)
+
+
+def _task_order(part_name: str) -> tuple[int, str]:
+    return int(part_name.split("-")[1]), part_name
+
+
+def _join_pieces(spark: SparkSession, plans: list[tuple[str, list[str]]]) -> None:
+    """Have a task copy each list of pieces, byte for byte, into one file."""
+
+    def for_arrow(uri: str) -> str:
+        return re.sub("^s3a:", "s3:", uri.removeprefix("file:"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for plan in batch.to_pylist():
+                system, whole = FileSystem.from_uri(for_arrow(plan["whole"]))
+                with system.open_output_stream(whole) as target:
+                    for piece in plan["pieces"]:
+                        _, path = FileSystem.from_uri(for_arrow(piece))
+                        with system.open_input_stream(path) as source:
+                            shutil.copyfileobj(source, target)
+            yield batch
+
+    listed = small_frame(spark, plans, "whole string, pieces array<string>")
+    listed.mapInArrow(join, listed.schema).write.format("noop").mode("append").save()

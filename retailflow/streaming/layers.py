@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.operators.harmonise import stack_feeds
 from retailflow.plans import bronze, silver
+from retailflow.plans.file_log import landed_files
 from retailflow.plans.tracked import TrackedTable
 from retailflow.plans.warehouse import Warehouse
 from retailflow.settings import MergePolicy
-from retailflow.sources.landing import scan_batch, stream_folders
+from retailflow.sources.landing import is_odd_name, scanning_batch, stream_folders
 from retailflow.streaming import runner
 
 
 def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load files as they land, each batch as one load. A file name is loaded only once."""
+    """Load files as they land, all that are waiting as one load.
+
+    A store's file name is loaded only once: if it lands again, it stays in landing. A refused
+    file is loaded when it has been mended.
+    """
     settings = warehouse.settings
     for store in settings.stores:
         warehouse.files.make_folder(f"{settings.landing_root}/{store.folder}")
@@ -25,15 +31,16 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
 
     def load(lines: DataFrame, batch_id: int) -> None:
         bronze.finish_interrupted(warehouse)
-        if warehouse.load_journal.latest().details.get("batch_id") != batch_id:
-            waiting = bronze.fresh_files(warehouse)
-            scanned = scan_batch(lines, waiting)
-            step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
+        landed = landed_files(warehouse)
+        if waiting := landed.new + landed.mended:
+            # Some files of a batch that is delivered again have been archived already.
+            is_repeat = warehouse.load_journal.latest().details.get("batch_id") == batch_id
+            by_name = is_repeat or any(is_odd_name(file.name) for file in chain(*landed))
+            with scanning_batch(lines, landed.new, landed.mended, by_name) as scanned:
+                step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
             bronze.close_load(warehouse, step)
 
-    stream = stream_folders(
-        warehouse.spark, settings.landing_root, settings.stores, settings.max_load_files
-    )
+    stream = stream_folders(warehouse.spark, settings.landing_root, settings.stores)
     return runner.start(warehouse, "bronze", stream, load, every)
 
 

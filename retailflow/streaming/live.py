@@ -6,7 +6,7 @@ is one row per group of the result, never one per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,12 @@ from retailflow.operators import kpis
 from retailflow.operators.catalogue import LABELS, translate
 from retailflow.operators.feed_audit import load_quality
 from retailflow.operators.harmonise import harmonise
+from retailflow.operators.merge import change_feed
 from retailflow.plans import kpi_tables, silver
 from retailflow.plans.warehouse import Warehouse
+from retailflow.runtime import durable
 from retailflow.schemas import SALE, SOURCE_LABELS, TEXT
+from retailflow.sources.tables import among, small_frame
 from retailflow.streaming import runner
 from retailflow.streaming.layers import merge_batch, raw_stream
 
@@ -25,17 +28,17 @@ def start_store_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
     """Monthly revenue per store straight from the raw tables, without waiting for translation.
 
     A correction must replace the amount counted before, so the winning line of every sale is
-    kept, without labels, in a table. The months that a batch changes there are summed anew.
+    kept in a ledger, without its labels and places. A batch adds the signed differences that it
+    makes there to the running totals, so no month is summed again.
     """
     ledger, settings = warehouse.live_sales, warehouse.settings
+    unneeded = [*LABELS, *SOURCE_LABELS.names, "city", "country"]
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        blanks = dict.fromkeys([*LABELS, *SOURCE_LABELS.names], F.lit(None).cast(TEXT))
-        unlabelled = lines.withColumns(blanks).select(*SALE.names, *SOURCE_LABELS.names)
-        merge_batch(ledger, unlabelled, settings.merge, batch_id)
+        narrow = lines.withColumns(dict.fromkeys(unneeded, F.lit(None).cast(TEXT)))
+        merge_batch(ledger, narrow.select(*SALE.names, *SOURCE_LABELS.names), settings.merge, batch_id)
         months = ledger.months_since(ledger.last_merge() - 1)
-        fact = kpis.to_fact(ledger.rows.read_partitions(months), settings.rates)
-        totals = kpis.totals_by(fact, *kpi_tables.STORE_MONTH)
+        totals = kpis.read_tallies(_caught_up_tallies(warehouse).where(among("year_month", months)))
         kpi_tables.replace_months(warehouse.live_store_monthly, totals, months)
 
     stream = harmonise(raw_stream(warehouse)).drop(*LABELS)
@@ -57,14 +60,29 @@ def start_top_products(
 ) -> StreamingQuery:
     """The best products by revenue and by units.
 
-    Returns and corrections can let a leader fall, so every batch ranks all totals again.
+    A batch emits only the totals that it changes, and these are ranked against the stored leaders.
+    All products are ranked again only if a return or a correction may have let another one in.
     """
-    tallies = kpis.tally(_fact_stream(warehouse), "product_name")
-
-    def update(batch: DataFrame, _: int) -> None:
-        warehouse.live_top_products.replace(kpis.leaderboards(kpis.read_tallies(batch), size))
-
-    return runner.start(warehouse, "top_products", tallies, update, every, "complete")
+    tallies, board = warehouse.live_product_tallies, warehouse.live_top_products
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        tallies.add_partition(batch_id, durable(batch).hint("rebalance"))
+        changed = tallies.read_partitions({batch_id}).drop("batch_id")
+        before = board.read().collect()
+        holders = board.read().drop("ranked_by", "rank_no").distinct()
+        rivals = kpis.read_tallies(changed).select(holders.columns)
+        leaders = kpis.leaderboards(
+            holders.join(changed, "product_name", "left_anti").unionByName(rivals), size
+        ).collect()
+        if not _bars_have_held(before, leaders, size):
+            newest = F.max_by(F.struct(*kpis.TALLIES), "batch_id").alias("newest")
+            current = tallies.read().groupBy("product_name").agg(newest)
+            totals = kpis.read_tallies(current.select("product_name", "newest.*"))
+            leaders = kpis.leaderboards(totals, size).collect()
+        board.replace(small_frame(warehouse.spark, leaders, board.schema.toDDL()).coalesce(1))
+
+    stream = kpis.tally(_fact_stream(warehouse), "product_name")
+    return runner.start(warehouse, "top_products", stream, update, every, "update")
 
 
 def start_revenue_windows(
@@ -89,9 +107,44 @@ def start_revenue_windows(
     return runner.start(warehouse, "revenue_windows", tallies, update, every, "complete")
 
 
+def _caught_up_tallies(warehouse: Warehouse) -> DataFrame:
+    """The totals per month and store, after adding the ledger's changes that they lack.
+
+    They are one small file that names the merge it reflects, so nothing is added twice.
+    """
+    table, ledger, keys = warehouse.live_store_tallies, warehouse.live_sales, kpi_tables.STORE_MONTH
+    reached = table.read().select(F.max("merge_id")).first()[0] or 0
+    if reached < ledger.last_merge():
+        feed = kpis.to_fact(change_feed(ledger.changes_since(reached)), warehouse.settings.rates)
+        both = table.read().drop("merge_id").unionByName(kpis.tally(feed, *keys))
+        sums = durable(kpis.add_tallies(both, *keys)).coalesce(1)
+        table.replace(sums.withColumn("merge_id", F.lit(ledger.last_merge())))
+    return table.read().drop("merge_id")
+
+
+def _bars_have_held(before: list[Row], after: list[Row], size: int) -> bool:
+    """Whether the last place of both lists is as hard to reach as it was.
+
+    Then no product whose totals have not changed can have entered a list.
+    """
+
+    def last_places(leaders: list[Row]) -> dict[str, tuple]:
+        measures = {"revenue": "revenue_eur", "quantity": "total_quantity"}
+        return {
+            row.ranked_by: (-row[measures[row.ranked_by]], row.product_name)
+            for row in leaders
+            if row.rank_no == size
+        }
+
+    old, new = last_places(before), last_places(after)
+    return len(old) == len(new) == 2 and all(new[name] <= old[name] for name in old)
+
+
 def _fact_stream(warehouse: Warehouse) -> DataFrame:
     """The unified table as a stream of its changes, in euros.
 
     The table's own files will not do: a merge rewrites them, and old rows would count again.
     """
+    if not warehouse.settings.publish_changes:
+        raise ValueError("this indicator follows the change feed; turn publish_changes on")
     return kpis.to_fact(warehouse.change_feed.read_stream(), warehouse.settings.rates)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.plans.warehouse import Warehouse
+from retailflow.runtime import releasing_scratch
 
 
 def start(
@@ -21,13 +22,13 @@ def start(
     """Start the named stream where it last stopped.
 
     With an interval such as "5 minutes" it runs until it is stopped. Without one it works off
-    what has arrived and ends, which suits a scheduler.
+    what has arrived and ends, which suits a scheduler. A batch leaves no intermediate data behind.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.stream_folder(name))
         .trigger(**trigger)
-        .foreachBatch(write_batch)
+        .foreachBatch(releasing_scratch()(write_batch))
         .start()
     )

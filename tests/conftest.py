@@ -13,13 +13,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_export():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_export():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_export(data_folder):
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_export(data_folder):
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")

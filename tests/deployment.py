@@ -1,5 +1,6 @@
 """A deployment in a test's own folder. All sales that the tests send to it are made up."""
 
+import os
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -40,11 +41,13 @@ class Deployment:
     def write_catalogue(self, *entries):
         self.write("catalogue.csv", "\n".join([CATALOGUE_HEADER, *entries]))
 
-    def land(self, store_id, name, *records):
-        """Deliver a file with the store's own header."""
+    def land(self, store_id, name, *records, modified=None):
+        """Deliver a file with the store's own header, and perhaps a time of its own."""
         store = self.settings.store(store_id)
         lines = [",".join(store.dialect.header), *records]
         self.write(f"landing/{store.folder}/{name}", "\n".join(lines) + "\n")
+        if modified:
+            os.utime(self.folder / "landing" / store.folder / name, (modified, modified))
 
     def files(self, subfolder, pattern="*"):
         root = self.folder / subfolder

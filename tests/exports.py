@@ -62,6 +62,7 @@ PLACES = [
 FILE_NAMES = [
     *["a.csv", "A.csv", "b.CSV", "c (1).Csv", "d+e%20f.csv", "g[1]{x}*?.csv", "h=1#.csv"],
     *["été.csv", "i.csv", "j.csv", "k.csv", "l.csv", "m.csv", "n.csv"],
+    *["_b.csv", ".b.csv", "b 10:30.csv"],
     *["o.csv.tmp", "p.txt", "csv", "q.csv ", "old/a.csv", "r.csv/inner.csv"],
 ]
 
@@ -125,8 +126,8 @@ def _awkward_files(chance, record):
         )
         if not header:
             return chance.choice([[None], ["  ", ""], [";".join(names)]])
-        start = chance.choice([[], [], [None, " "]])
-        mark = chance.choice(["", "", "\ufeff"])
+        start = chance.choice([[], [], [None, " "]] * 3 + [["\ufeff"]])
+        mark = chance.choice(["", "", "\ufeff"] * 4 + ["\ufeff\ufeff"])
         body = [line(len(header)) for _ in range(chance.choice([0, 1, 12, 30]))]
         return [*start, mark + ",".join(header), *body, *body[:2]]
 

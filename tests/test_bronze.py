@@ -1,12 +1,14 @@
 """Loading and archiving files. All files, broken ones included, are made up for the tests."""
 
+import pytest
+
 from retailflow import Store
-from retailflow.plans import archive, bronze
+from retailflow.plans import archive, bronze, silver
 from retailflow.queries.landing import stored_records
 from retailflow.settings import ENGLISH, FRENCH
+from retailflow.sources import text_files
 from retailflow.sources.landing import StoreFile, in_portions
 from retailflow.sources.tables import small_frame
-from retailflow.sources.text_files import write_text_files
 from tests.support import bag, texts
 
 HEADER = ",".join(ENGLISH.header)
@@ -28,7 +30,7 @@ def test_only_csv_files_with_a_good_header_are_loaded_and_archived(deployment):
     left = {"c.txt", "d.csv.tmp", "old/e.csv", "swapped.csv", "nothing.csv"}
     assert deployment.files("landing/tokyo") == left
     refused = warehouse.file_log.read().where("status != 'ok'")
-    assert texts(refused, "file_name", "status") == ["swapped.csv wrong_columns"]
+    assert texts(refused, "file_name", "status") == ["nothing.csv empty", "swapped.csv wrong_columns"]
 
     bronze.recover_refused(warehouse)
     recovered = warehouse.recovered_records.read()
@@ -94,6 +96,54 @@ def test_a_new_store_needs_only_settings_and_a_backlog_takes_several_loads(deplo
     assert deployment.files("archive") == {"ch/a.csv", "ch/b.csv", "ch/c.csv"}
 
 
+@pytest.mark.parametrize(
+    "limit", [{}, {"max_load_files": 2}, {"max_load_bytes": 1}], ids=["none", "files", "bytes"]
+)
+def test_a_limit_and_a_stop_in_mid_backlog_change_no_winner_and_no_load_time(deployment, limit):
+    deployment.change(**limit)
+    for age, (name, price) in enumerate({"a.csv": 99, "b.csv": 50, "c.csv": 10}.items()):
+        deployment.land("paris", name, f"1,2024-01-05,Sac,Sacs,{price},1", modified=9000 - age)
+    bronze.run(deployment.start(), max_loads=1)
+    silver.run(deployment.start())
+    warehouse = deployment.start()
+    bronze.run(warehouse)
+    silver.run(warehouse)
+
+    assert texts(warehouse.sales.rows.read(), "source_file", "unit_price") == ["c.csv 10.00"]
+    raw = warehouse.raw[deployment.settings.store("paris")].read()
+    assert list(bag(raw, "ingested_at").values()) == [3]
+
+
+def test_a_file_that_lands_during_a_stop_belongs_to_a_later_run(deployment):
+    deployment.change(max_load_files=1)
+    for name in ("a.csv", "b.csv"):
+        deployment.land("tokyo", name, SALE, modified=9000)
+    bronze.run(deployment.start(), max_loads=1)
+    deployment.land("tokyo", "a.csv", SALE)
+    bronze.run(deployment.start())
+
+    loads = deployment.start().file_log.read().orderBy("load_id").collect()
+    assert [load.file_name for load in loads] == ["a.csv", "b.csv", "a.csv"]
+    assert loads[0].ingested_at == loads[1].ingested_at < loads[2].ingested_at
+
+
+def test_a_first_line_that_is_only_a_byte_order_mark_is_a_wrong_header(deployment):
+    for name in ("a.csv", "_a.csv"):
+        deployment.write(f"landing/tokyo/{name}", f"\ufeff\n{HEADER}\n{SALE}\n")
+    warehouse = deployment.start()
+    bronze.run(warehouse)
+
+    assert stored_records(warehouse).count() == 0
+    assert texts(warehouse.rejected_lines.read(), "line_no") == ["2", "2", "3", "3"]
+    assert deployment.files("landing/tokyo") == {"a.csv", "_a.csv"}
+
+
+def test_a_file_that_a_crash_left_under_its_stand_in_name_is_loaded(deployment):
+    deployment.land("tokyo", "being_read_by_retailflow/file-_a 10%3A30.csv", SALE)
+    bronze.run(deployment.start())
+    assert deployment.files("archive/tokyo") == {"_a 10:30.csv"}
+
+
 def test_portions_keep_every_file_and_the_order_of_names():
     sizes = {"d": 1, "a": 4, "c": 99, "b": 6, "e": 1, "f": 1, "g": 1}
     files = [StoreFile("tokyo", "", name, size, 0) for name, size in sizes.items()]
@@ -114,11 +164,23 @@ def test_restoring_skips_landed_names_and_a_second_time_moves_nothing(deployment
     assert (deployment.folder / "landing/tokyo/b.csv").read_text() == "landed since"
 
 
-def test_a_file_written_in_pieces_comes_out_whole_and_in_order(spark, tmp_path):
-    lines = [("x/long.csv", number, f"line {number}") for number in range(30, -10, -1)]
+@pytest.mark.parametrize("step", [1, 10**12], ids=["dense", "sparse"])
+def test_a_file_is_written_in_one_piece_per_task_however_its_lines_are_numbered(
+    spark, tmp_path, configure, monkeypatch, step
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    joined, join = [], text_files._join_pieces
+
+    def recording_join(session, plans):
+        joined.extend(len(pieces) for _, pieces in plans)
+        join(session, plans)
+
+    monkeypatch.setattr(text_files, "_join_pieces", recording_join)
+    lines = [("x/long.csv", number * step, f"line {number}") for number in range(1500, -10, -1)]
     columns = "path string, line_no bigint, line_text string"
     frame = small_frame(spark, [*lines, ("empty.csv", 1, None)], columns)
 
-    assert write_text_files(frame, str(tmp_path), lines_per_piece=4) == ["empty.csv", "x/long.csv"]
+    assert text_files.write_text_files(frame, str(tmp_path)) == ["empty.csv", "x/long.csv"]
+    assert joined == [8]
     expected = [text for _, _, text in sorted(lines)]
     assert (tmp_path / "x/long.csv").read_text().splitlines() == expected

@@ -4,16 +4,7 @@ import pytest
 
 from retailflow.plans import bronze
 from retailflow.queries import catalogue, catalogue_sql, landing, landing_sql, reports, reports_sql
-from tests.support import assert_matches_sql
-
-
-def lose_executor_state(spark):
-    """Make the local session forget what a cluster forgets when its executors die."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_matches_sql, lose_executor_state
 
 
 @pytest.mark.parametrize(

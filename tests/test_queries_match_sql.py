@@ -57,6 +57,7 @@ STATEMENTS = {
     unified.silver_merge_null_safe: unified_sql.MERGED_WITHOUT_KNOWN_KEYLESS,
     unified.silver_merge_redated: unified_sql.MERGED_BY_NUMBER,
     unified.silver_change_feed: unified_sql.MERGE_CHANGES,
+    unified.quarantine_repair: unified_sql.REPAIRED_SALES,
     kpis.gold_sales_fact: kpis_sql.SALES_FACT,
     kpis.gold_build_tables: kpis_sql.BOOKED_KPIS,
     kpis.gold_fact_merge: kpis_sql.MERGED_FACT,
@@ -72,6 +73,10 @@ STATEMENTS = {
     runs.medallion_first_run: runs_sql.FIRST_RUN_KPIS,
     runs.medallion_scheduled_run: runs_sql.SCHEDULED_RUN_KPIS,
     runs.medallion_restart: runs_sql.STORE_STATUS,
+    runs.medallion_backlog: runs_sql.FIRST_RUN_KPIS,
+    runs.medallion_admit_recovered: runs_sql.ADMITTED_KPIS,
+    runs.medallion_withdraw_files: runs_sql.FACT_WITHOUT_FIX_FILES,
+    runs.archive_rebuild_history: runs_sql.KPIS_BEFORE_AND_AFTER_REBUILD,
     runs.archive_replay: runs_sql.REPLAY_KPIS,
     runs.silver_schema_check: runs_sql.BUSINESS_COLUMN_COUNTS,
     reports.missing_sale_days: reports_sql.SILENT_DAYS,

@@ -95,17 +95,32 @@ def test_a_crash_after_every_single_write_loses_and_doubles_nothing(running, mon
     assert_holds_both_deliveries(running.start())
 
 
-def test_an_overwrite_that_died_between_removing_and_renaming_loses_no_month(running):
-    running.start().sales.journal.begin()
-    table = running.folder / "warehouse/silver/unified_sales"
-    (table / ".spark-staging-1").mkdir()
-    (table / "year_month=2024-02").rename(table / ".spark-staging-1/year_month=2024-02")
+def test_an_overwrite_that_died_between_removing_and_renaming_loses_no_row(running, monkeypatch):
+    def lose_the_old_rows(table, *_):
+        month = running.folder / "warehouse/silver/unified_sales/year_month=2024-01"
+        month.rename(running.folder / "lost")
+        raise Crash
 
     second_delivery(running)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "replace_partitions", lose_the_old_rows)
+        medallion.run(running.start())
+
     medallion.run(running.start())
     assert_holds_both_deliveries(running.start())
 
 
+def test_only_merged_fact_rows_get_a_new_build_time(running):
+    ((first_build,),) = running.start().fact.read().select("built_at").distinct().collect()
+    second_delivery(running)
+    medallion.run(running.start())
+
+    fact = running.start().fact.read()
+    assert fact.where(fact.built_at == first_build).count() == 3
+    rebuilt = texts(fact.where(fact.built_at > first_build), "source_file")
+    assert rebuilt == ["fix.csv", "mar.csv", "mar.csv"]
+
+
 def test_a_catalog_that_has_forgotten_the_tables_learns_them_from_the_files(spark, running):
     settings = running.settings
     for name in (settings.bronze_namespace, settings.silver_namespace, settings.gold_namespace):
@@ -148,7 +163,7 @@ def test_a_replay_loads_everything_again_and_leaves_the_old_tables(spark, runnin
     assert running.files("archive") == {"new_york/jan.csv", "paris/jan.csv"}
 
 
-def test_compacting_leaves_one_file_a_month_and_the_same_rows(running):
+def test_compacting_leaves_one_file_a_month_and_rows_that_can_still_be_corrected(running):
     second_delivery(running)
     medallion.run(running.start())
     medallion.compact(running.start())
@@ -156,6 +171,9 @@ def test_compacting_leaves_one_file_a_month_and_the_same_rows(running):
     for table in ("silver/unified_sales", "gold/sales_fact"):
         assert len(running.files(f"warehouse/{table}", "*.parquet")) == len(SECOND_REVENUE)
     assert_holds_both_deliveries(running.start())
+    running.land("paris", "late.csv", "2,2024-02-01,Sac,Sacs,7,1")
+    medallion.run(running.start())
+    assert "2024-02 7.00" in texts(running.start().revenue_monthly.read())
 
 
 def test_french_reports_run_on_the_views(spark, running):

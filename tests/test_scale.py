@@ -4,12 +4,14 @@ import re
 from decimal import Decimal
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from retailflow import MergePolicy
 from retailflow.operators import joins, kpis, merge, ordering
 from retailflow.operators.catalogue import without_source_labels
+from retailflow.plans import gold
 from retailflow.plans.upsert import plan_upsert
 from retailflow.queries import catalogue, estimates, feeds, inputs, landing, reports
 from retailflow.queries.index import all_queries
@@ -19,6 +21,7 @@ from tests.support import bag, plan_of
 MODULES = {module.__name__ for module in (feeds, reports, estimates)}
 REPORTS = [query for query in all_queries().values() if query.__module__ in MODULES]
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython"
+TABLES_OF_CELLS = ("silver/unified_sales", "gold/sales_fact")
 
 
 @pytest.mark.parametrize(
@@ -82,14 +85,18 @@ def crowded_sales(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         }
     )
+    return sales_of_one_day(spark, 60_000, "if(id % 3 = 0, 0, id)")
+
+
+def sales_of_one_day(spark, count, number="id"):
     values = {
-        "sale_id": "if(id % 3 = 0, 0, id)",
+        "sale_id": number,
         "sale_date": "date '2024-01-01'",
         "store_name": "'A'",
         "quantity": "1",
     }
     columns = [F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in SALE]
-    return without_source_labels(spark.range(0, 60_000, 1, 6).select(*columns))
+    return without_source_labels(spark.range(0, count, 1, 6).select(*columns))
 
 
 def test_a_hot_key_and_a_hot_month_are_split_between_tasks(deployment, crowded_sales):
@@ -104,3 +111,49 @@ def test_a_hot_key_and_a_hot_month_are_split_between_tasks(deployment, crowded_s
     corrected = table.rows.read().where("quantity = 2")
     per_file = bag(corrected, F.input_file_name())
     assert per_file.total() == 20_000 and max(per_file.values()) <= 10_000
+
+
+def test_a_crowded_key_is_spread_at_the_default_thresholds(spark, deployment):
+    table, sales = deployment.start().sales, sales_of_one_day(spark, 36_000, "if(id % 3 = 0, 0, id)")
+    table.fill(sales)
+    correction = sales_of_one_day(spark, 1).withColumn("quantity", F.lit(2))
+    changes, _ = plan_upsert(table.rows, correction, MergePolicy())
+    per_task = bag(changes.updates, F.spark_partition_id())
+    assert per_task.total() == 12_000 and max(per_task.values()) < 2_000
+
+
+@pytest.mark.parametrize("month_rows", [300, 3000])
+@pytest.mark.parametrize("number", ["id", "id * 1000000007"], ids=["dense", "sparse"])
+def test_one_correction_rewrites_one_cell_however_large_its_month(
+    spark, deployment, month_rows, number
+):
+    def files():
+        tables = [deployment.folder / "warehouse" / name for name in TABLES_OF_CELLS]
+        return [set(table.rglob("*.parquet")) for table in tables]
+
+    deployment.change(rows_per_cell=150)
+    warehouse = deployment.start()
+    warehouse.sales.fill(sales_of_one_day(spark, month_rows, number))
+    gold.run(warehouse, with_kpis=False)
+    before = files()
+    warehouse.sales.merge(sales_of_one_day(spark, 1).withColumn("quantity", F.lit(2)), MergePolicy())
+    gold.run(warehouse, with_kpis=False)
+
+    for old, new in zip(before, files()):
+        assert len(old) <= month_rows / 150 + 8
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in new - old) <= 150
+    assert bag(warehouse.fact.read(), "quantity") == {(1,): month_rows - 1, (2,): 1}
+
+
+def test_a_merge_reads_its_source_once(spark, deployment):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table, sales = deployment.start().sales, sales_of_one_day(spark, 50, "nullif(id, 7)")
+    for _ in range(2):
+        table.merge(sales.mapInArrow(counting, sales.schema), MergePolicy())
+    assert rows_read.value == 2 * 50

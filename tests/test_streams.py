@@ -1,11 +1,17 @@
 """Restarts, repeated batches and corrections in the streams. All sales are made up."""
 
+import time
+from functools import partial
+from itertools import chain
+from pathlib import Path
+
 import pytest
 
 from retailflow.plans import bronze, gold, silver
 from retailflow.queries.landing import stored_records
+from retailflow.runtime import shared_folder
 from retailflow.streaming import layers, live
-from tests.support import texts
+from tests.support import bag, texts
 
 
 def drain(start, deployment):
@@ -14,6 +20,13 @@ def drain(start, deployment):
     return warehouse
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 @pytest.fixture
 def die_before_commit(monkeypatch):
     """Runs a stream whose batch does all its work and then fails, so Spark delivers it again."""
@@ -50,14 +63,104 @@ def test_a_batch_that_is_delivered_again_changes_nothing(deployment, die_before_
         silver.run(warehouse)
 
 
-def test_the_stream_loads_oddly_named_files_once(deployment):
-    names = {"_a.csv", "b*.csv", "b1.csv"}
-    for name in names:
+def test_the_stream_loads_oddly_named_files_once_even_if_they_come_alone(deployment):
+    deliveries = [["a.csv"], ["b*.csv", "b1.csv"], ["b 10:30.csv"], ["_b.csv"], [".b.csv"]]
+    for names in [*deliveries, ["_b.csv", "a.csv"]]:
+        for name in names:
+            deployment.land("tokyo", name, "1,2024-01-05,Bag,Bags,10,1")
+        warehouse = drain(layers.start_bronze, deployment)
+        assert set(names) <= deployment.files("archive/tokyo")
+
+    assert texts(stored_records(warehouse), "source_file") == sorted(chain(*deliveries))
+    assert deployment.files("landing/tokyo") == {"_b.csv", "a.csv"}
+
+
+def test_a_running_stream_notices_a_hidden_file(deployment):
+    stream = layers.start_bronze(deployment.start(), every="200 milliseconds")
+    try:
+        wait_until(lambda: stream.lastProgress)
+        deployment.land("tokyo", "_a.tmp", "1,2024-01-05,Bag,Bags,10,1")
+        landed = deployment.folder / "landing/tokyo/_a.tmp"
+        landed.rename(landed.with_suffix(".csv"))
+        wait_until(lambda: deployment.start().load_journal.last_finished().number)
+    finally:
+        stream.stop()
+    assert deployment.files("archive/tokyo") == {"_a.csv"}
+
+
+def test_the_stream_loads_a_refused_file_when_it_is_mended(deployment):
+    header = ",".join(deployment.settings.store("tokyo").dialect.header)
+    deployment.write("landing/tokyo/a.csv", f"\ufeff\n{header}\n")
+    deployment.write("landing/tokyo/b.csv", "")
+    drain(layers.start_bronze, deployment)
+    for name in ("a.csv", "b.csv", "c.csv"):
         deployment.land("tokyo", name, "1,2024-01-05,Bag,Bags,10,1")
 
     warehouse = drain(layers.start_bronze, deployment)
-    assert texts(stored_records(warehouse), "source_file") == sorted(names)
-    assert deployment.files("archive/tokyo") == names
+    assert texts(stored_records(warehouse), "source_file") == ["a.csv", "b.csv", "c.csv"]
+    assert texts(warehouse.rejected_lines.read(), "file_name", "reason") == ["a.csv bad_header"]
+
+
+def test_file_times_and_load_limits_do_not_decide_which_streamed_line_wins(deployment):
+    deployment.change(max_load_files=1)
+    deployment.land("paris", "b.csv", "1,2024-01-05,Sac,Sacs,10,1", modified=8000)
+    deployment.land("paris", "a.csv", "1,2024-01-05,Sac,Sacs,99,1", modified=9000)
+    warehouse = drain(layers.start_bronze, deployment)
+    silver.run(warehouse)
+
+    assert texts(warehouse.sales.rows.read(), "unit_price") == ["10.00"]
+    assert list(bag(warehouse.file_log.read(), "ingested_at").values()) == [2]
+
+
+def test_live_revenue_adds_differences_and_does_not_sum_a_month_again(deployment):
+    deployment.change(rows_per_cell=1)
+    deployment.land("paris", "a.csv", "1,2024-01-05,Sac,Sacs,10,1", "2,2024-01-05,Sac,Sacs,5,1")
+    bronze.run(deployment.start())
+    drain(live.start_store_revenue, deployment)
+    # A new sum of the month would miss the sale in this cell.
+    (cell,) = (deployment.folder / "warehouse/gold/live_sales").glob("*/cell=1-*-1")
+    for file in cell.glob("*.parquet"):
+        file.rename(deployment.folder / file.name)
+
+    deployment.land("paris", "b.csv", "1,2024-01-05,Sac,Sacs,12,1")
+    bronze.run(deployment.start())
+    totals = drain(live.start_store_revenue, deployment).live_store_monthly.read()
+    assert texts(totals, "line_count", "revenue_eur") == ["2 17.00"]
+
+
+def test_leaders_change_when_a_rival_rises_and_when_a_leader_falls(deployment):
+    deployment.change(publish_changes=True)
+    deliveries = [
+        (["1,2024-01-03,Lampe,Maison,90,1", "2,2024-01-03,Sac,Sacs,10,2"], "Sac", "Lampe"),
+        (["3,2024-02-03,Vase,Maison,100,1"], "Sac", "Vase"),
+        (["4,2024-03-03,Vase,Maison,100,-1"], "Sac", "Lampe"),
+    ]
+    for number, (sales, by_quantity, by_revenue) in enumerate(deliveries):
+        deployment.land("paris", f"{number}.csv", *sales)
+        bronze.run(deployment.start())
+        silver.run(deployment.start())
+        board = drain(partial(live.start_top_products, size=1), deployment).live_top_products
+        expected = [f"quantity {by_quantity}", f"revenue {by_revenue}"]
+        assert texts(board.read(), "ranked_by", "product_name") == expected
+
+
+@pytest.mark.parametrize("start", [live.start_top_products, live.start_revenue_windows])
+def test_an_indicator_without_its_change_feed_says_so(deployment, start):
+    with pytest.raises(ValueError, match="turn publish_changes on"):
+        start(deployment.start())
+
+
+def test_batches_leave_no_checkpoints_and_no_drafts(spark, deployment):
+    shared_folder(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    for quantity in range(3):
+        deployment.land("paris", f"{quantity}.csv", f"1,2024-01-05,Sac,Sacs,10,{quantity}")
+        drain(layers.start_bronze, deployment)
+        drain(live.start_store_revenue, deployment)
+
+    assert set(checkpoints.glob("rdd-*")) <= before
+    assert not list(deployment.folder.rglob("_draft_*"))
 
 
 def test_a_correction_takes_back_what_the_live_indicators_counted(deployment):
