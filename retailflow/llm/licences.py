@@ -29,6 +29,7 @@ MAX_BACKGROUND = 600
 MIN_TEMPLATE_MATCH = 0.75
 LINE_BREAK = "\n"
 _SETTINGS_PER_NOTICE = 12
+_DECOYS = 800
 _HELD_OUT_EVERY = 4
 _TABLE_SLOTS = 1024
 
@@ -51,12 +52,14 @@ def fit(
 ) -> LicenceModel:
     """Train on the families' wording, set in ordinary paragraphs of the `text` of `background`.
 
-    At most `max_background` paragraphs are taken, chosen by hash. Those that match no template,
-    and some look-alike sentences, are the examples of `unknown`. `background` may be empty. Every
-    fourth example is held out to fit the temperature and the bias of `unknown`.
+    At most `max_background` paragraphs are taken, chosen by hash. Those that match no template
+    are examples of `unknown`, as are look-alike sentences and the licences' own words in random
+    order. `background` may be empty. Every fourth example is held out to fit the temperature and
+    the bias of `unknown`.
     """
-    spark = background.sparkSession
-    wordings = [LOOKALIKES * 4, *map(_wordings, families.values())]
+    spark, chance = background.sparkSession, random.Random(0)
+    notices = [_wordings(family) for family in families.values()]
+    wordings = [_decoys(notices, chance), *notices]
     wording_grams = _ngram_sets(spark, wordings)
     templates = _ngram_sets(spark, [[], *map(_templates, families.values())])
     vocabulary = sorted(set().union(*chain(*wording_grams)))
@@ -66,7 +69,6 @@ def fit(
         if all(len(grams & one) < MIN_TEMPLATE_MATCH * len(one) for one in chain(*templates))
     ]
 
-    chance = random.Random(0)
     settings = [set()] * (2 * len(ordinary) + 1) + ordinary
     examples = [(grams, 0) for grams in [set()] * _SETTINGS_PER_NOTICE + ordinary]
     for label, worded in enumerate(wording_grams):
@@ -201,6 +203,14 @@ def _wordings(family: Family) -> list[str]:
     return granted + list(family.notices) * _SETTINGS_PER_NOTICE
 
 
+def _decoys(notices: list[list[str]], chance: random.Random) -> list[str]:
+    """Paragraphs with the words of licences but not their phrases, like any English prose."""
+    words = sorted({word for notice in chain(*notices) for word in notice.split() if word.isalpha()})
+    jumbles = [chance.choices(words, k=chance.randint(1, 20)) for _ in range(_DECOYS)]
+    mixed = [jumble + chance.sample(LOOKALIKES, chance.randint(0, 2)) for jumble in jumbles]
+    return [*LOOKALIKES * 4, *map(" ".join, mixed)]
+
+
 def _templates(family: Family) -> list[str]:
     """The notices, and the names without their articles."""
     names = [name.split(" ") for name in family.names]
