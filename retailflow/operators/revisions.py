@@ -39,10 +39,12 @@ def plan_withdrawal(
     """
     keys, keyed = list(keys), has_key(keys)
     concerned = as_lookup(affected.where(keyed).select(*keys).distinct())
-    from_lines = as_lookup(winners(lines.join(concerned, keys, "left_semi"), keys))
-    lineless = earlier_versions.join(concerned, keys, "left_semi").join(from_lines, keys, "left_anti")
-    restored = as_lookup(from_lines.unionByName(winners(lineless, keys)))
-    lost = affected.where(keyed).join(restored, keys, "left_anti").unionByName(affected.where(~keyed))
+    from_lines = as_lookup(winners(lines.where(keyed).join(concerned, keys, "left_semi"), keys))
+    earlier = earlier_versions.join(concerned, keys, "left_semi")
+    from_history = winners(earlier.join(from_lines, keys, "left_anti"), keys)
+    restored = as_lookup(from_lines.unionByName(from_history))
+    lost = affected.where(keyed).join(restored, keys, "left_anti")
+    lost = lost.unionByName(affected.where(~keyed))
     updates = updates_from(restored, affected, MergePolicy(tuple(keys)))
     return Changes(updates.unionByName(removals(lost)), inserts=lines.limit(0))
 
@@ -58,7 +60,8 @@ def plan_repair(
     """
     keys, keyed, identity = list(keys), has_key(keys), F.expr(_IDENTITY).alias("identity")
     repaired = durable(repaired)
-    rivals = lines.join(as_lookup(repaired.where(keyed).select(*keys).distinct()), keys, "left_semi")
+    repaired_keys = as_lookup(repaired.where(keyed).select(*keys).distinct())
+    rivals = lines.where(keyed).join(repaired_keys, keys, "left_semi")
     updates, inserts = plan_merge(stored, durable(rivals), MergePolicy(tuple(keys)))
 
     concerned = as_lookup(repaired.where(~keyed).select(identity).distinct())

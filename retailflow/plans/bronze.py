@@ -234,7 +234,8 @@ def _examined(
     warehouse: Warehouse, scanned: DataFrame, files: Sequence[StoreFile]
 ) -> Iterator[tuple[Examined, Verdicts]]:
     """The cache makes all uses one read of the files, and fixes where they are cut into splits."""
-    stores, by_name = warehouse.settings.stores, {(file.store_id, file.name): file for file in files}
+    stores = warehouse.settings.stores
+    by_name = {(file.store_id, file.name): file for file in files}
     with releasing_scratch(), cached(landing.with_field_count(scanned)) as lines:
         examined = landing.examine_scan(lines, stores)
         verdicts = examined.files.collect()

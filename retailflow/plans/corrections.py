@@ -63,7 +63,8 @@ def finish_withdrawal(warehouse: Warehouse) -> None:
     def rewrite_raw(store_id: str) -> Draft:
         table = warehouse.raw[warehouse.settings.store(store_id)]
         table.recover()
-        draft, rows = Draft(table, f"withdrawal_{step.number}"), table.read_partitions(loads[store_id])
+        draft = Draft(table, f"withdrawal_{step.number}")
+        rows = table.read_partitions(loads[store_id])
         kept = draft.of(lambda: rows.join(deliveries, LINEAGE.names, "left_anti"))
         table.replace_partitions(kept, vacated={(load_id,) for load_id in loads[store_id]})
         return draft
@@ -104,11 +105,13 @@ def repair_quarantined(warehouse: Warehouse) -> None:
     sales, policy, lookup = warehouse.sales, warehouse.settings.merge, silver.load_lookup(warehouse)
     sales.recover()
     merged = sales.progress().get("load_id", 0)
-    raw = {store: rows.where(F.col("load_id") <= merged) for store, rows in warehouse.feeds().items()}
+    is_merged = F.col("load_id") <= merged
+    raw = {store: rows.where(is_merged) for store, rows in warehouse.feeds().items()}
     faulty = {store: rows.where(is_repairable(store)) for store, rows in raw.items()}
 
     def lines_of(feeds: Feeds, repaired: bool) -> DataFrame:
-        read = {store: with_notation_repaired(store, feeds[store], F.lit(repaired)) for store in feeds}
+        eligible = F.lit(repaired)
+        read = {store: with_notation_repaired(store, feeds[store], eligible) for store in feeds}
         return silver.unified_lines(stack_feeds(read), lookup, policy)
 
     images = lines_of(faulty, repaired=False).union(lines_of(faulty, repaired=True))

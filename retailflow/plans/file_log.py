@@ -47,7 +47,7 @@ def landed_files(warehouse: Warehouse, stores: Sequence[Store] = ()) -> Landed:
             ELSE 'mended' END"""
         now = listing_to_join(warehouse.spark, files).alias("now")
         known = warehouse.file_log.read().alias("log").join(now, FILE).groupBy(*FILE)
-        kinds = {(store_id, name): kind for store_id, name, kind in known.agg(F.expr(kind)).collect()}
+        kinds = {row[:2]: row[2] for row in known.agg(F.expr(kind)).collect()}
     landed = Landed([], [], [], [])
     for file in files:
         getattr(landed, kinds.get((file.store_id, file.name), "new")).append(file)

@@ -28,14 +28,14 @@ def in_new_cells(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFra
     Cells and places hold once the result has been written.
     """
     dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
-    task, rank = "shiftright(place, 33)", f"place % {1 << 33}"
+    task, run = "shiftright(place, 33)", f"place % {1 << 33} div {rows_per_cell}"
     return (
         dated.withColumn("block", F.expr(f"sale_id div {_NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "year_month", "block")
         .drop("block")
         .sortWithinPartitions("year_month", "sale_id")
         .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("cell", F.expr(f"concat_ws('-', {merge_id}, {task}, {rank} div {rows_per_cell})"))
+        .withColumn("cell", F.expr(f"concat_ws('-', {merge_id}, {task}, {run})"))
     )
 
 

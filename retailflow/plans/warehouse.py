@@ -22,7 +22,7 @@ _FILE_LOG = schema(
     record_count=LONG,
     ingested_at=INSTANT,
 )
-_WITHDRAWN_ROW = schema(RECORD, LINEAGE, load_id=INT, withdrawal_id=INT)
+_WITHDRAWN = schema(RECORD, LINEAGE, load_id=INT, withdrawal_id=INT)
 _REJECTED_LINE = schema(_FILE, line_no=LONG, reason=TEXT, line_text=TEXT)
 _QUARANTINED_ROW = schema(
     schema(store_id=TEXT, source_file=TEXT), RECORD, ingested_at=INSTANT, reasons=TEXT
@@ -35,6 +35,7 @@ _TALLY = schema(
     revenue_sum=EURO_TOTAL,
     revenue_count=LONG,
 )
+_PRODUCT_TALLY_OF_BATCH = schema(_TALLY, product_name=TEXT, batch_id=INT)
 _LEADER = schema(
     ranked_by=TEXT, rank_no=INT, product_name=TEXT, revenue_eur=EURO_TOTAL, total_quantity=LONG
 )
@@ -82,7 +83,7 @@ class Warehouse:
         self.rejected_lines = self._by_load("rejected_lines", _REJECTED_LINE)
         self.recovered_records = self._table("bronze", "recovered_records", schema(RECORD, LINEAGE))
         self.withdrawal_journal = self._journal("withdrawals")
-        self.withdrawn_rows = self._table("bronze", "withdrawn_rows", _WITHDRAWN_ROW, "withdrawal_id")
+        self.withdrawn_rows = self._table("bronze", "withdrawn_rows", _WITHDRAWN, "withdrawal_id")
 
         self.sales = self._tracked("silver", "unified_sales")
         self.change_feed = self._table("silver", "sales_change_feed", _CHANGE, "merge_id")
@@ -113,7 +114,7 @@ class Warehouse:
             "live_store_tallies", _TALLY, year_month=TEXT, store_name=TEXT, merge_id=INT
         )
         self.live_product_tallies = self._table(
-            "gold", "live_product_tallies", schema(_TALLY, product_name=TEXT, batch_id=INT), "batch_id"
+            "gold", "live_product_tallies", _PRODUCT_TALLY_OF_BATCH, "batch_id"
         )
         self.live_top_products = self._gold("live_top_products", _LEADER)
         self.live_revenue_windows = self._gold("live_revenue_windows", _REVENUE_WINDOW)

@@ -46,8 +46,8 @@ class Files:
             system, target = self._resolve(path)
             if not system.exists(target):
                 return None
-            status = system.getFileStatus(target)
-            return FileEntry(posixpath.basename(path), status.getLen(), status.getModificationTime())
+            status, name = system.getFileStatus(target), posixpath.basename(path)
+            return FileEntry(name, status.getLen(), status.getModificationTime())
 
         with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
             return list(pool.map(describe, paths))

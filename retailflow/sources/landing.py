@@ -92,8 +92,8 @@ def in_portions(
 
 def unchanged(files: Files, listed: Collection[StoreFile]) -> list[StoreFile]:
     """Those of the listed files that still lie where they did, with the same size and time."""
-    found = files.describe_all([file.path for file in listed])
-    return [file for file, now in zip(listed, found) if now == (file.name, file.size, file.modified)]
+    found = zip(listed, files.describe_all([file.path for file in listed]))
+    return [file for file, now in found if now == (file.name, file.size, file.modified)]
 
 
 @contextmanager
@@ -107,7 +107,8 @@ def scanning(
     """
     files, paths, stand_ins = Files(spark), defaultdict(list), {}
     for file in deliveries:
-        path, subfolder = _readable_path(file), file.name.removesuffix(posixpath.basename(file.name))
+        path = _readable_path(file)
+        subfolder = file.name.removesuffix(posixpath.basename(file.name))
         if renamed := path != file.path:
             stand_ins[file.path] = path
         paths[file.store_id, subfolder, renamed].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
@@ -118,7 +119,8 @@ def scanning(
             name = _file_name()
             if renamed:
                 name = _unescaped(F.substr(name, F.lit(len(_STAND_IN_PREFIX) + 1)))
-            scans.append(_located(spark.read.text(group), store_id, F.concat(F.lit(subfolder), name)))
+            name = F.concat(F.lit(subfolder), name)
+            scans.append(_located(spark.read.text(group), store_id, name))
         lines = reduce(DataFrame.unionByName, scans or [empty_frame(spark, SCANNED_LINES)])
         yield lines.withColumn("scan_no", F.monotonically_increasing_id())
     finally:
@@ -187,8 +189,9 @@ def listing(spark: SparkSession, deliveries: Collection[StoreFile]) -> DataFrame
 
 def listing_to_join(spark: SparkSession, deliveries: Collection[StoreFile]) -> DataFrame:
     """A `listing` that is broadcast if it is small."""
-    frame, name_bytes = listing(spark, deliveries), sum(len(file.name) for file in deliveries)
-    return frame.hint("broadcast" if fits_broadcast(frame, len(deliveries), name_bytes) else "merge")
+    frame = listing(spark, deliveries)
+    are_few = fits_broadcast(frame, len(deliveries), sum(len(file.name) for file in deliveries))
+    return frame.hint("broadcast" if are_few else "merge")
 
 
 def _readable_path(file: StoreFile) -> str:

@@ -79,10 +79,11 @@ class Table:
         """Create the namespace and the table where they are absent."""
         if self._registered:
             return
-        if not self.spark.catalog.tableExists(self.name):
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self.name):
             self._register()
-        elif (comment := self.spark.catalog.getTable(self.name).description) == _mark(self.location):
-            self.spark.catalog.refreshTable(self.name)
+        elif (comment := catalog.getTable(self.name).description) == _mark(self.location):
+            catalog.refreshTable(self.name)
         elif comment in map(_mark, self.former_locations):
             self.spark.sql(f"DROP TABLE {self.name}")
             self._register()

@@ -35,8 +35,9 @@ def start_store_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
     unneeded = [*LABELS, *SOURCE_LABELS.names, "city", "country"]
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        narrow = lines.withColumns(dict.fromkeys(unneeded, F.lit(None).cast(TEXT)))
-        merge_batch(ledger, narrow.select(*SALE.names, *SOURCE_LABELS.names), settings.merge, batch_id)
+        blanks = dict.fromkeys(unneeded, F.lit(None).cast(TEXT))
+        narrow = lines.withColumns(blanks).select(*SALE.names, *SOURCE_LABELS.names)
+        merge_batch(ledger, narrow, settings.merge, batch_id)
         months = ledger.months_since(ledger.last_merge() - 1)
         totals = kpis.read_tallies(_caught_up_tallies(warehouse).where(among("year_month", months)))
         kpi_tables.replace_months(warehouse.live_store_monthly, totals, months)

@@ -29,8 +29,8 @@ def test_only_csv_files_with_a_good_header_are_loaded_and_archived(deployment):
     assert deployment.files("archive/tokyo") == {"a.csv", "B.CSV", "windows.csv"}
     left = {"c.txt", "d.csv.tmp", "old/e.csv", "swapped.csv", "nothing.csv"}
     assert deployment.files("landing/tokyo") == left
-    refused = warehouse.file_log.read().where("status != 'ok'")
-    assert texts(refused, "file_name", "status") == ["nothing.csv empty", "swapped.csv wrong_columns"]
+    refused = texts(warehouse.file_log.read().where("status != 'ok'"), "file_name", "status")
+    assert refused == ["nothing.csv empty", "swapped.csv wrong_columns"]
 
     bronze.recover_refused(warehouse)
     recovered = warehouse.recovered_records.read()

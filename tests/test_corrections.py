@@ -13,7 +13,8 @@ from tests.support import texts
 
 def revenue(deployment):
     """Monthly revenue as a reader finds it under the usual name."""
-    return texts(deployment.spark.table(f"{deployment.settings.gold_namespace}.kpi_revenue_monthly"))
+    namespace = deployment.settings.gold_namespace
+    return texts(deployment.spark.table(f"{namespace}.kpi_revenue_monthly"))
 
 
 def test_a_file_with_an_extra_column_counts_once_when_admitted_and_after_a_rebuild(deployment):
@@ -57,13 +58,14 @@ def test_a_rebuild_keeps_superseded_deliveries_and_a_replay_reports_them(spark,
 
 def test_a_withdrawal_survives_a_crash_and_a_rebuild(deployment, monkeypatch):
     deployment.change(publish_changes=True)
-    keyless = ",2024-01-05,Sac,Sacs,1,1"
+    keyless, only_here = ",2024-01-05,Sac,Sacs,1,1", "2,2024-02-01,Vase,,5,1"
     deployment.land("paris", "a.csv", "1,2024-01-05,Sac,Sacs,10,1", keyless)
-    deployment.land("paris", "b.csv", "1,2024-01-05,Sac,Sacs,99,1", keyless, "2,2024-02-01,Vase,,5,1")
+    deployment.land("paris", "b.csv", "1,2024-01-05,Sac,Sacs,99,1", keyless, only_here)
     medallion.run(deployment.start())
 
     def lose_the_old_rows(table, rows, vacated):
-        (deployment.folder / "warehouse/bronze/feed_paris/load_id=1").rename(deployment.folder / "x")
+        load = deployment.folder / "warehouse/bronze/feed_paris/load_id=1"
+        load.rename(deployment.folder / "lost")
         raise RuntimeError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
@@ -83,8 +85,8 @@ def test_a_withdrawal_survives_a_crash_and_a_rebuild(deployment, monkeypatch):
     assert revenue(deployment) == ["2024-01 11.00"]
 
 
-def test_a_withdrawal_restores_an_imported_sale(spark, deployment, tmp_path_factory):
-    history = exports.write_export(tmp_path_factory.mktemp("old"), booked_sales=[exports.booked_sale()])
+def test_a_withdrawal_restores_an_imported_sale(spark, deployment):
+    history = exports.write_export(deployment.folder, booked_sales=[exports.booked_sale()])
     warehouse = deployment.start()
     silver.import_history(warehouse, Export(spark, history).sales())
     deployment.land("paris", "fix.csv", "1,2023-01-01,Sac,Sacs,99,1")
@@ -98,8 +100,8 @@ def test_a_withdrawal_restores_an_imported_sale(spark, deployment, tmp_path_fact
 
 
 def test_a_repair_releases_rows_once_and_leaves_the_raw_rows(deployment):
-    lines = ["1,03/15/2024,Bag,Bags,$12.50,2", "1,2024-03-15,Bag,Bags,1,1", "2,15/03/2024,Bag,,$3,1"]
-    deployment.land("new_york", "a.csv", *lines, lines[-1])
+    rivals = ["1,03/15/2024,Bag,Bags,$12.50,2", "1,2024-03-15,Bag,Bags,1,1"]
+    deployment.land("new_york", "a.csv", *rivals, *["2,15/03/2024,Bag,,$3,1"] * 2)
     warehouse = deployment.start()
     bronze.run(warehouse)
     for _ in range(2):

@@ -114,8 +114,8 @@ def test_a_hot_key_and_a_hot_month_are_split_between_tasks(deployment, crowded_s
 
 
 def test_a_crowded_key_is_spread_at_the_default_thresholds(spark, deployment):
-    table, sales = deployment.start().sales, sales_of_one_day(spark, 36_000, "if(id % 3 = 0, 0, id)")
-    table.fill(sales)
+    table = deployment.start().sales
+    table.fill(sales_of_one_day(spark, 36_000, "if(id % 3 = 0, 0, id)"))
     correction = sales_of_one_day(spark, 1).withColumn("quantity", F.lit(2))
     changes, _ = plan_upsert(table.rows, correction, MergePolicy())
     per_task = bag(changes.updates, F.spark_partition_id())
@@ -136,7 +136,8 @@ def test_one_correction_rewrites_one_cell_however_large_its_month(
     warehouse.sales.fill(sales_of_one_day(spark, month_rows, number))
     gold.run(warehouse, with_kpis=False)
     before = files()
-    warehouse.sales.merge(sales_of_one_day(spark, 1).withColumn("quantity", F.lit(2)), MergePolicy())
+    correction = sales_of_one_day(spark, 1).withColumn("quantity", F.lit(2))
+    warehouse.sales.merge(correction, MergePolicy())
     gold.run(warehouse, with_kpis=False)
 
     for old, new in zip(before, files()):
