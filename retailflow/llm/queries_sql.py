@@ -1,6 +1,8 @@
 """DuckDB statements that give the same rows as the exact corpus reports, by brute force."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BENCHMARK_HITS = rf"""
 WITH docs AS (

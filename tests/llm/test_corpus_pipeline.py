@@ -7,7 +7,7 @@ import corpus_pipeline
 from retailflow.llm import bpe
 from retailflow.llm.queries import ENCODING_RANKS
 from retailflow.llm.tokenizer_files import tokenizer_path
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import ITEMS, LABELS, documents, prose, with_clashing_columns
 from tests.support import lose_executor_state
 
 PASSAGE = prose("passage", 20)
@@ -28,8 +28,8 @@ def write_corpus(spark, folder, rows, labels, items):
         {"lang": F.when(F.col("doc_id") % 7 > 0, "xx"), "n_chars": F.length("text").cast("long")}
     )
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
+    documents(spark, items, ITEMS).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -54,7 +54,8 @@ def watched_stages(monkeypatch):
 def test_faults_go_and_clean_documents_stay(spark, tmp_path, watched_stages):
     labels = [*[(n, 1) for n in range(54)], *[(n, 0) for n in SPOILED]]
     corpus = write_corpus(spark, tmp_path, ROWS, labels, [(1, PASSAGE)])
-    result = bpe.decode(corpus_pipeline.run(spark, corpus), tokenizer_path(ENCODING_RANKS)).collect()
+    encoded = corpus_pipeline.run(spark, corpus)
+    result = bpe.decode(encoded, tokenizer_path(ENCODING_RANKS)).collect()
 
     kept = sorted((row.doc_id, row.text) for row in result if row.doc_id not in SPOILED)
     assert kept == [*CLEAN.items(), (400, LEAKED.replace(PASSAGE.rstrip("."), ""))]

@@ -9,10 +9,9 @@ import pytest
 
 from retailflow.llm import decontamination, queries, queries_sql
 from retailflow.llm.fm_index import ABSENT, FMIndex, suffix_array
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.support import ITEMS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, bag, plan_of
 
-ITEMS = "item_id long, text string"
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 QUESTION, ANSWER = prose("question", 25), prose("answer", 14)
 BENCHMARK = [
@@ -62,7 +61,8 @@ def test_the_index_finds_every_occurrence(alphabet):
     index, probes = FMIndex(np.array(symbols)), [*symbols[:50], ABSENT, *symbols[:0:-1][:50]]
     ends = np.arange(6, len(probes))
     lengths = ends % 6 + 1
-    for end, length, row, count in zip(ends, lengths, *index.search(np.array(probes), ends, lengths)):
+    rows, counts = index.search(np.array(probes), ends, lengths)
+    for end, length, row, count in zip(ends, lengths, rows, counts):
         phrase = probes[end - length : end]
         expected = [at for at in range(len(symbols)) if symbols[at : at + length] == phrase]
         assert sorted(index.locate(np.arange(row, row + count))) == expected

@@ -7,11 +7,9 @@ import pytest
 
 from retailflow.llm import importance, queries
 from retailflow.llm.corpus import read_table
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.support import LABELS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag, plan_of
 
-LABELS = "doc_id long, quality int"
-
 
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     raw, target = documents(spark, [(1, "a b"), (2, "a c")]), documents(spark, [(1, "a b")])
@@ -53,7 +51,8 @@ def test_held_out_labels_are_met(spark, sample_export):
 
 def test_odd_labels_and_empty_tables(spark):
     docs = documents(spark, [(n, prose(n, 9)) for n in range(3)])
-    labels = documents(spark, [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 0), (7, 0)], LABELS)
+    verdicts = [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 0), (7, 0)]
+    labels = documents(spark, verdicts, LABELS)
     assert importance.fit_to_labels(docs, labels)[1] == pytest.approx(0.5 + math.sqrt(0.125))
 
     model, share = importance.fit_to_labels(docs, labels.limit(0))

@@ -74,9 +74,10 @@ def test_links_and_components_are_exact(spark, request, configure, width, thresh
         request.getfixturevalue("tiny_blocks")
         configure({BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
     docs = with_clashing_columns(documents(spark, ROWS))
+    compared = compared_in_pairs(ROWS, width, threshold)
     expected = [
         (doc_id, size, smallest_id(reached), len(links))
-        for (doc_id, _), (size, links, reached) in zip(ROWS, compared_in_pairs(ROWS, width, threshold))
+        for (doc_id, _), (size, links, reached) in zip(ROWS, compared)
     ]
     assert bag(jaccard_join.jaccard_groups(docs, width, threshold)) == Counter(expected)
 

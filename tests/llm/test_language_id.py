@@ -64,7 +64,8 @@ def test_texts_without_letters_are_undetermined_and_go(spark, model):
 
 def test_ties_empty_tables_and_too_many_languages(spark):
     twins = documents(spark, [("b", "same"), ("a", "same")], LABELLED)
-    assert bag(language_id.identify(twins, language_id.fit(twins)), "lang_pred", "score") == {("a", 0.5): 2}
+    tied = language_id.identify(twins, language_id.fit(twins))
+    assert bag(tied, "lang_pred", "score") == {("a", 0.5): 2}
 
     untaught = language_id.fit(twins.limit(0))
     assert bag(language_id.identify(twins, untaught), "lang_pred") == {("und",): 2}

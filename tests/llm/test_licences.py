@@ -41,7 +41,7 @@ def model(spark):
 
 
 def test_unseen_notices_are_found_in_their_paragraphs(spark, model):
-    rows = [(n, f"{ORDINARY[n % 7]}\n\n{notice}\n{prose(n, 9)}") for n, notice in enumerate(NOTICES)]
+    rows = [(n, f"{ORDINARY[n % 7]}\n\n{text}\n{prose(n, 9)}") for n, text in enumerate(NOTICES)]
     scanned = licences.scan(documents(spark, rows), model).orderBy("doc_id").collect()
     assert [row.licences for row in scanned] == [[family] for family in NOTICES.values()]
     assert {(row.n_paragraphs, *(f.paragraph for f in row.findings)) for row in scanned} == {(4, 2)}
@@ -49,7 +49,8 @@ def test_unseen_notices_are_found_in_their_paragraphs(spark, model):
 
 def test_ordinary_paragraphs_are_unknown_with_probabilities_that_add_up(spark, model):
     paragraphs = documents(spark, list(enumerate(ORDINARY)))
-    for (shares,) in paragraphs.select(licences.class_probabilities(F.col("text"), model)).collect():
+    classified = paragraphs.select(licences.class_probabilities(F.col("text"), model))
+    for (shares,) in classified.collect():
         assert shares[0] > 0.5 and sum(shares) == pytest.approx(1)
 
 
@@ -74,7 +75,8 @@ def test_an_empty_table_still_trains_on_the_templates(spark):
     empty = documents(spark, [])
     model = licences.fit(empty)
     assert licences.scan(empty, model).collect() == []
-    assert licences.scan(documents(spark, [(1, "License: MPL-2.0")]), model).first().licences == ["MPL"]
+    (row,) = licences.scan(documents(spark, [(1, "License: MPL-2.0")]), model).collect()
+    assert row.licences == ["MPL"]
 
 
 def test_the_report_finds_just_the_documents_with_a_notice(spark, sample_export):

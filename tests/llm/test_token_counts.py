@@ -60,7 +60,8 @@ def test_equivalent_spellings_can_share_an_entry(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert not count_tokens(documents(spark, []), tokenizer_path(BYTE_LEVEL), str(tmp_path)).collect()
+    counted = count_tokens(documents(spark, []), tokenizer_path(BYTE_LEVEL), str(tmp_path))
+    assert counted.collect() == []
 
 
 def test_the_report_flags_long_documents(spark, small_export):
