@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.llm.batches import bounds_of, lists, sliced_udf
 from retailflow.llm.bpe_vocabulary import Memo, Vocabulary, parse_ranks
@@ -23,6 +23,7 @@ from retailflow.llm.tokenizer_files import read_tokenizer
 # The pattern by which GPT-2's vocabulary and its relatives cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 600_000
+_LONGEST_REMEMBERED = 32
 _IDS_AT_ONCE = 1 << 18
 
 
@@ -33,17 +34,8 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     special tokens: their strings are ordinary text. A null or empty text has no ids, and repeated
     rows get equal ones.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_tokenizer(rank_file))
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        pieces, ids_of = regex.compile(pattern).findall, _piece_ids(ranks.value).__getitem__
-        encoded = [b"".join(map(ids_of, pieces(text))) for text in texts.to_pylist()]
-        bounds = bounds_of([len(ids) // 4 for ids in encoded])
-        return lists(np.frombuffer(b"".join(encoded), np.int32), bounds)
-
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    return docs.withColumn("token_ids", sliced_udf(encode_texts, "array<int>")(text_or_empty()))
+    to_ids = sliced_udf(Codec(docs.sparkSession, rank_file, pattern).encode, "array<int>")
+    return docs.withColumn("token_ids", to_ids(text_or_empty()))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -52,23 +44,47 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     They are bytes because a part of an encoding may end inside a character. The result is null if
     the list is null or holds a null or an id that the vocabulary lacks.
     """
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(rank_file))
+    to_bytes = sliced_udf(Codec(encoded.sparkSession, rank_file).decode, "binary", _IDS_AT_ONCE)
+    return encoded.withColumn("decoded", to_bytes("token_ids"))
+
 
-    def decode_ids(rows: pa.Array) -> pa.Array:
-        tokens, ids = _token_bytes(ranks.value), rows.flatten().fill_null(-1).to_numpy()
+class Codec:
+    """The work of `encode` and `decode` on one slice of rows inside a task.
+
+    Each Python step of a task is a process of its own. A job that does more with the ids at once
+    saves memory by doing it all in one function around a codec.
+    """
+
+    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> None:
+        self._splitter = regex.compile(pattern)
+        if self._splitter.groups:
+            raise ValueError("the split pattern must not have capturing groups")
+        self._ranks = spark.sparkContext.broadcast(read_tokenizer(rank_file))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids for each of some non-null texts."""
+        pieces, ids_of = self._splitter.findall, _piece_ids(self._ranks.value).__getitem__
+        encoded = [b"".join(map(ids_of, pieces(text))) for text in texts.to_pylist()]
+        bounds = bounds_of([len(ids) // 4 for ids in encoded])
+        return lists(np.frombuffer(b"".join(encoded), np.int32), bounds)
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The bytes for each of some lists of ids."""
+        tokens, ids = _token_bytes(self._ranks.value), rows.flatten().fill_null(-1).to_numpy()
         spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
         bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
         return pc.if_else(rows.is_valid(), pc.binary_join(lists(spelled, bounds), b""), None)
 
-    to_bytes = sliced_udf(decode_ids, "binary", _IDS_AT_ONCE)
-    return encoded.withColumn("decoded", to_bytes("token_ids"))
-
 
 @lru_cache(maxsize=1)
 def _piece_ids(rank_file: bytes) -> Memo:
     """From a piece of text to its ids, packed as 32-bit integers."""
     encode_piece = Vocabulary(rank_file).encode
-    return Memo(lambda piece: array("i", encode_piece(piece.encode())).tobytes(), REMEMBERED_PIECES)
+    return Memo(
+        lambda piece: array("i", encode_piece(piece.encode())).tobytes(),
+        REMEMBERED_PIECES,
+        is_worth_keeping=lambda piece: len(piece) <= _LONGEST_REMEMBERED,
+    )
 
 
 @lru_cache(maxsize=1)

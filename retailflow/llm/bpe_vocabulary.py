@@ -21,14 +21,21 @@ _NONE = -1
 class Memo(dict):
     """A dictionary that computes what it lacks, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int) -> None:
+    def __init__(
+        self,
+        compute: Callable[[Any], Any],
+        capacity: int,
+        is_worth_keeping: Callable[[Any], bool] = lambda _: True,
+    ) -> None:
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._is_worth_keeping = compute, capacity, is_worth_keeping
 
     def __missing__(self, key: Hashable) -> Any:
+        value = self._compute(key)
         if len(self) >= self._capacity:
             self.clear()
-        self[key] = value = self._compute(key)
+        if self._is_worth_keeping(key):
+            self[key] = value
         return value
 
 

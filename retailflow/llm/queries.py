@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Buffer, Iterable
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from retailflow.llm import (
     sharding,
     token_counts,
 )
-from retailflow.llm.batches import bounds_of, sliced_udf
-from retailflow.llm.columns import text_or_empty
+from retailflow.llm.batches import offsets, sliced_udf, structs
+from retailflow.llm.columns import text_or_empty, with_fields
 from retailflow.llm.corpus import read_table
 from retailflow.llm.tokenizer_files import tokenizer_path
 from retailflow.runtime import new_scratch_path
@@ -113,17 +115,21 @@ def document_languages(spark: SparkSession, corpus_folder: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, corpus_folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    ranks = tokenizer_path(ENCODING_RANKS)
-    coded = bpe.decode(bpe.encode(read_table(spark, corpus_folder, "documents"), ranks), ranks)
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    codec = bpe.Codec(spark, tokenizer_path(ENCODING_RANKS))
+
+    def digests(texts: pa.Array) -> pa.Array:
+        encoded = codec.encode(texts)
+        ids, bounds = encoded.flatten().to_numpy().astype("<u4"), offsets(encoded)
+        return structs(
+            n_tokens=np.diff(bounds),
+            ids_sha256=_sha256(ids[first:end] for first, end in pairwise(bounds)),
+            decoded_sha256=_sha256(codec.decode(encoded).to_pylist()),
+        )
+
+    digested = sliced_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = read_table(spark, corpus_folder, "documents").select("doc_id", "text")
+    return with_fields(docs, digested(text_or_empty())).drop("text")
 
 
-def _id_digests(rows: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    ids, bounds = rows.flatten().to_numpy().astype("<u4"), bounds_of(rows.value_lengths())
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(bounds)])
+def _sha256(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents])
