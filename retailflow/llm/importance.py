@@ -8,7 +8,7 @@ weights and taking the top k draws k documents without replacement, in proportio
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,19 @@ from retailflow.operators.ordering import with_row_number
 from retailflow.runtime import durable
 
 BUCKET_BITS = 16
+_STEPS_PER_UNIT = 10
 _WORDS_AND_PUNCTUATION = byte_kinds(rb"[\w\x80-\xFF]", rb"\S")
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket, the log of its probability in target text over that in raw text."""
+    """For each bucket, the log of its probability in target text over that in raw text.
+
+    A sample has, unless told otherwise, as many documents as have a log weight above `bar`.
+    """
 
     log_ratios: np.ndarray
+    bar: float = 0.0
 
 
 def fit(raw: DataFrame, target: DataFrame, smoothing: float = 5.0) -> ImportanceModel:
@@ -56,12 +61,13 @@ def fit(raw: DataFrame, target: DataFrame, smoothing: float = 5.0) -> Importance
     return ImportanceModel(np.log((in_target + smoothing) / (expected + smoothing)))
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel, float]:
-    """A model whose target is the documents with `quality` 1, and the share worth selecting.
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
+    """A model whose target is the documents with `quality` 1, with a bar set by all labels.
 
-    The share is that of good documents among the labelled ones, plus its standard error, because
-    losing good text costs more than keeping a little bad text. Null labels and labels of absent
-    documents are ignored, and of several labels the worst counts. Without labels the share is 1.
+    The bar is the lowest of those that put the fewest labelled documents on the wrong side. Unlike
+    the share of good labels, it also holds where the labelled documents are no fair sample. Null
+    labels and labels of absent documents are ignored, and of several labels the worst counts.
+    Without a bad label, every document clears the bar.
     """
     verdicts = (
         labels.select("doc_id", "quality")
@@ -70,45 +76,55 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel,
         .agg((F.min("quality") == 1).alias("good"))
     )
     labelled = docs.select("doc_id", "text").join(as_lookup(verdicts), "doc_id")
-    good, total = labelled.select(F.count_if("good"), F.count("*")).first()
-    share = good / total if total else 1.0
-    share += math.sqrt(share * (1 - share) / max(total, 1))
-    return fit(docs, labelled.where("good")), min(share, 1.0)
+    model = fit(docs, labelled.where("good"))
+
+    # Steps widen with the distance from zero, so there are a few hundred at most.
+    steps = (
+        _weighed(labelled, model)
+        .where("log_weight IS NOT NULL")
+        .groupBy(F.ceil(F.asinh("log_weight") * _STEPS_PER_UNIT))
+        .agg(F.sum(F.expr("if(good, 1, -1)")))
+    )
+    errors, options = 0, [(0, -math.inf)]
+    for step, more_errors in sorted(steps.collect()):
+        errors += more_errors
+        options.append((errors, math.sinh(step / _STEPS_PER_UNIT)))
+    return replace(model, bar=min(options)[1])
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """Add `log_weight`, `gumbel_key` and `selected`, which holds for the top `share` of the keys.
+def resample(
+    docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0
+) -> DataFrame:
+    """Add `log_weight`, `gumbel_key` and `selected`, which holds for the `k` highest keys.
 
-    k is that share of the rows with words, rounded up. A text that is null or has no words gets
-    null for both numbers and is never selected. The noise depends on `seed`, `doc_id` and `text`
-    alone, so a retried task draws the same. Repeated rows therefore tie, and rows that tie with
-    the k-th are all selected. Only the keys are sorted, across tasks; texts are never shuffled.
+    By default k is the number of rows whose log weight is above the model's bar. A text that is
+    null or has no words gets null for both numbers and is never selected. The noise depends on
+    `seed`, `doc_id` and `text` alone, so a retried task draws the same. Repeated rows therefore
+    tie, and rows that tie with the k-th are all selected. Only the keys are sorted, across tasks;
+    texts are never shuffled.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be between 0 and 1")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    weigh = sliced_udf(lambda texts: _log_weights(texts, shared.value), "double")
-    keyed = docs.withColumn("log_weight", weigh(text_or_empty())).withColumn(
-        "gumbel_key", F.col("log_weight") + _gumbel_noise(seed)
-    )
-    lowest = _lowest_of_top(durable(keyed.select("gumbel_key").dropna()), share)
+    key = F.col("log_weight") + _gumbel_noise(seed)
+    keyed = _weighed(docs, model).withColumn("gumbel_key", key)
+    keys = durable(keyed.select("log_weight", "gumbel_key").dropna())
+    if k is None:
+        k = keys.where(F.col("log_weight") > model.bar).count()
+    top = with_row_number(keys, [F.desc("gumbel_key")], "place").where(F.col("place") <= k)
+    lowest = F.lit(top.select(F.min("gumbel_key")).first()[0])
     return keyed.withColumn("selected", F.coalesce(F.col("gumbel_key") >= lowest, F.lit(False)))
 
 
 def keep_selected(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0
+    docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows that `resample` selects, unchanged."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return resample(rows, model, share, seed).where("selected").select("row.*")
+    return resample(rows, model, k, seed).where("selected").select("row.*")
 
 
-def _lowest_of_top(keys: DataFrame, share: float) -> float:
-    k = math.ceil(round(share * keys.count(), 6))
-    if k == 0:
-        return math.inf
-    ranked = with_row_number(keys, [F.desc("gumbel_key")], "place")
-    return ranked.where(F.col("place") == k).collect()[0].gumbel_key
+def _weighed(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    weigh = sliced_udf(lambda texts: _log_weights(texts, shared.value), "double")
+    return docs.withColumn("log_weight", weigh(text_or_empty()))
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -75,8 +75,8 @@ def document_licences(spark: SparkSession, corpus_folder: str) -> DataFrame:
 def quality_selection(spark: SparkSession, corpus_folder: str) -> DataFrame:
     """Each document's importance weight towards those labelled good, and whether it is drawn."""
     docs = read_table(spark, corpus_folder, "documents")
-    model, share = importance.fit_to_labels(docs, read_table(spark, corpus_folder, "labels"))
-    drawn = importance.resample(docs, model, share)
+    model = importance.fit_to_labels(docs, read_table(spark, corpus_folder, "labels"))
+    drawn = importance.resample(docs, model)
     return drawn.select("doc_id", "log_weight", "gumbel_key", "selected")
 
 

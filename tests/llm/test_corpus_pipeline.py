@@ -52,14 +52,13 @@ def watched_stages(monkeypatch):
 
 
 def test_faults_go_and_clean_documents_stay(spark, tmp_path, watched_stages):
-    labels = [*[(n, 1) for n in range(54)], *[(n, 0) for n in SPOILED]]
+    labels = [*[(n, 1) for n in range(30)], *[(n, 0) for n in SPOILED]]
     corpus = write_corpus(spark, tmp_path, ROWS, labels, [(1, PASSAGE)])
     encoded = corpus_pipeline.run(spark, corpus)
     result = bpe.decode(encoded, tokenizer_path(ENCODING_RANKS)).collect()
 
-    kept = sorted((row.doc_id, row.text) for row in result if row.doc_id not in SPOILED)
+    kept = sorted((row.doc_id, row.text) for row in result)
     assert kept == [*CLEAN.items(), (400, LEAKED.replace(PASSAGE.rstrip("."), ""))]
-    assert len(result) - len(kept) <= 2
     for row in result:
         assert row.decoded.decode() == row.text and row.row == "kept"
         assert (row.n_chars, row.n_tokens) == (len(row.text), len(row.token_ids))

@@ -2,7 +2,6 @@
 
 import math
 
-import numpy as np
 import pytest
 
 from retailflow.llm import importance, queries
@@ -14,7 +13,7 @@ from tests.support import bag, plan_of
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     raw, target = documents(spark, [(1, "a b"), (2, "a c")]), documents(spark, [(1, "a b")])
     model = importance.fit(raw, target, smoothing=1)
-    weights = dict(importance.resample(raw, model, 1).select("doc_id", "log_weight").collect())
+    weights = dict(importance.resample(raw, model).select("doc_id", "log_weight").collect())
     # "a" and the start before it are equally likely in both; "b" and "a b" only in the target.
     assert weights == pytest.approx({1: 2 * math.log(2 / 1.5), 2: 2 * math.log(1 / 1.5)})
 
@@ -22,7 +21,7 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     raw = documents(spark, [(n, "ab"[n % 2]) for n in range(40_000)])
     model = importance.fit(raw, documents(spark, [(0, "a")] * 3 + [(0, "b")]), smoothing=1e-9)
-    drawn = bag(importance.keep_selected(raw, model, share=0.025), "text")
+    drawn = bag(importance.keep_selected(raw, model, k=1000), "text")
     # A text has a unigram and a bigram, so the weights are 1.5 ** 2 and 0.5 ** 2: nine to one.
     assert drawn.total() == 1000 and drawn["a",] == pytest.approx(900, abs=30)
 
@@ -31,34 +30,42 @@ def test_the_top_keys_are_selected_whatever_the_partitions(spark):
     rows = [(n, prose(n, 20) + " buy now!!!" * (n % 3)) for n in range(60)] + ODD_ROWS
     docs = with_clashing_columns(documents(spark, rows))
     model = importance.fit(docs, docs.where("doc_id % 3 = 0"))
-    drawn = importance.resample(docs, model, share=0.5).collect()
+    drawn = importance.resample(docs, model, k=35).collect()
 
     keys = sorted((row.gumbel_key for row in drawn if (row.text or "").strip()), reverse=True)
-    top = set(keys[: math.ceil(len(keys) / 2)])
+    top = set(keys[:35])
     assert len(drawn) == len(rows) and all(row.selected == (row.gumbel_key in top) for row in drawn)
-    kept = importance.keep_selected(docs.coalesce(1), model, share=0.5)
+    kept = importance.keep_selected(docs.coalesce(1), model, k=35)
     assert kept.dtypes == docs.dtypes and "Exchange" not in plan_of(kept)
     assert set(bag(kept, "doc_id", "selected")) == {(r.doc_id, "kept") for r in drawn if r.selected}
 
 
 def test_held_out_labels_are_met(spark, sample_export):
     docs, labels = (read_table(spark, sample_export, name) for name in ("documents", "labels"))
-    model, share = importance.fit_to_labels(docs, labels.where("doc_id % 3 != 0"))
-    judged = importance.resample(docs, model, share).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    model = importance.fit_to_labels(docs, labels.where("doc_id % 3 != 0"))
+    judged = importance.resample(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id")
     counts = bag(judged, "quality", "selected")
     assert counts[1, True] > 20 * counts[1, False] and counts[0, False] > 3 * counts[0, True]
 
 
-def test_odd_labels_and_empty_tables(spark):
-    docs = documents(spark, [(n, prose(n, 9)) for n in range(3)])
-    verdicts = [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 0), (7, 0)]
-    labels = documents(spark, verdicts, LABELS)
-    assert importance.fit_to_labels(docs, labels)[1] == pytest.approx(0.5 + math.sqrt(0.125))
+def test_the_sample_follows_the_corpus_where_odd_labels_are_no_fair_sample(spark):
+    def spoiled(seed):
+        return prose(seed, 60).replace(" ", " | ")
+
+    rows = [(n, prose(n, 60) if n < 100 else spoiled(n)) for n in range(120)]
+    verdicts = [(n, int(n < 100)) for n in range(80, 120)]
+    verdicts += [(80, 1), (100, 1), (2, None), (None, 0), (777, 0)]
+    docs = documents(spark, rows)
+    model = importance.fit_to_labels(docs, documents(spark, verdicts, LABELS))
+    assert sorted(bag(importance.keep_selected(docs, model))) == rows[:100]
 
-    model, share = importance.fit_to_labels(docs, labels.limit(0))
-    assert share == 1 and not np.any(model.log_ratios)
+
+def test_without_labels_all_stay_and_an_empty_table_stays_empty(spark):
+    docs = documents(spark, [(n, prose(n, 9)) for n in range(3)])
+    labels = documents(spark, [], LABELS)
+    assert bag(importance.keep_selected(docs, importance.fit_to_labels(docs, labels))) == bag(docs)
     empty = documents(spark, [])
-    assert importance.resample(empty, *importance.fit_to_labels(empty, labels)).collect() == []
+    assert importance.resample(empty, importance.fit_to_labels(empty, labels)).collect() == []
 
 
 def test_the_report_has_every_document(spark, small_export):
