@@ -2,10 +2,14 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus's folder, in
 which it finds the tables labels and benchmark. All but the last return the columns that they got.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many documents as the labels suggest are good, favouring those like the good ones."""
-    model, share = importance.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
-    return importance.keep_selected(docs, model, share)
+    model = importance.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
+    return importance.keep_selected(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus, and write the encoded documents to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_folder")
+    parser.add_argument("output_folder")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    run(spark, options.corpus_folder).write.parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()
