@@ -10,8 +10,9 @@ from retailflow.operators.feed_audit import check_columns
 from retailflow.plans import bronze, gold, kpi_tables, medallion, silver
 from retailflow.plans.french_views import create_views
 from retailflow.schemas import BUSINESS, SALE
+from retailflow.sources.cells import CellTable
 from retailflow.sources.files import Files
-from retailflow.sources.tables import Table
+from retailflow.sources.tables import Draft, Table
 from tests.support import bag, texts
 
 FIRST_REVENUE = ["2024-01 29.30", "2024-02 5.00", "None 1.00"]
@@ -75,23 +76,26 @@ def test_a_crash_after_every_single_write_loses_and_doubles_nothing(running, mon
         original = getattr(owner, method)
 
         def crashing(self, *arguments, **options):
-            original(self, *arguments, **options)
+            result = original(self, *arguments, **options)
             place = (method, place_of(self, *arguments))
             if place[1] and place not in crashed:
                 crashed.add(place)
                 raise Crash
+            return result
 
         monkeypatch.setattr(owner, method, crashing)
 
-    for method in ("add_partition", "append", "replace_partitions"):
+    for method in ("add_partition", "append", "replace", "replace_partitions"):
         crash_once_after(Table, method, lambda table, *_: table.name)
+    crash_once_after(CellTable, "replace_months", lambda table, *_: table.name)
+    crash_once_after(Draft, "of", lambda *_: "draft")
     crash_once_after(Files, "_rename", lambda _, source, target: source.endswith(".csv"))
 
     second_delivery(running)
     for _ in range(30):
         with suppress(Crash):
             medallion.run(running.start())
-    assert len(crashed) >= 15
+    assert len(crashed) >= 17
     assert_holds_both_deliveries(running.start())
 
 
