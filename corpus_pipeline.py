@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training corpus, and a job that runs them.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus's folder, in
-which it finds the tables labels and benchmark. All but the last return the columns that they got.
+which it finds the tables labels and benchmark. All but the last return the columns that they got,
+whatever their names; the last replaces any that are named like its own. Texts are never truncated.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -21,29 +22,43 @@ from retailflow.runtime import new_scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name one, and drop texts that fit none."""
+    """Learn the languages from the documents that name one, and drop texts that fit none.
+
+    A text that is null or has no letter goes, and so does one whose likeliest language has a
+    probability below 0.5. A null lang is no reason to go, unless no document has one.
+    """
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many documents as the labels suggest are good, favouring those like the good ones."""
+    """Draw as many documents as the labels suggest are good, favouring those like the good ones.
+
+    A text that is null or has no words goes. Repeated rows stay or go together. Without labels,
+    all other documents stay.
+    """
     model = importance.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
     return importance.keep_selected(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 0.8 of their five-word shingles."""
+    """Keep the first of each group of documents that share 0.8 of their five-word shingles.
+
+    Of repeated rows one stays, a null doc_id comes last, and texts without words all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every benchmark passage out of the texts, and bring n_chars up to date."""
+    """Cut every benchmark passage out of the texts, and bring n_chars up to date.
+
+    A document that consists of nothing else goes. All other rows stay, null texts and repeats too.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.cut_passages(docs, benchmark, length_column="n_chars")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token_ids and their number, n_tokens."""
+    """Add each document's token_ids and their number, n_tokens. A null or empty text has none."""
     encoded = bpe.encode(docs, tokenizer_path(ENCODING_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
