@@ -28,7 +28,7 @@ def withdraw_files(warehouse: Warehouse, chosen: Column) -> None:
     """Take loaded files out of all layers, and restore the sales that they had replaced.
 
     `chosen` is a condition on store_id, source_file and ingested_at. The files' rows move to the
-    table withdrawn_rows. The files stay in the archive, and a rebuild leaves them out.
+    table withdrawn_rows. The files stay in the archive, and a rebuild withdraws them again.
     """
     if warehouse.files.existing([warehouse.stream_folder(name) for name in _STREAMS_OF_RAW_ROWS]):
         raise ValueError("a stream follows the raw tables and would read rewritten rows again")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import euro_sum
 from retailflow.operators.harmonise import stack_feeds
+from retailflow.operators.joins import as_lookup
 from retailflow.plans import archive, bronze, corrections, gold, silver
 from retailflow.plans.warehouse import Warehouse
+from retailflow.schemas import LINEAGE
 from retailflow.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -52,21 +54,15 @@ def replay(warehouse: Warehouse) -> list[archive.Restoration]:
 def rebuild(warehouse: Warehouse) -> list[archive.Delivery]:
     """Build all layers anew from every archived delivery, and serve them under the usual names.
 
-    Deliveries keep their load times, so the same lines win as before. Returns the superseded ones
-    among them. The old tables serve until the new ones are complete, and a rebuild that failed
-    goes on where it stopped.
+    Deliveries keep their load times, so the same lines win as before, and withdrawals and repairs
+    are made again. Returns the superseded deliveries that were loaded. The old tables serve until
+    the new ones are complete, and a rebuild that failed goes on where it stopped.
     """
     bronze.finish_interrupted(warehouse)
     progress = warehouse.sales.progress()
     if progress.get("has_imports") or bronze.has_imports(warehouse):
         raise ValueError("the warehouse holds imported rows, which the archive cannot restore")
-    lineage = warehouse.withdrawn_rows.read().select("store_id", "source_file", "ingested_at")
-    withdrawn = set(lineage.distinct().collect())
-    deliveries = [
-        delivery
-        for delivery in archive.deliveries(warehouse)
-        if (delivery.file.store_id, delivery.file.name, delivery.ingested_at) not in withdrawn
-    ]
+    deliveries = archive.deliveries(warehouse)
     superseded = [delivery for delivery in deliveries if delivery.superseded]
     for delivery in superseded:
         log.info("the rebuild includes the superseded delivery %s", delivery.file.path)
@@ -74,6 +70,9 @@ def rebuild(warehouse: Warehouse) -> list[archive.Delivery]:
     label = f"rebuild{warehouse.handovers.latest().number + 1}"
     successor = Warehouse(warehouse.spark, warehouse.settings.generation(label))
     bronze.load_archived(successor, deliveries)
+    if warehouse.withdrawn_rows.exists():
+        withdrawn = warehouse.withdrawn_rows.read().select(*LINEAGE.names).distinct()
+        corrections.withdraw_files(successor, F.struct(*LINEAGE.names).isin(as_lookup(withdrawn)))
     silver.run(successor)
     if progress.get("repaired_through"):
         corrections.repair_quarantined(successor)

@@ -141,7 +141,9 @@ def stream_folders(spark: SparkSession, root: str, stores: Sequence[Store]) -> D
 
     Every trigger makes a batch, even without a line, because some files arrive unseen by Spark.
     """
-    reader = spark.readStream.options(pathGlobFilter=CSV_GLOB, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(
+        pathGlobFilter=CSV_GLOB, maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True
+    )
     streams = [
         _located(reader.text(f"{root}/{store.folder}"), store.store_id, _file_name())
         for store in stores

@@ -207,6 +207,7 @@ class Table:
 
     def _overwrite_folder(self, rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
         """Make `rows` the content of a folder that has the partition columns `levels` below it."""
+        self.create()
         columns = [name for name in self.schema.names if name not in self.partitioned_by]
         writer = rows.select(*columns, *levels).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=list(levels))

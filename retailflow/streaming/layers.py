@@ -39,6 +39,9 @@ def start_bronze(warehouse: Warehouse, every: str | None = None) -> StreamingQue
             with scanning_batch(lines, landed.new, landed.mended, by_name) as scanned:
                 step = bronze.store_scanned(warehouse, scanned, waiting, batch_id=batch_id)
             bronze.close_load(warehouse, step)
+            if missed := sorted(set(waiting) - set(step.details["read"])):
+                step = bronze.store_files(warehouse, missed, batch_id=batch_id)
+                bronze.close_load(warehouse, step)
 
     stream = stream_folders(warehouse.spark, settings.landing_root, settings.stores)
     return runner.start(warehouse, "bronze", stream, load, every)

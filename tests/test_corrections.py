@@ -83,6 +83,7 @@ def test_a_withdrawal_survives_a_crash_and_a_rebuild(deployment, monkeypatch):
     assert deployment.files("warehouse") == files
     medallion.rebuild(warehouse)
     assert revenue(deployment) == ["2024-01 11.00"]
+    assert texts(deployment.start().withdrawn_rows.read(), "source_file") == ["b.csv"] * 3
 
 
 def test_a_withdrawal_restores_an_imported_sale(spark, deployment):
