@@ -25,6 +25,7 @@ from retailflow.llm.jaccard_tiles import link_tile
 from retailflow.llm.shingles import count_unshared, shingle_set
 from retailflow.operators.components import connected_components
 from retailflow.operators.joins import as_lookup, hinted_by_size, reshuffled, with_group_totals
+from retailflow.operators.ordering import with_row_number
 from retailflow.runtime import durable, spread
 
 SHINGLE_WORDS = 5
@@ -227,7 +228,10 @@ def _blocks(prefixed: DataFrame, core_ratio: Fraction) -> tuple[DataFrame, DataF
 
 
 def _tiles(blocks: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs (first, second) of blocks that may hold a link, a block with itself included."""
+    """The pairs (first, second) of blocks that may hold a link, a block with itself included.
+
+    `crowd` is the most sets of the two that have one shingle in their prefixes.
+    """
     extremes = [F.min("matches").alias("matches"), F.min("size").alias("smallest")]
     inverted = (
         blocks.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix_length"))))
@@ -245,22 +249,26 @@ def _tiles(blocks: DataFrame, ratio: Fraction) -> DataFrame:
         inverted.alias("a")
         .join(inverted.alias("b").hint("merge"), F.expr(may_link))
         .groupBy(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
-        .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
+        .agg(
+            F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"),
+            F.expr("max(a.holders + b.holders) AS crowd"),
+        )
         .where("enough")
         .drop("enough")
     )
 
 
 def _verified(blocks: DataFrame, ratio: Fraction) -> DataFrame:
-    wanted = _tiles(blocks, ratio).withColumn(
-        "block", F.explode(F.array_distinct(F.array("first", "second")))
-    )
+    """Deal the tiles out to the tasks in turn, the most crowded first, and find their links."""
+    tiles = with_row_number(_tiles(blocks, ratio), [F.desc("crowd"), "first", "second"], "tile")
+    wanted = tiles.selectExpr("tile", "explode(array_distinct(array(first, second))) AS block")
     members = blocks.drop("family", "typicality", "core").hint("merge")
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         wanted.join(members, "block")
-        .repartition(tasks, "first", "second")
-        .groupBy("first", "second")
+        .withColumn("task", (F.col("tile") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(lambda tile: link_tile(tile, ratio), "node long, root long, links long")
     )
 
