@@ -28,8 +28,10 @@ from retailflow.runtime import durable
 from retailflow.sources.files import Files
 from retailflow.sources.tables import small_frame
 
-REMEMBERED_WORDS = 1 << 20
-_ENTRY = "content_digest binary, n_tokens long"
+REMEMBERED_BYTES = 128 << 20
+_BYTES_PER_WORD = 100
+_KEY = "content_digest"
+_ENTRY = f"{_KEY} binary, n_tokens long"
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 _TEXTS_PER_CALL = 4096
 
@@ -45,7 +47,8 @@ def count_tokens(
     (such as NFC) equivalent spellings become one. `n_bytes` is the size of that content.
 
     Only distinct contents that the cache lacks are encoded, and they are appended to it before
-    this returns. Repeated rows and null ids keep their rows; other columns are ignored. Another
+    this returns. Each task drops its own copies first, so a text with many makes no hot key.
+    Repeated rows and null ids keep their rows; other columns are ignored. Another
     tokenizer file or library version has another digest, and so starts afresh.
     """
     spark = docs.sparkSession
@@ -55,29 +58,35 @@ def count_tokens(
     folder = f"{cache_path.rstrip('/')}/tokenizer_digest={digest}"
 
     contents = docs.select("doc_id", _normalised(unicode_form).alias("content")).withColumn(
-        "content_digest", F.unhex(F.sha2("content", 256))
+        _KEY, F.unhex(F.sha2("content", 256))
     )
     size = F.octet_length("content").cast("long").alias("n_bytes")
-    rows = durable(contents.select("doc_id", size, "content_digest"))
-    wanted = rows.select("content_digest").distinct()
-    misses = durable(wanted.join(_entries(spark, folder), "content_digest", "left_anti"))
-    if misses.count():
+    rows = durable(contents.select("doc_id", size, _KEY))
+    wanted = rows.select(_KEY).distinct()
+    misses = durable(wanted.join(_entries(spark, folder), _KEY, "left_anti"))
+    if missed := misses.count():
         shared = spark.sparkContext.broadcast(model)
         count = sliced_udf(
             lambda texts: pa.array(_counter(library, shared.value)(texts.to_pylist()), pa.int64()),
             "long",
         )
-        _distinct_contents(contents, misses).select(
-            "content_digest", count("content").alias("n_tokens")
-        ).write.mode("append").parquet(folder)
+        # A broadcast keeps cached texts out of the shuffle, which pays only if most are cached.
+        are_few = 2 * missed < rows.count()
+        encoded = (
+            contents.select(_KEY, "content")
+            .dropDuplicates([_KEY])
+            .join(hinted_by_size(misses) if are_few else misses.hint("merge"), _KEY, "left_semi")
+            .select(_KEY, count("content").alias("n_tokens"))
+        )
+        encoded.write.mode("append").parquet(folder)
 
     counts = (
         _entries(spark, folder)
-        .groupBy("content_digest")
+        .groupBy(_KEY)
         .agg(F.min("n_tokens").alias("n_tokens"))
-        .join(misses.withColumn("missed", F.lit(True)), "content_digest", "left")
+        .join(misses.withColumn("missed", F.lit(True)), _KEY, "left")
     )
-    return rows.join(reshuffled(counts), "content_digest", "left").select(
+    return rows.join(reshuffled(counts), _KEY, "left").select(
         "doc_id", "n_bytes", "n_tokens", F.isnull("missed").alias("cache_hit")
     )
 
@@ -98,15 +107,6 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRY).parquet(folder)
 
 
-def _distinct_contents(contents: DataFrame, digests: DataFrame) -> DataFrame:
-    """One content for each of the digests. Each task drops its own copies before the shuffle."""
-    return (
-        contents.select("content_digest", "content")
-        .dropDuplicates(["content_digest"])
-        .join(hinted_by_size(digests), "content_digest", "left_semi")
-    )
-
-
 @lru_cache(maxsize=1)
 def _counter(library: str, model: bytes) -> Callable[[list[str]], list[int]]:
     if library == "sentencepiece":
@@ -128,6 +128,7 @@ class _TokenizerCounts:
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self._tokenizer = tokenizer
         self._after_space: dict[str, int] = {}
+        self._held_bytes = 0
         self._adds_up = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -138,12 +139,13 @@ class _TokenizerCounts:
         self._added = [token.content for token in added]
 
     def __call__(self, texts: list[str]) -> list[int]:
-        if len(self._after_space) > REMEMBERED_WORDS:
-            self._after_space.clear()
+        if self._held_bytes > REMEMBERED_BYTES:
+            self._after_space, self._held_bytes = {}, 0
         known, split = self._after_space, [self._words(text) for text in texts]
         openings = self._lengths([words.pop(0) for words in split])
         new = list(set().union(*split).difference(known))
         known.update(zip(new, self._lengths([f" {word}" for word in new])))
+        self._held_bytes += sum(map(len, new)) + _BYTES_PER_WORD * len(new)
         return [sum(map(known.__getitem__, rest), first) for first, rest in zip(openings, split)]
 
     def _words(self, text: str) -> list[str]:
