@@ -52,7 +52,7 @@ def fit(
 ) -> LicenceModel:
     """Train on the families' wording, set in ordinary paragraphs of the `text` of `background`.
 
-    At most `max_background` paragraphs are taken, chosen by hash. Those that match no template
+    At most `max_background` paragraphs are taken, at random. Those that match no template
     are examples of `unknown`, as are look-alike sentences and the licences' own words in random
     order. `background` may be empty. Every fourth example is held out to fit the temperature and
     the bias of `unknown`.
@@ -205,7 +205,7 @@ def _wordings(family: Family) -> list[str]:
 
 def _decoys(notices: list[list[str]], chance: random.Random) -> list[str]:
     """Paragraphs with the words of licences but not their phrases, like any English prose."""
-    words = sorted({word for notice in chain(*notices) for word in notice.split() if word.isalpha()})
+    words = sorted({word for text in chain(*notices) for word in text.split() if word.isalpha()})
     jumbles = [chance.choices(words, k=chance.randint(1, 20)) for _ in range(_DECOYS)]
     mixed = [jumble + chance.sample(LOOKALIKES, chance.randint(0, 2)) for jumble in jumbles]
     return [*LOOKALIKES * 4, *map(" ".join, mixed)]
@@ -227,9 +227,12 @@ def _ngram_sets(spark: SparkSession, groups: Sequence[Sequence[str]]) -> list[li
 
 def _sampled_paragraphs(docs: DataFrame, count: int, vocabulary: list[int]) -> list[set[int]]:
     """The n-grams of the vocabulary in one paragraph each of up to `count` documents."""
-    paragraphs = docs.select(
-        F.xxhash64("text").alias("draw"), F.split(text_or_empty(), LINE_BREAK).alias("paragraphs")
-    ).selectExpr("draw", "paragraphs[pmod(draw, size(paragraphs))] AS paragraph")
+    paragraphs = (
+        docs.sample(min(1.0, 2 * count / max(docs.count(), 1)), seed=0)
+        .select(F.xxhash64("text").alias("draw"), F.split(text_or_empty(), LINE_BREAK).alias("all"))
+        .select("draw", F.get("all", F.pmod("draw", F.size("all"))).alias("paragraph"))
+        .distinct()
+    )
     known = F.array_intersect(_ngrams(F.col("paragraph")), _constant(vocabulary, "array<long>"))
     return [set(row[0]) for row in paragraphs.orderBy("draw").limit(count).select(known).collect()]
 
