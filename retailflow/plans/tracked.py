@@ -51,7 +51,8 @@ class TrackedTable:
         self.recover()
         step = self.journal.begin()
         self._insert(step, sales)
-        return self._close(step, self.rows.partitions(), progress)
+        months = {month for month, _ in self.rows.cells_of_merge(step.number)}
+        return self._close(step, months, progress)
 
     @releasing_scratch()
     def merge(self, lines: DataFrame, policy: MergePolicy, **progress: Any) -> int:

@@ -30,7 +30,7 @@ def in_new_cells(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFra
     dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
     task, run = "shiftright(place, 33)", f"place % {1 << 33} div {rows_per_cell}"
     return (
-        dated.withColumn("block", F.expr(f"sale_id div {_NUMBERS_PER_BLOCK}"))
+        dated.withColumn("block", F.expr(f"nvl(sale_id, 0) div {_NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "year_month", "block")
         .drop("block")
         .sortWithinPartitions("year_month", "sale_id")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from retailflow.functions.dates import month_number
 from retailflow.plans import silver
 from retailflow.plans.sandbox import Sandbox
 from retailflow.plans.warehouse import Warehouse
@@ -82,10 +83,10 @@ def _raw_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
 def _follow_unified(
     spark: SparkSession, export_folder: str, start: Callable[[Warehouse], StreamingQuery]
 ) -> Warehouse:
-    """Store the booked sales in the unified table by deliveries, which the silver job publishes."""
+    """Store the booked sales in the unified table, alternate months at a time, and publish them."""
     sandbox = Sandbox(spark, export_folder, publish_changes=True)
     warehouse, sales = sandbox.warehouse, sandbox.export.sales()
-    turn = F.pmod(F.hash("sale_id", "sale_date"), F.lit(DELIVERIES))
+    turn = F.pmod(F.zeroifnull(month_number("sale_date")), F.lit(DELIVERIES))
     for delivery in range(DELIVERIES):
         silver.import_history(warehouse, sales.where(turn == delivery))
         silver.run(warehouse)
