@@ -55,9 +55,13 @@ def sliced_udf(
     """
     ship_library(SparkSession.active())
 
-    def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], limit)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], limit):
+                yield function(*(column[part] for column in columns))
+            # Workers outlive their tasks, and Arrow would keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slices, result_type).asNondeterministic()
 

@@ -22,7 +22,7 @@ from retailflow.llm.tokenizer_files import read_tokenizer
 
 # The pattern by which GPT-2's vocabulary and its relatives cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED = 32
 _IDS_AT_ONCE = 1 << 18
 

@@ -14,7 +14,7 @@ from typing import Any
 
 import ahocorasick
 
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 170_000
 _NONE = -1
 
 

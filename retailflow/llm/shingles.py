@@ -26,7 +26,7 @@ from retailflow.llm.words import GOLDEN, Words, byte_kinds, mix
 
 BUCKET_SHINGLES = 3_000_000
 _WORD = byte_kinds(rb"[^\x20\x09-\x0D]")
-_POSTED_BYTES = 4 << 20
+_POSTED_BYTES = 2 << 20
 _NO_OWNER = np.iinfo(np.int64).min
 
 
