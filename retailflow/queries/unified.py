@@ -43,7 +43,7 @@ def silver_change_feed(spark: SparkSession, export_folder: str) -> DataFrame:
 
 
 def quarantine_repair(spark: SparkSession, export_folder: str) -> DataFrame:
-    """Release quarantined rows that a store's local notation can read; returns the unified table."""
+    """Release quarantined rows that their store's notation can read; returns the unified table."""
     sandbox = Sandbox(spark, export_folder)
     warehouse = sandbox.prepare(sandbox.put_raw_tables, sandbox.put_catalogue)
     sandbox.prepare(lambda: silver.run(warehouse), lambda: silver.screen_feeds(warehouse))
