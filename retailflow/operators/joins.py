@@ -32,13 +32,18 @@ def hinted_by_size(stored: DataFrame) -> DataFrame:
 
     Beyond the limit it is joined by a shuffle, in which hot keys are split.
     """
+    return stored.hint("broadcast" if is_small(stored) else "merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Measure a stored frame against the session's limit for broadcasts."""
     lengths = [
         f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)"
         for field in stored.schema
         if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType))
     ]
     row_count, text_bytes = stored.selectExpr("count(*)", " + ".join(lengths) or "0").collect()[0]
-    return stored.hint("broadcast" if fits_broadcast(stored, row_count, text_bytes) else "merge")
+    return fits_broadcast(stored, row_count, text_bytes)
 
 
 def fits_broadcast(frame: DataFrame, row_count: int, text_bytes: int = 0) -> bool:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,12 +56,16 @@ def durable(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_scratch() -> Iterator[None]:
-    """When the block or decorated function ends, remove what `durable` stored during it."""
+def releasing_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block or decorated function ends, remove what `durable` stored during it.
+
+    Yields a variant of `durable` for the block's result, which has to outlive the block.
+    """
     made: list[DataFrame] = []
+    outside = copy_context()
     token = _to_release.set(made)
     try:
-        yield
+        yield partial(outside.run, durable)
     finally:
         _to_release.reset(token)
         files = Files(made[0].sparkSession) if made else None
