@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.jaccard_tiles import link_tile
+from retailflow.llm.listing import Listing
 from retailflow.llm.shingles import count_unshared, shingle_set
 from retailflow.operators.components import connected_components
 from retailflow.operators.joins import as_lookup, hinted_by_size, reshuffled, with_group_totals
@@ -70,17 +71,20 @@ def drop_near_duplicates(
     """
     rows, groups = _join(docs, shingle_words, threshold, count_links=False)
     leads = F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")
-    grouped = as_lookup(
-        rows.join(groups.where("group_rows > 1"), "set_key")
-        .select(F.col("doc_id").alias("member_id"), "text_hash", leads.alias("leads"))
-        .distinct()
+    members = rows.join(groups.where("group_rows > 1"), "set_key").select(
+        F.col("doc_id").alias("member_id"), "text_hash", leads.alias("leads")
     )
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("own_hash"), F.struct("*").alias("row"))
+    grouped = Listing(durable(members.distinct()), "member_id", "text_hash")
+    keys = ["doc_id", "own_hash"]
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.struct("*"))
+    keyed = keyed.toDF(*keys, "row")
+    candidates = grouped.candidates(keyed, *keys)
     listed = F.expr("doc_id <=> member_id AND own_hash = text_hash")
-    leaders = keyed.join(grouped.where("leads"), listed, "left_semi")
+    leaders = candidates.join(grouped.rows.where("leads"), listed, "left_semi")
     return (
-        keyed.join(grouped, listed, "left_anti")
-        .unionByName(leaders.dropDuplicates(["doc_id", "own_hash"]))
+        candidates.join(grouped.rows, listed, "left_anti")
+        .unionByName(leaders.dropDuplicates(keys))
+        .unionByName(grouped.others(keyed, *keys))
         .select("row.*")
     )
 
@@ -132,7 +136,8 @@ def _linkable_sets(
         .where(F.expr("bearers > 1") | (F.expr("size - nvl(unshared, 0)") >= _least_overlap(ratio)))
         .select(F.col("doc_id").alias("linkable_id"))
     )
-    chosen = texts.join(as_lookup(linkable), F.expr("doc_id <=> linkable_id"), "left_semi")
+    listing, listed = Listing(durable(linkable), "linkable_id"), F.expr("doc_id <=> linkable_id")
+    chosen = listing.candidates(texts, "doc_id").join(listing.rows, listed, "left_semi")
     return (
         _described(chosen, shingle_words, with_shingles=True)
         .where("size > 0")
