@@ -8,6 +8,8 @@ from pathlib import Path
 
 import duckdb
 
+from retailflow.runtime import shared_folder
+
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -84,3 +86,9 @@ def lose_executor_state(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in context.getPersistentRDDs():
         environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+def checkpoints(spark):
+    """The folders of the frames that the session has stored and not yet removed."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
