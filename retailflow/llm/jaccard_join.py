@@ -25,9 +25,9 @@ from retailflow.llm.jaccard_tiles import link_tile
 from retailflow.llm.listing import Listing
 from retailflow.llm.shingles import count_unshared, shingle_set
 from retailflow.operators.components import connected_components
-from retailflow.operators.joins import as_lookup, hinted_by_size, reshuffled, with_group_totals
+from retailflow.operators.joins import hinted_by_size, reshuffled, with_group_totals
 from retailflow.operators.ordering import with_row_number
-from retailflow.runtime import durable, spread
+from retailflow.runtime import durable, releasing_scratch, spread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -92,23 +92,31 @@ def drop_near_duplicates(
 def _join(
     docs: DataFrame, shingle_words: int, threshold: float, count_links: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's set_key, and the group of every set that may have a link."""
+    """Each row's set_key, and the group of every set that may have a link.
+
+    These two narrow tables are all that stays in the shared folder; stored shingles are removed.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rows = durable(_described(texts, shingle_words, with_shingles=False))
-    sets = durable(_linkable_sets(texts, rows, shingle_words, ratio))
-    prefixed = durable(adaptive_prefixes(sets, ratio))
+    with releasing_scratch() as lasting:
+        sets = durable(_linkable_sets(texts, rows, shingle_words, ratio))
+        groups = lasting(_groups(sets, _links(sets, ratio, count_links)))
+    return rows, hinted_by_size(groups)
 
+
+def _links(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
+    """Stored rows of a `node`, a `root` that it is connected to, and some of its `links`."""
+    prefixed = durable(adaptive_prefixes(sets, ratio))
     # Sets within half the allowed distance of one pivot all link to each other, by the triangle
     # inequality. If links are not counted, it is enough that they link to the pivot.
     blocks, cores = _blocks(prefixed, (1 + ratio) / 2 if count_links else ratio)
     in_cores = with_group_totals(cores, ["core"], F.sum("copies").alias("core_rows")).select(
         "node", F.col("core").alias("root"), F.expr("core_rows - copies AS links")
     )
-    found = durable(_verified(blocks, ratio).unionByName(in_cores))
-    return rows, as_lookup(_groups(sets, found))
+    return durable(_verified(blocks, ratio).unionByName(in_cores))
 
 
 def _described(texts: DataFrame, shingle_words: int, with_shingles: bool) -> DataFrame:

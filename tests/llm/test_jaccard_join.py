@@ -9,7 +9,7 @@ import pytest
 from retailflow.llm import jaccard_join, queries, queries_sql
 from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, checkpoints
 
 
 def variants(seed, count, words, most_edits):
@@ -82,9 +82,12 @@ def test_links_and_components_are_exact(spark, request, configure, width, thresh
     assert bag(jaccard_join.jaccard_groups(docs, width, threshold)) == Counter(expected)
 
 
-def test_one_row_of_each_component_stays(spark, tiny_blocks):
-    docs = with_clashing_columns(documents(spark, ROWS))
+@pytest.mark.parametrize(("limit", "narrow_tables"), [(10**6, 3), (-1, 4)])
+def test_one_row_of_each_component_stays(spark, tiny_blocks, configure, limit, narrow_tables):
+    configure({BROADCAST_LIMIT_SETTING: limit})
+    docs, before = with_clashing_columns(documents(spark, ROWS)), checkpoints(spark)
     kept = jaccard_join.drop_near_duplicates(docs)
+    assert len(checkpoints(spark) - before) == narrow_tables
     components = {frozenset(reached) for _, _, reached in compared_in_pairs(ROWS, 5, 0.8)}
 
     rows = bag(kept)
