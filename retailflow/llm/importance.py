@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from retailflow.llm.batches import run_sums, sliced_udf
 from retailflow.llm.bucket_counts import count_buckets
 from retailflow.llm.columns import text_or_empty
+from retailflow.llm.listing import Listing
 from retailflow.llm.words import Words, byte_kinds, mix
-from retailflow.operators.joins import as_lookup
 from retailflow.operators.ordering import with_row_number
 from retailflow.runtime import durable
 
@@ -70,12 +70,13 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
     Without a bad label, every document clears the bar.
     """
     verdicts = (
-        labels.select("doc_id", "quality")
+        labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType), "quality")
         .dropna()
         .groupBy("doc_id")
         .agg((F.min("quality") == 1).alias("good"))
     )
-    labelled = docs.select("doc_id", "text").join(as_lookup(verdicts), "doc_id")
+    listing, texts = Listing(durable(verdicts), "doc_id"), docs.select("doc_id", "text")
+    labelled = listing.candidates(texts, "doc_id").join(listing.rows, "doc_id")
     model = fit(docs, labelled.where("good"))
 
     # Steps widen with the distance from zero, so there are a few hundred at most.

@@ -22,8 +22,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from retailflow.llm.batches import sliced_udf
 from retailflow.llm.columns import text_or_empty
+from retailflow.llm.listing import Listing
 from retailflow.llm.tokenizer_files import read_tokenizer
-from retailflow.operators.joins import hinted_by_size, reshuffled
+from retailflow.operators.joins import reshuffled
 from retailflow.runtime import durable
 from retailflow.sources.files import Files
 from retailflow.sources.tables import small_frame
@@ -70,15 +71,8 @@ def count_tokens(
             lambda texts: pa.array(_counter(library, shared.value)(texts.to_pylist()), pa.int64()),
             "long",
         )
-        # A broadcast keeps cached texts out of the shuffle, which pays only if most are cached.
-        are_few = 2 * missed < rows.count()
-        encoded = (
-            contents.select(_KEY, "content")
-            .dropDuplicates([_KEY])
-            .join(hinted_by_size(misses) if are_few else misses.hint("merge"), _KEY, "left_semi")
-            .select(_KEY, count("content").alias("n_tokens"))
-        )
-        encoded.write.mode("append").parquet(folder)
+        new = _missed_contents(contents, misses, are_few=2 * missed < rows.count())
+        new.select(_KEY, count("content").alias("n_tokens")).write.mode("append").parquet(folder)
 
     counts = (
         _entries(spark, folder)
@@ -91,6 +85,15 @@ def count_tokens(
     )
 
 
+def _missed_contents(contents: DataFrame, misses: DataFrame, are_few: bool) -> DataFrame:
+    """One content for each miss. Keeping cached texts out of the shuffle pays if most are."""
+    texts, wanted = contents.select(_KEY, "content"), misses.hint("merge")
+    if are_few:
+        listing = Listing(misses, _KEY)
+        texts, wanted = listing.candidates(texts, _KEY), listing.rows
+    return texts.dropDuplicates([_KEY]).join(wanted, _KEY, "left_semi")
+
+
 def _normalised(unicode_form: str | None) -> Column:
     if unicode_form is None:
         return text_or_empty()

@@ -6,6 +6,7 @@ import pytest
 
 from retailflow.llm import importance, queries
 from retailflow.llm.corpus import read_table
+from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import LABELS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag, plan_of
 
@@ -48,7 +49,10 @@ def test_held_out_labels_are_met(spark, sample_export):
     assert counts[1, True] > 20 * counts[1, False] and counts[0, False] > 3 * counts[0, True]
 
 
-def test_the_sample_follows_the_corpus_where_odd_labels_are_no_fair_sample(spark):
+@pytest.mark.parametrize("limit", [10**6, -1])
+def test_the_sample_follows_the_corpus_where_odd_labels_are_no_fair_sample(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
+
     def spoiled(seed):
         return prose(seed, 60).replace(" ", " | ")
 
