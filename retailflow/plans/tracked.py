@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,14 @@ from retailflow.sources.tables import Draft, Table, empty_frame
 log = logging.getLogger(__name__)
 
 
+class _Rewrite(NamedTuple):
+    """A merge's stored updates, and the drafted content of their cells; None without any."""
+
+    patch: Patch
+    draft: Draft
+    content: DataFrame | None
+
+
 @dataclass(frozen=True)
 class TrackedTable:
     """The current rows, the updates of every merge, and a journal that numbers the merges.
@@ -102,7 +110,7 @@ class TrackedTable:
             return
         if premature := self.rows.cells_of_merge(step.number):
             self.rows.replace_partitions(empty_frame(self.rows.spark, self.rows.schema), premature)
-        self._apply_stored_updates(step, set(), {}, complete=False)
+        self._close_after(self._rewrite(step), step, set(), {}, complete=False)
 
     def months_since(self, merge_id: int, role: str = "months") -> Months:
         """The months that the merges after `merge_id` may have changed, or have "repacked"."""
@@ -122,20 +130,34 @@ class TrackedTable:
         self.rows.append(as_new_rows(sales, step.number, self.rows_per_cell))
 
     def _change(self, changes: Changes, months: Months, progress: dict[str, Any]) -> int:
-        step, updates = self.journal.begin(), changes.updates.hint("rebalance", "row_no")
-        concurrently(
-            self.rows.spark,
-            lambda: self.updates.add_partition(step.number, updates),
-            lambda: self._insert(step, changes.inserts),
+        """Inserts go to new cells, so the old cells' draft can be made while they are written."""
+        step = self.journal.begin()
+
+        def prepare_updates() -> _Rewrite:
+            self.updates.add_partition(step.number, changes.updates.hint("rebalance", "row_no"))
+            return self._rewrite(step)
+
+        rewrite, _ = concurrently(
+            self.rows.spark, prepare_updates, lambda: self._insert(step, changes.inserts)
         )
-        return self._apply_stored_updates(step, months, progress)
+        return self._close_after(rewrite, step, months, progress)
 
-    def _apply_stored_updates(
-        self, step: Step, months: Months, progress: dict[str, Any], complete: bool = True
-    ) -> int:
+    def _rewrite(self, step: Step) -> _Rewrite:
         patch, draft = Patch(self.updates.read_partitions({step.number})), self._draft(step)
-        if patch.cells:
-            patch.write(self.rows, draft.of(lambda: patch.applied_to(self.rows)))
+        content = draft.of(lambda: patch.applied_to(self.rows)) if patch.cells else None
+        return _Rewrite(patch, draft, content)
+
+    def _close_after(
+        self,
+        rewrite: _Rewrite,
+        step: Step,
+        months: Months,
+        progress: dict[str, Any],
+        complete: bool = True,
+    ) -> int:
+        patch, draft, content = rewrite
+        if content is not None:
+            patch.write(self.rows, content)
         self._close(step, months | {month for month, _ in patch.cells}, progress, complete)
         draft.discard()
         return step.number
