@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from itertools import compress
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 PARALLEL_CALLS = 8
+_BETWEEN_PATHS = "/\0/"
 
 
 class FileEntry(NamedTuple):
@@ -27,7 +29,8 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at `path`."""
@@ -69,8 +72,15 @@ class Files:
                     yield entry._replace(name=f"{name}/{entry.name}")
 
     def list_names(self, folder: str) -> list[str]:
-        """The names of the files and folders directly in `folder`."""
-        return [status.getPath().getName() for status in self._children(folder)]
+        """The names of the files and folders directly in `folder`.
+
+        They leave the JVM as one string, since a call for each of a table's many cells is slow.
+        """
+        system, target = self._resolve(folder)
+        if not system.exists(target):
+            return []
+        listed = self._joined_paths(system.listStatus(target))
+        return [posixpath.basename(path) for path in listed.split(_BETWEEN_PATHS) if path]
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a free path on the same file system."""
@@ -122,6 +132,12 @@ class Files:
         system, target = self._resolve(path)
         return system.makeQualified(target).toString()
 
+    @cached_property
+    def _joined_paths(self) -> Callable[[Any], str]:
+        paths_of = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        as_sequence = self._jvm.scala.Predef.genericWrapArray
+        return lambda statuses: as_sequence(paths_of(statuses)).mkString(_BETWEEN_PATHS)
+
     def _rename(self, source: str, destination: str) -> None:
         system, target = self._resolve(destination, source)
         if system.exists(target):
