@@ -3,15 +3,13 @@
 import time
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import pytest
 
 from retailflow.plans import bronze, gold, silver
 from retailflow.queries.landing import stored_records
-from retailflow.runtime import shared_folder
 from retailflow.streaming import layers, live
-from tests.support import bag, texts
+from tests.support import bag, checkpoints, texts
 
 
 def drain(start, deployment):
@@ -150,16 +148,14 @@ def test_an_indicator_without_its_change_feed_says_so(deployment, start):
         start(deployment.start())
 
 
-def test_batches_leave_no_checkpoints_and_no_drafts(spark, deployment):
-    shared_folder(spark)
-    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    before = set(checkpoints.glob("rdd-*"))
-    for quantity in range(3):
+def test_twenty_batches_leave_no_checkpoints_and_no_drafts(spark, deployment):
+    before = checkpoints(spark)
+    for quantity in range(10):
         deployment.land("paris", f"{quantity}.csv", f"1,2024-01-05,Sac,Sacs,10,{quantity}")
         drain(layers.start_bronze, deployment)
         drain(live.start_store_revenue, deployment)
 
-    assert set(checkpoints.glob("rdd-*")) <= before
+    assert checkpoints(spark) <= before
     assert not list(deployment.folder.rglob("_draft_*"))
 
 
