@@ -106,16 +106,17 @@ def test_a_prefix_grows_only_while_its_next_shingles_are_rare(spark):
 
 
 def test_close_copies_of_one_text_are_not_compared_in_pairs(spark, tiny_blocks, monkeypatch):
-    tiles, find_tiles = [], jaccard_join._tiles
+    tile_counts, find_tiles = [], jaccard_join._tiles
 
     def recording(*arguments):
-        tiles.append(find_tiles(*arguments))
-        return tiles[-1]
+        tiles = find_tiles(*arguments)
+        tile_counts.append(tiles.count())
+        return tiles
 
     monkeypatch.setattr(jaccard_join, "_tiles", recording)
     docs = documents(spark, [(n, f"{prose('page', 80)} visitor{n}") for n in range(500)])
     assert bag(jaccard_join.jaccard_groups(docs), "component_id", "n_links") == {(0, 499): 500}
-    assert tiles[0].count() == 0
+    assert tile_counts == [0]
 
 
 def test_an_empty_table(spark):
