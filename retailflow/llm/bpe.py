@@ -12,12 +12,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.llm.batches import bounds_of, lists, sliced_udf
 from retailflow.llm.bpe_vocabulary import Memo, Vocabulary, parse_ranks
 from retailflow.llm.columns import text_or_empty
+from retailflow.llm.splitting import Splitter
 from retailflow.llm.tokenizer_files import read_tokenizer
 
 # The pattern by which GPT-2's vocabulary and its relatives cut a text into pieces.
@@ -56,15 +56,13 @@ class Codec:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> None:
-        self._splitter = regex.compile(pattern)
-        if self._splitter.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self._splitter = Splitter(pattern)
         self._ranks = spark.sparkContext.broadcast(read_tokenizer(rank_file))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each of some non-null texts."""
-        pieces, ids_of = self._splitter.findall, _piece_ids(self._ranks.value).__getitem__
-        encoded = [b"".join(map(ids_of, pieces(text))) for text in texts.to_pylist()]
+        ids_of = _piece_ids(self._ranks.value).__getitem__
+        encoded = [b"".join(map(ids_of, pieces)) for pieces in self._splitter.split(texts)]
         bounds = bounds_of([len(ids) // 4 for ids in encoded])
         return lists(np.frombuffer(b"".join(encoded), np.int32), bounds)
 

@@ -6,12 +6,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from retailflow.llm import bpe, queries
 from retailflow.llm.bpe_vocabulary import Vocabulary, parse_ranks
 from retailflow.llm.corpus import read_table
+from retailflow.llm.splitting import Splitter
 from retailflow.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import bag
@@ -63,9 +65,26 @@ def test_files_that_merging_cannot_have_made_are_refused():
         Vocabulary(rank_file([*BYTES, b"abc", b"ab"]))
 
 
+@pytest.mark.parametrize("before", ["a", "1", "!"])
+def test_every_character_joins_its_neighbour_just_if_it_does_in_tiktoken(before):
+    pairs = [before.encode() + byte for byte in BYTES]
+    merged = library(rank_file(BYTES + pairs))
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    texts = [before + chr(point) for point in points]
+    pieces = Splitter(bpe.SPLIT_PATTERN).split(pa.array(texts))
+    whole = {text for text, own in zip(texts, pieces) if own == [text]}
+    assert not whole ^ {text for text in texts if merged(text)[0] >= len(BYTES)}
+
+
+def test_a_pattern_with_capturing_groups_is_refused():
+    with pytest.raises(ValueError, match="capturing groups"):
+        Splitter(r"(\w)+")
+
+
 def test_whole_texts_are_encoded_like_tiktoken_and_decode_to_themselves(spark):
     path = tokenizer_path(queries.ENCODING_RANKS)
-    rows, merged = [*ODD_ROWS, *enumerate(scrambles(300))], library(read_tokenizer(path))
+    texts = [*scrambles(300), "new letter \u0558's and digit \U00011de0'll"]
+    rows, merged = [*ODD_ROWS, *enumerate(texts)], library(read_tokenizer(path))
     docs = with_clashing_columns(documents(spark, rows))
     coded = bpe.decode(bpe.encode(docs, path), path).collect()
     assert len(coded) == len(rows)
