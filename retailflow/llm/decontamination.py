@@ -1,27 +1,30 @@
 """Finding and cutting benchmark passages, with an FM-index over each shard of training text.
 
 Every task cuts its documents into shards, indexes the words of one shard at a time and searches
-it for all windows of the benchmark. The corpus is never shuffled, and matches are exact, since
-words are numbered by a dictionary and not hashed.
+it for a block of the benchmark's windows. Matches are exact, since words are numbered by a
+dictionary and not hashed. With one block nothing is shuffled or stored. With more, only the hits
+are kept between the passes, and the last pass joins them to their texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.batches import lists, ranges, sliced_udf, structs
 from retailflow.llm.columns import text_or_empty, with_fields
 from retailflow.llm.fm_index import ABSENT, FMIndex
+from retailflow.llm.listing import Listing
 from retailflow.llm.words import Words, byte_kinds
-from retailflow.runtime import durable
+from retailflow.runtime import durable, releasing_scratch
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -29,6 +32,7 @@ BLOCK_BYTES = 16 << 20
 _BYTES_PER_ITEM = 64
 _WORD = byte_kinds(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SPANS = "array<struct<first_word long, n_words long, start long, end long>>"
+_HITS = {"item_ids": "array<string>", "spans": _SPANS}
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}, clean_text string"
 
 
@@ -57,16 +61,16 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    found = docs.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    )
-    shared = None
-    for items in _blocks(benchmark, block_bytes):
-        if shared is not None:
-            found = durable(found.drop("clean_text"))
-            shared.unpersist()
-        shared = docs.sparkSession.sparkContext.broadcast(_Windows.of(items, window_words))
-        found = _searched(found, shared, shard_bytes)
+    rows = docs.withColumns({name: F.array().cast(kind) for name, kind in _HITS.items()})
+    with releasing_scratch() as lasting:
+        passes, shared = [], None
+        for items in _blocks(benchmark, block_bytes):
+            if shared is not None:
+                passes.append(durable(_hits_by_text(_searched(rows, shared, shard_bytes))))
+                shared.unpersist()
+            shared = docs.sparkSession.sparkContext.broadcast(_Windows.of(items, window_words))
+        earlier = lasting(_gathered(passes)) if passes else None
+    found = _searched(rows if earlier is None else _with_hits(rows, earlier), shared, shard_bytes)
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -137,6 +141,37 @@ def _searched(found: DataFrame, windows: Broadcast[_Windows], shard_bytes: int)
     return with_fields(found, search(text_or_empty(), "item_ids", "spans"))
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+
+def _hits_by_text(found: DataFrame) -> DataFrame:
+    """What one pass found, once for each distinct text with a hit."""
+    return found.where("n_hit > 0").select(_text_digest(), *_HITS).dropDuplicates(["digest"])
+
+
+def _gathered(passes: list[DataFrame]) -> DataFrame:
+    """The hits of several passes in one row for each text. Their spans may still overlap."""
+    together = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS]
+    return reduce(DataFrame.union, passes).groupBy("digest").agg(*together)
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Fill the empty `item_ids` and `spans` of the rows whose text is among the stored `hits`."""
+    listing = Listing(hits, "digest")
+    keyed = rows.select(_text_digest(), F.struct("*").alias("row"))
+    filled = F.col("row")
+    for name in _HITS:
+        filled = filled.withField(name, F.coalesce(name, f"row.{name}"))
+    return (
+        listing.candidates(keyed, "digest")
+        .join(listing.rows, "digest", "left")
+        .select(filled.alias("row"))
+        .union(listing.others(keyed, "digest").select("row"))
+        .select("row.*")
+    )
+
+
 def _search_shard(
     texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array, windows: _Windows
 ) -> pa.Array:

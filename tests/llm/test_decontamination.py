@@ -9,8 +9,9 @@ import pytest
 
 from retailflow.llm import decontamination, queries, queries_sql
 from retailflow.llm.fm_index import ABSENT, FMIndex, suffix_array
+from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import ITEMS, ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, bag, plan_of
+from tests.support import assert_matches_sql, bag, checkpoints, plan_of
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 QUESTION, ANSWER = prose("question", 25), prose("answer", 14)
@@ -83,6 +84,21 @@ def test_hits_match_a_plain_scan(spark, limits):
     assert [len(row.spans) for row in found if row.doc_id in range(6)] == [2, 1, 0, 0, 1]
 
 
+def test_several_passes_store_only_their_hits_even_if_too_many_to_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: -1})
+    incompressible = random.Random(0).randbytes(100_000).hex()
+    rows = [*ROWS[-5:], ROWS[-1], (None, None), (6, f"{QUESTION} {incompressible} {ANSWER}")]
+    docs, benchmark = documents(spark, rows), documents(spark, BENCHMARK, ITEMS)
+    before = checkpoints(spark)
+    found = decontamination.find_contamination(docs, benchmark, block_bytes=500).collect()
+
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    for row in found:
+        assert (row.n_words, row.n_hit, row.item_ids, row.clean_text) == scanned(row.text)
+    stored = [file for folder in checkpoints(spark) - before for file in folder.iterdir()]
+    assert 0 < sum(file.stat().st_size for file in stored) < 20_000
+
+
 def test_cutting_changes_only_contaminated_rows_and_needs_no_shuffle(spark):
     docs = with_clashing_columns(documents(spark, ROWS)).selectExpr("*", "-1L AS n_chars")
     benchmark = documents(spark, BENCHMARK, ITEMS)
