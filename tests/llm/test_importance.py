@@ -8,7 +8,7 @@ from retailflow.llm import importance, queries
 from retailflow.llm.corpus import read_table
 from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import LABELS, ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import bag, plan_of
+from tests.support import bag, checkpoints, plan_of
 
 
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
@@ -72,6 +72,8 @@ def test_without_labels_all_stay_and_an_empty_table_stays_empty(spark):
     assert importance.resample(empty, importance.fit_to_labels(empty, labels)).collect() == []
 
 
-def test_the_report_has_every_document(spark, small_export):
+def test_the_report_has_every_document_and_leaves_no_scratch_data(spark, small_export):
+    before = checkpoints(spark)
     report = queries.quality_selection(spark, small_export)
+    assert checkpoints(spark) <= before
     assert bag(report, "doc_id") == bag(read_table(spark, small_export, "documents"), "doc_id")
