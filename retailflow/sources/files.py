@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from itertools import compress
@@ -13,7 +13,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import SparkSession
 
 PARALLEL_CALLS = 8
-_BETWEEN_PATHS = "/\0/"
+_BETWEEN_VALUES = "/\0/"
+_STATUS_GETTERS = ("getPath", "isFile", "getLen", "getModificationTime")
 
 
 class FileEntry(NamedTuple):
@@ -63,24 +64,17 @@ class Files:
 
     def list_files(self, folder: str, recursive: bool = False) -> Iterator[FileEntry]:
         """The files in `folder`; none if it does not exist."""
-        for status in self._children(folder):
-            name = status.getPath().getName()
-            if status.isFile():
-                yield FileEntry(name, status.getLen(), status.getModificationTime())
+        for path, is_file, size, modified in self._children(folder, *_STATUS_GETTERS):
+            name = posixpath.basename(path)
+            if is_file == "true":
+                yield FileEntry(name, int(size), int(modified))
             elif recursive:
                 for entry in self.list_files(f"{folder}/{name}", recursive=True):
                     yield entry._replace(name=f"{name}/{entry.name}")
 
     def list_names(self, folder: str) -> list[str]:
-        """The names of the files and folders directly in `folder`.
-
-        They leave the JVM as one string, since a call for each of a table's many cells is slow.
-        """
-        system, target = self._resolve(folder)
-        if not system.exists(target):
-            return []
-        listed = self._joined_paths(system.listStatus(target))
-        return [posixpath.basename(path) for path in listed.split(_BETWEEN_PATHS) if path]
+        """The names of the files and folders directly in `folder`."""
+        return [posixpath.basename(path) for (path,) in self._children(folder, "getPath")]
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a free path on the same file system."""
@@ -133,10 +127,12 @@ class Files:
         return system.makeQualified(target).toString()
 
     @cached_property
-    def _joined_paths(self) -> Callable[[Any], str]:
-        paths_of = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
-        as_sequence = self._jvm.scala.Predef.genericWrapArray
-        return lambda statuses: as_sequence(paths_of(statuses)).mkString(_BETWEEN_PATHS)
+    def _getters(self) -> dict[str, Any]:
+        """The getters of a file's status, as functions that the JVM can map over a listing."""
+        method = self._jvm.Class.forName("org.apache.hadoop.fs.FileStatus").getMethod
+        as_function = self._jvm.org.apache.commons.lang3.function.MethodInvokers.asFunction
+        for_scala = self._jvm.scala.jdk.javaapi.FunctionConverters.asScalaFromFunction
+        return {name: for_scala(as_function(method(name, None))) for name in _STATUS_GETTERS}
 
     def _rename(self, source: str, destination: str) -> None:
         system, target = self._resolve(destination, source)
@@ -145,9 +141,17 @@ class Files:
         if not system.rename(self._path(source), target):
             raise OSError(f"cannot move {source} to {destination}")
 
-    def _children(self, folder: str) -> list[Any]:
+    def _children(self, folder: str, *getters: str) -> list[tuple[str, ...]]:
+        """What the getters give for each entry of a folder, as text.
+
+        A getter's values leave the JVM as one string, since a call for each entry is slow.
+        """
         system, target = self._resolve(folder)
-        return list(system.listStatus(target)) if system.exists(target) else []
+        if not (system.exists(target) and (listed := system.listStatus(target))):
+            return []
+        statuses = self._jvm.scala.Predef.genericWrapArray(listed)
+        joined = (statuses.map(self._getters[name]).mkString(_BETWEEN_VALUES) for name in getters)
+        return list(zip(*(values.split(_BETWEEN_VALUES) for values in joined), strict=True))
 
     def _resolve(self, path: str, other_path: str = "") -> tuple[Any, Any]:
         target = self._path(path)

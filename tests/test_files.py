@@ -1,7 +1,11 @@
 """Listing folders, and removing intermediate data."""
 
+import os
+
+from py4j.protocol import CALL_COMMAND_NAME
+
 from retailflow.runtime import durable, releasing_scratch
-from retailflow.sources.files import Files
+from retailflow.sources.files import FileEntry, Files
 from tests.support import checkpoints
 
 ODD_NAMES = ["a b.csv", "_hidden", ".dot", "é,字", "100%25", "x?y#z", "two\nlines", "cell=1-0-0"]
@@ -16,6 +20,34 @@ def test_names_are_listed_exactly(spark, tmp_path):
     assert sorted(files.list_names(str(tmp_path))) == sorted([*ODD_NAMES, "at 10:30"])
 
 
+def test_files_are_listed_with_their_sizes_and_times(spark, tmp_path):
+    (tmp_path / "inner" / "empty").mkdir(parents=True)
+    names = [*ODD_NAMES, "inner/deep.csv"]
+    entries = [FileEntry(name, n, 1_700_000_000_000 + 1000 * n) for n, name in enumerate(names)]
+    for name, size, modified in entries:
+        (tmp_path / name).write_bytes(b"x" * size)
+        os.utime(tmp_path / name, (0, modified // 1000))
+    files = Files(spark)
+    assert sorted(files.list_files(str(tmp_path))) == sorted(entries[:-1])
+    assert sorted(files.list_files(str(tmp_path), recursive=True)) == sorted(entries)
+    assert list(files.list_files(str(tmp_path / "absent"))) == []
+
+
+def test_a_listing_does_not_call_the_jvm_for_each_file(spark, tmp_path, monkeypatch):
+    for number in range(500):
+        (tmp_path / f"{number}.csv").touch()
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recording(command, *arguments, **options):
+        commands.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", recording)
+    assert len(list(Files(spark).list_files(str(tmp_path)))) == 500
+    assert 0 < sum(command.startswith(CALL_COMMAND_NAME) for command in commands) < 50
+
+
 def test_a_result_outlives_its_block_but_not_the_one_around_it(spark):
     before = checkpoints(spark)
     with releasing_scratch():
