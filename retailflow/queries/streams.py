@@ -83,14 +83,26 @@ def _raw_rows(sandbox: Sandbox) -> dict[Table, DataFrame]:
 def _follow_unified(
     spark: SparkSession, export_folder: str, start: Callable[[Warehouse], StreamingQuery]
 ) -> Warehouse:
-    """Store the booked sales in the unified table, alternate months at a time, and publish them."""
+    """Store the booked sales in the unified table, alternate months at a time, and publish them.
+
+    As in a live deployment, the next part is being stored while the stream works off the last.
+    """
     sandbox = Sandbox(spark, export_folder, publish_changes=True)
     warehouse, sales = sandbox.warehouse, sandbox.export.sales()
     turn = F.pmod(F.zeroifnull(month_number("sale_date")), F.lit(DELIVERIES))
-    for delivery in range(DELIVERIES):
+
+    def store(delivery: int) -> None:
         silver.import_history(warehouse, sales.where(turn == delivery))
-        silver.run(warehouse)
+
+    def follow() -> None:
         start(warehouse).awaitTermination()
+
+    store(0)
+    for delivery in range(1, DELIVERIES):
+        silver.run(warehouse)
+        concurrently(spark, follow, partial(store, delivery))
+    silver.run(warehouse)
+    follow()
     return warehouse
 
 

@@ -75,7 +75,7 @@ def start_top_products(
         leaders = kpis.leaderboards(
             holders.join(changed, "product_name", "left_anti").unionByName(rivals), size
         ).collect()
-        if not _bars_have_held(before, leaders, size):
+        if batch_id > 0 and not _bars_have_held(before, leaders, size):
             newest = F.max_by(F.struct(*kpis.TALLIES), "batch_id").alias("newest")
             current = tallies.read().groupBy("product_name").agg(newest)
             totals = kpis.read_tallies(current.select("product_name", "newest.*"))
