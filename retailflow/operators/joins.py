@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,8 +48,17 @@ def is_small(stored: DataFrame) -> bool:
 
 def fits_broadcast(frame: DataFrame, row_count: int, text_bytes: int = 0) -> bool:
     """Whether `frame`, with so many rows and bytes of text, is within the session's limit."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return row_count * len(frame.columns) * _BYTES_PER_VALUE + text_bytes <= int(limit)
+    limit = _broadcast_limit(frame.sparkSession)
+    return row_count * len(frame.columns) * _BYTES_PER_VALUE + text_bytes <= limit
+
+
+def broadcast_rows(spark: SparkSession, width: int) -> int:
+    """How many rows of `width` numbers are within the session's limit."""
+    return _broadcast_limit(spark) // (width * _BYTES_PER_VALUE)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def reshuffled(frame: DataFrame) -> DataFrame:

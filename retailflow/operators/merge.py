@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
 from retailflow.operators.joins import alike, as_lookup, hinted_by_size
-from retailflow.runtime import concurrently, durable, spread
+from retailflow.operators.sieve import Sieve, sale_sieve
+from retailflow.runtime import concurrently, durable, durable_columns, spread
 from retailflow.schemas import REPORTED_SALE, ROW_ID, SALE
 from retailflow.settings import SALE_KEY, MergePolicy
 
@@ -27,6 +28,8 @@ PRECEDENCE = (
 VALUES = ("product_name", "category", "unit_price", "quantity")
 # A key that is stored more often than this is joined apart from the others.
 CROWDED_COPIES = 10_000
+# Marks the new rows that are few or have left the order in which they came.
+STRAY = "is_stray"
 
 
 class Changes(NamedTuple):
@@ -34,7 +37,7 @@ class Changes(NamedTuple):
 
     updates: stored rows with their new values, and their former ones in the struct `previous`.
         A row for which `removed` holds leaves the table. An upsert never removes any.
-    inserts: rows to add.
+    inserts: rows to add. They may have the column STRAY.
     """
 
     updates: DataFrame
@@ -58,50 +61,80 @@ def winners(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
 
 
 def one_per_sale(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
-    """The winning line of each complete key, and every keyless line."""
-    return winners(lines, keys).unionByName(lines.where(~has_key(keys)))
+    """The winning line of each complete key, and every keyless line, with the column STRAY."""
+    contested = _contested(lines, lines.limit(0), keys)
+    strays = winners(contested.passing(lines), keys).unionByName(lines.where(~has_key(keys)))
+    return _new_rows(contested.failing(lines.where(has_key(keys))), strays)
 
 
-def plan_merge(
-    stored: DataFrame, lines: DataFrame, policy: MergePolicy, surely_new: Column | None = None
-) -> Changes:
+def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Changes:
     """The changes that upsert `lines` into `stored`.
 
-    Only the stored keys are shuffled to find the lines that match. These corrections are usually
-    few enough to broadcast, so the stored rows themselves stay where they are. Keyless rows are
-    kept out of the joins, where they would form one hot key, and so are the keys that the caller
-    knows to be `surely_new`. The copies of each stored key are counted, and the updates of crowded
-    keys are dealt out to all tasks, however few bytes their equal rows compress to.
+    Only keys are shuffled to find the lines that have a rival, stored or incoming. The others are
+    inserts and stay where they are. The rivals meet in one shuffle, of which only the rows that
+    change something are kept. Keyless rows are kept out of it, where they would form one hot key.
+    The copies of each stored key are counted, and the updates of crowded keys are dealt out to all
+    tasks, however few bytes their equal rows compress to.
 
     The two halves can be written in either order: the inserts no longer depend on `stored`, and
     adding them to it does not alter the updates.
     """
     keys, keyed = list(policy.keys), has_key(policy.keys)
-    inserts = lines.where(~keyed)
+    strays = lines.where(~keyed)
     if policy.skip_known_keyless:
-        inserts = _without_equals(inserts, stored.where(~keyed))
-    if surely_new is not None:
-        inserts = inserts.unionByName(winners(lines.where(surely_new), keys))
-        lines = lines.where(~surely_new)
+        strays = _without_equals(strays, stored.where(~keyed))
+    lines, stored = lines.where(keyed), stored.where(keyed)
+
+    contested, is_crowded = _contested(lines, stored, keys), F.col("copies") > CROWDED_COPIES
+    calm, crowded = contested.where(~is_crowded), contested.where(is_crowded)
+    best, held = winners(calm.passing(lines), keys), calm.passing(stored).hint("merge")
+    paired, crowds = concurrently(
+        lines.sparkSession,
+        lambda: durable_columns(_paired(best, held, policy, "left")),
+        crowded.words.count,
+    )
+    updates = _as_updates(paired.where("previous IS NOT NULL"))
+    unmatched = paired.where("previous IS NULL").select("incoming.*", "*")
+    strays = strays.unionByName(unmatched.select(*lines.columns))
+    if crowds:
+        apart = _plan_crowded(crowded.passing(stored), crowded.passing(lines), policy)
+        updates, strays = updates.unionByName(apart.updates), strays.unionByName(apart.inserts)
+    return Changes(updates, _new_rows(contested.failing(lines), strays))
+
+
+def _contested(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Sieve:
+    """The keys of `lines` that come twice or are stored, with the most stored `copies` of one."""
+    both = lines.selectExpr(*keys, "false AS is_stored").union(stored.selectExpr(*keys, "true"))
+    counted = (
+        both.where(has_key(keys))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("total"), F.count_if("is_stored").alias("copies"))
+    )
+    return sale_sieve(counted.where("total > greatest(copies, 1)"), F.max("copies").alias("copies"))
 
-    held = stored.where(keyed).groupBy(*keys).agg(F.count("*").alias("_copies"))
+
+def _plan_crowded(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Changes:
+    """The winners are stored first, so that they can be broadcast, or a hot key be split."""
+    keys = list(policy.keys)
+    held = stored.select(*keys, F.lit(True).alias("_held")).distinct()
     looked_up = durable(winners(lines, keys).join(held.hint("merge"), keys, "left"))
+    updates = updates_from(hinted_by_size(looked_up.where("_held").drop("_held")), stored, policy)
+    inserts = looked_up.where("_held IS NULL").drop("_held")
+    return Changes(spread(updates, *_present(["row_no"], updates)), inserts)
 
-    def updates_where(copies: Column) -> DataFrame:
-        return updates_from(hinted_by_size(looked_up.where(copies).drop("_copies")), stored, policy)
 
-    crowded = F.col("_copies") > CROWDED_COPIES
-    updates, crowds = concurrently(
-        lines.sparkSession, lambda: updates_where(~crowded), looked_up.where(crowded).count
-    )
-    if crowds:
-        apart = updates_where(crowded)
-        updates = updates.unionByName(spread(apart, *_present(["row_no"], apart)))
-    return Changes(updates, inserts.unionByName(looked_up.where("_copies IS NULL").drop("_copies")))
+def _new_rows(in_order: DataFrame, strays: DataFrame) -> DataFrame:
+    marked = strays.withColumn(STRAY, F.lit(True))
+    return in_order.withColumn(STRAY, F.lit(False)).unionByName(marked)
 
 
 def updates_from(sales: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
     """One update for each stored copy of a key of `sales`, unless the copy would stay the same."""
+    return _as_updates(_paired(sales, stored, policy, "inner"))
+
+
+def _paired(sales: DataFrame, stored: DataFrame, policy: MergePolicy, how: str) -> DataFrame:
+    """Each `incoming` sale with the `previous` rows that it replaces, or with null if it is new."""
     sale = f"struct({', '.join(SALE.names)})"
     replaces = "incoming != previous"
     if policy.newer_only:
@@ -110,9 +143,14 @@ def updates_from(sales: DataFrame, stored: DataFrame, policy: MergePolicy) -> Da
     extras = [name for name in sales.columns if name not in SALE.names]
     formerly = stored.selectExpr(*policy.keys, *address, f"{sale} AS previous")
     incoming = sales.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
-    paired = formerly.join(incoming, list(policy.keys)).where(replaces)
+    paired = incoming.join(formerly, list(policy.keys), how)
+    return paired.where(f"previous IS NULL OR {replaces}").drop(*policy.keys)
+
+
+def _as_updates(paired: DataFrame) -> DataFrame:
+    others = paired.drop("incoming", "previous").columns
     month, stays = year_month("incoming.sale_date"), F.lit(False).alias("removed")
-    return paired.select("incoming.*", *extras, *address, month, "previous", stays)
+    return paired.select("incoming.*", *others, month, "previous", stays)
 
 
 def removals(stored: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import as_lookup
 from retailflow.operators.merge import (
+    STRAY,
     Changes,
     has_key,
     plan_merge,
@@ -74,4 +75,5 @@ def plan_repair(
     outdated, missing = (
         rows.join(uneven, "identity", "left_semi").drop("identity") for rows in (held, wanted)
     )
-    return Changes(updates.unionByName(removals(outdated)), inserts.unionByName(missing))
+    inserts = inserts.drop(STRAY).unionByName(missing)
+    return Changes(updates.unionByName(removals(outdated)), inserts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,13 @@ from retailflow.functions.dates import year_month
 from retailflow.operators import merge
 from retailflow.operators.merge import Changes
 from retailflow.plans.upsert import Patch, as_new_rows, in_new_cells, plan_upsert
-from retailflow.runtime import concurrently, durable, releasing_scratch
+from retailflow.runtime import (
+    concurrently,
+    durable,
+    durable_columns,
+    releasing_scratch,
+    sortable_tasks,
+)
 from retailflow.settings import MergePolicy
 from retailflow.sources.cells import CellTable, Months
 from retailflow.sources.journal import Journal, Step
@@ -58,7 +65,8 @@ class TrackedTable:
         """Add `sales` as they are, repeats included; return the merge's id."""
         self.recover()
         step = self.journal.begin()
-        self._insert(step, sales)
+        with sortable_tasks(sales.sparkSession):
+            self._insert(step, sales)
         months = {month for month, _ in self.rows.cells_of_merge(step.number)}
         return self._close(step, months, progress)
 
@@ -69,10 +77,11 @@ class TrackedTable:
         The lines are stored first, so that their source is read and parsed only once.
         """
         self.recover()
-        lines = durable(lines)
-        if not self.rows.partitions():
-            return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
-        return self._change(*plan_upsert(self.rows, lines, policy), progress)
+        with sortable_tasks(self.rows.spark), sortable_tasks(lines.sparkSession):
+            lines = durable_columns(lines)
+            if not self.rows.partitions():
+                return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
+            return self._change(*plan_upsert(self.rows, lines, policy), progress)
 
     @releasing_scratch()
     def apply(self, changes: Changes, **progress: Any) -> int:
@@ -80,11 +89,12 @@ class TrackedTable:
 
         They may be derived from the table, provided that `recover` was called before.
         """
-        updates, inserts = concurrently(
-            self.rows.spark, lambda: durable(changes.updates), lambda: durable(changes.inserts)
-        )
-        months = {month for (month,) in inserts.select(year_month()).distinct().collect()}
-        return self._change(Changes(updates, inserts), months, progress)
+        with sortable_tasks(self.rows.spark):
+            updates, inserts = concurrently(
+                self.rows.spark, *[partial(durable_columns, rows) for rows in changes]
+            )
+            months = {month for (month,) in inserts.select(year_month()).distinct().collect()}
+            return self._change(Changes(updates, inserts), months, progress)
 
     def compact(self) -> Months:
         """Pack small cells together, as a merge that changes no row; return the months packed."""
@@ -134,7 +144,7 @@ class TrackedTable:
         step = self.journal.begin()
 
         def prepare_updates() -> _Rewrite:
-            self.updates.add_partition(step.number, changes.updates.hint("rebalance", "row_no"))
+            self.updates.add_partition(step.number, changes.updates)
             return self._rewrite(step)
 
         rewrite, _ = concurrently(

@@ -9,30 +9,40 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from retailflow.functions.dates import year_month
+from retailflow.functions.dates import month_number, year_month
 from retailflow.functions.money import line_amount
 from retailflow.operators.joins import fits_broadcast
-from retailflow.operators.merge import Changes, plan_merge
+from retailflow.operators.merge import STRAY, Changes, plan_merge
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
 from retailflow.sources.cells import CELL, CellTable, Months
 
 _NUMBERS_PER_BLOCK = 1 << 18
+_FAIR_SHARES_OF_A_CELL = (1 / 32, 2)
 
 
-def in_new_cells(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFrame:
+def in_new_cells(
+    sales: DataFrame, merge_id: int, rows_per_cell: int, stays: Column | None = None
+) -> DataFrame:
     """Arrange sales for writing: add their month, their new `cell` and a unique `place`.
 
     Most of a load falls in one month, so a month is dealt out by blocks of sale numbers, and
     adaptive execution splits what is still too large. Sorted numbers let later merges skip files.
-    Cells and places hold once the result has been written.
+    A row for which `stays` holds is not shuffled. Cells and places hold once the result has been
+    written.
     """
     dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
     task, run = "shiftright(place, 33)", f"place % {1 << 33} div {rows_per_cell}"
-    return (
-        dated.withColumn("block", F.expr(f"nvl(sale_id, 0) div {_NUMBERS_PER_BLOCK}"))
+    stays = F.lit(False) if stays is None else stays
+    gathered = (
+        dated.where(~stays)
+        .withColumn("block", F.expr(f"nvl(sale_id, 0) div {_NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "year_month", "block")
         .drop("block")
+    )
+    return (
+        dated.where(stays)
+        .union(gathered)
         .sortWithinPartitions("year_month", "sale_id")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("cell", F.expr(f"concat_ws('-', {merge_id}, {task}, {run})"))
@@ -44,16 +54,34 @@ def as_new_rows(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFram
 
     The line amount, a wide decimal, is cheaper to work out again than to shuffle and sort.
     """
-    placed = in_new_cells(sales, merge_id, rows_per_cell).withColumnRenamed("place", "row_no")
-    return placed.withColumns({"line_amount": line_amount(), "added_in": F.lit(merge_id)})
+    placed = in_new_cells(sales, merge_id, rows_per_cell, _lies_together(sales, rows_per_cell))
+    numbered = placed.withColumnRenamed("place", "row_no")
+    return numbered.withColumns({"line_amount": line_amount(), "added_in": F.lit(merge_id)})
+
+
+def _lies_together(sales: DataFrame, rows_per_cell: int) -> Column | None:
+    """Whether a sale's month comes in portions that make cells of a fair size as they are.
+
+    That is measured, by a scan of the dates. Sales in any other order are gathered by a shuffle.
+    """
+    in_order = ~F.col(STRAY) if STRAY in sales.columns else F.lit(True)
+    month = month_number("sale_date")
+    portions = (
+        sales.where(in_order & F.isnotnull("sale_date"))
+        .select(month.alias("month"), F.spark_partition_id().alias("task"))
+        .groupBy("month")
+        .agg((F.count("*") / F.approx_count_distinct("task")).alias("size"))
+        .where(F.col("size").between(*(share * rows_per_cell for share in _FAIR_SHARES_OF_A_CELL)))
+    )
+    months = [row.month for row in portions.collect()]
+    return in_order & F.isnotnull("sale_date") & month.isin(months) if months else None
 
 
 def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
     """The changes that upsert stored `lines` into `table`, and the months in which they fall.
 
-    With the date in the key, only those months are read, and the lines of a month that is new to
-    the table need no join. Without it a sale may be stored in any month. Either way, the range
-    of each store's sale numbers lets the scan skip files.
+    With the date in the key, only those months are read. Without it a sale may be stored in any
+    month. Either way, the range of each store's sale numbers lets the scan skip files.
     """
     extent = (
         lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"), "store_name")
@@ -66,9 +94,7 @@ def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tupl
         return plan_merge(table.read().where(_may_match(extent, policy)), lines, policy), months
     shared = months & table.partitions()
     in_range = _may_match([row for row in extent if row.year_month in shared], policy)
-    stored = table.read_partitions(shared).where(in_range)
-    unseen = sorted(months - shared - {None})
-    return plan_merge(stored, lines, policy, year_month().isin(unseen) if unseen else None), months
+    return plan_merge(table.read_partitions(shared).where(in_range), lines, policy), months
 
 
 def _may_match(extent: list[Row], policy: MergePolicy) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,8 +21,22 @@ from retailflow.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_THREADS = 8
+COMPRESSION = "zstd"
 
-_to_release: ContextVar[list[DataFrame] | None] = ContextVar("to_release", default=None)
+# A sale takes about 10 bytes in a file, 60 in a shuffle and 400 in a sort. At Spark's defaults a
+# task would sort ten million of them, and spill.
+SORTABLE_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+
+_Scratch = list[tuple[SparkSession, str]]
+_to_release: ContextVar[_Scratch | None] = ContextVar("to_release", default=None)
+
+_sizes_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_former_sizes: dict[SparkSession, dict[str, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,26 +68,66 @@ def durable(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
     if (made := _to_release.get()) is not None:
-        made.append(stored)
+        made.append((frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
     return stored
 
 
+def durable_columns(frame: DataFrame) -> DataFrame:
+    """Like `durable`, for many wide rows: they are compressed, and can be read by column."""
+    spark = frame.sparkSession
+    folder = new_scratch_path(spark, "columns")
+    if (made := _to_release.get()) is not None:
+        made.append((spark, folder))
+    frame.write.parquet(folder, compression=COMPRESSION)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def releasing_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block or decorated function ends, remove what `durable` stored during it.
 
     Yields a variant of `durable` for the block's result, which has to outlive the block.
     """
-    made: list[DataFrame] = []
+    made: _Scratch = []
     outside = copy_context()
     token = _to_release.set(made)
     try:
         yield partial(outside.run, durable)
     finally:
         _to_release.reset(token)
-        files = Files(made[0].sparkSession) if made else None
-        for frame in made:
-            files.remove_scratch(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        for spark, folder in made:
+            Files(spark).remove_scratch(folder)
+
+
+@contextmanager
+def sortable_tasks(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the session's tasks get no more sales than they can sort in memory.
+
+    Sizes that are set lower already stay. The others come back when the last open block ends.
+    """
+    with _sizes_lock:
+        if not _open_blocks[spark]:
+            sizes = {name: spark.conf.get(name) for name in SORTABLE_BYTES}
+            _former_sizes[spark] = {
+                name: size for name, size in sizes.items() if _in_bytes(size) > SORTABLE_BYTES[name]
+            }
+            for name in _former_sizes[spark]:
+                spark.conf.set(name, SORTABLE_BYTES[name])
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _sizes_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, size in _former_sizes.pop(spark).items():
+                    spark.conf.set(name, size)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 @contextmanager

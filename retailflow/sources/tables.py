@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from retailflow.runtime import COMPRESSION
 from retailflow.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -142,7 +143,7 @@ class Table:
         self.create()
         if not self.has_partition(number):
             draft = self._new_draft()
-            rows.select(*self.schema.names[:-1]).write.parquet(draft)
+            rows.select(*self.schema.names[:-1]).write.parquet(draft, compression=COMPRESSION)
             self.files.move(draft, self._partition_folder(number))
         self._announce(number)
 
@@ -190,10 +191,10 @@ class Table:
         folder = _literal(posixpath.dirname(self.location))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {folder}")
         columns = ", ".join(self.partitioned_by)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
+        layout = f"PARTITIONED BY ({columns})" if columns else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"{layout if columns else ''} "
+            f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') {layout} "
             f"COMMENT {_literal(_mark(self.location))} LOCATION {_literal(self.location)}"
         )
         if has_partitions:
@@ -210,7 +211,7 @@ class Table:
         self.create()
         columns = [name for name in self.schema.names if name not in self.partitioned_by]
         writer = rows.select(*columns, *levels).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(levels))
+        writer.parquet(folder, mode="overwrite", partitionBy=list(levels), compression=COMPRESSION)
 
     def _sync_partitions(self) -> None:
         self.create()
@@ -246,7 +247,8 @@ class Draft:
         table = self._table
         if not table.files.exists(self._folder):
             unfinished = f"{self._folder}_{uuid.uuid4().hex}"
-            rows().select(*table.schema.names).write.parquet(f"{unfinished}/rows")
+            writer = rows().select(*table.schema.names).write
+            writer.parquet(f"{unfinished}/rows", compression=COMPRESSION)
             table.files.move(unfinished, self._folder)
             self._written_here = True
         return table.spark.read.schema(table.schema).parquet(f"{self._folder}/rows")
