@@ -63,3 +63,12 @@ def test_sales_that_come_by_month_are_stored_without_a_shuffle(spark, deployment
 
     merge_id = table.fill(sales(spark, day="2024-02-01").repartition(20))
     assert len(table.rows.cells_of_merge(merge_id)) == 1
+
+
+def test_moving_sales_shuffles_only_the_keys_of_the_others(spark, deployment):
+    table = deployment.start().sales
+    table.fill(sales(spark))
+    with counting(spark) as rows:
+        table.merge(sales(spark, step=20, day="2024-02-01"), MergePolicy(UNDATED_SALE_KEY))
+    assert rows["shuffled"] < 2 * ROWS
+    assert bag(table.rows.read(), "year_month") == {("2024-01",): 38_000, ("2024-02",): 2_000}
