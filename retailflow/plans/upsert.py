@@ -13,12 +13,14 @@ from retailflow.functions.dates import month_number, year_month
 from retailflow.functions.money import line_amount
 from retailflow.operators.joins import fits_broadcast
 from retailflow.operators.merge import STRAY, Changes, plan_merge
+from retailflow.operators.sieve import Sieve
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
 from retailflow.sources.cells import CELL, CellTable, Months
 
 _NUMBERS_PER_BLOCK = 1 << 18
 _FAIR_SHARES_OF_A_CELL = (1 / 32, 2)
+_FAIR_FILE_BYTES = 256 * 1024
 
 
 def in_new_cells(
@@ -126,13 +128,24 @@ class Patch:
         self._updates, self._count = updates, sum(move["count"] for move in moves)
 
     def applied_to(self, table: CellTable) -> DataFrame:
-        """The rows of the cells, with updated ones in the place of those with the same ids."""
-        ids = self._updates.select(*ROW_ID.names)
-        ids = ids.hint("broadcast" if fits_broadcast(ids, self._count) else "merge")
-        kept = table.read_cells(self.cells).join(ids, ROW_ID.names, "left_anti")
-        return kept.unionByName(self._updates.where("NOT removed").select(*table.schema.names))
+        """The rows of the cells, with updated ones in the place of those with the same ids.
+
+        Untouched rows of large files are not shuffled. The others are gathered by cell, so that
+        small files do not pile up from one patch to the next.
+        """
+        ids, rows = self._updates.select(*ROW_ID.names), table.read_cells(self.cells)
+        is_large = F.col("_metadata.file_size") >= _FAIR_FILE_BYTES
+        large, loose = rows.where(is_large), rows.where(~is_large)
+        if fits_broadcast(ids, self._count):
+            ids = ids.hint("broadcast")
+            untouched = large.join(ids, ROW_ID.names, "left_anti")
+        else:
+            sieve, ids = Sieve.of(ids, *ROW_ID.names), ids.hint("merge")
+            untouched, loose = sieve.failing(large), loose.union(sieve.passing(large))
+        updated = self._updates.where("NOT removed").select(*table.schema.names)
+        gathered = updated.unionByName(loose.join(ids, ROW_ID.names, "left_anti"))
+        return untouched.unionByName(gathered.hint("rebalance", *CELL))
 
     def write(self, table: CellTable, content: DataFrame) -> None:
-        """Overwrite the cells with the result of `applied_to`, each as one sorted file."""
-        arranged = content.repartition(*CELL).sortWithinPartitions(*CELL, "sale_id")
-        table.replace_partitions(arranged, self.vacated)
+        """Overwrite the cells with the result of `applied_to`, in sorted files."""
+        table.replace_partitions(content.sortWithinPartitions(*CELL, "sale_id"), self.vacated)

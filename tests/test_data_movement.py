@@ -72,3 +72,16 @@ def test_moving_sales_shuffles_only_the_keys_of_the_others(spark, deployment):
         table.merge(sales(spark, step=20, day="2024-02-01"), MergePolicy(UNDATED_SALE_KEY))
     assert rows["shuffled"] < 2 * ROWS
     assert bag(table.rows.read(), "year_month") == {("2024-01",): 38_000, ("2024-02",): 2_000}
+
+
+def test_untouched_fact_rows_are_not_shuffled(spark, deployment):
+    warehouse = deployment.start()
+    warehouse.sales.fill(sales(spark))
+    gold.run(warehouse, with_kpis=False)
+    for step, quantity in [(20, 2), (ROWS, 3)]:
+        warehouse.sales.merge(sales(spark, step=step, quantity=quantity), MergePolicy())
+        with counting(spark) as rows:
+            gold.run(warehouse, with_kpis=False)
+        assert rows["shuffled"] < ROWS / 2
+        assert len(deployment.files("warehouse/gold/sales_fact", "*.parquet")) <= 2
+    assert bag(warehouse.fact.read(), "quantity") == {(1,): 38_000, (2,): 1_999, (3,): 1}
