@@ -85,3 +85,13 @@ def test_untouched_fact_rows_are_not_shuffled(spark, deployment):
         assert rows["shuffled"] < ROWS / 2
         assert len(deployment.files("warehouse/gold/sales_fact", "*.parquet")) <= 2
     assert bag(warehouse.fact.read(), "quantity") == {(1,): 38_000, (2,): 1_999, (3,): 1}
+
+
+def test_lines_that_are_merged_again_meet_their_rows_in_one_shuffle(spark, deployment):
+    table = deployment.start().sales
+    table.fill(sales(spark))
+    with counting(spark) as rows:
+        table.merge(sales(spark, step=4), MergePolicy(skip_known_keyless=True))
+    all_keys, rivals = ROWS + ROWS / 4, 2 * ROWS / 4
+    assert rows["shuffled"] < all_keys + rivals + 8_000
+    assert table.updates.read().isEmpty() and table.rows.read().count() == ROWS
