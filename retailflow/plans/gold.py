@@ -13,7 +13,7 @@ from retailflow.operators.merge import change_feed
 from retailflow.plans import kpi_tables
 from retailflow.plans.upsert import Patch
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import releasing_scratch
+from retailflow.runtime import releasing_scratch, sortable_tasks
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,14 @@ def build(warehouse: Warehouse, sales: DataFrame) -> None:
 
 def write_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the fact table. `sales` has row ids and lies in cells, like a stored table."""
-    warehouse.fact.replace(_fact_rows(warehouse, sales))
+    with sortable_tasks(warehouse.spark):
+        warehouse.fact.replace(_fact_rows(warehouse, sales))
 
 
 def restate(warehouse: Warehouse) -> None:
     """Convert every stored fact row anew at the configured rates. Nothing is shuffled."""
-    warehouse.fact.replace_partitions(_fact_rows(warehouse, warehouse.fact.read()))
+    with sortable_tasks(warehouse.spark):
+        warehouse.fact.replace_partitions(_fact_rows(warehouse, warehouse.fact.read()))
 
 
 def _merge_changes(warehouse: Warehouse, merge_id: int) -> DataFrame:
@@ -83,9 +85,10 @@ def _merge_changes(warehouse: Warehouse, merge_id: int) -> DataFrame:
         _copy_months(warehouse, merge_id)
     else:
         patch = Patch(_fact_rows(warehouse, changes.updates))
-        if patch.cells:
-            patch.write(fact, patch.applied_to(fact))
-        fact.append(_fact_rows(warehouse, changes.inserts))
+        with sortable_tasks(warehouse.spark):
+            if patch.cells:
+                patch.write(fact, patch.applied_to(fact))
+            fact.append(_fact_rows(warehouse, changes.inserts))
     return change_feed(changes)
 
 
@@ -104,7 +107,8 @@ def _copy_months(warehouse: Warehouse, merge_id: int) -> None:
     """Derive anew the months whose rows or cells have changed since `merge_id`."""
     sales = warehouse.sales
     months = sales.months_since(merge_id) | sales.months_since(merge_id, "repacked")
-    warehouse.fact.replace_months(_fact_rows(warehouse, sales.rows.read()), months)
+    with sortable_tasks(warehouse.spark):
+        warehouse.fact.replace_months(_fact_rows(warehouse, sales.rows.read()), months)
 
 
 def _fact_rows(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

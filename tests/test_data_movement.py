@@ -95,3 +95,17 @@ def test_lines_that_are_merged_again_meet_their_rows_in_one_shuffle(spark, deplo
     all_keys, rivals = ROWS + ROWS / 4, 2 * ROWS / 4
     assert rows["shuffled"] < all_keys + rivals + 8_000
     assert table.updates.read().isEmpty() and table.rows.read().count() == ROWS
+
+
+def test_the_fact_table_is_written_from_small_splits(spark, deployment, configure, monkeypatch):
+    configure({SPLIT_SIZE: "1g"})
+    warehouse, sizes, replace = deployment.start(), [], Table.replace
+    warehouse.sales.fill(sales(spark, step=1000))
+
+    def noting_the_size(table, rows):
+        sizes.append(spark.conf.get(SPLIT_SIZE))
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noting_the_size)
+    gold.run(warehouse, with_kpis=False)
+    assert sizes == [str(8 << 20)] and spark.conf.get(SPLIT_SIZE) == "1g"
