@@ -86,11 +86,17 @@ def split_faulty(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A row is faulty if its number, date, price or quantity is missing or unreadable.
     """
+    fields = _typed_fields()
+    # A generator's result is worked out once. That of a projection is again for each filter on it.
+    values = F.struct(*(value.alias(name) for name, value in fields.items()))
+    read = raw.withColumn("_typed", F.explode(F.array(values)))
+    typed = {name: F.col("_typed")[name] for name in fields}
     faults = [F.when(F.isnull("sale_id"), "sale_id:missing")]
-    for name, typed in _typed_fields().items():
+    for name, value in typed.items():
         missing = parsing.is_missing(F.col(name))
         reason = F.when(missing, f"{name}:missing").otherwise(f"{name}:unreadable")
-        faults.append(F.when(typed.isNull(), reason))
-    sound = F.coalesce(*faults).isNull()
-    faulty = raw.where(~sound).withColumn("reasons", F.concat_ws(",", *faults))
-    return harmonise(raw.where(sound)), faulty
+        faults.append(F.when(value.isNull(), reason))
+    is_sound = F.coalesce(*faults).isNull()
+    sound = read.where(is_sound).withColumns(typed).withColumn("line_amount", line_amount())
+    faulty = read.where(~is_sound).withColumn("reasons", F.concat_ws(",", *faults))
+    return sound.drop("_typed"), faulty.drop("_typed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,12 @@ from retailflow.operators import revisions
 from retailflow.operators.catalogue import without_source_labels
 from retailflow.operators.harmonise import Feeds, is_repairable, stack_feeds, with_notation_repaired
 from retailflow.operators.joins import as_lookup
+from retailflow.operators.sieve import sale_sieve
 from retailflow.plans import bronze, gold, silver
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, durable, releasing_scratch
+from retailflow.runtime import concurrently, durable, durable_columns, releasing_scratch
 from retailflow.schemas import LINEAGE, RECORD
+from retailflow.settings import Store
 from retailflow.sources.tables import Draft
 
 log = logging.getLogger(__name__)
@@ -98,7 +101,8 @@ def repair_quarantined(warehouse: Warehouse) -> None:
 
     The raw rows stay as they came. The unified table gets what it would hold had the values been
     readable from the start, and only rows that still have a fault remain in quarantine. The next
-    gold run brings the euro tables up to date.
+    gold run brings the euro tables up to date. Only rows that may share their number with a
+    repairable one are typed and translated again.
     """
     finish_withdrawal(warehouse)
     silver.run(warehouse)
@@ -107,15 +111,25 @@ def repair_quarantined(warehouse: Warehouse) -> None:
     merged = sales.progress().get("load_id", 0)
     is_merged = F.col("load_id") <= merged
     raw = {store: rows.where(is_merged) for store, rows in warehouse.feeds().items()}
-    faulty = {store: rows.where(is_repairable(store)) for store, rows in raw.items()}
+
+    def stored(rows_of: Callable[[Store], DataFrame]) -> Feeds:
+        writes = [partial(durable_columns, rows_of(store)) for store in raw]
+        return dict(zip(raw, concurrently(warehouse.spark, *writes)))
+
+    def numbered(store: Store) -> DataFrame:
+        number = F.col(store.dialect.columns[0])
+        return raw[store].withColumns({"store_name": F.lit(store.name), "sale_id": number})
 
     def lines_of(feeds: Feeds, repaired: bool) -> DataFrame:
         eligible = F.lit(repaired)
         read = {store: with_notation_repaired(store, feeds[store], eligible) for store in feeds}
         return silver.unified_lines(stack_feeds(read), lookup, policy)
 
+    faulty = stored(lambda store: raw[store].where(is_repairable(store)))
+    concerned = sale_sieve(stack_feeds(faulty))
     images = lines_of(faulty, repaired=False).union(lines_of(faulty, repaired=True))
-    lines = lines_of(raw, repaired=True)
-    changes = revisions.plan_repair(sales.rows.read(), lines, images, policy.keys)
+    lines = lines_of(stored(lambda store: concerned.passing(numbered(store))), repaired=True)
+    held = concerned.passing(sales.rows.read())
+    changes = revisions.plan_repair(held, lines, images, policy.keys)
     sales.apply(changes, repaired_through=merged)
-    silver.screen_feeds(warehouse)
+    silver.screen_repaired(warehouse)

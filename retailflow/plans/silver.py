@@ -17,8 +17,8 @@ from retailflow.operators.harmonise import (
 )
 from retailflow.operators.joins import as_lookup
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, releasing_scratch
-from retailflow.schemas import SALE, SOURCE_LABELS
+from retailflow.runtime import concurrently, durable_columns, releasing_scratch
+from retailflow.schemas import LINEAGE, RECORD, SALE, SOURCE_LABELS
 from retailflow.settings import MergePolicy
 from retailflow.sources.catalogue import read_catalogue
 
@@ -123,13 +123,49 @@ def relabel(
 
 def screen_feeds(warehouse: Warehouse, feeds: Feeds | None = None) -> None:
     """Sort raw rows, by default all, into the tables of accepted and of quarantined rows."""
-    feeds = feeds or read_feeds(warehouse, 0, warehouse.load_journal.last_finished().number)
-    sound, faulty = split_faulty(stack_feeds(feeds))
+    state = {} if feeds else _raw_state(warehouse)
+    sound, faulty = split_faulty(stack_feeds(feeds or read_feeds(warehouse, 0, state["load_id"])))
+    step = warehouse.screening_journal.begin(**state)
     concurrently(
         warehouse.spark,
         lambda: warehouse.accepted_rows.replace(sound),
         lambda: warehouse.quarantined_rows.replace(faulty.hint("rebalance")),
     )
+    warehouse.screening_journal.finish(step)
+
+
+@releasing_scratch()
+def screen_repaired(warehouse: Warehouse) -> None:
+    """Give the result of `screen_feeds` after a repair.
+
+    A repair alters no sound row. So if the last screening was completed and saw the raw rows as
+    they are now, only the quarantine is read.
+    """
+    journal, state = warehouse.screening_journal, _raw_state(warehouse)
+    last, repaired = journal.latest(), warehouse.sales.progress().get("repaired_through")
+    if not (last.finished and last.details == state and repaired == state["load_id"]):
+        screen_feeds(warehouse)
+        return
+    held, feeds = durable_columns(warehouse.quarantined_rows.read()), {}
+    for store in warehouse.settings.stores:
+        own = held.where(F.col("store_id") == store.store_id).select(*RECORD.names, *LINEAGE.names)
+        in_dialect = own.toDF(*store.dialect.columns, *LINEAGE.names)
+        feeds[store] = with_notation_repaired(store, in_dialect, F.lit(True))
+    sound, faulty = split_faulty(stack_feeds(feeds))
+    step = journal.begin(**state)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.accepted_rows.append(sound.hint("rebalance")),
+        lambda: warehouse.quarantined_rows.replace(faulty.hint("rebalance")),
+    )
+    journal.finish(step)
+
+
+def _raw_state(warehouse: Warehouse) -> dict[str, int]:
+    return {
+        "load_id": warehouse.load_journal.last_finished().number,
+        "withdrawal_id": warehouse.withdrawal_journal.last_finished().number,
+    }
 
 
 def _as_stored(translated: DataFrame, policy: MergePolicy) -> DataFrame:

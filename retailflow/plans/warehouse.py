@@ -87,6 +87,7 @@ class Warehouse:
 
         self.sales = self._tracked("silver", "unified_sales")
         self.change_feed = self._table("silver", "sales_change_feed", _CHANGE, "merge_id")
+        self.screening_journal = self._journal("screenings")
         self.quarantined_rows = self._table("silver", "quarantined_rows", _QUARANTINED_ROW)
         self.accepted_rows = self._table("silver", "accepted_rows", schemas.SALE)
 

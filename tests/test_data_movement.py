@@ -109,3 +109,41 @@ def test_the_fact_table_is_written_from_small_splits(spark, deployment, configur
     monkeypatch.setattr(Table, "replace", noting_the_size)
     gold.run(warehouse, with_kpis=False)
     assert sizes == [str(8 << 20)] and spark.conf.get(SPLIT_SIZE) == "1g"
+
+
+def with_raw_rows(spark, deployment):
+    """Of every hundred rows, one has a local price, one is a lamp and one came in fix.csv."""
+    store, warehouse = deployment.settings.store("new_york"), deployment.start()
+    feed = spark.range(0, ROWS, 1, 1).selectExpr(
+        "id",
+        "'2024-01-01'",
+        "if(id % 100 = 1, 'Lamp', md5(string(id)))",
+        "'Home'",
+        "if(id % 100 = 0, '$2', '1')",
+        "'1'",
+        "timestamp_ntz '2024-02-01 00:00:00'",
+        "if(id % 100 = 2, 'fix.csv', 'a.csv')",
+    )
+    named = feed.toDF(*store.dialect.columns, "ingested_at", "source_file")
+    bronze.import_feeds(warehouse, {store: named})
+    silver.run(warehouse)
+    return warehouse
+
+
+def test_a_repair_leaves_accepted_rows_alone_unless_more_have_come(spark, deployment):
+    warehouse = with_raw_rows(spark, deployment)
+    silver.screen_feeds(warehouse)
+    accepted = deployment.files("warehouse/silver/accepted_rows", "*.parquet")
+    with counting(spark) as rows:
+        corrections.repair_quarantined(warehouse)
+    assert rows["shuffled"] < ROWS / 2
+    assert accepted <= deployment.files("warehouse/silver/accepted_rows", "*.parquet")
+    for table in (warehouse.accepted_rows, warehouse.sales.rows):
+        assert bag(table.read(), "unit_price") == {(1,): 39_600, (2,): 400}
+    assert warehouse.quarantined_rows.read().isEmpty()
+
+    deployment.land("paris", "b.csv", "1,2024-01-05,Sac,Sacs,3,1", "2,2024-01-05,Sac,Sacs,x,1")
+    bronze.run(warehouse)
+    corrections.repair_quarantined(warehouse)
+    assert warehouse.accepted_rows.read().count() == ROWS + 1
+    assert texts(warehouse.quarantined_rows.read(), "reasons") == ["unit_price:unreadable"]
