@@ -16,6 +16,7 @@ from retailflow.operators.harmonise import (
     with_notation_repaired,
 )
 from retailflow.operators.joins import as_lookup
+from retailflow.operators.sieve import sale_sieve
 from retailflow.plans.warehouse import Warehouse
 from retailflow.runtime import concurrently, durable_columns, releasing_scratch
 from retailflow.schemas import LINEAGE, RECORD, SALE, SOURCE_LABELS
@@ -104,21 +105,25 @@ def relabel(
     sales.recover()
     last_load = sales.progress().get("load_id", warehouse.load_journal.last_finished().number)
     raw = stack_feeds(feeds or read_feeds(warehouse, 0, last_load)).where("needs_translation")
-    lines = harmonise(raw).where(merge.has_key(policy.keys))
+    keyed = merge.has_key(policy.keys)
+    lines, stored = harmonise(raw).where(keyed), sales.rows.read()
     sheet = read_catalogue(warehouse.spark, warehouse.settings.catalogue_path)
     if earlier_catalogue:
         revised = catalogue.revised_pairs(read_catalogue(warehouse.spark, earlier_catalogue), sheet)
         pairs = revised.select(*catalogue.ENGLISH_PAIR).toDF(*catalogue.LABELS)
-        concerned = lines.join(as_lookup(pairs), catalogue.LABELS).select(*policy.keys).distinct()
-        lines = lines.join(as_lookup(concerned), list(policy.keys))
+        keys = lines.join(as_lookup(pairs), catalogue.LABELS).select(*policy.keys)
+        concerned = as_lookup(keys.distinct())
+        sieve = sale_sieve(concerned)
+        lines = harmonise(sieve.passing(raw)).where(keyed).join(concerned, list(policy.keys))
+        stored = sieve.passing(stored)
 
     lookup = catalogue.translation_lookup(sheet)
     relabelled = merge.winners(_as_stored(catalogue.translate(lines, lookup), policy), policy.keys)
-    updates = merge.updates_from(as_lookup(relabelled), sales.rows.read(), MergePolicy(policy.keys))
+    updates = merge.updates_from(as_lookup(relabelled), stored, MergePolicy(policy.keys))
     same_delivery = "ingested_at = previous.ingested_at AND source_file = previous.source_file"
-    keyed = updates.where(same_delivery)
-    keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*keyed.columns)
-    return sales.apply(merge.Changes(keyed.union(keyless), inserts=relabelled.limit(0)))
+    keyless = catalogue.retranslate(sales.rows.read(), lookup).select(*updates.columns)
+    updates = updates.where(same_delivery).union(keyless)
+    return sales.apply(merge.Changes(updates, inserts=relabelled.limit(0)))
 
 
 def screen_feeds(warehouse: Warehouse, feeds: Feeds | None = None) -> None:

@@ -147,3 +147,13 @@ def test_a_repair_leaves_accepted_rows_alone_unless_more_have_come(spark, deploy
     corrections.repair_quarantined(warehouse)
     assert warehouse.accepted_rows.read().count() == ROWS + 1
     assert texts(warehouse.quarantined_rows.read(), "reasons") == ["unit_price:unreadable"]
+
+
+def test_a_new_catalogue_shuffles_only_the_sales_that_it_relabels(spark, deployment):
+    warehouse = with_raw_rows(spark, deployment)
+    deployment.write("earlier.csv", (deployment.folder / "catalogue.csv").read_text("utf-8"))
+    deployment.write_catalogue("Lamp,Home,Lampe,Maison")
+    with counting(spark) as rows:
+        silver.relabel(warehouse, f"{deployment.folder}/earlier.csv")
+    assert rows["shuffled"] < ROWS / 2
+    assert bag(warehouse.sales.rows.read(), "category") == {("Home",): 39_600, ("Maison",): 400}
