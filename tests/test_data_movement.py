@@ -157,3 +157,13 @@ def test_a_new_catalogue_shuffles_only_the_sales_that_it_relabels(spark, deploym
         silver.relabel(warehouse, f"{deployment.folder}/earlier.csv")
     assert rows["shuffled"] < ROWS / 2
     assert bag(warehouse.sales.rows.read(), "category") == {("Home",): 39_600, ("Maison",): 400}
+
+
+def test_new_sales_reach_the_change_feed_by_one_shuffle_of_their_keys(spark, deployment):
+    warehouse = deployment.start()
+    first = warehouse.sales.fill(sales(spark, step=1000))
+    with counting(spark) as rows:
+        warehouse.sales.merge(sales(spark, start=ROWS), MergePolicy())
+        silver.publish_changes(warehouse, start_after=first)
+    assert rows["shuffled"] < ROWS + 100
+    assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): ROWS}
