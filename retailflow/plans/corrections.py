@@ -17,7 +17,7 @@ from retailflow.operators.joins import as_lookup
 from retailflow.operators.sieve import sale_sieve
 from retailflow.plans import bronze, gold, silver
 from retailflow.plans.warehouse import Warehouse
-from retailflow.runtime import concurrently, durable, durable_columns, releasing_scratch
+from retailflow.runtime import concurrently, durable_columns, releasing_scratch
 from retailflow.schemas import LINEAGE, RECORD
 from retailflow.settings import Store
 from retailflow.sources.tables import Draft
@@ -85,11 +85,14 @@ def _restore_sales(warehouse: Warehouse, withdrawn: DataFrame) -> None:
     sales.recover()
     raw = stack_feeds(silver.read_feeds(warehouse, 0, sales.progress().get("load_id", 0)))
     replaced = sales.updates.read().select("previous.*").join(withdrawn, LINEAGE.names, "left_anti")
+    affected = durable_columns(sales.rows.read().join(withdrawn, LINEAGE.names, "left_semi"))
+    concerned = sale_sieve(affected)
+    rivals = durable_columns(concerned.passing(raw))
     sales.apply(
         revisions.plan_withdrawal(
-            durable(sales.rows.read().join(withdrawn, LINEAGE.names, "left_semi")),
-            silver.unified_lines(raw, silver.load_lookup(warehouse), policy),
-            without_source_labels(replaced),
+            affected,
+            silver.unified_lines(rivals, silver.load_lookup(warehouse), policy),
+            without_source_labels(concerned.passing(replaced)),
             policy.keys,
         )
     )

@@ -167,3 +167,15 @@ def test_new_sales_reach_the_change_feed_by_one_shuffle_of_their_keys(spark, dep
         silver.publish_changes(warehouse, start_after=first)
     assert rows["shuffled"] < ROWS + 100
     assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): ROWS}
+
+
+def test_a_withdrawal_shuffles_only_the_sales_of_its_files(spark, deployment, configure):
+    warehouse = with_raw_rows(spark, deployment)
+    configure({BROADCAST_LIMIT_SETTING: 15_000})
+    step, raw = warehouse.withdrawal_journal.begin(), warehouse.feeds()
+    chosen = raw[deployment.settings.store("new_york")].where("source_file = 'fix.csv'")
+    warehouse.withdrawn_rows.add_partition(step.number, chosen.withColumn("sale_id", chosen[0]))
+    with counting(spark) as rows:
+        corrections.finish_withdrawal(warehouse)
+    assert rows["shuffled"] < ROWS / 2
+    assert bag(warehouse.sales.rows.read(), "source_file") == {("a.csv",): 39_600}
