@@ -179,3 +179,11 @@ def test_a_withdrawal_shuffles_only_the_sales_of_its_files(spark, deployment, co
         corrections.finish_withdrawal(warehouse)
     assert rows["shuffled"] < ROWS / 2
     assert bag(warehouse.sales.rows.read(), "source_file") == {("a.csv",): 39_600}
+
+
+def test_a_merge_compresses_its_rows_and_its_updates_with_zstd(spark, deployment):
+    table = deployment.start().sales
+    table.fill(sales(spark, step=1000))
+    table.merge(sales(spark, step=500, quantity=2), MergePolicy())
+    files = [pq.read_metadata(path) for path in deployment.folder.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
