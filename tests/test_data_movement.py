@@ -187,3 +187,13 @@ def test_a_merge_compresses_its_rows_and_its_updates_with_zstd(spark, deployment
     table.merge(sales(spark, step=500, quantity=2), MergePolicy())
     files = [pq.read_metadata(path) for path in deployment.folder.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_first_build_shuffles_whole_lines_only_if_they_have_a_rival(spark, deployment):
+    deployment.change(rows_per_cell=100_000)
+    table = deployment.start().sales
+    lines = sales(spark).union(sales(spark, step=100, quantity=2)).repartition(2).localCheckpoint()
+    with counting(spark) as rows:
+        table.merge(lines, MergePolicy())
+    assert rows["shuffled"] < 1.2 * ROWS
+    assert bag(table.rows.read(), "quantity") == {(1,): 39_600, (2,): 400}
