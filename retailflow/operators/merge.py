@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
+from retailflow.functions.money import line_amount
 from retailflow.operators.joins import alike, as_lookup, hinted_by_size
 from retailflow.operators.sieve import Sieve, sale_sieve
 from retailflow.runtime import concurrently, durable, durable_columns, spread
@@ -87,7 +88,7 @@ def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Chan
 
     contested, is_crowded = _contested(lines, stored, keys), F.col("copies") > CROWDED_COPIES
     calm, crowded = contested.where(~is_crowded), contested.where(is_crowded)
-    best, held = winners(calm.passing(lines), keys), calm.passing(stored).hint("merge")
+    best, held = _best_lines(calm.passing(lines), keys), calm.passing(stored).hint("merge")
     paired, crowds = concurrently(
         lines.sparkSession,
         lambda: durable_columns(_paired(best, held, policy, "left")),
@@ -102,6 +103,18 @@ def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Chan
     return Changes(updates, _new_rows(contested.failing(lines), strays))
 
 
+def _best_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `winners`. Their line amount is cheaper to work out again than to shuffle."""
+    best = winners(_compressible(lines.drop("line_amount")), keys)
+    return best.withColumn("line_amount", line_amount()).select(*lines.columns)
+
+
+def _compressible(sales: DataFrame) -> DataFrame:
+    """Put the columns last that change from sale to sale, so that the others repeat as one run."""
+    last = _present(["sale_date", "sale_id", "row_no", "line_amount", *reversed(VALUES)], sales)
+    return sales.select(*sales.drop(*last).columns, *last)
+
+
 def _contested(lines: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Sieve:
     """The keys of `lines` that come twice or are stored, with the most stored `copies` of one."""
     both = lines.selectExpr(*keys, "false AS is_stored").union(stored.selectExpr(*keys, "true"))
@@ -141,10 +154,13 @@ def _paired(sales: DataFrame, stored: DataFrame, policy: MergePolicy, how: str)
         replaces = f"{_fields('incoming', PRECEDENCE)} > {_fields('previous', PRECEDENCE)}"
     address = _present([*ROW_ID.names, "cell"], stored)
     extras = [name for name in sales.columns if name not in SALE.names]
-    formerly = stored.selectExpr(*policy.keys, *address, f"{sale} AS previous")
-    incoming = sales.selectExpr(*policy.keys, *extras, f"{sale} AS incoming")
-    paired = incoming.join(formerly, list(policy.keys), how)
-    return paired.where(f"previous IS NULL OR {replaces}").drop(*policy.keys)
+    sought = [f"{key} AS _{key}" for key in policy.keys]
+    incoming = sales.selectExpr(*sought, *extras, f"{sale} AS incoming")
+    matches = [F.col(f"_{key}") == F.col(key) for key in policy.keys]
+    joined = incoming.join(_compressible(stored.select(*address, *SALE.names)), matches, how)
+    previous = f"if(sale_id IS NULL, NULL, {sale}) AS previous"
+    paired = joined.selectExpr(*extras, "incoming", *address, previous)
+    return paired.where(f"previous IS NULL OR {replaces}")
 
 
 def _as_updates(paired: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.dates import month_number, year_month
 from retailflow.functions.money import line_amount
-from retailflow.operators.joins import fits_broadcast
+from retailflow.operators.joins import fits_broadcast, is_small
 from retailflow.operators.merge import STRAY, Changes, plan_merge
 from retailflow.operators.sieve import Sieve
+from retailflow.runtime import sortable_tasks
 from retailflow.schemas import ROW_ID
 from retailflow.settings import MergePolicy
 from retailflow.sources.cells import CELL, CellTable, Months
@@ -87,16 +88,24 @@ def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tupl
     """
     extent = (
         lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"), "store_name")
-        .agg(F.min("sale_id").alias("low"), F.max("sale_id").alias("high"))
-        .select(year_month(), "store_name", "low", "high")
+        .agg(
+            F.min("sale_id").alias("low"),
+            F.max("sale_id").alias("high"),
+            F.count("*").alias("lines"),
+        )
+        .withColumn("year_month", year_month())
         .collect()
     )
     months = {row.year_month for row in extent}
-    if "sale_date" not in policy.keys:
-        return plan_merge(table.read().where(_may_match(extent, policy)), lines, policy), months
-    shared = months & table.partitions()
-    in_range = _may_match([row for row in extent if row.year_month in shared], policy)
-    return plan_merge(table.read_partitions(shared).where(in_range), lines, policy), months
+    if "sale_date" in policy.keys:
+        shared = months & table.partitions()
+        in_range = _may_match([row for row in extent if row.year_month in shared], policy)
+        stored = table.read_partitions(shared).where(in_range)
+    else:
+        stored = table.read().where(_may_match(extent, policy))
+    line_count = sum(row.lines for row in extent)
+    with sortable_tasks(lines.sparkSession, line_count + stored.count()):
+        return plan_merge(stored, lines, policy), months
 
 
 def _may_match(extent: list[Row], policy: MergePolicy) -> Column:
@@ -131,20 +140,27 @@ class Patch:
         """The rows of the cells, with updated ones in the place of those with the same ids.
 
         Untouched rows of large files are not shuffled. The others are gathered by cell, so that
-        small files do not pile up from one patch to the next.
+        small files do not pile up from one patch to the next. The ids are broadcast as bits, 64
+        neighbours to a word, so that the replaced rows need no shuffle either.
         """
         ids, rows = self._updates.select(*ROW_ID.names), table.read_cells(self.cells)
         is_large = F.col("_metadata.file_size") >= _FAIR_FILE_BYTES
         large, loose = rows.where(is_large), rows.where(~is_large)
-        if fits_broadcast(ids, self._count):
-            ids = ids.hint("broadcast")
-            untouched = large.join(ids, ROW_ID.names, "left_anti")
+        word, bit = "shiftright(row_no, 6)", "shiftleft(1L, int(row_no & 63))"
+        by_word = ids.groupBy(F.col("added_in").alias("_merge"), F.expr(word).alias("_word"))
+        words = by_word.agg(F.expr(f"bit_or({bit}) AS _bits"))
+        if fits_broadcast(words, self._count) or is_small(words):
+            is_replaced = F.expr(f"added_in = _merge AND {word} = _word AND (_bits & {bit}) != 0")
+            untouched, loose = (
+                part.join(words.hint("broadcast"), is_replaced, "left_anti")
+                for part in (large, loose)
+            )
         else:
-            sieve, ids = Sieve.of(ids, *ROW_ID.names), ids.hint("merge")
+            sieve = Sieve.of(ids, *ROW_ID.names)
             untouched, loose = sieve.failing(large), loose.union(sieve.passing(large))
+            loose = loose.join(ids.hint("merge"), ROW_ID.names, "left_anti")
         updated = self._updates.where("NOT removed").select(*table.schema.names)
-        gathered = updated.unionByName(loose.join(ids, ROW_ID.names, "left_anti"))
-        return untouched.unionByName(gathered.hint("rebalance", *CELL))
+        return untouched.unionByName(updated.unionByName(loose).hint("rebalance", *CELL))
 
     def write(self, table: CellTable, content: DataFrame) -> None:
         """Overwrite the cells with the result of `applied_to`, in sorted files."""

@@ -24,19 +24,21 @@ MAX_THREADS = 8
 COMPRESSION = "zstd"
 
 # A sale takes about 10 bytes in a file, 60 in a shuffle and 400 in a sort. At Spark's defaults a
-# task would sort ten million of them, and spill.
+# task would sort ten million of them, and spill. Its key takes 6 in a shuffle and 120 in a count.
 SORTABLE_BYTES = {
     "spark.sql.files.maxPartitionBytes": 8 << 20,
     "spark.sql.files.openCostInBytes": 512 << 10,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
 }
+SORTABLE_ROWS = 1_000_000
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _Scratch = list[tuple[SparkSession, str]]
 _to_release: ContextVar[_Scratch | None] = ContextVar("to_release", default=None)
 
 _sizes_lock = threading.Lock()
 _open_blocks: Counter[SparkSession] = Counter()
-_former_sizes: dict[SparkSession, dict[str, str]] = {}
+_former_sizes: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,9 +102,12 @@ def releasing_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 @contextmanager
-def sortable_tasks(spark: SparkSession) -> Iterator[None]:
+def sortable_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """Inside the block, the session's tasks get no more sales than they can sort in memory.
 
+    Adaptive execution does not split the partitions of a count or a window, so shuffles start with
+    enough of them for so many `rows`.
+
     Sizes that are set lower already stay. The others come back when the last open block ends.
     """
     with _sizes_lock:
@@ -113,6 +118,10 @@ def sortable_tasks(spark: SparkSession) -> Iterator[None]:
             }
             for name in _former_sizes[spark]:
                 spark.conf.set(name, SORTABLE_BYTES[name])
+        initial, needed = spark.conf.get(PARTITIONS_SETTING, None), rows // SORTABLE_ROWS
+        if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
+            _former_sizes[spark].setdefault(PARTITIONS_SETTING, initial)
+            spark.conf.set(PARTITIONS_SETTING, needed)
         _open_blocks[spark] += 1
     try:
         yield
@@ -122,7 +131,10 @@ def sortable_tasks(spark: SparkSession) -> Iterator[None]:
             if not _open_blocks[spark]:
                 del _open_blocks[spark]
                 for name, size in _former_sizes.pop(spark).items():
-                    spark.conf.set(name, size)
+                    if size is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, size)
 
 
 def _in_bytes(size: str) -> int:

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow import MergePolicy
+from retailflow import MergePolicy, runtime
 from retailflow.operators.catalogue import without_source_labels
 from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
-from retailflow.plans import bronze, corrections, gold, silver
+from retailflow.plans import bronze, corrections, gold, silver, upsert
 from retailflow.schemas import SALE
 from retailflow.settings import UNDATED_SALE_KEY
 from retailflow.sources.tables import Table
@@ -197,3 +197,30 @@ def test_a_first_build_shuffles_whole_lines_only_if_they_have_a_rival(spark, dep
         table.merge(lines, MergePolicy())
     assert rows["shuffled"] < 1.2 * ROWS
     assert bag(table.rows.read(), "quantity") == {(1,): 39_600, (2,): 400}
+
+
+def test_moved_sales_leave_their_month_without_being_shuffled_twice(spark, deployment):
+    table, untouched = deployment.start().sales, deployment.start().live_sales
+    for each in (table, untouched):
+        each.fill(sales(spark))
+    table.merge(sales(spark, step=4, day="2024-02-01"), MergePolicy(UNDATED_SALE_KEY))
+    patch = upsert.Patch(table.updates.read())
+    with counting(spark) as rows:
+        months = bag(patch.applied_to(untouched.rows), "year_month")
+    assert rows["shuffled"] < ROWS / 4 + 3_000
+    assert months == {("2024-01",): 30_000, ("2024-02",): 10_000}
+
+
+def test_sales_are_matched_in_more_partitions_the_more_are_stored(spark, deployment, monkeypatch):
+    table, counts, plan_merge = deployment.start().sales, [], upsert.plan_merge
+    table.fill(sales(spark))
+
+    def noting_the_partitions(*arguments):
+        counts.append(spark.conf.get(runtime.PARTITIONS_SETTING, None))
+        return plan_merge(*arguments)
+
+    monkeypatch.setattr(upsert, "plan_merge", noting_the_partitions)
+    monkeypatch.setattr(runtime, "SORTABLE_ROWS", 2_000)
+    table.merge(sales(spark, step=ROWS - 1, day="2024-02-01"), MergePolicy(UNDATED_SALE_KEY))
+    assert counts == ["20"] and spark.conf.get(runtime.PARTITIONS_SETTING, None) is None
+    assert bag(table.rows.read(), "year_month") == {("2024-01",): ROWS - 2, ("2024-02",): 2}
