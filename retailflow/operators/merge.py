@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import year_month
 from retailflow.functions.money import line_amount
 from retailflow.operators.joins import alike, as_lookup, hinted_by_size
+from retailflow.operators.repeats import changing_sales
 from retailflow.operators.sieve import Sieve, sale_sieve
 from retailflow.runtime import concurrently, durable, durable_columns, spread
 from retailflow.schemas import REPORTED_SALE, ROW_ID, SALE
@@ -68,7 +69,9 @@ def one_per_sale(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     return _new_rows(contested.failing(lines.where(has_key(keys))), strays)
 
 
-def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Changes:
+def plan_merge(
+    stored: DataFrame, lines: DataFrame, policy: MergePolicy, expect_repeats: bool = False
+) -> Changes:
     """The changes that upsert `lines` into `stored`.
 
     Only keys are shuffled to find the lines that have a rival, stored or incoming. The others are
@@ -77,6 +80,9 @@ def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Chan
     The copies of each stored key are counted, and the updates of crowded keys are dealt out to all
     tasks, however few bytes their equal rows compress to.
 
+    With `expect_repeats`, a further narrow shuffle first sets aside the lines that are stored as
+    they are. That pays when most of them are, and does not alter the result.
+
     The two halves can be written in either order: the inserts no longer depend on `stored`, and
     adding them to it does not alter the updates.
     """
@@ -85,6 +91,9 @@ def plan_merge(stored: DataFrame, lines: DataFrame, policy: MergePolicy) -> Chan
     if policy.skip_known_keyless:
         strays = _without_equals(strays, stored.where(~keyed))
     lines, stored = lines.where(keyed), stored.where(keyed)
+    if expect_repeats:
+        changing = changing_sales(lines, stored, keys)
+        lines, stored = changing.passing(lines), changing.passing(stored)
 
     contested, is_crowded = _contested(lines, stored, keys), F.col("copies") > CROWDED_COPIES
     calm, crowded = contested.where(~is_crowded), contested.where(is_crowded)

@@ -15,7 +15,7 @@ from retailflow.operators.joins import fits_broadcast, is_small
 from retailflow.operators.merge import STRAY, Changes, plan_merge
 from retailflow.operators.sieve import Sieve
 from retailflow.runtime import sortable_tasks
-from retailflow.schemas import ROW_ID
+from retailflow.schemas import INSTANT, ROW_ID
 from retailflow.settings import MergePolicy
 from retailflow.sources.cells import CELL, CellTable, Months
 
@@ -85,6 +85,8 @@ def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tupl
 
     With the date in the key, only those months are read. Without it a sale may be stored in any
     month. Either way, the range of each store's sale numbers lets the scan skip files.
+
+    Many stored rows that are no older than the lines are a sign that these are being sent again.
     """
     extent = (
         lines.groupBy(F.trunc("sale_date", "month").alias("sale_date"), "store_name")
@@ -92,6 +94,7 @@ def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tupl
             F.min("sale_id").alias("low"),
             F.max("sale_id").alias("high"),
             F.count("*").alias("lines"),
+            F.min("ingested_at").cast("string").alias("first_load"),
         )
         .withColumn("year_month", year_month())
         .collect()
@@ -104,8 +107,12 @@ def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tupl
     else:
         stored = table.read().where(_may_match(extent, policy))
     line_count = sum(row.lines for row in extent)
-    with sortable_tasks(lines.sparkSession, line_count + stored.count()):
-        return plan_merge(stored, lines, policy), months
+    first_load = min((row.first_load for row in extent if row.first_load), default=None)
+    is_recent = F.col("ingested_at") >= F.lit(first_load).try_cast(INSTANT)
+    ((stored_count, recent),) = stored.agg(F.count("*"), F.count_if(is_recent)).collect()
+    expect_repeats = recent > line_count / 2 and not fits_broadcast(lines, line_count)
+    with sortable_tasks(lines.sparkSession, line_count + stored_count):
+        return plan_merge(stored, lines, policy, expect_repeats), months
 
 
 def _may_match(extent: list[Row], policy: MergePolicy) -> Column:

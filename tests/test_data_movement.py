@@ -12,7 +12,7 @@ from retailflow.operators.catalogue import without_source_labels
 from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from retailflow.plans import bronze, corrections, gold, silver, upsert
 from retailflow.schemas import SALE
-from retailflow.settings import UNDATED_SALE_KEY
+from retailflow.settings import SALE_KEY, UNDATED_SALE_KEY
 from retailflow.sources.tables import Table
 from tests.support import bag, texts
 
@@ -224,3 +224,36 @@ def test_sales_are_matched_in_more_partitions_the_more_are_stored(spark, deploym
     table.merge(sales(spark, step=ROWS - 1, day="2024-02-01"), MergePolicy(UNDATED_SALE_KEY))
     assert counts == ["20"] and spark.conf.get(runtime.PARTITIONS_SETTING, None) is None
     assert bag(table.rows.read(), "year_month") == {("2024-01",): ROWS - 2, ("2024-02",): 2}
+
+
+@pytest.mark.parametrize("keys", [SALE_KEY, UNDATED_SALE_KEY], ids=["dated", "undated"])
+def test_lines_sent_again_are_shuffled_whole_only_if_they_differ(spark, deployment, keys):
+    texts_of_a_sale = ["product_name", "category", "currency", "city", "country", "source_file"]
+    usual = dict.fromkeys([*texts_of_a_sale, "store_id"], "a")
+    usual |= {"ingested_at": "2024-02-01", "unit_price": "1", "quantity": "1"}
+    edits = [(name, "A") for name in usual if usual[name] == "a"] + [(name, None) for name in usual]
+    edits += [("ingested_at", "2024-02-01 00:00:00.000001"), ("product_name", "a" * 500)]
+    edits += [("unit_price", "1.01"), ("unit_price", "-99999999.99"), ("quantity", "-2147483648")]
+    edits += [] if "sale_date" in keys else [("sale_date", "2024-01-02"), ("sale_date", None)]
+
+    def with_values(rows, values):
+        typed = {name: value.cast(SALE[name].dataType) for name, value in values.items()}
+        return rows.withColumns(typed).withColumn("line_amount", F.expr("unit_price * quantity"))
+
+    first = with_values(sales(spark), {name: F.lit(value) for name, value in usual.items()})
+    # Varied values make the file large. A small one would be gathered whole by the patch.
+    varied = {"quantity": "hash(sale_id)", "unit_price": "hash(sale_id, 1) / 100"}
+    first = with_values(first, {n: F.expr(f"if(sale_id < 99, 1, {v})") for n, v in varied.items()})
+    edited = {name: F.col(name).cast("string") for name, _ in edits}
+    for number, (name, value) in enumerate(edits):
+        edited[name] = F.when(F.col("sale_id") == number, value).otherwise(edited[name])
+    new = first.where("sale_id = 99").withColumn("sale_id", F.col("sale_id") + ROWS)
+    again = with_values(first, edited).union(new).localCheckpoint()
+
+    table = deployment.start().sales
+    table.fill(first)
+    with counting(spark) as rows:
+        table.merge(again, MergePolicy(keys, skip_known_keyless=True))
+    assert rows["shuffled"] < 2.1 * ROWS
+    assert table.updates.read().count() == len(edits)
+    assert bag(table.rows.read(), *SALE.names) == bag(again, *SALE.names)
