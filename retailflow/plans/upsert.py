@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -25,28 +26,32 @@ _FAIR_FILE_BYTES = 256 * 1024
 
 
 def in_new_cells(
-    sales: DataFrame, merge_id: int, rows_per_cell: int, stays: Column | None = None
+    sales: DataFrame, merge_id: int, rows_per_cell: int, staying: Mapping[int, str] | None = None
 ) -> DataFrame:
     """Arrange sales for writing: add their month, their new `cell` and a unique `place`.
 
     Most of a load falls in one month, so a month is dealt out by blocks of sale numbers, and
-    adaptive execution splits what is still too large. Sorted numbers let later merges skip files.
-    A row for which `stays` holds is not shuffled. Cells and places hold once the result has been
-    written.
+    adaptive execution splits what is still too large. Close numbers let later merges skip files.
+    The months in `staying`, names by number, are neither shuffled nor sorted, but for their strays.
+    Cells and places hold once the result has been written.
     """
-    dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
     task, run = "shiftright(place, 33)", f"place % {1 << 33} div {rows_per_cell}"
-    stays = F.lit(False) if stays is None else stays
-    gathered = (
+    stays, parts = F.lit(False), []
+    if staying:
+        month = month_number("sale_date")
+        names = F.map_from_arrays(F.lit(list(staying)), F.lit(list(staying.values())))
+        stays = _is_in_order(sales) & month.isin(list(staying))
+        parts.append(sales.where(stays).withColumn("year_month", names[month]))
+    dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
+    parts.append(
         dated.where(~stays)
         .withColumn("block", F.expr(f"nvl(sale_id, 0) div {_NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "year_month", "block")
         .drop("block")
+        .sortWithinPartitions("year_month", "sale_id")
     )
     return (
-        dated.where(stays)
-        .union(gathered)
-        .sortWithinPartitions("year_month", "sale_id")
+        reduce(DataFrame.union, parts)
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("cell", F.expr(f"concat_ws('-', {merge_id}, {task}, {run})"))
     )
@@ -57,27 +62,31 @@ def as_new_rows(sales: DataFrame, merge_id: int, rows_per_cell: int) -> DataFram
 
     The line amount, a wide decimal, is cheaper to work out again than to shuffle and sort.
     """
-    placed = in_new_cells(sales, merge_id, rows_per_cell, _lies_together(sales, rows_per_cell))
+    placed = in_new_cells(sales, merge_id, rows_per_cell, _lying_together(sales, rows_per_cell))
     numbered = placed.withColumnRenamed("place", "row_no")
     return numbered.withColumns({"line_amount": line_amount(), "added_in": F.lit(merge_id)})
 
 
-def _lies_together(sales: DataFrame, rows_per_cell: int) -> Column | None:
-    """Whether a sale's month comes in portions that make cells of a fair size as they are.
+def _lying_together(sales: DataFrame, rows_per_cell: int) -> dict[int, str]:
+    """The names, by number, of the months whose portions make cells of a fair size as they are.
 
     That is measured, by a scan of the dates. Sales in any other order are gathered by a shuffle.
     """
-    in_order = ~F.col(STRAY) if STRAY in sales.columns else F.lit(True)
-    month = month_number("sale_date")
     portions = (
-        sales.where(in_order & F.isnotnull("sale_date"))
-        .select(month.alias("month"), F.spark_partition_id().alias("task"))
+        sales.where(_is_in_order(sales))
+        .select("sale_date", F.spark_partition_id().alias("task"))
+        .groupBy(month_number("sale_date").alias("month"), "task")
+        .agg(F.count("*").alias("size"), F.min("sale_date").alias("day"))
         .groupBy("month")
-        .agg((F.count("*") / F.approx_count_distinct("task")).alias("size"))
+        .agg(F.avg("size").alias("size"), year_month(F.min("day")))
         .where(F.col("size").between(*(share * rows_per_cell for share in _FAIR_SHARES_OF_A_CELL)))
     )
-    months = [row.month for row in portions.collect()]
-    return in_order & F.isnotnull("sale_date") & month.isin(months) if months else None
+    return {row.month: row.year_month for row in portions.collect()}
+
+
+def _is_in_order(sales: DataFrame) -> Column:
+    is_stray = F.col(STRAY) if STRAY in sales.columns else F.lit(False)
+    return ~is_stray & F.isnotnull("sale_date")
 
 
 def plan_upsert(table: CellTable, lines: DataFrame, policy: MergePolicy) -> tuple[Changes, Months]:
@@ -167,8 +176,9 @@ class Patch:
             untouched, loose = sieve.failing(large), loose.union(sieve.passing(large))
             loose = loose.join(ids.hint("merge"), ROW_ID.names, "left_anti")
         updated = self._updates.where("NOT removed").select(*table.schema.names)
-        return untouched.unionByName(updated.unionByName(loose).hint("rebalance", *CELL))
+        gathered = updated.unionByName(loose).hint("rebalance", *CELL)
+        return untouched.unionByName(gathered.sortWithinPartitions(*CELL, "sale_id"))
 
     def write(self, table: CellTable, content: DataFrame) -> None:
-        """Overwrite the cells with the result of `applied_to`, in sorted files."""
-        table.replace_partitions(content.sortWithinPartitions(*CELL, "sale_id"), self.vacated)
+        """Overwrite the cells with the result of `applied_to`."""
+        table.replace_partitions(content, self.vacated)

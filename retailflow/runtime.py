@@ -32,6 +32,11 @@ SORTABLE_BYTES = {
 }
 SORTABLE_ROWS = 1_000_000
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# With a file open for each partition, a write need not sort. Spark sorts what is left beyond these.
+OPEN_FILES = 24
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file holds a row group in memory, and a scan cannot split one.
+PARQUET_OPTIONS = {"compression": COMPRESSION, "parquet.block.size": str(8 << 20)}
 
 _Scratch = list[tuple[SparkSession, str]]
 _to_release: ContextVar[_Scratch | None] = ContextVar("to_release", default=None)
@@ -80,7 +85,7 @@ def durable_columns(frame: DataFrame) -> DataFrame:
     folder = new_scratch_path(spark, "columns")
     if (made := _to_release.get()) is not None:
         made.append((spark, folder))
-    frame.write.parquet(folder, compression=COMPRESSION)
+    frame.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -106,7 +111,7 @@ def sortable_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """Inside the block, the session's tasks get no more sales than they can sort in memory.
 
     Adaptive execution does not split the partitions of a count or a window, so shuffles start with
-    enough of them for so many `rows`.
+    enough of them for so many `rows`. Partitioned writes add no sort of their own.
 
     Sizes that are set lower already stay. The others come back when the last open block ends.
     """
@@ -118,6 +123,9 @@ def sortable_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
             }
             for name in _former_sizes[spark]:
                 spark.conf.set(name, SORTABLE_BYTES[name])
+            if not int(spark.conf.get(OPEN_FILES_SETTING)):
+                _former_sizes[spark][OPEN_FILES_SETTING] = None
+                spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
         initial, needed = spark.conf.get(PARTITIONS_SETTING, None), rows // SORTABLE_ROWS
         if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
             _former_sizes[spark].setdefault(PARTITIONS_SETTING, initial)

@@ -1,8 +1,8 @@
 """Tables of sales, partitioned by month and within a month into cells of bounded size.
 
 The cell is the unit that a correction rewrites. A cell is a run of the rows that one task of one
-merge wrote, in the order of their sale numbers. Unlike a fixed range of numbers, that bounds both
-its size and the number of cells whatever the numbers are: dense, scattered, repeated or null.
+merge wrote. Unlike a fixed range of sale numbers, that bounds both its size and the number of cells
+whatever the numbers are: dense, scattered, repeated or null.
 """
 
 from __future__ import annotations

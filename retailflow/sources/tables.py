@@ -6,7 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from retailflow.runtime import COMPRESSION
+from retailflow.runtime import PARQUET_OPTIONS
 from retailflow.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -61,6 +61,7 @@ class Table:
     partitioned_by: tuple[str, ...] = ()
     former_locations: tuple[str, ...] = ()
     _registered: bool = field(default=False, init=False)
+    options: ClassVar[dict[str, str]] = PARQUET_OPTIONS
 
     @property
     def namespace(self) -> str:
@@ -143,7 +144,7 @@ class Table:
         self.create()
         if not self.has_partition(number):
             draft = self._new_draft()
-            rows.select(*self.schema.names[:-1]).write.parquet(draft, compression=COMPRESSION)
+            rows.select(*self.schema.names[:-1]).write.options(**self.options).parquet(draft)
             self.files.move(draft, self._partition_folder(number))
         self._announce(number)
 
@@ -192,9 +193,10 @@ class Table:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {folder}")
         columns = ", ".join(self.partitioned_by)
         layout = f"PARTITIONED BY ({columns})" if columns else ""
+        options = ", ".join(f"'{name}' '{value}'" for name, value in self.options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') {layout} "
+            f"OPTIONS ({options}, partitionOverwriteMode 'dynamic') {layout} "
             f"COMMENT {_literal(_mark(self.location))} LOCATION {_literal(self.location)}"
         )
         if has_partitions:
@@ -211,7 +213,7 @@ class Table:
         self.create()
         columns = [name for name in self.schema.names if name not in self.partitioned_by]
         writer = rows.select(*columns, *levels).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(levels), compression=COMPRESSION)
+        writer.options(**self.options).parquet(folder, mode="overwrite", partitionBy=list(levels))
 
     def _sync_partitions(self) -> None:
         self.create()
@@ -248,7 +250,7 @@ class Draft:
         if not table.files.exists(self._folder):
             unfinished = f"{self._folder}_{uuid.uuid4().hex}"
             writer = rows().select(*table.schema.names).write
-            writer.parquet(f"{unfinished}/rows", compression=COMPRESSION)
+            writer.options(**table.options).parquet(f"{unfinished}/rows")
             table.files.move(unfinished, self._folder)
             self._written_here = True
         return table.spark.read.schema(table.schema).parquet(f"{self._folder}/rows")

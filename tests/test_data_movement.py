@@ -18,6 +18,7 @@ from tests.support import bag, texts
 
 ROWS = 40_000
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,7 @@ def counting(spark):
     for number in range(first + 1, newest_stage()):
         stage = context.statusStore().lastStageAttempt(number)
         rows.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        rows.update(written_after_sort=stage.outputRecords() if stage.peakExecutionMemory() else 0)
 
 
 def sales(spark, start=0, step=1, day="2024-01-01", quantity=1):
@@ -257,3 +259,19 @@ def test_lines_sent_again_are_shuffled_whole_only_if_they_differ(spark, deployme
     assert rows["shuffled"] < 2.1 * ROWS
     assert table.updates.read().count() == len(edits)
     assert bag(table.rows.read(), *SALE.names) == bag(again, *SALE.names)
+
+
+def test_sales_that_come_by_month_are_written_without_a_sort(spark, deployment):
+    warehouse, before = deployment.start(), spark.conf.get(OPEN_FILES)
+    two_months = sales(spark).withColumn("sale_date", F.expr("add_months(sale_date, sale_id % 2)"))
+    with counting(spark) as rows:
+        warehouse.sales.fill(two_months)
+    assert rows["written"] == ROWS and rows["written_after_sort"] == 0
+    assert spark.conf.get(OPEN_FILES) == before
+
+    silver.publish_changes(warehouse)
+    assert bag(warehouse.sales.rows.read(), "year_month", F.month("sale_date")) == {
+        ("2024-01", 1): ROWS / 2,
+        ("2024-02", 2): ROWS / 2,
+    }
+    assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): ROWS}
