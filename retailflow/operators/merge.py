@@ -114,11 +114,11 @@ def plan_merge(
 
 def _best_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `winners`. Their line amount is cheaper to work out again than to shuffle."""
-    best = winners(_compressible(lines.drop("line_amount")), keys)
+    best = winners(compressible(lines.drop("line_amount")), keys)
     return best.withColumn("line_amount", line_amount()).select(*lines.columns)
 
 
-def _compressible(sales: DataFrame) -> DataFrame:
+def compressible(sales: DataFrame) -> DataFrame:
     """Put the columns last that change from sale to sale, so that the others repeat as one run."""
     last = _present(["sale_date", "sale_id", "row_no", "line_amount", *reversed(VALUES)], sales)
     return sales.select(*sales.drop(*last).columns, *last)
@@ -166,7 +166,7 @@ def _paired(sales: DataFrame, stored: DataFrame, policy: MergePolicy, how: str)
     sought = [f"{key} AS _{key}" for key in policy.keys]
     incoming = sales.selectExpr(*sought, *extras, f"{sale} AS incoming")
     matches = [F.col(f"_{key}") == F.col(key) for key in policy.keys]
-    joined = incoming.join(_compressible(stored.select(*address, *SALE.names)), matches, how)
+    joined = incoming.join(compressible(stored.select(*address, *SALE.names)), matches, how)
     previous = f"if(sale_id IS NULL, NULL, {sale}) AS previous"
     paired = joined.selectExpr(*extras, "incoming", *address, previous)
     return paired.where(f"previous IS NULL OR {replaces}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import year_month
+from retailflow.functions.money import line_amount
 from retailflow.operators import merge
 from retailflow.operators.merge import Changes
 from retailflow.plans.upsert import Patch, as_new_rows, in_new_cells, plan_upsert
@@ -74,11 +75,13 @@ class TrackedTable:
     def merge(self, lines: DataFrame, policy: MergePolicy, **progress: Any) -> int:
         """Upsert `lines`, creating the table if need be; return the merge's id.
 
-        The lines are stored first, so that their source is read and parsed only once.
+        The lines are stored first, so that their source is read and parsed only once. Their
+        line amount is left out: it is slow to write, and follows from price and quantity.
         """
         self.recover()
         with sortable_tasks(self.rows.spark), sortable_tasks(lines.sparkSession):
-            lines = durable_columns(lines)
+            lines = durable_columns(lines.drop("line_amount"))
+            lines = lines.withColumn("line_amount", line_amount())
             if not self.rows.partitions():
                 return self.fill(merge.one_per_sale(lines, policy.keys), **progress)
             return self._change(*plan_upsert(self.rows, lines, policy), progress)

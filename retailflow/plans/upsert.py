@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import month_number, year_month
 from retailflow.functions.money import line_amount
 from retailflow.operators.joins import fits_broadcast, is_small
-from retailflow.operators.merge import STRAY, Changes, plan_merge
+from retailflow.operators.merge import STRAY, Changes, compressible, plan_merge
 from retailflow.operators.sieve import Sieve
 from retailflow.runtime import sortable_tasks
 from retailflow.schemas import INSTANT, ROW_ID
@@ -44,10 +44,10 @@ def in_new_cells(
         parts.append(sales.where(stays).withColumn("year_month", names[month]))
     dated = sales if "year_month" in sales.columns else sales.select("*", year_month())
     parts.append(
-        dated.where(~stays)
+        compressible(dated.where(~stays))
         .withColumn("block", F.expr(f"nvl(sale_id, 0) div {_NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "year_month", "block")
-        .drop("block")
+        .select(*dated.columns)
         .sortWithinPartitions("year_month", "sale_id")
     )
     return (
@@ -176,8 +176,9 @@ class Patch:
             untouched, loose = sieve.failing(large), loose.union(sieve.passing(large))
             loose = loose.join(ids.hint("merge"), ROW_ID.names, "left_anti")
         updated = self._updates.where("NOT removed").select(*table.schema.names)
-        gathered = updated.unionByName(loose).hint("rebalance", *CELL)
-        return untouched.unionByName(gathered.sortWithinPartitions(*CELL, "sale_id"))
+        moving = compressible(updated.unionByName(loose).drop("line_amount"))
+        gathered = moving.hint("rebalance", *CELL).sortWithinPartitions(*CELL, "sale_id")
+        return untouched.unionByName(gathered.withColumn("line_amount", line_amount()))
 
     def write(self, table: CellTable, content: DataFrame) -> None:
         """Overwrite the cells with the result of `applied_to`."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailflow import MergePolicy, runtime
 from retailflow.operators.catalogue import without_source_labels
 from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
-from retailflow.plans import bronze, corrections, gold, silver, upsert
+from retailflow.plans import bronze, corrections, gold, silver, tracked, upsert
 from retailflow.schemas import SALE
 from retailflow.settings import SALE_KEY, UNDATED_SALE_KEY
 from retailflow.sources.tables import Table
@@ -275,3 +275,22 @@ def test_sales_that_come_by_month_are_written_without_a_sort(spark, deployment):
         ("2024-02", 2): ROWS / 2,
     }
     assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): ROWS}
+
+
+def test_a_merge_works_out_line_amounts_instead_of_staging_them(spark, deployment, monkeypatch):
+    def priced(step, quantity):
+        rows = sales(spark, step=step, quantity=quantity)
+        with_price = rows.withColumn("unit_price", F.lit(2).cast(SALE["unit_price"].dataType))
+        return with_price.withColumn("line_amount", F.expr("unit_price * quantity"))
+
+    def noting_the_columns(rows):
+        staged.extend(rows.columns)
+        return runtime.durable_columns(rows)
+
+    table, staged = deployment.start().sales, []
+    table.fill(priced(1000, quantity=1))
+    monkeypatch.setattr(tracked, "durable_columns", noting_the_columns)
+    table.merge(priced(400, quantity=3), MergePolicy())
+    assert "quantity" in staged and "line_amount" not in staged
+    assert bag(table.rows.read(), "line_amount") == {(2,): 20, (6,): 100}
+    assert bag(table.updates.read(), "previous.line_amount", "line_amount") == {(2, 6): 20}
