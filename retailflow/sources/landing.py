@@ -218,5 +218,9 @@ def _file_name() -> Column:
 
 
 def _unescaped(name: Column) -> Column:
-    """Undo percent escapes. A plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    """Undo percent escapes. A plus sign stands for itself.
+
+    This runs for every line of a file, so names without an escape are kept from the decoder.
+    """
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

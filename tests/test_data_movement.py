@@ -13,8 +13,9 @@ from retailflow.operators.joins import BROADCAST_LIMIT_SETTING
 from retailflow.plans import bronze, corrections, gold, silver, tracked, upsert
 from retailflow.schemas import SALE
 from retailflow.settings import SALE_KEY, UNDATED_SALE_KEY
+from retailflow.sources.landing import list_sales_files, scanning
 from retailflow.sources.tables import Table
-from tests.support import bag, texts
+from tests.support import bag, plan_of, texts
 
 ROWS = 40_000
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -263,18 +264,19 @@ def test_lines_sent_again_are_shuffled_whole_only_if_they_differ(spark, deployme
 
 def test_sales_that_come_by_month_are_written_without_a_sort(spark, deployment):
     warehouse, before = deployment.start(), spark.conf.get(OPEN_FILES)
-    two_months = sales(spark).withColumn("sale_date", F.expr("add_months(sale_date, sale_id % 2)"))
+    days = F.expr("explode(array(sale_date, add_months(sale_date, 1)))")
+    two_months = sales(spark).withColumn("sale_date", days)
     with counting(spark) as rows:
         warehouse.sales.fill(two_months)
-    assert rows["written"] == ROWS and rows["written_after_sort"] == 0
+    assert rows["written"] == 2 * ROWS and rows["written_after_sort"] == 0
     assert spark.conf.get(OPEN_FILES) == before
 
     silver.publish_changes(warehouse)
     assert bag(warehouse.sales.rows.read(), "year_month", F.month("sale_date")) == {
-        ("2024-01", 1): ROWS / 2,
-        ("2024-02", 2): ROWS / 2,
+        ("2024-01", 1): ROWS,
+        ("2024-02", 2): ROWS,
     }
-    assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): ROWS}
+    assert bag(warehouse.change_feed.read(), "change_type") == {("insert",): 2 * ROWS}
 
 
 def test_a_merge_works_out_line_amounts_instead_of_staging_them(spark, deployment, monkeypatch):
@@ -294,3 +296,21 @@ def test_a_merge_works_out_line_amounts_instead_of_staging_them(spark, deploymen
     assert "quantity" in staged and "line_amount" not in staged
     assert bag(table.rows.read(), "line_amount") == {(2,): 20, (6,): 100}
     assert bag(table.updates.read(), "previous.line_amount", "line_amount") == {(2, 6): 20}
+
+
+def test_file_names_are_decoded_only_if_they_have_an_escape(spark, deployment):
+    names, settings = ["100%25 é+.csv", "a+b.csv", "plain.csv"], deployment.settings
+    for name in names:
+        deployment.land("paris", name)
+    files = list_sales_files(deployment.start().files, settings.landing_root, settings.stores)
+    with scanning(spark, files) as lines:
+        assert "CASE WHEN Contains(" in plan_of(lines)
+        assert texts(lines, "file_name") == names
+
+
+def test_a_new_fact_table_is_written_without_a_sort(spark, deployment):
+    warehouse = deployment.start()
+    warehouse.sales.fill(sales(spark))
+    with counting(spark) as rows:
+        gold.run(warehouse, with_kpis=False)
+    assert rows["written"] == ROWS and rows["written_after_sort"] == 0
